@@ -20,7 +20,7 @@ from readmeter.operators.reports import readable_report
 from readmeter.operators.sessions import ANCHORS, DEFAULT_RULE, SessionRule
 from readmeter.session import build_session
 from readmeter.sources.datasets import stream_parquet
-from readmeter.sources.logs import read_log, stream_log
+from readmeter.sources.logs import as_lines, number_lines, read_log, stream_log
 from readmeter.sources.scratch import new_folder
 from readmeter.sources.table import Table
 from readmeter.streaming.complete import BoundedSummaries
@@ -74,7 +74,10 @@ def _load_day(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery of lines to a maintained summary table."""
-    SummaryLoader(spark, args.output, _rule(args)).merge_delivery(_read_lines(spark, args), args.name)
+    lines = _read_lines(spark, args)
+    if args.format == "text":
+        lines = as_lines(number_lines(lines), "line", "position")
+    SummaryLoader(spark, args.output, _rule(args)).merge_delivery(lines, args.name)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

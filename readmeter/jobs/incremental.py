@@ -53,11 +53,11 @@ class SummaryLoader:
         self._load(received_on(log, day), day.isoformat(), delivery=0)
 
     def merge_delivery(self, lines: DataFrame, name: str) -> None:
-        """Load lines that count as arriving after all those loaded so far. Their ``seq`` orders only themselves."""
+        """Load lines that count as arriving after all those loaded so far. Their ``seq`` numbers only themselves."""
         self._load(lines, name, delivery=len(self.sessions.table.labels()))
 
     def _load(self, lines: DataFrame, label: str, delivery: int) -> None:
-        with cached(without_valid_text(classify_lines(lines))) as classified:
+        with cached(without_valid_text(classify_lines(lines.select("seq", "line")))) as classified:
             self.rejects.append(rejected(classified).withColumn("load", F.lit(label)), label)
             order = F.struct(F.lit(delivery).alias("delivery"), "seq")
             self.sessions.load(accepted(classified).withColumn("seq", order), label)

@@ -29,5 +29,6 @@ def segment_readers(visits: DataFrame, segments: int = 5, seed: int = 1) -> Data
         return habits.withColumn("segment", F.lit(0))
     standardised = [(F.col(name) - mean) / (spread or 1.0) for name, mean, spread in zip(HABITS, means, spreads)]
     examples = habits.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.005, predictionCol="segment").fit(examples)
+    # Unlike the default, the row solver copes with fewer distinct readers than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.005, solver="row", predictionCol="segment").fit(examples)
     return model.transform(examples).drop("features")

@@ -2,7 +2,9 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from math import isnan
 from pathlib import Path
 
@@ -39,6 +41,14 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple] | DataFrame) -> None
         raise AssertionError(f"{len(unexpected)} unexpected: {unexpected[:5]}\n{len(missing)} missing: {missing[:5]}")
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run ``frame`` and give the physical plan that was used."""
+    frame.toArrow()
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
