@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from readmeter import plans, schemas
-from readmeter.jobs.incremental import SummaryLoader
+from readmeter.functions.messages import is_complete
+from readmeter.jobs.incremental import SummaryLoader, VisitLoader
 from readmeter.jobs.whole_log import (
     backfill,
     publish_line_table,
@@ -20,23 +21,37 @@ from readmeter.operators.reports import readable_report
 from readmeter.operators.sessions import ANCHORS, DEFAULT_RULE, SessionRule
 from readmeter.session import build_session
 from readmeter.sources.datasets import stream_parquet
-from readmeter.sources.logs import as_lines, number_lines, read_log, stream_log
+from readmeter.sources.logs import as_lines, number_lines, read_log, spread, stream_log
 from readmeter.sources.scratch import new_folder
 from readmeter.sources.table import Table
-from readmeter.streaming.complete import BoundedSummaries
-from readmeter.streaming.endless import LiveSummaries
+from readmeter.streaming.complete import BoundedSummaries, ProvisionalSummaries, RunningSummaries, SlidingLeaders
+from readmeter.streaming.endless import DEFAULT_TOLERANCE, ClosedVisits, LiveSummaries
+from readmeter.streaming.intake import Quarantine, RedeliveryFilter, UpdateAttribution
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# Each streaming job with the schema of its input, and whether it builds visits and so takes a session rule.
+STREAMS = {
+    "summaries": (BoundedSummaries, schemas.LOG, True),
+    "live-summaries": (LiveSummaries, schemas.LOG, True),
+    "quarantine": (Quarantine, schemas.LOG, False),
+    "drop-redeliveries": (RedeliveryFilter, schemas.LOG, False),
+    "closed-visits": (ClosedVisits, schemas.FEED, True),
+    "provisional-summaries": (ProvisionalSummaries, schemas.FEED, True),
+    "attribute-updates": (UpdateAttribution, schemas.FEED, False),
+    "leaders": (SlidingLeaders, schemas.FEED, False),
+    "running-summaries": (RunningSummaries, schemas.VISITS, False),
+}
+
 
 def _rule(args: argparse.Namespace) -> SessionRule:
-    return SessionRule(timedelta(minutes=args.gap_minutes), args.anchor)
+    return SessionRule(args.gap_minutes, args.anchor)
 
 
 def _read_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.format == "parquet":
-        return spark.read.schema(schemas.LOG).parquet(args.input)
-    return read_log(spark, args.input)
+        return spread(spark.read.schema(schemas.LOG).parquet(args.input))
+    return spread(read_log(spark, args.input))
 
 
 def _report_rejects(spark: SparkSession, output: str) -> None:
@@ -80,17 +95,27 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     SummaryLoader(spark, args.output, _rule(args)).merge_delivery(lines, args.name)
 
 
+def _load_visits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the messages that a typed Parquet feed received on one day to a maintained visit table."""
+    messages = spark.read.schema(schemas.FEED).parquet(args.input).where(is_complete())
+    VisitLoader(spark, args.output, _rule(args)).load_day(messages, args.day)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Summarise a folder of log files as a stream, resuming where the last run stopped."""
-    if args.format == "parquet":
-        source = stream_parquet(spark, args.input, schemas.LOG, args.files_per_batch)
-    else:
+    """Run a streaming job on the files that arrive in a folder, resuming where its last run stopped."""
+    job_class, schema, takes_rule = STREAMS[args.job]
+    if schema == schemas.LOG and args.format == "text":
         source = stream_log(spark, args.input, args.files_per_batch)
-    if args.every:
-        LiveSummaries(spark, args.output, _rule(args)).start(source, args.every).awaitTermination()
     else:
-        BoundedSummaries(spark, args.output, _rule(args)).finish(source)
-        _report_rejects(spark, args.output)
+        source = stream_parquet(spark, args.input, schema, args.files_per_batch)
+    options = {"rule": _rule(args)} if takes_rule else {}
+    if issubclass(job_class, ClosedVisits):
+        options |= {"tolerance": args.tolerance_minutes, "disorder": args.disorder_minutes}
+    job = job_class(spark, args.output, **options)
+    if args.finish:
+        job.finish(source)
+    else:
+        job.run(source, args.every)
 
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,46 +140,61 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     getattr(plans, args.name)(spark, args.input).write.parquet(args.output)
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="readmeter", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Command, input_help: str, output_help: str | None) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        options.add_argument("input", metavar="input_path", help=input_help)
-        if output_help:
-            options.add_argument("output", metavar="output_path", help=output_help)
-        return options
-
-    def log_command(
-        name: str, run: Command, formats: Sequence[str] = ("text", "parquet"), needs_output: bool = True
+    log = argparse.ArgumentParser(add_help=False)
+    log.add_argument("--format", choices=("text", "parquet"), default="text", help="how raw lines are stored")
+    rule = argparse.ArgumentParser(add_help=False)
+    rule.add_argument("--gap-minutes", type=_minutes, default=DEFAULT_RULE.gap, help="longest pause within a visit")
+    rule.add_argument("--anchor", choices=ANCHORS, default=DEFAULT_RULE.anchor, help="how creates are stamped")
+    day = argparse.ArgumentParser(add_help=False)
+    day.add_argument("--day", type=date.fromisoformat, required=True, help="UTC day, such as 2025-03-05")
+
+    def command(
+        name: str,
+        run: Command,
+        *shared_options: argparse.ArgumentParser,
+        reads: str = "log file or folder",
+        writes: str | None = "folder of the job's tables",
     ) -> argparse.ArgumentParser:
-        options = command(name, run, "log file or folder", "folder of the job's tables" if needs_output else None)
-        options.add_argument("--format", choices=formats, default=formats[0], help="how the log is stored")
-        default_gap = DEFAULT_RULE.gap / timedelta(minutes=1)
-        options.add_argument("--gap-minutes", type=float, default=default_gap, help="longest pause within a visit")
-        options.add_argument("--anchor", choices=ANCHORS, default=DEFAULT_RULE.anchor, help="how creates are stamped")
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared_options)
+        options.set_defaults(run=run)
+        options.add_argument("input", metavar="input_path", help=reads)
+        if writes:
+            options.add_argument("output", metavar="output_path", help=writes)
         return options
 
-    day = {"type": date.fromisoformat, "required": True, "help": "UTC day, such as 2025-03-05"}
-    lines = log_command("lines", _lines, needs_output=False)
+    lines = command("lines", _lines, log, rule, writes=None)
     lines.add_argument("output", nargs="?", metavar="output_path", help="new folder (default: in the shared folder)")
     lines.add_argument("--show", type=int, default=20, help="how many of the lines to print as well")
-    log_command("table", _table)
-    log_command("backfill", _backfill).add_argument("--day", **day)
-    log_command("load-day", _load_day, formats=["parquet"]).add_argument("--day", **day)
-    log_command("merge", _merge).add_argument("--name", required=True, help="a name is merged only once")
-    stream = log_command("stream", _stream)
-    stream.add_argument("--every", help='keep running and publish closed visits at this interval, such as "10 minutes"')
+    command("table", _table, log, rule)
+    command("backfill", _backfill, log, rule, day)
+    command("load-day", _load_day, rule, day).set_defaults(format="parquet")
+    command("merge", _merge, log, rule).add_argument("--name", required=True, help="a name is merged only once")
+    command("load-visits", _load_visits, rule, day, reads="feed file or folder")
+    command("scan", _scan)
+
+    stream = command("stream", _stream, log, rule, reads="folder in which files arrive")
+    stream.add_argument("--job", required=True, choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
-    command("scan", _scan, "log file or folder", "folder of the job's tables")
-    report = command("report", _report, "summary table", None)
+    stream.add_argument("--tolerance-minutes", type=_minutes, default=DEFAULT_TOLERANCE, help="for closing visits")
+    stream.add_argument("--disorder-minutes", type=_minutes, default=timedelta(0), help="for closing visits")
+    duration = stream.add_mutually_exclusive_group()
+    duration.add_argument("--every", help='keep running, with one batch per interval such as "10 minutes"')
+    duration.add_argument("--finish", action="store_true", help="the input has ended: write what waited for that")
+
+    report = command("report", _report, reads="summary table", writes=None)
     report.add_argument("--document", required=True, help="the article's id")
     report.add_argument("--hours", type=int, default=24)
-    export = command("export", _export, "table", "new folder")
+    export = command("export", _export, reads="table", writes="new folder")
     export.add_argument("--format", choices=("parquet", "json"), default="parquet")
-    query = command("query", _query, "folder of input tables", "new folder")
+    query = command("query", _query, reads="folder of input tables", writes="new folder")
     query.add_argument("--name", required=True, choices=plans.__all__, metavar="NAME", help="one of: %(choices)s")
     return parser
 
@@ -164,5 +204,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(build_session(), args)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")

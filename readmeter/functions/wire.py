@@ -127,7 +127,7 @@ def read_line(line: Column) -> Column:
     """
     is_create = line.startswith(_usual_opening(CREATE))
     cut_out = F.when(is_create, _read_usual(line, CREATE)).otherwise(_read_usual(line, UPDATE))
-    return F.when(has_usual_layout(line), cut_out).otherwise(_using(parse_object(line), _read_parsed))
+    return F.when(has_usual_layout(line), cut_out).otherwise(_using(parse_object(_quote_metrics(line)), _read_parsed))
 
 
 def _reading(message_type: Column, has_payload: Column, values: dict[Field, Column]) -> Column:
@@ -156,8 +156,14 @@ def _read_usual(line: Column, message_type: str) -> Column:
     return _reading(F.lit(message_type), F.lit(True), values)
 
 
+def _quote_metrics(line: Column) -> Column:
+    """Put bare metrics in quotes, which means the same but keeps the parser from squeezing them into doubles."""
+    names = "|".join(field.member for field in FIELDS if not field.kind.quote)
+    return F.regexp_replace(line, rf'("(?:{names})"\s*:\s*)({NUMBER_SHAPE})', '$1"$2"')
+
+
 def _read_parsed(message: Column) -> Column:
-    """Read each member through its text, so that bare and quoted numbers are treated alike."""
+    """Read each member through its text. Only a share may be an explicit null, which becomes NaN."""
     members = ", ".join(f"{field.member}: string" for field in FIELDS)
 
     def read(texts: Column) -> Column:
@@ -167,10 +173,7 @@ def _read_parsed(message: Column) -> Column:
             text = payload[field.member]
             value = F.when(field.kind.accepts(text), field.kind.convert(text))
             if field.kind is SHARE:
-                # The text can't tell an explicit null from none, nor a bare number that overflowed from "Infinity".
-                parsed = member(message, f"{PAYLOAD_MEMBER}.{field.member}")
-                value = value.when(F.is_variant_null(parsed), float("nan"))
-                value = value.when(F.schema_of_variant(parsed) == "DOUBLE", parsed.try_cast("double"))
+                value = value.when(F.is_variant_null(member(message, f"{PAYLOAD_MEMBER}.{field.member}")), float("nan"))
             values[field] = F.when(message_type.isin(*field.message_types), value)
         return _reading(message_type, payload.isNotNull(), values)
 

@@ -4,7 +4,7 @@ A load writes several tables one after the other, each atomically and under the
 next, a repeat or a new load, first makes the writes that an interrupted run left out.
 """
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from readmeter.functions.clock import utc_day
 from readmeter.jobs.session_store import SessionStore
 from readmeter.jobs.whole_log import reject_table, summary_table
 from readmeter.operators.changes import is_deletion
+from readmeter.operators.days import received_on
 from readmeter.operators.decode import accepted, classify_lines, rejected, without_valid_text
 from readmeter.operators.sessions import DEFAULT_RULE, SessionRule
 from readmeter.schemas import SUMMARIES, SUMMARY_KEY, VISIT_KEY
@@ -25,17 +26,6 @@ VISIT_CHANGES = (
 )
 
 
-def arrival_days(rows: DataFrame) -> list[date]:
-    """The UTC days on which anything was received, in order."""
-    return sorted(row[0] for row in rows.select(utc_day("received_at")).distinct().collect())
-
-
-def received_on(rows: DataFrame, day: date) -> DataFrame:
-    """The rows received on a UTC day, picked by a plain range that reaches the scan."""
-    start = datetime.combine(day, time(), UTC)
-    return rows.where((F.col("received_at") >= start) & (F.col("received_at") < start + timedelta(days=1)))
-
-
 class SummaryLoader:
     """Maintains the tables ``summaries`` and ``rejects`` in ``output`` from loads of raw lines.
 
@@ -53,8 +43,8 @@ class SummaryLoader:
         self._load(received_on(log, day), day.isoformat(), delivery=0)
 
     def merge_delivery(self, lines: DataFrame, name: str) -> None:
-        """Load lines that count as arriving after all those loaded so far. Their ``seq`` numbers only themselves."""
-        self._load(lines, name, delivery=len(self.sessions.table.labels()))
+        """Load lines that rank after the daily log and all earlier deliveries. ``seq`` numbers only these lines."""
+        self._load(lines, name, delivery=1 + len(self.sessions.table.labels()))
 
     def _load(self, lines: DataFrame, label: str, delivery: int) -> None:
         with cached(without_valid_text(classify_lines(lines.select("seq", "line")))) as classified:

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Collection
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import DAY, floor_div, micros, utc_day
+from readmeter.functions.clock import micros, utc_day
 from readmeter.operators.changes import summary_changes, visit_changes
+from readmeter.operators.days import count_by_day
 from readmeter.operators.sessions import (
     DEFAULT_RULE,
     VISIT_STATE,
@@ -29,12 +30,6 @@ LONG_SESSIONS = "long"
 RULE_FILE = "_rule"
 
 
-def _count_by_day(rows: DataFrame, first: Column, last: Column) -> dict[str, int]:
-    """For each UTC day that a row's range of epoch microseconds reaches, the number of such rows."""
-    days = rows.select(F.explode(F.sequence(floor_div(first, DAY), floor_div(last, DAY))).alias("day"))
-    return dict(days.groupBy(F.date_from_unix_date(F.col("day").cast("int")).cast("string")).count().collect())
-
-
 def revise_summaries(
     load: DataFrame, read_earlier: Callable[[Collection[str]], DataFrame], filed_early_by: timedelta = timedelta(0)
 ) -> DataFrame:
@@ -45,7 +40,7 @@ def revise_summaries(
     """
     touched = load.select("document_id", creation_hour()).distinct()
     hour = F.unix_micros("window_start")
-    days = _count_by_day(touched, hour - micros(filed_early_by), hour)
+    days = count_by_day(touched, hour - micros(filed_early_by), hour)
     earlier = read_earlier(days).select(*load.columns, creation_hour())
     affected = join_per_key(earlier, touched, SUMMARY_KEY, "left_semi", fact_count=sum(days.values()))
     return summary_changes(affected.drop("window_start"), load)
@@ -95,7 +90,7 @@ class SessionStore:
     def _sessions_near(self, fresh: DataFrame) -> DataFrame:
         """The current sessions of the ids in ``fresh``, from the days that could hold one within reach."""
         gap, longest = micros(self.rule.gap), micros(LONGEST_DATED_SESSION)
-        days = _count_by_day(fresh, F.col("first_stamp") - gap - longest, F.col("last_stamp") + gap)
+        days = count_by_day(fresh, F.col("first_stamp") - gap - longest, F.col("last_stamp") + gap)
         nearby = self.table.read([*days, LONG_SESSIONS])
         return (
             join_per_key(nearby, fresh.select("visit_id"), ["visit_id"], "left_semi", fact_count=sum(days.values()))

@@ -13,6 +13,7 @@ from readmeter.operators.reports import summary_lines
 from readmeter.operators.sessions import DEFAULT_RULE, SessionRule, build_visits
 from readmeter.operators.summaries import summarise_built_visits, summarise_messages
 from readmeter.schemas import SUMMARIES
+from readmeter.sources.files import Folder
 from readmeter.sources.logs import number_lines, read_log
 from readmeter.sources.scratch import cached
 from readmeter.sources.table import Table
@@ -46,6 +47,8 @@ def publish_summaries(lines: DataFrame, output: str, rule: SessionRule = DEFAULT
 def publish_summary_lines(lines: DataFrame, output: str, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Write summaries as text to the new folder ``lines``, next to the table ``rejects``, and read the text back."""
     target = f"{output}/lines"
+    if Folder(lines.sparkSession, output).has("lines"):
+        raise FileExistsError(f"{target} already exists.")
     with _checked_messages(lines, output) as messages:
         summary_lines(summarise_messages(messages, rule)).write.text(target)
     return lines.sparkSession.read.text(target).toDF("line")

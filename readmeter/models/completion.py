@@ -45,7 +45,8 @@ def predict_completion(visits: DataFrame, first_day: date) -> DataFrame:
     assembler = VectorAssembler(inputCols=[f"{key}_odds" for key in PRIOR_CASES], outputCol="features")
     examples = assembler.transform(checkpoint(described))
     model = LogisticRegression(maxIter=25, regParam=0.001, tol=1e-4).fit(examples.where(is_known))
-    return model.transform(examples.where(~is_known)).select(*CASE, vector_to_array("probability")[1].alias("probability"))
+    predicted = model.transform(examples.where(~is_known))
+    return predicted.select(*CASE, vector_to_array("probability")[1].alias("probability"))
 
 
 def _log_odds_of_others(average: float, prior_cases: int) -> Column:

@@ -32,10 +32,10 @@ def forecast_next_hour(visits: DataFrame, first_day: date) -> DataFrame:
     angle = F.pmod(hour, F.lit(HOURS_PER_DAY)) * tau / HOURS_PER_DAY
     for name, wave in {"sine": F.sin(angle), "cosine": F.cos(angle)}.items():
         features |= {name: wave, f"{name}_by_level": wave * features[f"level_{HOURS_PER_DAY}"]}
-    next_visits = F.coalesce(F.sum("visits").over(series.rangeBetween(1, 1)), F.lit(0))
+    label = F.log1p(F.coalesce(F.sum("visits").over(series.rangeBetween(1, 1)), F.lit(0)))
 
     hourly = summarise_visits(visits).select("document_id", "window_start", "visits")
-    described = hourly.withColumn("hour", hour_number("window_start")).withColumns(features | {"label": F.log1p(next_visits)})
+    described = hourly.withColumn("hour", hour_number("window_start")).withColumns(features | {"label": label})
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(checkpoint(described))
 
     first_hour = hour_number(day_start(F.lit(first_day)))

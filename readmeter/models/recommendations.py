@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from readmeter.functions.clock import floor_div
 from readmeter.operators.skew import join_per_key, with_running
 from readmeter.sources.scratch import checkpoint
 
 MIN_DOCUMENTS_TO_HOLD_OUT = 3
 RECENT_READS = 3
+# Lists are fetched in pages of this many entries, so that most readers need one row of each.
+PAGE_SIZE = 32
 # The name under which the list of the most read documents stands among the documents' own lists.
 EVERYONE = None
 
@@ -38,13 +41,15 @@ def recommend(histories: DataFrame, top: int = 10) -> DataFrame:
     recency = F.col("recency")
     source = F.struct(F.col("document_id").alias("source"), (1 / recency).alias("weight"))
     everyone = F.struct(F.lit(EVERYONE).cast("string").alias("source"), F.lit(0.0).alias("weight"))
-    sources = histories.where(recency <= RECENT_READS).select(
-        "user_id", F.inline(F.when(recency == 1, F.array(source, everyone)).otherwise(F.array(source)))
+    sources = F.when(recency == 1, F.array(source, everyone)).otherwise(F.array(source))
+    places = F.col("documents") + top
+    requests = (
+        histories.where(recency <= RECENT_READS)
+        .select("user_id", "documents", F.inline(sources))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(places - 1, PAGE_SIZE))))
     )
-    # Each read document may take up a place in a list, and so asks for one more.
-    first_place = F.when(recency == 1, 1).otherwise(recency + top)
-    places = histories.select("user_id", F.explode(F.sequence(first_place, recency + top)).alias("place"))
-    offers = join_per_key(join_per_key(places, sources, ["user_id"]), _sorted_lists(histories), ["source", "place"])
+    wanted = F.slice("entries", 1, (places - F.col("page") * PAGE_SIZE).cast("int"))
+    offers = join_per_key(requests, _list_pages(histories), ["source", "page"]).select("*", F.inline(wanted))
 
     score = F.when(F.isnull("source"), F.col("strength") - 1).otherwise(F.col("strength") * F.col("weight"))
     unread = (
@@ -58,8 +63,8 @@ def recommend(histories: DataFrame, top: int = 10) -> DataFrame:
     return unread.select("user_id", position.alias("position"), "document_id").where(F.col("position") <= top)
 
 
-def _sorted_lists(histories: DataFrame) -> DataFrame:
-    """For each ``source`` document, those read next to it, by ``place``. ``strength`` is their share of the list."""
+def _list_pages(histories: DataFrame) -> DataFrame:
+    """For each ``source`` document those read next to it, best first. Their ``strength`` is their share of the list."""
     previous = histories.select("user_id", (F.col("recency") - 1).alias("recency"), F.col("document_id").alias("other"))
     directions = F.array(
         F.struct(F.col("other").alias("source"), "document_id"),
@@ -73,9 +78,10 @@ def _sorted_lists(histories: DataFrame) -> DataFrame:
     )
     placed = with_running(links, ["source"], ["most_first", "document_id"], F.sum, F.lit(1))
     totals = links.groupBy("source").agg(F.sum("readers").alias("total"))
-    return join_per_key(placed, totals, ["source"]).select(
-        "source",
-        (F.coalesce("earlier", F.lit(0)) + 1).alias("place"),
-        "document_id",
-        (F.col("readers") / F.col("total")).alias("strength"),
+    place = F.coalesce("earlier", F.lit(0))
+    entry = F.struct(place.alias("place"), "document_id", (F.col("readers") / F.col("total")).alias("strength"))
+    return (
+        join_per_key(placed, totals, ["source"])
+        .groupBy("source", floor_div(place, PAGE_SIZE).alias("page"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )

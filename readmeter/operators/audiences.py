@@ -1,6 +1,7 @@
 """Pairs of articles that have the same readers."""
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from readmeter.sources.scratch import checkpoint
 TILE_SIDE = 512
 CANDIDATE_READERS = 64
 SKETCH_SIZE_BITS = 10
+# The part of the target similarity that a pair must show in its few candidate readers, and then in its sketches.
+CANDIDATE_MARGIN = Fraction(1, 6)
+ESTIMATE_MARGIN = Fraction(2, 3)
 
 
 def overlapping_audiences(
@@ -116,8 +120,8 @@ def _pair_within_readers(heads: DataFrame, tile_side: int) -> DataFrame:
     return paired.where(F.col("one.document_id") < F.col("other.document_id"))
 
 
-def similar_audiences(visits: DataFrame, min_similarity: float = 0.1, min_readers: int = 10) -> DataFrame:
-    """Pairs of documents whose estimated Jaccard ``similarity`` is at least ``min_similarity``.
+def similar_audiences(visits: DataFrame, target: Fraction = Fraction(3, 20), min_readers: int = 10) -> DataFrame:
+    """Nearly all pairs of documents with a Jaccard ``similarity`` of ``target`` or more, and some a little below it.
 
     The work per document is bounded, whatever its audience. Each is represented by its readers with the smallest
     hashes (Broder, 1997), which similar audiences are very likely to have in common. Pairs that share a few of them
@@ -137,8 +141,8 @@ def similar_audiences(visits: DataFrame, min_similarity: float = 0.1, min_reader
         .where(F.col("place") <= CANDIDATE_READERS)
         .join(sketches, "document_id", "left_semi")
     )
-    least_shared = max(1, min(3, int(2 * min_readers * min_similarity / (1 + min_similarity)) + 1))
-    candidates = overlapping_audiences(signatures, least_shared, Fraction(min_similarity / 4).limit_denominator(10**4))
+    shared_by_smallest = ceil(2 * min(min_readers, CANDIDATE_READERS * CANDIDATE_MARGIN) * target / (1 + target))
+    candidates = overlapping_audiences(signatures, shared_by_smallest, target * CANDIDATE_MARGIN)
 
     compared = join_per_key(candidates, sketches.toDF("document_a", "sketch_a"), ["document_a"])
     compared = join_per_key(compared, sketches.toDF("document_b", "sketch_b"), ["document_b"])
@@ -146,4 +150,4 @@ def similar_audiences(visits: DataFrame, min_similarity: float = 0.1, min_reader
     only_a = F.theta_sketch_estimate(F.theta_difference("sketch_a", "sketch_b"))
     only_b = F.theta_sketch_estimate(F.theta_difference("sketch_b", "sketch_a"))
     estimated = compared.select("document_a", "document_b", (common / (common + only_a + only_b)).alias("similarity"))
-    return estimated.where(F.col("similarity") >= min_similarity)
+    return estimated.where(F.col("similarity") >= float(target * ESTIMATE_MARGIN))

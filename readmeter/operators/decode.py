@@ -73,10 +73,11 @@ def _problem() -> Column:
         F.when(message_type.isin(*field.message_types) & read[field.column].isNull(), field.member)
         for field in wire.FIELDS
     ]
+    failed_members = F.concat_ws(", ", *failures)
     return (
         F.when(read.isNull(), because(MALFORMED_JSON, "not exactly one JSON object"))
         .when(message_type.isNull(), because(MISSING_MESSAGE_TYPE, "messageType is absent or null"))
         .when(~message_type.isin(CREATE, UPDATE), because(UNKNOWN_MESSAGE_TYPE, "unknown messageType: ", message_type))
         .when(~read["has_payload"], because(MISSING_PAYLOAD, "visit is absent or not an object"))
-        .when(F.coalesce(*failures).isNotNull(), because(INVALID_FIELD, "bad or missing: ", F.concat_ws(", ", *failures)))
+        .when(F.coalesce(*failures).isNotNull(), because(INVALID_FIELD, "bad or missing: ", failed_members))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from readmeter.operators.skew import join_per_key
 from readmeter.sources.scratch import materialise
 
-RANK_STEPS_PER_WRITE = 4
+RANK_STEPS_PER_WRITE = 6
 MOVING_STEPS_PER_LEVEL = 4
 MOVING_PERCENT = 70
 MIN_MODULARITY_GAIN = 0.02
@@ -50,46 +50,46 @@ def _are_stars(edges: DataFrame) -> bool:
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """The ``score`` of each ``node`` under edges ``(source, target, weight)``, within a relative ``tolerance``.
 
-    Random jumps and nodes without edges give every node the same ``base``, and whatever that is, the fixed point is
-    proportional to the true scores. If a step changes no score by more than some share of ``base``, no score is
-    further than that share from the fixed point. Scaling the sum to 1 at most doubles this error.
+    Random jumps and nodes without edges give every node the same amount. Scores are kept on the scale on which that
+    amount is 1, so a step is just "1 plus what comes in". If a step changes no score by more than some small number,
+    each score is within that share of its fixed point, and scaling their sum to 1 at most doubles the error.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be at least 0 and below 1, and the tolerance positive.")
-    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = materialise(
-        join_per_key(edges, outflows, ["source"]).select(
-            F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-        )
+    score, is_own = F.col("score"), F.isnotnull("passed_on")
+    outflows = nodes.select("node", F.lit(0).alias("weight")).union(edges.select("source", "weight"))
+    outflows = materialise(outflows.groupBy("node").agg(F.sum("weight").alias("outflow")))
+    node_count = outflows.count()
+    shares = join_per_key(edges.withColumnRenamed("source", "node"), outflows, ["node"], fact_count=node_count).select(
+        "node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
-    passing = shares.select("node", F.lit(damping).alias("passed_on"))
-    nodes = nodes.withColumn("passed_on", F.lit(0.0)).unionByName(passing)
-    nodes = materialise(nodes.groupBy("node").agg(F.max("passed_on").alias("passed_on")))
-    node_count = nodes.count()
-
-    def step(scores: DataFrame, own_rows: DataFrame, base: float) -> DataFrame:
-        sent = join_per_key(shares, scores.select("node", "score"), ["node"], fact_count=node_count)
-        received = sent.select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score"))
+    # A link from each node to itself carries its own values through a step, which then needs only one join.
+    passed_on = F.when(F.col("outflow") > 0, damping).otherwise(0.0).alias("passed_on")
+    own_links = outflows.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"), passed_on)
+    links = materialise(shares.unionByName(own_links, allowMissingColumns=True))
+
+    def step(scores: DataFrame) -> DataFrame:
         return (
-            received.unionByName(own_rows.withColumn("score", F.lit(base)), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in ["score", *own_rows.columns] if name != "node"))
+            join_per_key(links, scores.select("node", "score"), ["node"], fact_count=node_count)
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                (1 + F.sum(score * F.col("share"))).alias("score"),
+                F.max(F.when(is_own, score)).alias("before"),
+                F.max("passed_on").alias("passed_on"),
+            )
         )
 
-    scores, base = nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}), 0.0
+    scores = outflows.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("before"), passed_on)
     while True:
-        total, unclaimed, change = scores.agg(
-            F.sum("score"),
-            F.sum(F.col("score") * (1 - F.col("passed_on"))),
-            F.max(F.abs(F.col("score") - F.col("before"))),
+        total, spread_evenly, change = scores.agg(
+            F.sum(score), F.sum(score * (1 - F.col("passed_on"))), F.max(F.abs(score - F.col("before")))
         ).first()
-        if not node_count or change <= base * tolerance / (2 + tolerance):
-            return scores.select("node", (F.col("score") / total).alias("score"))
-        base = unclaimed / node_count
-        for _ in range(RANK_STEPS_PER_WRITE - 1):
-            scores = step(scores, nodes.select("node"), base)
-        last_but_one = scores.select("node", F.col("score").alias("before"))
-        scores = materialise(step(scores, nodes.join(last_but_one, "node"), base))
+        if not node_count or change <= tolerance / (2 + tolerance):
+            return scores.select("node", (score / total).alias("score"))
+        scores = scores.withColumn("score", score * (node_count / spread_evenly))
+        for _ in range(RANK_STEPS_PER_WRITE):
+            scores = step(scores)
+        scores = materialise(scores)
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -139,25 +139,24 @@ def _measure(graph: DataFrame) -> tuple[int, float, float]:
 
 def _move_nodes(graph: DataFrame, node_count: int, volume: float, level: int) -> DataFrame:
     """Let nodes join their best community a few times over. Some sit out each step, or neighbours would just swap."""
+    degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
     neighbours = graph.where(F.col("node") != F.col("other"))
-    members = graph.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
+    neighbours = materialise(join_per_key(neighbours, degrees, ["node"], fact_count=node_count))
+    members = degrees.withColumn("community", F.col("node"))
+
+    stays, degree = F.col("stays"), F.col("degree")
+    gain = F.col("weight") - degree * (F.col("volume") - F.when(stays, degree).otherwise(0.0)) / volume
+    best = F.max(F.struct(gain, stays, "community"))["community"].alias("community")
     for step in range(MOVING_STEPS_PER_LEVEL):
-        by_other = members.select(F.col("node").alias("other"), F.col("community").alias("option"))
-        staying = members.select("node", F.col("community").alias("option"), F.lit(0.0).alias("weight"))
+        may_move = F.pmod(F.xxhash64("node", F.lit(f"{level}.{step}")), F.lit(100)) < MOVING_PERCENT
+        by_other = members.select(F.col("node").alias("other"), "community")
         options = (
-            join_per_key(neighbours, by_other, ["other"], fact_count=node_count)
-            .select(*staying.columns)
-            .unionByName(staying)
-            .groupBy("node", "option")
-            .agg(F.sum("weight").alias("weight"))
+            join_per_key(neighbours.where(may_move), by_other, ["other"], fact_count=node_count)
+            .unionByName(members.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
+            .groupBy("node", "degree", "community")
+            .agg(F.sum("weight").alias("weight"), F.bool_or(F.isnull("other")).alias("stays"))
         )
-        volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-        options = join_per_key(options, volumes, ["option"], fact_count=node_count)
-        options = join_per_key(options, members, ["node"], fact_count=node_count)
-
-        stays, degree = F.col("option") == F.col("community"), F.col("degree")
-        gain = F.col("weight") - degree * (F.col("volume") - F.when(stays, degree).otherwise(0.0)) / volume
-        may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(step)), F.lit(100)) < MOVING_PERCENT
-        best = F.max(F.struct(gain, stays, "option"))["option"].alias("community")
-        members = materialise(options.where(stays | may_move).groupBy("node", "degree").agg(best))
+        volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+        options = join_per_key(options, volumes, ["community"], fact_count=node_count)
+        members = materialise(options.groupBy("node", "degree").agg(best))
     return members.drop("degree")

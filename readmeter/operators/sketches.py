@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from readmeter.functions.clock import utc_day
 from readmeter.operators.summaries import creation_hour
-from readmeter.operators.trends import period_start
+from readmeter.operators.trends import period_of
 
 # 2 ** 13 registers give a standard error of about 1.2%.
 READER_SKETCH_BITS = 13
 QUANTILE_PERCENTS = (25, 50, 75, 90, 99)
 # Quantiles are off by at most one part in this many, by rank.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 500
 # Counts are off by at most 1 / 25 of the frequency that is asked for.
 COUNTERS_PER_FREQUENT_VALUE = 50
 MERGE_GROUPS = 256
@@ -28,8 +28,7 @@ def reader_sketches(visits: DataFrame) -> DataFrame:
 
 def uniques_from_sketches(sketches: DataFrame, grains: Sequence[str] = ("day", "week")) -> DataFrame:
     """Estimated readers per document for each hour and for the longer ``grains``, without going back to visits."""
-    day = utc_day("window_start")
-    periods = [F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start")) for grain in grains]
+    periods = [period_of(utc_day("window_start"), grain) for grain in grains]
     merged = (
         sketches.select("document_id", "sketch", F.inline(F.array(*periods)))
         .groupBy("grain", "document_id", "period_start")

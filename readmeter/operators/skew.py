@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from readmeter.sources.scratch import checkpoint
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 # Session setting: the fewest rows for which a piece of a hot key is worth its own task.
 MIN_PIECE_ROWS_SETTING = "spark.readmeter.minPieceRows"
@@ -116,7 +116,7 @@ def _accumulate(
 
 
 def _cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame) -> DataFrame | None:
-    """Add ``_is_hot`` and ``_piece``, the number of cuts at or before a row. None if the table is too small to cut."""
+    """Add ``_is_hot`` and ``_piece``, the number of cuts at or before a row. None if no key needs cutting."""
     settings = rows.sparkSession.conf
     size = like.count()
     pieces = min(
@@ -132,11 +132,15 @@ def _cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
     drawn = like.select(*keys, F.struct(*order).alias("place")).sample(min(1.0, draws / size), seed=0).limit(2 * draws)
     spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % DRAWS_PER_PIECE == 0)
     cuts = checkpoint(drawn.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0))
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    if not most_cuts:
+        return None
 
     # A binary search through the key's cuts, one bit of the answer per step.
-    placed = join_per_key(rows, cuts, keys, "left", fact_count=2 * pieces).withColumn("_piece", F.lit(0))
-    for bit in reversed(range((2 * pieces).bit_length())):
+    placed = join_per_key(rows, cuts, keys, "left", fact_count=2 * pieces)
+    placed = placed.withColumns({"_place": F.struct(*order), "_piece": F.lit(0)})
+    for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_piece") + 2**bit
-        reached = F.get("_cuts", further - 1) <= F.struct(*order)
+        reached = F.get("_cuts", further - 1) <= F.col("_place")
         placed = placed.withColumn("_piece", F.when(reached, further).otherwise(F.col("_piece")))
-    return placed.withColumn("_is_hot", F.isnotnull("_cuts")).drop("_cuts")
+    return placed.withColumn("_is_hot", F.isnotnull("_cuts")).drop("_cuts", "_place")

@@ -30,54 +30,51 @@ def _document_hours():
     return Window.partitionBy("document_id").orderBy("hour")
 
 
-def period_start(day: Column, grain: str) -> Column:
-    """The first instant of the day, week (from Monday) or month that holds a UTC date."""
-    return day_start(day if grain == "day" else F.trunc(day, grain))
+def period_of(day: Column, grain: str) -> Column:
+    """The day, week (from Monday) or month that holds a UTC date, as a struct of ``grain`` and ``period_start``."""
+    start = day_start(day if grain == "day" else F.trunc(day, grain))
+    return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
 
 
 def rollup_periods(visits: DataFrame) -> DataFrame:
     """The four metrics per day, week and month, for each document and for the whole site.
 
-    Distinct counts don't add up, but they need not be shuffled once per grain either: each id is reduced to the set
-    of calendar days on which it occurs, and then counted once in every period that one of those days lies in.
+    Distinct counts don't add up, but they need not be shuffled once per grain either. Each id is reduced to the set
+    of calendar days on which it occurs, and counted on the first of them in each period. Those counts do add up.
     """
     day = utc_day("created_at").alias("day")
-    per_document = counted_ids(visits, "document_id", day).groupBy("document_id", "is_reader", "id")
-    per_document = per_document.agg(F.collect_set("day").alias("days"))
-    per_site = per_document.withColumn("day", F.explode("days")).groupBy("is_reader", "id")
-    per_site = per_site.agg(F.collect_set("day").alias("days"))
+    days = F.sort_array(F.collect_set("day")).alias("days")
+    per_document = counted_ids(visits, "document_id", day).groupBy("document_id", "is_reader", "id").agg(days)
+    per_site = per_document.withColumn("day", F.explode("days")).groupBy("is_reader", "id").agg(days)
+    periods = {grain: period_of(F.col("day"), grain) for grain in GRAINS}
+    day_before = F.get("days", F.col("index") - 1)
+    is_first = {grain: period != period_of(day_before, grain) for grain, period in periods.items()}
     counts = (
         per_document.withColumn("scope", F.lit("document"))
         .unionByName(per_site.withColumn("scope", F.lit("site")), allowMissingColumns=True)
-        .drop("id")
+        .select("*", F.posexplode("days").alias("index", "day"))
+        .groupBy("scope", "document_id", "day", "is_reader")
+        .agg(F.struct(*(F.count_if(first).alias(grain) for grain, first in is_first.items())).alias("firsts"))
     )
     amounts = (
         visits.groupBy("document_id", day)
         .agg(F.sum("engaged_seconds").alias("engaged_seconds"), F.sum("completed").alias("completions"))
         .withColumn("scope", F.explode(F.lit(["document", "site"])))
-        .withColumns({"document_id": F.when(F.col("scope") == "document", F.col("document_id")), "days": F.array("day")})
-        .drop("day")
+        .withColumn("document_id", F.when(F.col("scope") == "document", F.col("document_id")))
     )
-
-    def periods_of(one_day: Column) -> Column:
-        starts = {grain: period_start(one_day, grain).alias("period_start") for grain in GRAINS}
-        return F.array(*(F.struct(F.lit(grain).alias("grain"), start) for grain, start in starts.items()))
-
+    in_periods = [period.withField("ids", F.col("firsts")[grain]) for grain, period in periods.items()]
+    keys = ["scope", "grain", "document_id", "period_start"]
     return (
         counts.unionByName(amounts, allowMissingColumns=True)
-        .select("*", F.inline(F.array_distinct(F.flatten(F.transform("days", periods_of)))))
-        .groupBy("scope", "grain", "document_id", "period_start")
+        .select("*", F.inline(F.array(*in_periods)))
+        .groupBy(*keys)
         .agg(
-            F.count_if(~F.col("is_reader")).alias("visits"),
-            F.count_if("is_reader").alias("uniques"),
+            F.sum(F.when(~F.col("is_reader"), F.col("ids"))).alias("visits"),
+            F.sum(F.when(F.col("is_reader"), F.col("ids"))).alias("uniques"),
             F.sum("engaged_seconds").alias("engaged_seconds"),
             F.sum("completions").alias("completions"),
         )
-        .select(
-            *("scope", "grain", "document_id", "period_start", "visits", "uniques", "engaged_seconds"),
-            engaged_hours(),
-            "completions",
-        )
+        .select(*keys, "visits", "uniques", "engaged_seconds", engaged_hours(), "completions")
     )
 
 
@@ -185,12 +182,12 @@ def spikes(visits: DataFrame, min_visits: int = 5, factor: int = 3) -> DataFrame
     """The hours in which a document had at least ``factor`` times its mean visits of the 24 hours before."""
     now, day_before = F.col("visits"), F.col("day_before")
     total_before = F.sum("visits").over(_document_hours().rangeBetween(-HOURS_PER_DAY, -1))
-    baseline = day_before / HOURS_PER_DAY
     return (
         _hourly(visits)
         .withColumn("day_before", F.coalesce(total_before, F.lit(0)))
         .where((now >= min_visits) & (now * HOURS_PER_DAY >= day_before * factor))
-        .select("document_id", "window_start", now, baseline.alias("baseline"), F.try_divide(now, baseline).alias("ratio"))
+        .select("document_id", "window_start", now, (day_before / HOURS_PER_DAY).alias("baseline"))
+        .withColumn("ratio", F.try_divide("visits", "baseline"))
     )
 
 

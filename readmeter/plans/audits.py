@@ -128,7 +128,9 @@ def update_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPDATE_ANOMALIES_SQL = f"""
 WITH {COMPLETE_MESSAGES},
-updates AS (SELECT *, if(isnan(completion), NULL, completion) AS known FROM messages WHERE message_type = 'VisitUpdate'),
+updates AS (
+    SELECT *, if(isnan(completion), NULL, completion) AS known FROM messages WHERE message_type = 'VisitUpdate'
+),
 checks AS (
     SELECT seq, visit_id, engaged_seconds < 0 AS negative_seconds, known IS NULL AS no_completion,
            known < 0 OR known > 1 AS completion_range,

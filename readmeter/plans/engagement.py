@@ -70,9 +70,10 @@ def engagement_by_activity_hour(spark: SparkSession, data_dir: str) -> DataFrame
 ENGAGEMENT_BY_ACTIVITY_HOUR_SQL = f"""
 WITH {FEED_SESSIONS},
 gains AS (
-    SELECT c.document_id, visit_id, session_start, updated_at, engaged_seconds::BIGINT
-               - lag(engaged_seconds, 1, 0) OVER (PARTITION BY visit_id, session_start ORDER BY updated_at, p.seq) AS gain
+    SELECT c.document_id, visit_id, session_start, updated_at,
+           engaged_seconds::BIGINT - lag(engaged_seconds, 1, 0) OVER w AS gain
     FROM placed p JOIN first_creates c USING (visit_id, session_start) WHERE message_type = 'VisitUpdate'
+    WINDOW w AS (PARTITION BY visit_id, session_start ORDER BY updated_at, p.seq)
 )
 SELECT document_id, date_trunc('hour', updated_at) AS window_start,
        count(DISTINCT (visit_id, session_start)) AS active_visits, sum(gain)::BIGINT AS engaged_seconds

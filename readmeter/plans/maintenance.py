@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmeter.jobs.incremental import SummaryLoader, VisitLoader, arrival_days
+from readmeter.jobs.incremental import SummaryLoader, VisitLoader
 from readmeter.operators.changes import INSERT
+from readmeter.operators.days import arrival_days
 from readmeter.plans.shared_sql import COMPLETE_MESSAGES, decoded, hourly, sessions
 from readmeter.schemas import SUMMARY_COLUMNS
 from readmeter.sources.datasets import complete_messages, late_log, visit_log

@@ -16,7 +16,8 @@ READERSHIP_ROLLUP_SQL = f"""
 WITH {ARCHIVE},
 grains AS (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM archive),
 scopes AS (SELECT *, unnest(['document', 'site']) AS scope FROM grains)
-SELECT scope, grain, if(scope = 'site', NULL, document_id) AS document_id, date_trunc(grain, created_at) AS period_start,
+SELECT scope, grain, if(scope = 'site', NULL, document_id) AS document_id,
+       date_trunc(grain, created_at) AS period_start,
        count(DISTINCT visit_id) AS visits, count(DISTINCT user_id) AS uniques,
        sum(engaged_seconds)::BIGINT AS engaged_seconds, sum(engaged_seconds)::DOUBLE / 3600 AS engaged_hours,
        sum(completed)::BIGINT AS completions

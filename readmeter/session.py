@@ -3,9 +3,15 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Settings that are fixed when a session starts.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # A load or a batch runs more plans than Spark keeps compiled by default, and the next one runs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default, this type has column statistics, so filters on times can skip data.
@@ -15,10 +21,9 @@ DEFAULTS = {
 }
 
 
-def build_session(name: str = "readmeter", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. ``DEFAULTS`` apply unless ``settings`` or ``spark-submit`` say otherwise."""
-    conf = SparkConf().setAppName(name).set("spark.ui.enabled", "false").setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName("readmeter").config(map={**STARTUP, **(settings or {})}).getOrCreate()
     for key, value in unset(spark, DEFAULTS).items():
         spark.conf.set(key, value)
     return spark

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readmeter import schemas
 from readmeter.functions.messages import is_complete
+from readmeter.sources.logs import spread
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
@@ -12,7 +13,7 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
 
 def visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines as the collector received them."""
-    return _read(spark, data_dir, "visit_log", schemas.LOG)
+    return spread(_read(spark, data_dir, "visit_log", schemas.LOG))
 
 
 def late_log(spark: SparkSession, data_dir: str) -> DataFrame:

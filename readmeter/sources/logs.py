@@ -26,6 +26,15 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(seq.alias("seq"), F.col("value").alias("line"))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the lines of a file scan out to all cores if it has too few splits for them, as decoding is costly.
+
+    A large log has splits enough and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give the lines of ``read_log`` a ``position`` that counts from 1 through all files, without sorting them.
 

@@ -19,6 +19,7 @@ STATE_DEFAULTS = {
     # A hot id's messages are merged into sessions in each task, before they meet in the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+WATCH_SECONDS = 30
 
 
 class StreamJob(ABC):
@@ -55,13 +56,13 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def catch_up(self, source: DataFrame) -> None:
-        """Process all input that has arrived, and stop."""
-        self.start(source).awaitTermination()
+    def run(self, source: DataFrame, every: str | None = None) -> None:
+        """Like ``start``, but waits for the query, and fails rather than let it lose rows."""
+        watch(self.start(source, every))
 
     def finish(self, source: DataFrame) -> None:
         """Process the rest of an input that has ended, and write whatever had to wait for its end."""
-        self.catch_up(source)
+        self.run(source)
 
     def _handle(self, batch: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for stateful streams, but the writes need it to split hot keys.
@@ -72,17 +73,25 @@ class StreamJob(ABC):
                 self.store(batch, str(number))
 
 
-def with_novelty(rows: DataFrame, keys: Sequence[str], *aggregates: Column, counts: Column | None = None) -> DataFrame:
-    """Aggregate a stream in update mode, and add ``is_new``: whether the key first occurs in this very batch.
+def watch(query: StreamingQuery) -> None:
+    """Wait for a query to end. Stop it with an error if it drops rows for being behind its watermark."""
+    while True:
+        has_ended = query.awaitTermination(WATCH_SECONDS)
+        if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+            query.stop()
+            raise RuntimeError("Messages came after their sessions had been closed. Allow the source more disorder.")
+        if has_ended:
+            return
 
-    If ``counts`` is given, only rows for which it holds are occurrences. Batches are told apart by
-    ``current_timestamp``, which in a stream is the time at which the batch was first planned.
-    """
-    now = F.current_timestamp()
-    seen = rows.withColumn("_seen", now if counts is None else F.when(counts, now))
-    only_batch = F.when(F.min("_seen") == F.max("_seen"), F.max("_seen")).alias("_only_batch")
-    grouped = seen.groupBy(*keys).agg(only_batch, *aggregates)
-    return grouped.withColumn("is_new", F.col("_only_batch") == now).drop("_only_batch")
+
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add ``batch_time``, which tells the batches of a stream apart: the time at which each was first planned."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def in_one_batch(batch_time: Column | str = "batch_time") -> Column:
+    """An aggregate: whether all rows of a key so far, or those for which ``batch_time`` is not null, came together."""
+    return F.min(batch_time) == F.max(batch_time)
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -90,4 +99,5 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
     Unlike ``dropDuplicates`` this combines copies before the shuffle, and can aggregate over those of that batch.
     """
-    return with_novelty(rows, keys, *aggregates).where("is_new").drop("is_new")
+    seen = with_batch_time(rows).groupBy(*keys).agg(in_one_batch().alias("is_new"), *aggregates)
+    return seen.where("is_new").drop("is_new")

@@ -42,7 +42,7 @@ class BoundedSummaries(StreamJob):
         self.spans.append(message_slots(accepted(batch), self.rule).select(VISIT_STATE), label)
 
     def finish(self, source: DataFrame) -> None:
-        self.catch_up(source)
+        self.run(source)
         if self.spans.labels():
             visits = visits_of(merge_spans(self.spans.read(), self.rule))
             self.summaries.replace(summarise_built_visits(visits, self.rule))
@@ -92,8 +92,8 @@ class RunningSummaries(StreamJob):
         ids = first_arrivals(counted_ids(source, "document_id", creation_hour()), [*SUMMARY_KEY, "is_reader", "id"])
         is_reader = F.col("is_reader").cast("bigint")
         counts = ids.select(*SUMMARY_KEY, (1 - is_reader).alias("visits"), is_reader.alias("uniques"))
-        amounts = source.select("document_id", creation_hour(), "engaged_seconds", F.col("completed").alias("completions"))
-        return counts.unionByName(amounts, allowMissingColumns=True)
+        amounts = source.select("document_id", creation_hour(), "engaged_seconds", "completed")
+        return counts.unionByName(amounts.withColumnRenamed("completed", "completions"), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
         days = self.summaries.partitions_of(batch)
@@ -144,5 +144,5 @@ class SlidingLeaders(StreamJob):
             .groupBy(*batch.columns)
             .agg(F.sum("visits").alias("visits"))
         )
-        ranked = most_visited(totals, self.top).select("window_start", "position", "window_end", "document_id", "visits")
-        self.leaders.upsert(ranked, ["window_start"], label)
+        columns = ["window_start", "position", "window_end", "document_id", "visits"]
+        self.leaders.upsert(most_visited(totals, self.top).select(columns), ["window_start"], label)

@@ -27,7 +27,7 @@ from readmeter.operators.sessions import (
 from readmeter.schemas import SUMMARY_COLUMNS, SUMMARY_KEY, VISITS
 from readmeter.sources.files import Folder
 from readmeter.sources.table import Table
-from readmeter.streaming.base import StreamJob
+from readmeter.streaming.base import StreamJob, watch
 
 DEFAULT_TOLERANCE = timedelta(hours=2)
 END_OF_INPUT = "end-of-input"
@@ -66,15 +66,12 @@ class ClosedVisits(StreamJob):
             raise RuntimeError(f"The stream in {self.output} was finished, so it would drop all further messages.")
         return super().start(source, every)
 
-    def catch_up(self, source: DataFrame) -> None:
-        _await_without_loss(self.start(source))
-
     def finish(self, source: DataFrame) -> None:
         """Process the rest of the input, then move the watermark to the end of time, which closes every session."""
         if not self._signals.has(END_OF_INPUT):
-            self.catch_up(source)
+            self.run(source)
             self._signals.create_text(END_OF_INPUT, END_OF_TIME)
-        _await_without_loss(super().start(source))
+        watch(super().start(source))
 
     def _is_timely(self) -> Column:
         return F.abs(F.unix_micros(own_time()) - F.unix_micros("received_at")) <= micros(self.tolerance)
@@ -140,9 +137,3 @@ def _pack(rows: DataFrame, name: str) -> DataFrame:
 
 def _unpack(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.isnotnull(name)).select(f"{name}.*")
-
-
-def _await_without_loss(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-        raise RuntimeError("Messages came after their sessions had been closed. Allow the source more disorder.")

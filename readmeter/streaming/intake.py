@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readmeter.functions.clock import utc_day
 from readmeter.functions.messages import is_complete, is_create, is_update, own_time
 from readmeter.jobs.whole_log import reject_table
+from readmeter.operators.days import count_by_day
 from readmeter.operators.decode import accepted, classify_lines, decode_lines, rejected, without_valid_text
 from readmeter.operators.skew import join_per_key
 from readmeter.schemas import MESSAGE_COLUMNS
 from readmeter.sources.table import Table
-from readmeter.streaming.base import StreamJob, first_arrivals, with_novelty
+from readmeter.streaming.base import StreamJob, first_arrivals, in_one_batch, with_batch_time
+
+UPDATE_VALUES = ["updated_at", "engaged_seconds", "completion"]
 
 
 class Quarantine(StreamJob):
@@ -60,7 +64,8 @@ class UpdateAttribution(StreamJob):
     """Appends each update in a stream of messages to ``attributed``, with the reader and document of its id's create.
 
     The state is one create per visit id. Updates that come before their create go to the table ``held`` instead, so
-    that an id with any number of them costs no state, and are taken from there in the batch that brings the create.
+    that an id with any number of them costs no state. The batch that brings the create fetches them, reading only the
+    days on which that id was seen.
     """
 
     output_mode = "update"
@@ -68,30 +73,30 @@ class UpdateAttribution(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.attributed = Table(spark, f"{output}/attributed")
-        self.held = Table(spark, f"{output}/held")
+        self.held = Table(spark, f"{output}/held", utc_day("received_at"))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """The batch's updates, and the first create of every id that the batch mentions, if there is one yet."""
+        """The batch's updates, and what is ``known`` about each id that the batch mentions."""
         messages = source.where(is_complete())
-        first_create = F.min(F.when(is_create(), F.struct("seq", "user_id", "document_id", "created_at")))
-        creates = with_novelty(messages, ["visit_id"], first_create.alias("create"), counts=is_create())
-        updates = messages.where(is_update()).select("visit_id", "seq", "updated_at", "engaged_seconds", "completion")
-        return creates.where(F.isnotnull("create")).unionByName(updates, allowMissingColumns=True)
+        create_batch = F.when(is_create(), F.col("batch_time"))
+        known = F.struct(
+            F.min(F.when(is_create(), F.struct("seq", "user_id", "document_id", "created_at"))).alias("create"),
+            F.when(in_one_batch(create_batch) & ~in_one_batch(), F.max(create_batch)).alias("released_in"),
+            F.min(F.unix_micros("received_at")).alias("first_received"),
+            F.max(F.unix_micros("received_at")).alias("last_received"),
+        )
+        ids = with_batch_time(with_batch_time(messages).groupBy("visit_id").agg(known.alias("known")))
+        updates = messages.where(is_update()).select("received_at", "seq", "visit_id", *UPDATE_VALUES)
+        return ids.unionByName(updates, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        creates = batch.where(F.isnotnull("create")).select("visit_id", "create", "is_new")
-        updates = batch.where(F.isnull("create")).drop("create", "is_new")
+        updates = batch.where(F.isnull("known")).drop("known", "batch_time")
+        creates = batch.where(F.isnotnull("known.create")).select("visit_id", "batch_time", "known.*")
         self.held.append(join_per_key(updates, creates, ["visit_id"], "left_anti"), label)
-        prompt = join_per_key(updates, creates, ["visit_id"])
-        released = join_per_key(self.held.read(before=label), creates.where("is_new"), ["visit_id"])
-        attributed = prompt.unionByName(released).select(
-            "seq",
-            "visit_id",
-            "create.user_id",
-            "create.document_id",
-            "create.created_at",
-            "updated_at",
-            "engaged_seconds",
-            "completion",
-        )
-        self.attributed.append(attributed, label)
+
+        awaited = creates.where(F.col("released_in") == F.col("batch_time"))
+        days = count_by_day(awaited, F.col("first_received"), F.col("last_received"))
+        released = join_per_key(self.held.read(days), awaited, ["visit_id"], fact_count=sum(days.values()))
+        attributed = join_per_key(updates, creates, ["visit_id"]).unionByName(released)
+        creation = ["create.user_id", "create.document_id", "create.created_at"]
+        self.attributed.append(attributed.select("seq", "visit_id", *creation, *UPDATE_VALUES), label)

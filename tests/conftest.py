@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from readmeter import Table
 from readmeter.operators.skew import MIN_PIECE_ROWS_SETTING
-from readmeter.session import configured
+from readmeter.session import STARTUP, configured
 from tests.made_up import write_awkward_tables
 
 
@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .getOrCreate()
@@ -37,6 +37,13 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_awkward_tables(folder, seed=0, count=0)
+    return str(folder)
+
+
 @pytest.fixture
 def small_pieces(spark):
     """Cut hot keys into pieces even in tiny tables."""

@@ -39,13 +39,17 @@ def test_overlaps_are_exact_despite_crawlers(spark, small_pieces, min_shared, mi
     ]
     reads += [(f"d{document}", f"crawler{number}") for number in range(4) for document in range(number * 9, 70)]
     reads += [(twin, f"u{user}") for twin in ("twin1", "twin2") for user in range(6)]
-    expected = [(*row[:5], float(row[5])) for row in all_overlaps(reads) if row[4] >= min_shared and row[5] >= min_jaccard]
+    expected = [
+        (*pair, shared, float(jaccard))
+        for *pair, shared, jaccard in all_overlaps(reads)
+        if shared >= min_shared and jaccard >= min_jaccard
+    ]
     assert expected
     assert_rows(overlapping_audiences(frame(spark, reads, SCHEMA), min_shared, min_jaccard, tile_side=4), expected)
 
 
 def test_similar_audiences_that_are_too_large_to_compare_whole(spark):
-    reads = [(f"d{number:02}", f"u{user}") for number in range(20) for user in range(number * 1000, number * 1300 + 5000)]
+    reads = [(f"d{step:02}", f"u{user}") for step in range(20) for user in range(step * 1000, step * 1300 + 5000)]
     assert_similar_enough(rows_of(similar_audiences(frame(spark, reads, SCHEMA))), reads)
 
 

@@ -2,10 +2,10 @@ import pytest
 
 from readmeter import Table, plans
 from readmeter.cli import main
-from readmeter.schemas import LOG, SUMMARY_COLUMNS
+from readmeter.schemas import FEED, LOG, SUMMARY_COLUMNS, VISIT_COLUMNS
 from readmeter.session import DEFAULTS, configured, unset
 from tests.compare import assert_rows
-from tests.made_up import as_line, create, log_rows, numbered, summary, update, uuid, write_rows
+from tests.made_up import as_line, at, create, log_rows, numbered, summary, update, uuid, visit, write_rows
 
 MESSAGES = numbered([create("10:20"), update("10:30", 1200, 1), create("11:59:30", 2), update("12:00", 60, 0, 2)])
 SUMMARIES = [summary("10:00", 1, 1, 1200, 1), summary("11:00", 1, 1, 0, 0)]
@@ -54,6 +54,8 @@ def test_lines_are_written_and_rejects_reported(run, log, tmp_path, capsys):
     files = (tmp_path / "out" / "lines").glob("part-*")
     assert sorted(line for file in files for line in file.read_text().splitlines()) == expected
     assert "Rejected as malformed_json: 1" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        run("lines", log, tmp_path / "out")
     run("lines", log)
     assert set(expected) <= set(capsys.readouterr().out.splitlines())
 
@@ -79,12 +81,22 @@ def test_days_and_deliveries_are_loaded(spark, run, tmp_path):
 
 
 def test_a_folder_is_streamed_and_scanned(spark, run, log, tmp_path):
-    run("stream", log.parent, tmp_path / "out")
+    run("stream", log.parent, tmp_path / "out", "--job", "summaries", "--finish")
     assert_rows(stored_summaries(spark, tmp_path / "out"), SUMMARIES)
     run("scan", log.parent, tmp_path / "out")
     assert_rows(Table(spark, f"{tmp_path}/out/log").read(), enumerate(log.read_text().splitlines(), 1))
 
 
+def test_a_typed_feed_is_loaded_and_streamed(spark, run, tmp_path):
+    delayed = MESSAGES[1]._replace(received_at=at("10:41"))
+    write_rows(tmp_path / "feed" / "0.parquet", [MESSAGES[0], delayed], FEED)
+    run("load-visits", tmp_path / "feed", tmp_path / "daily", "--day", "2024-06-03")
+    stored = Table(spark, f"{tmp_path}/daily/visits").read().select(VISIT_COLUMNS)
+    assert_rows(stored, [visit("10:20", 1, seconds=1200, completed=1)])
+    run("stream", tmp_path / "feed", tmp_path / "live", "--job", "closed-visits", "--tolerance-minutes", 10, "--finish")
+    assert_rows(Table(spark, f"{tmp_path}/live/visits").read(), [visit("10:20", 1)])
+
+
 def test_a_query_is_run_by_name(spark, run, awkward_dir, tmp_path):
     run("query", awkward_dir, tmp_path / "out", "--name", "reader_retention")
     assert_rows(spark.read.parquet(str(tmp_path / "out")), plans.reader_retention(spark, awkward_dir))

@@ -17,6 +17,10 @@ A_CREATE = as_line(create("11:42:07.602", visit=1, user=2, document=3))
 AN_UPDATE = as_line(update("11:42:35.122", 25, 0.4))
 
 
+def typed(text):
+    return A_CREATE.replace(f'"{CREATE}"', text)
+
+
 def seconds(text):
     return AN_UPDATE.replace(":25,", f":{text},")
 
@@ -51,9 +55,9 @@ LINES_BY_REASON = {
         *[A_CREATE.replace("abcd", "ab\tcd"), A_CREATE.replace("abcd", r"\x"), A_CREATE[:-1] + "/* note */}"],
         *map(completion, ["NaN", "Infinity", ".4", "4.", "+4", "04"]),
     ],
-    "missing_message_type": ["{}", A_CREATE.replace("messageType", "MessageType"), A_CREATE.replace(f'"{CREATE}"', "null")],
+    "missing_message_type": ["{}", A_CREATE.replace("messageType", "MessageType"), typed("null")],
     "unknown_message_type": [
-        *(A_CREATE.replace(f'"{CREATE}"', kind) for kind in ['"other"', '"visitcreate"', '"VisitCreate "', '""', "1", "[]"]),
+        *map(typed, ['"other"', '"visitcreate"', '"VisitCreate "', '""', "1", "[]"]),
         A_CREATE[:-1] + ',"messageType":"Other"}',
     ],
     "missing_payload": [
@@ -68,6 +72,7 @@ LINES_BY_REASON = {
         AN_UPDATE[:-2] + ',"id":null}}',
         *(A_CREATE.replace(uuid(2), text) for text in ["", "undefined", uuid(2) + r"\n", f" {uuid(2)}", uuid(2)[1:]]),
         *map(seconds, ["25.5", "null", "true", "2147483648", "-2147483649", "1e400", "25.000000000000000001", "[25]"]),
+        *map(seconds, ["1e-400", "2.50000000000000000001e1", f"25.{'0' * 40}1"]),
         *map(seconds, ['""', '" 25"', '"25d"', '"25.5"', '"1e-999"', '"٢٥"', '"2.50000000000000000001e1"']),
         *map(completion, ['"NaN"', '"Infinity"', '"null"', '"40%"', '"0,4"', '"0.4 "', "true", "[0.4]", "{}"]),
         *map(created, ["2024-06-03", "2024-06-03T11:42:07", "2024-06-03 11:42:07Z", "2024-06-03T11:42:07+00:00"]),

@@ -34,7 +34,8 @@ def test_publishing_twice_leaves_no_duplicates(spark, tmp_path):
 
 def test_a_backfill_replaces_one_day_and_nothing_else(spark, tmp_path):
     table, sunday = summary_table(spark, str(tmp_path)), summary("2024-06-02 23:00", 9, 9, 9, 9)
-    table.replace(frame(spark, [sunday, summary("05:00", 7, 7, 7, 7), summary("2024-06-05 01:00", 1, 1, 1, 1)], SUMMARIES))
+    stale = [summary("05:00", 7, 7, 7, 7), summary("2024-06-05 01:00", 1, 1, 1, 1)]
+    table.replace(frame(spark, [sunday, *stale], SUMMARIES))
     other_files = table.read(["2024-06-02"]).inputFiles()
     log = log_of(spark, create("23:30"), update("23:50", 5, 0), on(WEDNESDAY, update("2024-06-04 00:40", 60, 1)))
     for _ in range(2):
@@ -105,7 +106,8 @@ def test_sessions_are_found_again_days_after_they_began(spark, tmp_path):
     store = SessionStore(spark, str(tmp_path))
     for_days = [update(at("10:30") + timedelta(minutes=50 * step), step, 0.0) for step in range(150)]
     from_the_eve = [update(at("2024-06-02 23:10") + timedelta(minutes=50 * step), 1, 0.0, 2) for step in range(14)]
-    store.load(frame(spark, numbered([create("10:20"), *for_days, *from_the_eve, create("10:00", 2, 2)]), FEED), "early")
+    early = numbered([create("10:20"), *for_days, *from_the_eve, create("10:00", 2, 2)])
+    store.load(frame(spark, early, FEED), "early")
     store.load(frame(spark, numbered([update(for_days[-1].updated_at, 500, 1.0)], 1000), FEED), "late")
     assert_rows(store.summary_changes("late"), [(*summary("10:00", 2, 2, 501, 1), "update")])
 

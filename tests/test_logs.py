@@ -3,7 +3,7 @@ import gzip
 from readmeter import read_log, summarise_lines
 from readmeter.jobs.whole_log import publish_line_table
 from readmeter.session import configured
-from readmeter.sources.logs import number_lines
+from readmeter.sources.logs import number_lines, spread
 from tests.compare import assert_rows
 from tests.made_up import as_line, create, summary, update
 
@@ -29,6 +29,15 @@ def test_order_holds_when_files_are_split_over_tasks(spark, tmp_path):
         assert_rows(number_lines(read_log(spark, str(tmp_path))), enumerate(lines, 1))
 
 
+def test_only_a_log_with_too_few_splits_is_shuffled(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(2 * cores):
+        (tmp_path / str(number)).write_text("line\n" * 100)
+    many_files = read_log(spark, str(tmp_path))
+    assert spread(many_files) is many_files
+    assert spread(read_log(spark, str(tmp_path / "0"))).rdd.getNumPartitions() == cores
+
+
 def test_line_order_decides_between_rivals(spark, tmp_path):
     files = {
         "1.log": [create("10:40", document=3), create("10:20", document=2), update("10:50", 90, 1)],

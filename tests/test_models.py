@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from readmeter import plans
 from readmeter.functions.clock import utc_day
+from readmeter.models import recommendations
 from readmeter.models.automation import score_readers
 from readmeter.models.completion import predict_completion
 from readmeter.models.forecast import forecast_next_hour
@@ -81,7 +82,7 @@ def test_segments_are_tight(spark, data_dir, archive):
     assert sorted(row[0] for row in rows) == sorted(by_user)
     for user, *habits, _ in rows:
         seconds, completed = np.array([row[4:] for row in by_user[user]]).T
-        assert habits == pytest.approx([np.log1p(len(seconds)), np.log1p(seconds.clip(0).mean()), np.mean(completed >= 1)])
+        assert habits == pytest.approx([*np.log1p([len(seconds), seconds.clip(0).mean()]), np.mean(completed >= 1)])
 
     points, segments = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -104,7 +105,8 @@ def test_recommendations_beat_the_most_read_list(spark, data_dir, archive):
     assert sum(held_out.get(user) == document for user, _, document in rows) > 1.5 * plain_hits
 
 
-def test_recommendations_are_the_best_of_all_unread_documents(spark, awkward_dir, small_pieces):
+def test_recommendations_are_the_best_of_all_unread_documents(spark, awkward_dir, small_pieces, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAGE_SIZE", 4)
     training, _ = training_and_held_out(rows_of(visit_archive(spark, awkward_dir)))
     readers = Counter(document for documents in training.values() for document in documents)
     links = {document: Counter() for document in readers}
@@ -128,12 +130,15 @@ def test_a_slow_crawler_scores_above_all_who_read(spark, archive):
     start = at("2025-02-10 00:00")
     crawl = [visit(start + timedelta(minutes=40 * step, seconds=step % 7), step, 1, step) for step in range(80)]
     scores = {row[0]: row[-1] for row in rows_of(score_readers(frame(spark, archive + crawl, VISITS)))}
-    people = [user for user, rows in grouped(archive, lambda row: row[2]).items() if np.median([row[4] for row in rows])]
+    by_user = grouped(archive, lambda row: row[2])
+    people = [user for user, rows in by_user.items() if np.median([row[4] for row in rows])]
     assert all(0 <= score <= 1 for score in scores.values())
     assert max(scores[user] for user in people) < 0.5 < scores[uuid(1)]
 
 
-@pytest.mark.parametrize("history", [[], [visit("2024-06-01 10:00", 1)], [visit("2024-06-01 10:00", 1, completed=1)] * 2])
+@pytest.mark.parametrize(
+    "history", [[], [visit("2024-06-01 10:00", 1)], [visit("2024-06-01 10:00", 1, completed=1)] * 2]
+)
 def test_models_cope_with_next_to_no_history(spark, history):
     visits = frame(spark, [*history, visit("10:00", 2, user=2, document=2)], VISITS)
     ((*_, probability),) = rows_of(predict_completion(visits, at("00:00").date()))

@@ -3,7 +3,7 @@
 import pytest
 
 from readmeter import plans
-from readmeter.jobs.incremental import received_on
+from readmeter.operators.days import received_on
 from readmeter.sources.datasets import visit_log
 from tests.compare import final_plan
 from tests.made_up import at

@@ -8,7 +8,6 @@ from readmeter import plans
 from readmeter.operators import skew
 from readmeter.session import configured
 from tests.compare import assert_matches_sql
-from tests.made_up import write_awkward_tables
 
 
 def sql_of(name):
@@ -18,13 +17,6 @@ def sql_of(name):
 WITH_SQL = [name for name in plans.__all__ if sql_of(name)]
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    write_awkward_tables(folder, seed=0, count=0)
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_ordinary_tables(spark, data_dir, name):
     assert_matches_sql(getattr(plans, name)(spark, data_dir), sql_of(name), data_dir)

@@ -35,7 +35,7 @@ def folder(request):
 
 def test_uniques_from_stored_sketches(spark, folder):
     sightings = set()
-    for created_at, user, document in rows_of(visit_archive(spark, folder).select("created_at", "user_id", "document_id")):
+    for _, created_at, user, document, *_ in rows_of(visit_archive(spark, folder)):
         day = hour_of(created_at).replace(hour=0)
         periods = {"hour": hour_of(created_at), "day": day, "week": day - timedelta(days=day.weekday())}
         sightings |= {((grain, document, start), user) for grain, start in periods.items()}

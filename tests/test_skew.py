@@ -19,7 +19,9 @@ def rows():
     """A third of the rows share one key and one time, and some have no key."""
     draw = random.Random(2)
     keys = [draw.choice(["hot", "hot", "warm", None, str(draw.randrange(200)), str(seq)]) for seq in range(3000)]
-    return [(key, 7 if key == "hot" else draw.randrange(50), seq, draw.randrange(-9, 9)) for seq, key in enumerate(keys)]
+    return [
+        (key, 7 if key == "hot" else draw.randrange(50), seq, draw.randrange(-9, 9)) for seq, key in enumerate(keys)
+    ]
 
 
 def in_order(rows):
@@ -60,7 +62,9 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
         assert "SortMergeJoin(skew=true)" in final_plan(joined)
 
 
-@pytest.mark.parametrize(("fact_count", "is_broadcast"), [(10, True), (skew.MAX_BROADCAST_ROWS + 1, False), (None, False)])
+@pytest.mark.parametrize(
+    ("fact_count", "is_broadcast"), [(10, True), (skew.MAX_BROADCAST_ROWS + 1, False), (None, False)]
+)
 def test_only_facts_of_a_known_small_size_are_broadcast(spark, fact_count, is_broadcast):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = join_per_key(spark.range(100), spark.range(10), ["id"], fact_count=fact_count)

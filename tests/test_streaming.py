@@ -49,7 +49,7 @@ class Feed:
 
     def process(self, rows):
         self.deliver(rows)
-        self._new_job().catch_up(self.source)
+        self._new_job().run(self.source)
 
 
 @pytest.fixture
@@ -121,7 +121,9 @@ def test_updates_get_their_ids_first_create(run_with_crash):
     job = run_with_crash(UpdateAttribution, messages, FEED, "attributed")
     creates = {row.visit_id: row[3:7] for row in reversed(messages) if row.message_type == CREATE}
     updates = [row for row in messages if row.message_type == UPDATE and row.visit_id in creates]
-    expected = [(row.seq, *creates[row.visit_id], row.updated_at, row.engaged_seconds, row.completion) for row in updates]
+    expected = [
+        (row.seq, *creates[row.visit_id], row.updated_at, row.engaged_seconds, row.completion) for row in updates
+    ]
     assert_rows(job.attributed.read(), expected)
 
 
@@ -143,8 +145,9 @@ def test_running_summaries_count_ids_once_across_batches(run_with_crash):
 def test_sliding_leaders(run_with_crash):
     messages = awkward_messages(15)
     job = run_with_crash(SlidingLeaders, messages, FEED, "leaders")
+    quarter = timedelta(minutes=15)
     sightings = {
-        (brute_force.hour_of(row.created_at) + timedelta(minutes=15 * (row.created_at.minute // 15 - back)), *row[5:2:-2])
+        (row.created_at - (row.created_at - at("00:00")) % quarter - back * quarter, row.document_id, row.visit_id)
         for row in messages
         if row.message_type == CREATE
         for back in range(4)
