@@ -1,8 +1,11 @@
 """Expressions over the columns of a typed message."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from readmeter.functions.clock import micros
 from readmeter.schemas import CREATE, UPDATE
 
 INT_MIN = -(2**31)
@@ -29,6 +32,11 @@ def own_time() -> Column:
     return F.when(is_create(), F.col("created_at")).otherwise(F.col("updated_at"))
 
 
+def is_timely(tolerance: timedelta) -> Column:
+    """Whether the message's own time is at most ``tolerance`` before or after its ``received_at``."""
+    return F.abs(F.unix_micros(own_time()) - F.unix_micros("received_at")) <= micros(tolerance)
+
+
 def known_share(completion: Column) -> Column:
     """A completion with NaN turned into null, since Spark orders NaN above every number."""
     return F.when(~F.isnan(completion), completion)

@@ -17,9 +17,8 @@ from readmeter.operators.sessions import (
     message_slots,
     visits_of,
 )
-from readmeter.operators.skew import join_per_key
+from readmeter.operators.skew import with_keys_in
 from readmeter.operators.summaries import creation_hour
-from readmeter.schemas import SUMMARY_KEY
 from readmeter.sources.files import Folder
 from readmeter.sources.scratch import cached
 from readmeter.sources.table import Table
@@ -38,11 +37,11 @@ def revise_summaries(
     ``read_earlier`` fetches the signed visits filed under the given days. A visit may be filed under a time up to
     ``filed_early_by`` before its hour.
     """
-    touched = load.select("document_id", creation_hour()).distinct()
+    touched = load.select("document_id", creation_hour())
     hour = F.unix_micros("window_start")
     days = count_by_day(touched, hour - micros(filed_early_by), hour)
     earlier = read_earlier(days).select(*load.columns, creation_hour())
-    affected = join_per_key(earlier, touched, SUMMARY_KEY, "left_semi", fact_count=sum(days.values()))
+    affected = with_keys_in(earlier, touched, sum(days.values()))
     return summary_changes(affected.drop("window_start"), load)
 
 
@@ -93,7 +92,7 @@ class SessionStore:
         days = count_by_day(fresh, F.col("first_stamp") - gap - longest, F.col("last_stamp") + gap)
         nearby = self.table.read([*days, LONG_SESSIONS])
         return (
-            join_per_key(nearby, fresh.select("visit_id"), ["visit_id"], "left_semi", fact_count=sum(days.values()))
+            with_keys_in(nearby, fresh.select("visit_id"), sum(days.values()))
             .groupBy(*VISIT_STATE)
             .agg(F.sum("weight").alias("weight"))
             .where(F.col("weight") > 0)

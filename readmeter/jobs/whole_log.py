@@ -31,7 +31,11 @@ def reject_table(spark: SparkSession, output: str) -> Table:
 @contextmanager
 def _checked_messages(lines: DataFrame, output: str) -> Iterator[DataFrame]:
     """Write the rejects among ``lines`` and hand over the messages, reading and parsing each line only once."""
-    with cached(without_valid_text(classify_lines(lines))) as classified:
+    classified = without_valid_text(classify_lines(lines))
+    # The cache compresses only plain columns. Left inside a struct, the file path in seq would outweigh the messages.
+    order = classified.select("seq.*").columns if dict(lines.dtypes).get("seq", "").startswith("struct") else []
+    with cached(classified.select("*", "seq.*").drop("seq") if order else classified) as kept:
+        classified = kept.select(F.struct(*order).alias("seq"), "*").drop(*order) if order else kept
         reject_table(lines.sparkSession, output).replace(rejected(classified))
         yield accepted(classified)
 

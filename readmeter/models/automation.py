@@ -1,5 +1,7 @@
 """Score readers by how machine-like they behave, to catch crawlers that stay under any fixed rate."""
 
+from math import prod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ WAKING_HOURS = 18
 # A reader with this many documents is taken to be half way to reading everything.
 BROAD_DOCUMENTS = 50
 # A reader with this many visits gets half the score that their signals suggest.
-CONVINCING_VISITS = 5
+CONVINCING_VISITS = 15
+# People often show a signal half way, so signals are raised to this power before they count.
+SIGNAL_POWER = 4
 
-WEIGHTS = {"timing": 0.35, "idle_share": 0.35, "breadth": 0.15, "sleeplessness": 0.15}
+SIGNALS = ("timing", "idle_share", "breadth", "sleeplessness")
 
 
 def score_readers(visits: DataFrame) -> DataFrame:
@@ -27,8 +31,8 @@ def score_readers(visits: DataFrame) -> DataFrame:
     ``breadth``: many different documents.
     ``sleeplessness``: visits at all hours of the day.
 
-    The score is their weighted mean, held back for readers with few visits. No signal is a rate, so a crawler gains
-    little by slowing down.
+    Any one strong signal gives a high score, unless the reader has too few visits to tell. A crawler therefore gains
+    nothing by slowing down alone.
     """
     pause = F.col("pause") / SECOND
     hour_of_day = F.pmod(hour_number("created_at"), F.lit(HOURS_PER_DAY))
@@ -49,11 +53,11 @@ def score_readers(visits: DataFrame) -> DataFrame:
         F.avg((F.col("engaged_seconds") <= 0).cast("double")).alias("idle_share"),
     )
     evidence = F.col("visits") / (F.col("visits") + CONVINCING_VISITS)
-    score = evidence * sum(weight * F.col(signal) for signal, weight in WEIGHTS.items())
+    score = evidence * (1 - prod(1 - F.col(signal) ** SIGNAL_POWER for signal in SIGNALS))
     return (
         rhythm.join(reading, "user_id")
         .withColumn("breadth", F.col("documents") / (F.col("documents") + BROAD_DOCUMENTS))
-        .select("user_id", "visits", "documents", *WEIGHTS, score.alias("score"))
+        .select("user_id", "visits", "documents", *SIGNALS, score.alias("score"))
     )
 
 

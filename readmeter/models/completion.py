@@ -3,12 +3,11 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readmeter.functions.clock import utc_day
+from readmeter.models.linear import fit_linear
 from readmeter.operators.skew import join_per_key
 from readmeter.sources.scratch import checkpoint
 
@@ -42,11 +41,10 @@ def predict_completion(visits: DataFrame, first_day: date) -> DataFrame:
         described = join_per_key(described, records, [key], "left").select(
             *described.columns, _log_odds_of_others(average, prior_cases).alias(f"{key}_odds")
         )
-    assembler = VectorAssembler(inputCols=[f"{key}_odds" for key in PRIOR_CASES], outputCol="features")
-    examples = assembler.transform(checkpoint(described))
-    model = LogisticRegression(maxIter=25, regParam=0.001, tol=1e-4).fit(examples.where(is_known))
-    predicted = model.transform(examples.where(~is_known))
-    return predicted.select(*CASE, vector_to_array("probability")[1].alias("probability"))
+    described = checkpoint(described)
+    regression = LogisticRegression(maxIter=25, regParam=0.001, tol=1e-4)
+    log_odds = fit_linear(regression, described.where(is_known), [f"{key}_odds" for key in PRIOR_CASES])
+    return described.where(~is_known).select(*CASE, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def _log_odds_of_others(average: float, prior_cases: int) -> Column:

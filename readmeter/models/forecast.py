@@ -3,12 +3,12 @@
 from datetime import date
 from math import tau
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readmeter.functions.clock import day_start, hour_number
+from readmeter.models.linear import fit_linear
 from readmeter.operators.summaries import summarise_visits
 from readmeter.operators.trends import HOURS_PER_DAY
 from readmeter.sources.scratch import checkpoint
@@ -36,12 +36,11 @@ def forecast_next_hour(visits: DataFrame, first_day: date) -> DataFrame:
 
     hourly = summarise_visits(visits).select("document_id", "window_start", "visits")
     described = hourly.withColumn("hour", hour_number("window_start")).withColumns(features | {"label": label})
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(checkpoint(described))
+    examples = checkpoint(described)
 
     first_hour = hour_number(day_start(F.lit(first_day)))
     training, wanted = examples.where(hour + 1 < first_hour), examples.where(hour >= first_hour)
     if training.isEmpty():
         return wanted.select(*hourly.columns, F.expm1(f"level_{HOURS_PER_DAY}").alias("forecast"))
-    model = LinearRegression(solver="normal", regParam=0.001).fit(training)
-    forecast = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    return model.transform(wanted).select(*hourly.columns, forecast.alias("forecast"))
+    log_visits = fit_linear(LinearRegression(solver="normal", regParam=0.001), training, list(features))
+    return wanted.select(*hourly.columns, F.expm1(F.greatest(log_visits, F.lit(0.0))).alias("forecast"))

@@ -1,4 +1,4 @@
-"""Checks on what producers send: how much is rejected and why, what is ignored, and how late it comes."""
+"""Checks on what producers send: what is rejected, what is ignored, how late and how often it comes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from readmeter.functions import wire
 from readmeter.functions.clock import MILLISECOND, floor_div, hour_start
 from readmeter.functions.messages import own_time
-from readmeter.operators.decode import INVALID_FIELD, REASONS, classify_lines
+from readmeter.operators.decode import INVALID_FIELD, REASONS, classify_lines, decode_lines
 from readmeter.operators.skew import exact_percentiles, with_running
-from readmeter.schemas import CREATE, UPDATE
+from readmeter.schemas import CREATE, MESSAGE_COLUMNS, UPDATE
 
 
 def _received_hour() -> Column:
@@ -98,3 +98,20 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     )
     delays = exact_percentiles(timed, keys, "delay_ms", {"p50_delay_ms": 50, "p99_delay_ms": 99, "max_delay_ms": 100})
     return disorder.join(delays, keys)
+
+
+def redeliveries(lines: DataFrame) -> DataFrame:
+    """Per hour of first arrival: the distinct messages, how many came again, and the longest wait for a last copy."""
+    wait_ms = floor_div(F.unix_micros(F.max("received_at")) - F.unix_micros(F.min("received_at")), MILLISECOND)
+    return (
+        decode_lines(lines)
+        .groupBy(*MESSAGE_COLUMNS)
+        .agg(F.count("*").alias("copies"), wait_ms.alias("wait_ms"), F.min("received_at").alias("received_at"))
+        .groupBy(_received_hour())
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.col("copies") > 1).alias("redelivered"),
+            F.sum(F.col("copies") - 1).alias("extra_copies"),
+            F.max("wait_ms").alias("max_wait_ms"),
+        )
+    )

@@ -6,7 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import MINUTE
+from readmeter.functions.clock import MINUTE, micros
+from readmeter.functions.messages import is_timely, whole_reads
 from readmeter.operators.sessions import (
     ANCHORS,
     DEFAULT_RULE,
@@ -20,6 +21,7 @@ from readmeter.operators.sessions import (
 from readmeter.operators.summaries import creation_hour
 
 GAP_MINUTES = (5, 15, 30, 59, 120)
+TOLERANCE_MINUTES = (1, 10, 120, 1440)
 
 
 def _sum_where(condition: Column, amount: str) -> Column:
@@ -82,3 +84,30 @@ def _all_rules(messages: DataFrame, gap_minutes: Sequence[int]) -> DataFrame:
     """Every rule, so that an empty feed gives rows of zeros."""
     gaps = messages.sparkSession.range(1).select(F.explode(F.lit(sorted(set(gap_minutes)))).alias("gap_minutes"))
     return gaps.withColumn("anchor", F.explode(F.lit(list(ANCHORS))))
+
+
+def compare_tolerances(
+    messages: DataFrame, tolerance_minutes: Sequence[int] = TOLERANCE_MINUTES, rule: SessionRule = DEFAULT_RULE
+) -> DataFrame:
+    """What a live job would count under each tolerance that admits any message. The null tolerance admits all.
+
+    Messages are merged into slots together with those that miss the same tolerances, and copied only after that.
+    """
+    tolerances = sorted(set(tolerance_minutes))
+    missed = sum((~is_timely(timedelta(minutes=minutes))).cast("int") for minutes in tolerances)
+    keys = ["visit_id", "missed"]
+    slots = merge_slots(message_spans(messages.withColumn("missed", missed), rule.stamp(), keys), rule.gap, keys)
+    admitting = F.slice(F.lit([*tolerances, None]), F.col("missed") + 1, len(tolerances) + 1)
+    per_tolerance = slots.repartition("visit_id").withColumn("tolerance_minutes", F.explode(admitting))
+    is_visit = F.col("creates") > 0
+    return (
+        merge_sessions(per_tolerance, micros(rule.gap), ["visit_id", "tolerance_minutes"])
+        .withColumn("completed", whole_reads(F.col("latest_update.completion")))
+        .groupBy("tolerance_minutes")
+        .agg(
+            F.sum(F.col("creates") + F.col("updates")).alias("messages"),
+            F.count_if(is_visit).alias("visits"),
+            _sum_where(is_visit, "latest_update.engaged_seconds").alias("engaged_seconds"),
+            _sum_where(is_visit, "completed").alias("completions"),
+        )
+    )

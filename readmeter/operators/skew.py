@@ -37,6 +37,12 @@ def join_per_key(
     return rows.join(facts, same_key, how).drop(*renamed.values())
 
 
+def with_keys_in(rows: DataFrame, wanted: DataFrame, wanted_count: int) -> DataFrame:
+    """The ``rows`` that match a row of ``wanted`` in all its columns. It has at most ``wanted_count``, with repeats."""
+    keys = wanted if wanted_count <= MAX_BROADCAST_ROWS else wanted.distinct()
+    return join_per_key(rows, keys, wanted.columns, "left_semi", wanted_count)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,6 +11,7 @@ from readmeter.plans.audits import (
     invalid_field_counts,
     line_fates,
     orphan_sessions,
+    redelivery_profile,
     reject_rates_by_hour,
     update_anomalies,
 )
@@ -30,6 +31,7 @@ from readmeter.plans.engagement import (
     engaged_time_percentiles,
     engagement_by_activity_hour,
     exact_anchor_summaries,
+    lateness_tolerance_sweep,
     lost_engagement,
     peak_concurrent_visits,
     read_depth_funnel,
@@ -93,6 +95,7 @@ __all__ = [
     "extra_member_census",
     "first_create",
     "invalid_field_counts",
+    "lateness_tolerance_sweep",
     "latest_update",
     "line_fates",
     "linked_user_ids",
@@ -109,6 +112,7 @@ __all__ = [
     "reader_sittings",
     "readership_rollup",
     "rebuild_visits",
+    "redelivery_profile",
     "reject_rates_by_hour",
     "rejected_lines",
     "rolling_day_uniques",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from readmeter.operators.audits import anomalous_updates, fates_of_lines, overruled_creates, sessions_without_create
-from readmeter.operators.feed_health import arrival_delays, extra_members, invalid_fields, reject_rates
+from readmeter.operators.feed_health import arrival_delays, extra_members, invalid_fields, redeliveries, reject_rates
 from readmeter.plans.shared_sql import COMPLETE_MESSAGES, FEED_SESSIONS, decoded, sessions
 from readmeter.sources.datasets import complete_messages, visit_log
 
@@ -165,3 +165,22 @@ SELECT * EXCLUDE (delays), delays[(messages * 50 + 99) // 100] AS p50_delay_ms,
        delays[(messages * 99 + 99) // 100] AS p99_delay_ms, delays[-1] AS max_delay_ms
 FROM hours
 """
+
+
+def redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much later messages come again, to decide how long a consumer must remember them."""
+    return redeliveries(visit_log(spark, data_dir))
+
+
+REDELIVERY_PROFILE_SQL = f"""
+WITH {decoded()},
+distinct_messages AS (
+    SELECT * EXCLUDE (seq, received_at), count(*) AS copies, min(epoch_us(received_at)) AS first_copy,
+           max(epoch_us(received_at)) AS last_copy
+    FROM messages GROUP BY ALL
+)
+SELECT date_trunc('hour', make_timestamp(first_copy)) AS received_hour, count(*) AS messages,
+       count(*) FILTER (copies > 1) AS redelivered, (sum(copies) - count(*))::BIGINT AS extra_copies,
+       max(last_copy - first_copy) // 1000 AS max_wait_ms
+FROM distinct_messages GROUP BY 1
+"""

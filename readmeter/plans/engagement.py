@@ -8,7 +8,13 @@ from readmeter.operators.engagement import (
     peak_concurrency,
     reading_time_percentiles,
 )
-from readmeter.operators.rule_studies import GAP_MINUTES, compare_rules, engagement_lost_to_sessions
+from readmeter.operators.rule_studies import (
+    GAP_MINUTES,
+    TOLERANCE_MINUTES,
+    compare_rules,
+    compare_tolerances,
+    engagement_lost_to_sessions,
+)
 from readmeter.operators.sessions import SessionRule
 from readmeter.operators.summaries import summarise_messages
 from readmeter.plans.shared_sql import ARCHIVE, COMPLETE_MESSAGES, FEED_SESSIONS, hourly, sessions
@@ -62,6 +68,27 @@ FROM placed ANTI JOIN first_creates USING (visit_id, session_start)
 )
 
 
+def lateness_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits and engagement that a live job would keep under several tolerances, against setting nothing aside."""
+    return compare_tolerances(complete_messages(spark, data_dir))
+
+
+LATENESS_TOLERANCE_SWEEP_SQL = " UNION ALL ".join(
+    f"""(
+WITH {COMPLETE_MESSAGES},
+admitted AS (
+    SELECT * FROM messages WHERE (abs(epoch_us(if(message_type = 'VisitCreate', created_at, updated_at))
+                                      - epoch_us(received_at)) > {minutes}::BIGINT * 60000000) IS NOT TRUE
+),
+{sessions("admitted")}
+SELECT {minutes}::INTEGER AS tolerance_minutes, (SELECT count(*) FROM admitted) AS messages, count(*) AS visits,
+       coalesce(sum(engaged_seconds), 0)::BIGINT AS engaged_seconds, coalesce(sum(completed), 0)::BIGINT AS completions
+FROM visits HAVING EXISTS (SELECT * FROM admitted)
+)"""
+    for minutes in (*TOLERANCE_MINUTES, "NULL")
+)
+
+
 def engagement_by_activity_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engaged time credited to the hour in which it was reported, not to the hour in which the visit began."""
     return engagement_when_reported(complete_messages(spark, data_dir))

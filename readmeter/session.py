@@ -10,6 +10,8 @@ STARTUP = {
     "spark.ui.enabled": "false",
     # A load or a batch runs more plans than Spark keeps compiled by default, and the next one runs them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind every expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 DEFAULTS = {

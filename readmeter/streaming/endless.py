@@ -7,12 +7,12 @@ deliver its rows in the order of ``received_at``, give or take ``disorder``.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from readmeter.functions.clock import micros, utc_day
-from readmeter.functions.messages import is_complete, own_time
+from readmeter.functions.messages import is_complete, is_timely
 from readmeter.jobs.session_store import revise_summaries
 from readmeter.jobs.whole_log import reject_table, summary_table
 from readmeter.operators.decode import accepted, classify_lines, rejected
@@ -55,7 +55,7 @@ class ClosedVisits(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         messages = source.where(is_complete())
-        return self._with_closed_visits(messages.where(~self._is_timely()), messages)
+        return self._with_closed_visits(messages.where(~is_timely(self.tolerance)), messages)
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.untimely.append(_unpack(batch, "aside"), label)
@@ -73,14 +73,11 @@ class ClosedVisits(StreamJob):
             self._signals.create_text(END_OF_INPUT, END_OF_TIME)
         watch(super().start(source))
 
-    def _is_timely(self) -> Column:
-        return F.abs(F.unix_micros(own_time()) - F.unix_micros("received_at")) <= micros(self.tolerance)
-
     def _with_closed_visits(self, aside: DataFrame, messages: DataFrame) -> DataFrame:
         """One stream of the rows to set ``aside`` and the closed ``visit`` rows, so that one checkpoint covers both."""
         self._signals.create()
         signals = self.spark.readStream.text(f"{self.output}/signals")
-        spans = message_spans(messages.where(self._is_timely()), self.rule.stamp()).select(VISIT_STATE)
+        spans = message_spans(messages.where(is_timely(self.tolerance)), self.rule.stamp()).select(VISIT_STATE)
         stamped = spans.withColumn("stamp", F.timestamp_micros("first_stamp")).unionByName(
             signals.select(F.lit(END_OF_INPUT).alias("visit_id"), F.col("value").cast("timestamp").alias("stamp")),
             allowMissingColumns=True,
@@ -117,7 +114,7 @@ class LiveSummaries(ClosedVisits):
 
     def transform(self, source: DataFrame) -> DataFrame:
         classified = classify_lines(source)
-        aside = classified.where(F.isnotnull("reason") | ~self._is_timely())
+        aside = classified.where(F.isnotnull("reason") | ~is_timely(self.tolerance))
         return self._with_closed_visits(aside, accepted(classified))
 
     def store(self, batch: DataFrame, label: str) -> None:

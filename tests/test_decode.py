@@ -13,8 +13,8 @@ from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.made_up import as_line, at, create, frame, update, uuid
 
-A_CREATE = as_line(create("11:42:07.602", visit=1, user=2, document=3))
-AN_UPDATE = as_line(update("11:42:35.122", 25, 0.4))
+A_CREATE = as_line(create("2015-04-22 11:42:07.602", visit=1, user=2, document=3))
+AN_UPDATE = as_line(update("2015-04-22 11:42:35.122", 25, 0.4))
 
 
 def typed(text):
@@ -30,7 +30,7 @@ def completion(text):
 
 
 def created(text):
-    return A_CREATE.replace("2024-06-03T11:42:07.602000Z", text)
+    return A_CREATE.replace("2015-04-22T11:42:07.602000Z", text)
 
 
 LINES_BY_REASON = {
@@ -99,8 +99,8 @@ def test_both_message_types_are_decoded(spark):
     assert_rows(
         decode_lines(as_frame(spark, [A_CREATE, AN_UPDATE])),
         [
-            (0, CREATE, uuid(1), uuid(2), uuid(3), at("11:42:07.602"), None, None, None),
-            (1, UPDATE, uuid(1), None, None, None, 25, 0.4, at("11:42:35.122")),
+            (0, CREATE, uuid(1), uuid(2), uuid(3), at("2015-04-22 11:42:07.602"), None, None, None),
+            (1, UPDATE, uuid(1), None, None, None, 25, 0.4, at("2015-04-22 11:42:35.122")),
         ],
     )
 

@@ -4,14 +4,14 @@ from datetime import date, timedelta
 
 import pytest
 
-from readmeter import SessionRule
+from readmeter import SessionRule, read_log
 from readmeter.jobs.incremental import SummaryLoader, VisitLoader
 from readmeter.jobs.session_store import SessionStore
 from readmeter.jobs.whole_log import backfill, publish_summaries, reject_table, summary_table
 from readmeter.schemas import FEED, LOG, SUMMARIES, SUMMARY_COLUMNS, VISIT_COLUMNS
 from tests import brute_force
 from tests.compare import assert_rows
-from tests.made_up import at, awkward_log, create, frame, log_rows, numbered, summary, update, uuid, visit
+from tests.made_up import as_line, at, awkward_log, create, frame, log_rows, numbered, summary, update, uuid, visit
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 6, day) for day in (3, 4, 5))
 
@@ -32,6 +32,16 @@ def test_publishing_twice_leaves_no_duplicates(spark, tmp_path):
     assert_rows(rejects.select("seq", "raw_line", "reason"), brute_force.rejects_of(log))
 
 
+def test_a_reject_from_a_file_says_where_it_stood(spark, tmp_path):
+    # The second line is made-up junk.
+    (tmp_path / "monday.log").write_text(f"{as_line(create('10:00'))}\nnot json\n")
+    summaries = publish_summaries(read_log(spark, str(tmp_path / "monday.log")), str(tmp_path / "out"))
+    assert_rows(summaries, [summary("10:00", 1, 1, 0, 0)])
+    rejects = reject_table(spark, str(tmp_path / "out")).read()
+    assert rejects.columns == ["seq", "raw_line", "reason", "detail"]
+    assert_rows(rejects.select("seq.file", "raw_line"), [(f"file:{tmp_path}/monday.log", "not json")])
+
+
 def test_a_backfill_replaces_one_day_and_nothing_else(spark, tmp_path):
     table, sunday = summary_table(spark, str(tmp_path)), summary("2024-06-02 23:00", 9, 9, 9, 9)
     stale = [summary("05:00", 7, 7, 7, 7), summary("2024-06-05 01:00", 1, 1, 1, 1)]

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from readmeter import stream_log
 from readmeter.schemas import CREATE, FEED, LOG, SUMMARY_COLUMNS, UPDATE, VISITS
 from readmeter.session import configured
 from readmeter.sources.datasets import stream_parquet
+from readmeter.streaming import base
 from readmeter.streaming.complete import BoundedSummaries, ProvisionalSummaries, RunningSummaries, SlidingLeaders
 from readmeter.streaming.endless import ClosedVisits, LiveSummaries
 from readmeter.streaming.intake import Quarantine, RedeliveryFilter, UpdateAttribution
@@ -206,6 +208,15 @@ def test_a_visit_is_emitted_and_forgotten_only_when_nothing_can_change_it(spark,
         fed.job.start(fed.source)
 
 
+def test_a_batch_whose_cached_rows_are_lost_is_recomputed_alike(feed, monkeypatch):
+    """Without the cache every write runs the stateful step again, as it would after the loss of an executor."""
+    monkeypatch.setattr(base, "cached", nullcontext)
+    fed, visits = feed(RunningSummaries, VISITS), awkward_visits(19)
+    fed.deliver(visits[:500])
+    fed.process(visits[500:])
+    assert_rows(fed.job.summaries.read(), brute_force.summaries_of(visits))
+
+
 def test_a_source_that_is_out_of_order_is_reported(feed):
     fed = feed(ClosedVisits, FEED)
     fed.process(numbered([create("20:00")]))

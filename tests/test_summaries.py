@@ -15,17 +15,21 @@ from tests.made_up import as_line, awkward_messages, create, frame, log_rows, nu
 CASES = {
     "a night of reading across midnight": (
         [
-            create("2024-06-02 23:41", visit=1, user=1),
-            create("2024-06-02 23:44", visit=2, user=2),
-            create("2024-06-02 23:52", visit=3, user=2),
-            update("2024-06-02 23:54", 300, 0.2, visit=3),
-            update("00:45", 600, 0.4, visit=3),
-            update("00:47", 900, 1, visit=3),
-            create("00:53", visit=4, user=3),
-            create("01:50", visit=5, user=3, document=2),
-            update("01:51", 1800, 0.2, visit=5),
+            create("2015-05-18 23:55:30.254", visit=1, user=1),
+            create("2015-05-18 23:55:40.254", visit=2, user=2),
+            create("2015-05-18 23:55:49.254", visit=3, user=2),
+            update("2015-05-18 23:56:54.357", 300, 0.2, visit=3),
+            update("2015-05-19 00:50:55.357", 600, 0.4, visit=3),
+            update("2015-05-19 00:51:54.357", 900, 1, visit=3),
+            create("2015-05-19 00:55:49.254", visit=4, user=3),
+            create("2015-05-19 01:55:50.254", visit=5, user=3, document=2),
+            update("2015-05-19 01:55:51.254", 1800, 0.2, visit=5),
+        ],
+        [
+            summary("2015-05-18 23:00", 3, 2, 900, 1),
+            summary("2015-05-19 00:00", 1, 1, 0, 0),
+            summary("2015-05-19 01:00", 1, 1, 1800, 0, document=2),
         ],
-        [summary("2024-06-02 23:00", 3, 2, 900, 1), summary("00:00", 1, 1, 0, 0), summary("01:00", 1, 1, 1800, 0, 2)],
     ),
     "a line of unknown type gives nothing": ([update("10:00", 5, 1)._replace(message_type="OTHER")], []),
     "an update without a create is dropped": (
