@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import MINUTE, floor_div, hour_start, micros, utc_day
+from readmeter.functions.clock import SECOND, floor_div, hour_start, micros, utc_day
 from readmeter.operators.sessions import (
     DEFAULT_RULE,
     SessionRule,
@@ -16,6 +16,8 @@ from readmeter.operators.skew import exact_percentiles
 
 DEPTH_PERCENTS = (25, 50, 75, 100)
 READING_TIME_PERCENTS = (50, 90, 99)
+# Balances the two sweeps: a stretch holds at most ten million instants, and a year three million stretches.
+SWEEP_STRETCH = 10 * SECOND
 
 
 def engagement_when_reported(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
@@ -58,8 +60,8 @@ def depth_funnel(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataF
 def peak_concurrency(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Per document, the most visits open at one instant and the earliest such instant.
 
-    A visit is open from its creation through its latest update. Openings and closings are swept minute by minute,
-    all minutes side by side, and each minute hands on only its own peak and its net change.
+    A visit is open from its creation through its latest update. Openings and closings are swept in short stretches
+    of time, all side by side, and each stretch hands on only its own peak and its net change to a second sweep.
     """
     opens = F.unix_micros("created_at")
     closes = F.greatest(opens, F.unix_micros("updated_at")) + 1
@@ -72,9 +74,9 @@ def peak_concurrency(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> D
         .select("document_id", F.inline(edges))
         .groupBy("document_id", "instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("visits"))
-        .withColumns({"peak": F.col("change"), "minute": floor_div(F.col("instant"), MINUTE)})
+        .withColumns({"peak": F.col("change"), "stretch": floor_div(F.col("instant"), SWEEP_STRETCH)})
     )
-    documents = _sweep(_sweep(instants, ["document_id", "minute"]), ["document_id"])
+    documents = _sweep(_sweep(instants, ["document_id", "stretch"]), ["document_id"])
     return documents.select(
         "document_id", "visits", F.col("peak").alias("peak_open"), F.timestamp_micros("instant").alias("peak_at")
     )

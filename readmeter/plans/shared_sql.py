@@ -36,9 +36,10 @@ def decoded(lines: str = "visit_log") -> str:
     uuid = "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     return rf"""
 parsed AS (
-    SELECT *, CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{{') AND NOT regexp_matches(
-                       regexp_replace(line, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[\]}}]|(?i:nan|inf)')
-                   THEN line END AS doc
+    SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at),
+           CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{{') AND NOT regexp_matches(
+                    regexp_replace(line, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[\]}}]|(?i:nan|inf)')
+                THEN line END AS doc
     FROM {lines}
 ),
 members AS (

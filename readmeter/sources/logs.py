@@ -66,8 +66,8 @@ def as_lines(source: DataFrame, text: Column | str, seq: Column | str | None = N
 def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of text files as a stream of lines.
 
-    A stream can't number the lines of a file, so ``seq`` orders only files and their blocks. Within a block, rival
-    creates and tied updates are decided by their values. ``received_at`` is the time at which the file was written.
+    ``received_at`` is the time at which the file was written. A stream can't number rows, so ``seq`` orders only files
+    and their blocks until ``with_line_order`` completes it. Before that, ties in a block are decided by values.
     """
     reader = spark.readStream
     if files_per_batch:
@@ -77,3 +77,10 @@ def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = Non
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
     )
+
+
+def with_line_order(batch: DataFrame) -> DataFrame:
+    """Give an unshuffled batch of ``stream_log`` the full ``seq`` of ``read_log``. Other batches stay as they are."""
+    if dict(batch.dtypes).get("seq") != "struct<file:string,block:bigint>":
+        return batch
+    return batch.withColumn("seq", F.col("seq").withField("row", F.monotonically_increasing_id()))

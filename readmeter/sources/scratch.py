@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readmeter.session import configured
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -48,7 +50,9 @@ def materialise(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes read them. What an executor takes with it is recomputed."""
-    rows.persist()
+    # Without this, a small cached result keeps one partition, and so one task, for each shuffle partition.
+    with configured(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

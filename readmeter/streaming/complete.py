@@ -14,6 +14,7 @@ from readmeter.operators.skew import join_per_key
 from readmeter.operators.summaries import as_summaries, counted_ids, creation_hour, summarise_built_visits
 from readmeter.operators.trends import most_visited
 from readmeter.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
+from readmeter.sources.logs import with_line_order
 from readmeter.sources.table import Table
 from readmeter.streaming.base import StreamJob, first_arrivals
 
@@ -38,6 +39,7 @@ class BoundedSummaries(StreamJob):
         return without_valid_text(classify_lines(source))
 
     def store(self, batch: DataFrame, label: str) -> None:
+        batch = with_line_order(batch)
         self.rejects.append(rejected(batch), label)
         self.spans.append(message_slots(accepted(batch), self.rule).select(VISIT_STATE), label)
 

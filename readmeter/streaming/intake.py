@@ -10,6 +10,7 @@ from readmeter.operators.days import count_by_day
 from readmeter.operators.decode import accepted, classify_lines, decode_lines, rejected, without_valid_text
 from readmeter.operators.skew import join_per_key
 from readmeter.schemas import MESSAGE_COLUMNS
+from readmeter.sources.logs import with_line_order
 from readmeter.sources.table import Table
 from readmeter.streaming.base import StreamJob, first_arrivals, in_one_batch, with_batch_time
 
@@ -28,6 +29,7 @@ class Quarantine(StreamJob):
         return without_valid_text(classify_lines(source))
 
     def store(self, batch: DataFrame, label: str) -> None:
+        batch = with_line_order(batch)
         self.messages.append(accepted(batch), label)
         self.rejects.append(rejected(batch), label)
 

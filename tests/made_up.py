@@ -118,9 +118,9 @@ def awkward_messages(seed: int, count: int = 600) -> list[Message]:
     draw = random.Random(seed)
     messages = []
     for _ in range(count):
-        time, visit_number = _awkward_time(draw, 9), _often_zero(draw, count // 10)
+        time, visit_number = _awkward_time(draw, 9), _often_zero(draw, max(1, count // 10))
         if draw.random() < 0.35:
-            message = create(time, visit_number, draw.randrange(count // 2), _often_zero(draw, 12))
+            message = create(time, visit_number, draw.randrange(max(1, count // 2)), _often_zero(draw, 12))
         else:
             seconds = draw.choice([0, 7, 18, 60, 900, -5, 2**31 - 1, -(2**31)])
             completion = draw.choice([0.0, 0.25, 0.5, 0.99, 1.0, 1.0, 2.5, -1.5, 1e12, None])

@@ -100,10 +100,14 @@ def test_a_bounded_stream_equals_one_run_whatever_the_batch_order(run_with_crash
     assert_rows(job.rejects.read().select("seq", "raw_line", "reason"), brute_force.rejects_of(log))
 
 
-def test_text_files_can_be_streamed(spark, tmp_path):
+def test_streamed_text_files_keep_their_line_order(spark, tmp_path):
     (tmp_path / "logs").mkdir()
-    (tmp_path / "logs" / "1.log").write_text(as_line(create("10:40", document=2)))
-    (tmp_path / "logs" / "2.log").write_text(f"{as_line(create('10:10'))}\n\n{as_line(update('10:45', 9, 1))}")
+    files = {
+        "1.log": [create("10:40", document=2), create("10:30", document=3)],
+        "2.log": [create("10:10"), update("10:45", 50, 1), update("10:45", 9, 1)],
+    }
+    for name, messages in files.items():
+        (tmp_path / "logs" / name).write_text("\n\n".join(map(as_line, messages)))
     job = BoundedSummaries(spark, str(tmp_path / "output"))
     job.finish(stream_log(spark, str(tmp_path / "logs"), files_per_batch=1))
     assert job.spans.labels() == ["0", "1"]
