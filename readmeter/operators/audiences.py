@@ -1,5 +1,12 @@
-"""Pairs of articles that have the same readers."""
+"""Pairs of articles that have the same readers.
 
+Both operators rest on a prefix-filtered similarity join (Chaudhuri et al., 2006) instead of pairing up everything that
+each reader has read. An audience is ordered from its most selective reader to its most voracious, and split so that
+its *tail* alone is too small to make a pair. Only the *heads* are joined. Crawlers come last in every audience and so
+produce no candidates, yet they are counted: candidates that could still qualify have their tail readers looked up.
+"""
+
+from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
 
@@ -11,53 +18,83 @@ from readmeter.operators.skew import join_per_key, with_running
 from readmeter.sources.scratch import checkpoint
 
 TILE_SIDE = 512
-CANDIDATE_READERS = 64
+SIGNATURE_READERS = 128
 SKETCH_SIZE_BITS = 10
-# The part of the target similarity that a pair must show in its few candidate readers, and then in its sketches.
-CANDIDATE_MARGIN = Fraction(1, 6)
-ESTIMATE_MARGIN = Fraction(2, 3)
+# The part of the target similarity that a pair must show in its signatures, and then in its sketches.
+SIGNATURE_MARGIN = Fraction(1, 2)
+SKETCH_MARGIN = Fraction(2, 3)
 
 
-def overlapping_audiences(
-    visits: DataFrame, min_shared: int = 3, min_jaccard: Fraction = Fraction(1, 20), tile_side: int = TILE_SIDE
-) -> DataFrame:
-    """Exactly the pairs of documents with at least ``min_shared`` common readers and that Jaccard similarity.
+@dataclass(frozen=True)
+class _Threshold:
+    """The readers that two documents must share: a number, and a part of their joint or of the larger audience."""
 
-    This is a prefix-filtered similarity join (Chaudhuri et al., 2006). Each audience is ordered from its most
-    selective reader to its most voracious, and split so that the *tail* alone is too small to make a pair. Only the
-    *heads* are joined. Crawlers come last in every audience and so produce no candidates, yet they are counted:
-    candidates that could still qualify have their tail readers looked up.
-    """
-    if min_shared < 1 or not 0 < min_jaccard <= 1:
-        raise ValueError("min_shared must be at least 1, and min_jaccard above 0 and at most 1.")
+    readers: int
+    part: Fraction
+    of_joint_audience: bool
 
-    def qualifies(shared: Column) -> Column:
-        union = F.col("one.readers") + F.col("other.readers") - shared
-        return (shared >= min_shared) & (shared * min_jaccard.denominator >= union * min_jaccard.numerator)
+    def __post_init__(self) -> None:
+        if self.readers < 1 or not 0 < self.part <= 1:
+            raise ValueError("Documents must share at least one reader, and a part above 0 and at most 1.")
 
-    members = _ordered_audiences(visits, min_shared, min_jaccard)
-    documents = members.where(F.col("after") == F.col("tail")).select(
-        "document_id", F.struct(F.struct("breadth", "user_id").alias("head_end"), "document_id", "readers", "tail")
-    )
+    def is_met_by(self, shared: Column) -> Column:
+        one, other = F.col("one.readers"), F.col("other.readers")
+        whole = one + other - shared if self.of_joint_audience else F.greatest(one, other)
+        return (shared >= self.readers) & (shared * self.part.denominator >= whole * self.part.numerator)
 
-    # Common readers up to the earlier of the two head ends are in both heads. The rest are in that document's tail.
-    could_qualify = qualifies(F.least("one.readers", "other.readers"))
-    in_heads = (
-        _pair_within_readers(members.where(F.col("after") >= F.col("tail")), tile_side)
-        .where(could_qualify)
-        .groupBy("one", "other")
-        .agg(F.count("*").alias("shared"))
-        .where(qualifies(F.col("shared") + F.greatest("one.tail", "other.tail")))
-        .select(F.col("one.document_id").alias("a"), F.col("other.document_id").alias("b"), "shared")
+    def tail(self, readers: Column) -> Column:
+        """The most readers of an audience that are still too few, whatever the other document is."""
+        return F.greatest(floor_div(readers * self.part.numerator - 1, self.part.denominator), F.lit(self.readers - 1))
+
+
+def overlapping_audiences(visits: DataFrame, min_shared: int = 3, min_jaccard: Fraction = Fraction(1, 20)) -> DataFrame:
+    """Exactly the pairs of documents with at least ``min_shared`` common readers and that Jaccard similarity."""
+    threshold = _Threshold(min_shared, min_jaccard, of_joint_audience=True)
+    pairs = _pairs_meeting(visits.select("document_id", "user_id").distinct(), threshold)
+    shared = F.col("shared_readers")
+    return pairs.withColumn("jaccard", shared / (F.col("readers_a") + F.col("readers_b") - shared))
+
+
+def similar_audiences(visits: DataFrame, target: Fraction = Fraction(3, 20), min_readers: int = 10) -> DataFrame:
+    """Nearly all pairs of documents with a Jaccard ``similarity`` of ``target`` or more, and some a little below it.
+
+    The work per document is bounded, whatever its audience. Its MinHash signature is its readers with the smallest
+    hashes (Broder, 1997), of which similar audiences are very likely to share many. Pairs whose signatures do are
+    then compared by theta sketches, which are exact up to about a thousand readers.
+    """
+    reads = checkpoint(visits.select("document_id", F.xxhash64("user_id").alias("user_id")).distinct())
+    sketches = checkpoint(
+        reads.groupBy("document_id")
+        .agg(F.count("*").alias("readers"), F.theta_sketch_agg("user_id", SKETCH_SIZE_BITS).alias("sketch"))
+        .where(F.col("readers") >= min_readers)
+        .drop("readers")
     )
-    described = join_per_key(join_per_key(in_heads, documents.toDF("a", "x"), ["a"]), documents.toDF("b", "y"), ["b"])
-    candidates = checkpoint(
-        described.select(
-            F.least("x", "y").dropFields("head_end").alias("one"),
-            F.greatest("x", "y").dropFields("head_end").alias("other"),
-            "shared",
-        ).where(qualifies(F.col("shared") + F.col("one.tail")))
+    # Spark picks the smallest hashes in every task before the shuffle.
+    by_hash = F.row_number().over(Window.partitionBy("document_id").orderBy("user_id"))
+    signatures = checkpoint(
+        reads.withColumn("place", by_hash)
+        .where(F.col("place") <= SIGNATURE_READERS)
+        .join(sketches, "document_id", "left_semi")
+        .drop("place")
     )
+    smallest_audience = min(min_readers, SIGNATURE_READERS * SIGNATURE_MARGIN / 2)
+    fewest_shared = ceil(2 * smallest_audience * target / (1 + target))
+    threshold = _Threshold(fewest_shared, target * SIGNATURE_MARGIN, of_joint_audience=False)
+    candidates = _pairs_meeting(signatures, threshold)
+
+    compared = join_per_key(candidates, sketches.toDF("document_a", "sketch_a"), ["document_a"])
+    compared = join_per_key(compared, sketches.toDF("document_b", "sketch_b"), ["document_b"])
+    common = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    only_a = F.theta_sketch_estimate(F.theta_difference("sketch_a", "sketch_b"))
+    only_b = F.theta_sketch_estimate(F.theta_difference("sketch_b", "sketch_a"))
+    estimated = compared.select("document_a", "document_b", (common / (common + only_a + only_b)).alias("similarity"))
+    return estimated.where(F.col("similarity") >= float(target * SKETCH_MARGIN))
+
+
+def _pairs_meeting(reads: DataFrame, threshold: _Threshold) -> DataFrame:
+    """From distinct pairs of document and reader, exactly the pairs of documents that meet the threshold."""
+    members = _ordered_audiences(reads, threshold)
+    candidates = _candidates(members, threshold)
     tails = members.where(F.col("after") < F.col("tail")).select(F.col("document_id").alias("tail_of"), "user_id")
     in_tails = (
         candidates.join(tails, F.col("one.document_id") == F.col("tail_of"))
@@ -65,89 +102,79 @@ def overlapping_audiences(
         .join(members, ["document_id", "user_id"], "left_semi")
         .select("one", "other", F.lit(1).alias("shared"))
     )
-
-    a, b, shared = F.least("one", "other"), F.greatest("one", "other"), F.col("shared")
+    a, b = F.least("one", "other"), F.greatest("one", "other")
     return (
         candidates.unionByName(in_tails)
         .groupBy("one", "other")
-        .agg(F.sum("shared").alias("shared"))
-        .where(qualifies(shared))
+        .agg(F.sum("shared").alias("shared_readers"))
+        .where(threshold.is_met_by(F.col("shared_readers")))
         .select(
             a["document_id"].alias("document_a"),
             b["document_id"].alias("document_b"),
             a["readers"].alias("readers_a"),
             b["readers"].alias("readers_b"),
-            shared.alias("shared_readers"),
-            (shared / (a["readers"] + b["readers"] - shared)).alias("jaccard"),
+            "shared_readers",
         )
     )
 
 
-def _ordered_audiences(visits: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+def _ordered_audiences(reads: DataFrame, threshold: _Threshold) -> DataFrame:
     """One row per document and reader that could be shared with another document.
 
     ``breadth`` is the reader's number of documents, ``readers`` and ``tail`` the sizes of the audience and its tail,
     and ``after`` the number of readers behind this one.
     """
-    pairs = visits.select("document_id", "user_id").distinct()
-    breadths = pairs.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    members = checkpoint(join_per_key(pairs, breadths, ["user_id"]))
+    breadths = reads.groupBy("user_id").agg(F.count("*").alias("breadth"))
+    members = checkpoint(join_per_key(reads, breadths, ["user_id"]))
     readers = F.col("overall")
-    below_threshold = floor_div(readers * min_jaccard.numerator - 1, min_jaccard.denominator)
     return checkpoint(
         with_running(members, ["document_id"], ["breadth", "user_id"], F.sum, F.lit(1))
-        .where((readers >= min_shared) & (F.col("breadth") > 1))
+        .where((readers >= threshold.readers) & (F.col("breadth") > 1))
         .select(
             *members.columns,
             readers.alias("readers"),
-            F.greatest(below_threshold, F.lit(min_shared - 1)).alias("tail"),
+            threshold.tail(readers).alias("tail"),
             (readers - F.coalesce("earlier", F.lit(0)) - 1).alias("after"),
         )
     )
 
 
-def _pair_within_readers(heads: DataFrame, tile_side: int) -> DataFrame:
+def _candidates(members: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The pairs that could still meet the threshold, with the readers ``shared`` by their heads.
+
+    ``one`` is the document whose head ends first. Common readers up to that point are in both heads, so all others
+    are in its tail.
+    """
+    shared = F.col("shared")
+    in_heads = (
+        _join_heads(members.where(F.col("after") >= F.col("tail")))
+        .where(threshold.is_met_by(F.least("one.readers", "other.readers")))
+        .groupBy("one", "other")
+        .agg(F.count("*").alias("shared"))
+        .where(threshold.is_met_by(shared + F.greatest("one.tail", "other.tail")))
+        .withColumns({"a": F.col("one.document_id"), "b": F.col("other.document_id")})
+    )
+    head_ends = members.where(F.col("after") == F.col("tail")).select("document_id", F.struct("breadth", "user_id"))
+    placed = join_per_key(in_heads, head_ends.toDF("a", "end_a"), ["a"])
+    placed = join_per_key(placed, head_ends.toDF("b", "end_b"), ["b"])
+    in_order = F.col("end_a") <= F.col("end_b")
+    ordered = placed.select(
+        F.when(in_order, F.col("one")).otherwise(F.col("other")).alias("one"),
+        F.when(in_order, F.col("other")).otherwise(F.col("one")).alias("other"),
+        shared,
+    )
+    return checkpoint(ordered.where(threshold.is_met_by(shared + F.col("one.tail"))))
+
+
+def _join_heads(heads: DataFrame) -> DataFrame:
     """Documents ``one`` and ``other`` that have the same reader in their heads.
 
-    A reader's documents are dealt into bands of about ``tile_side``, and each pair of bands is a join key of its own.
+    A reader's documents are dealt into bands of about ``TILE_SIDE``, and each pair of bands is a join key of its own.
     """
-    bands = F.ceil(F.col("breadth") / tile_side)
+    bands = F.ceil(F.col("breadth") / TILE_SIDE)
     own_band, any_band = F.pmod(F.xxhash64("document_id"), bands), F.explode(F.sequence(F.lit(0), bands - 1))
     document = F.struct("document_id", "readers", "tail")
     left = heads.select("user_id", own_band.alias("row"), any_band.alias("column"), document.alias("one"))
     right = heads.select("user_id", any_band.alias("row"), own_band.alias("column"), document.alias("other"))
     paired = left.join(right.hint("merge"), ["user_id", "row", "column"])
     return paired.where(F.col("one.document_id") < F.col("other.document_id"))
-
-
-def similar_audiences(visits: DataFrame, target: Fraction = Fraction(3, 20), min_readers: int = 10) -> DataFrame:
-    """Nearly all pairs of documents with a Jaccard ``similarity`` of ``target`` or more, and some a little below it.
-
-    The work per document is bounded, whatever its audience. Each is represented by its readers with the smallest
-    hashes (Broder, 1997), which similar audiences are very likely to have in common. Pairs that share a few of them
-    are then compared by theta sketches, which are exact up to about a thousand readers.
-    """
-    pairs = checkpoint(visits.select("document_id", F.xxhash64("user_id").alias("user_id")).distinct())
-    sketches = checkpoint(
-        pairs.groupBy("document_id")
-        .agg(F.count("*").alias("readers"), F.theta_sketch_agg("user_id", SKETCH_SIZE_BITS).alias("sketch"))
-        .where(F.col("readers") >= min_readers)
-        .drop("readers")
-    )
-    # Spark applies this limit in every task before the shuffle.
-    by_hash = F.row_number().over(Window.partitionBy("document_id").orderBy("user_id"))
-    signatures = checkpoint(
-        pairs.withColumn("place", by_hash)
-        .where(F.col("place") <= CANDIDATE_READERS)
-        .join(sketches, "document_id", "left_semi")
-    )
-    shared_by_smallest = ceil(2 * min(min_readers, CANDIDATE_READERS * CANDIDATE_MARGIN) * target / (1 + target))
-    candidates = overlapping_audiences(signatures, shared_by_smallest, target * CANDIDATE_MARGIN)
-
-    compared = join_per_key(candidates, sketches.toDF("document_a", "sketch_a"), ["document_a"])
-    compared = join_per_key(compared, sketches.toDF("document_b", "sketch_b"), ["document_b"])
-    common = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    only_a = F.theta_sketch_estimate(F.theta_difference("sketch_a", "sketch_b"))
-    only_b = F.theta_sketch_estimate(F.theta_difference("sketch_b", "sketch_a"))
-    estimated = compared.select("document_a", "document_b", (common / (common + only_a + only_b)).alias("similarity"))
-    return estimated.where(F.col("similarity") >= float(target * ESTIMATE_MARGIN))

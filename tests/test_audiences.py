@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from readmeter import plans
+from readmeter.operators import audiences
 from readmeter.operators.audiences import overlapping_audiences, similar_audiences
 from tests.brute_force import grouped
 from tests.compare import assert_rows, connect, rows_of
@@ -14,10 +15,10 @@ SCHEMA = "document_id string, user_id string"
 
 
 def all_overlaps(reads):
-    audiences = {document: {user for _, user in rows} for document, rows in grouped(reads, lambda row: row[0]).items()}
-    for a, b in combinations(sorted(audiences), 2):
-        shared = len(audiences[a] & audiences[b])
-        yield a, b, len(audiences[a]), len(audiences[b]), shared, Fraction(shared, len(audiences[a] | audiences[b]))
+    readers = {document: {user for _, user in rows} for document, rows in grouped(reads, lambda row: row[0]).items()}
+    for a, b in combinations(sorted(readers), 2):
+        shared = len(readers[a] & readers[b])
+        yield a, b, len(readers[a]), len(readers[b]), shared, Fraction(shared, len(readers[a] | readers[b]))
 
 
 def assert_similar_enough(found, reads):
@@ -30,7 +31,8 @@ def assert_similar_enough(found, reads):
 
 
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(3, Fraction(1, 20)), (1, Fraction(1, 4)), (5, Fraction(1))])
-def test_overlaps_are_exact_despite_crawlers(spark, small_pieces, min_shared, min_jaccard):
+def test_overlaps_are_exact_despite_crawlers(spark, small_pieces, monkeypatch, min_shared, min_jaccard):
+    monkeypatch.setattr(audiences, "TILE_SIDE", 4)
     draw = random.Random(4)
     reads = [
         (f"d{document}", f"u{draw.randrange(20 * (document % 3), 400, 1 + document % 7)}")
@@ -45,7 +47,20 @@ def test_overlaps_are_exact_despite_crawlers(spark, small_pieces, min_shared, mi
         if shared >= min_shared and jaccard >= min_jaccard
     ]
     assert expected
-    assert_rows(overlapping_audiences(frame(spark, reads, SCHEMA), min_shared, min_jaccard, tile_side=4), expected)
+    assert_rows(overlapping_audiences(frame(spark, reads, SCHEMA), min_shared, min_jaccard), expected)
+
+
+def test_crawlers_that_read_everything_make_no_candidates(spark):
+    reads = [(f"d{document}", user) for document in range(500) for user in (f"u{document}", "crawler1", "crawler2")]
+    members = audiences._ordered_audiences(frame(spark, reads, SCHEMA), audiences._Threshold(3, Fraction(1, 20), True))
+    assert members.count() == 1000
+    assert members.where("after >= tail").isEmpty()
+
+
+def test_a_small_audience_is_found_inside_a_large_one(spark):
+    reads = [(f"large{pair:02}", f"u{pair}.{user}") for pair in range(60) for user in range(1300)]
+    reads += [(f"small{pair:02}", f"u{pair}.{user}") for pair in range(60) for user in range(200)]
+    assert_similar_enough(rows_of(similar_audiences(frame(spark, reads, SCHEMA))), reads)
 
 
 def test_similar_audiences_that_are_too_large_to_compare_whole(spark):
