@@ -10,13 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from readmeter import plans, schemas
 from readmeter.functions.messages import is_complete
 from readmeter.jobs.incremental import SummaryLoader, VisitLoader
-from readmeter.jobs.whole_log import (
-    backfill,
-    publish_line_table,
-    publish_summaries,
-    publish_summary_lines,
-    reject_table,
-)
+from readmeter.jobs.outputs import reject_table
+from readmeter.jobs.whole_log import backfill, publish_line_table, publish_summaries, publish_summary_lines
 from readmeter.operators.reports import readable_report
 from readmeter.operators.sessions import ANCHORS, DEFAULT_RULE, SessionRule
 from readmeter.session import build_session

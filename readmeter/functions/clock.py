@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from readmeter.functions.integers import floor_div, floor_to
+
 MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
@@ -16,16 +18,6 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def floor_to(number: Column, unit: int) -> Column:
-    """The greatest multiple of ``unit`` that is not above ``number``."""
-    return number - F.pmod(number, F.lit(unit))
-
-
-def floor_div(number: Column, unit: int) -> Column:
-    """Exact division towards minus infinity; ``/`` would go through doubles."""
-    return F.call_function("div", floor_to(number, unit), F.lit(unit))
-
-
 def hour_start(instant: Column | str) -> Column:
     return F.timestamp_micros(floor_to(F.unix_micros(instant), HOUR))
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, utc_day
+from readmeter.functions.clock import DAY, HOUR, MINUTE, SECOND, utc_day
+from readmeter.functions.integers import floor_div
 
 SECONDS_PER_HOUR = 3600
 SIGNIFICANT_DIGITS = 34

@@ -127,7 +127,8 @@ def read_line(line: Column) -> Column:
     """
     is_create = line.startswith(_usual_opening(CREATE))
     cut_out = F.when(is_create, _read_usual(line, CREATE)).otherwise(_read_usual(line, UPDATE))
-    return F.when(has_usual_layout(line), cut_out).otherwise(_using(parse_object(_quote_metrics(line)), _read_parsed))
+    message = _using(_quote_metrics(line), parse_object)
+    return F.when(has_usual_layout(line), cut_out).otherwise(_using(message, _read_parsed))
 
 
 def _reading(message_type: Column, has_payload: Column, values: dict[Field, Column]) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readmeter.functions.clock import utc_day
+from readmeter.jobs.outputs import reject_table, summary_table
 from readmeter.jobs.session_store import SessionStore
-from readmeter.jobs.whole_log import reject_table, summary_table
 from readmeter.operators.changes import is_deletion
 from readmeter.operators.days import received_on
 from readmeter.operators.decode import accepted, classify_lines, rejected, without_valid_text

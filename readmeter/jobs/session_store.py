@@ -1,7 +1,7 @@
 """The state that lets a run take up new messages without reading the old ones again."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +23,17 @@ from readmeter.sources.files import Folder
 from readmeter.sources.scratch import cached
 from readmeter.sources.table import Table
 
-# A session is filed under the day on which it starts, unless it lasts longer than this. Long ones are always read.
-LONGEST_DATED_SESSION = timedelta(hours=12)
-LONG_SESSIONS = "long"
 RULE_FILE = "_rule"
 
 
-def revise_summaries(
-    load: DataFrame, read_earlier: Callable[[Collection[str]], DataFrame], filed_early_by: timedelta = timedelta(0)
-) -> DataFrame:
+def revise_summaries(load: DataFrame, read_earlier: Callable[[Collection[str]], DataFrame]) -> DataFrame:
     """The summary changes of a load of signed visits, from the earlier visits of the same documents and hours.
 
-    ``read_earlier`` fetches the signed visits filed under the given days. A visit may be filed under a time up to
-    ``filed_early_by`` before its hour.
+    ``read_earlier`` must fetch at least the signed visits that were created on the given days.
     """
     touched = load.select("document_id", creation_hour())
     hour = F.unix_micros("window_start")
-    days = count_by_day(touched, hour - micros(filed_early_by), hour)
+    days = count_by_day(touched, hour, hour)
     earlier = read_earlier(days).select(*load.columns, creation_hour())
     affected = with_keys_in(earlier, touched, sum(days.values()))
     return summary_changes(affected.drop("window_start"), load)
@@ -49,14 +43,15 @@ class SessionStore:
     """The sessions of all messages loaded so far, with or without a create, in a table that is only appended to.
 
     A load withdraws the stored sessions that its messages may touch (``weight`` -1) and adds what they have become
-    (``weight`` 1). Its own rows therefore say what it changed, even when a run is repeated much later. It reads only
-    the days near its messages' stamps. Nothing is ever too late.
+    (``weight`` 1). Its own rows therefore say what it changed, even when a run is repeated much later.
+
+    Sessions are partitioned by their first and last day, so a load reads only those near its own messages, however
+    long the history or a session is. Nothing is ever too late.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: SessionRule = DEFAULT_RULE) -> None:
-        is_long = F.col("last_stamp") - F.col("first_stamp") > micros(LONGEST_DATED_SESSION)
-        first_day = utc_day(F.timestamp_micros("first_stamp")).cast("string")
-        self.table = Table(spark, path, F.when(is_long, LONG_SESSIONS).otherwise(first_day))
+        days = [utc_day(F.timestamp_micros(stamp)).cast("string") for stamp in ("first_stamp", "last_stamp")]
+        self.table = Table(spark, path, F.concat_ws("_", *days))
         self.rule = rule
         folder = Folder(spark, path)
         if not folder.has(RULE_FILE):
@@ -82,17 +77,24 @@ class SessionStore:
         """The summaries that one load inserted, updated or deleted."""
         return revise_summaries(
             visits_of(self.table.written_by(label), "weight"),
-            lambda days: visits_of(self.table.read([*days, LONG_SESSIONS], before=label), "weight"),
-            LONGEST_DATED_SESSION,
+            lambda days: visits_of(self.read_days(days, before=label), "weight"),
         )
 
+    def read_days(self, days: Collection[str], before: str | None = None) -> DataFrame:
+        """The signed sessions that reach into any of the given days."""
+        in_order = sorted(days)
+
+        def holds_a_day(first: str, last: str) -> bool:
+            return bisect_left(in_order, first) < bisect_right(in_order, last)
+
+        return self.table.read([name for name in self.table.partitions() if holds_a_day(*name.split("_"))], before)
+
     def _sessions_near(self, fresh: DataFrame) -> DataFrame:
-        """The current sessions of the ids in ``fresh``, from the days that could hold one within reach."""
-        gap, longest = micros(self.rule.gap), micros(LONGEST_DATED_SESSION)
-        days = count_by_day(fresh, F.col("first_stamp") - gap - longest, F.col("last_stamp") + gap)
-        nearby = self.table.read([*days, LONG_SESSIONS])
+        """The current sessions of the ids in ``fresh``, from the days within one gap of its spans."""
+        gap = micros(self.rule.gap)
+        days = count_by_day(fresh, F.col("first_stamp") - gap, F.col("last_stamp") + gap)
         return (
-            with_keys_in(nearby, fresh.select("visit_id"), sum(days.values()))
+            with_keys_in(self.read_days(days), fresh.select("visit_id"), sum(days.values()))
             .groupBy(*VISIT_STATE)
             .agg(F.sum("weight").alias("weight"))
             .where(F.col("weight") > 0)

@@ -8,34 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readmeter.functions.clock import utc_day
+from readmeter.jobs.outputs import reject_table, summary_table
 from readmeter.operators.decode import accepted, classify_lines, decode_lines, rejected, without_valid_text
 from readmeter.operators.reports import summary_lines
 from readmeter.operators.sessions import DEFAULT_RULE, SessionRule, build_visits
 from readmeter.operators.summaries import summarise_built_visits, summarise_messages
-from readmeter.schemas import SUMMARIES
 from readmeter.sources.files import Folder
-from readmeter.sources.logs import number_lines, read_log
+from readmeter.sources.logs import number_lines, pack_seq, read_log, unpack_seq
 from readmeter.sources.scratch import cached
 from readmeter.sources.table import Table
 
 
-def summary_table(spark: SparkSession, output: str, schema: str = SUMMARIES) -> Table:
-    """The summaries of an output folder, partitioned by UTC day."""
-    return Table(spark, f"{output}/summaries", utc_day("window_start"), schema)
-
-
-def reject_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/rejects")
-
-
 @contextmanager
 def _checked_messages(lines: DataFrame, output: str) -> Iterator[DataFrame]:
     """Write the rejects among ``lines`` and hand over the messages, reading and parsing each line only once."""
-    classified = without_valid_text(classify_lines(lines))
-    # The cache compresses only plain columns. Left inside a struct, the file path in seq would outweigh the messages.
-    order = classified.select("seq.*").columns if dict(lines.dtypes).get("seq", "").startswith("struct") else []
-    with cached(classified.select("*", "seq.*").drop("seq") if order else classified) as kept:
-        classified = kept.select(F.struct(*order).alias("seq"), "*").drop(*order) if order else kept
+    with cached(unpack_seq(without_valid_text(classify_lines(lines)))) as kept:
+        classified = pack_seq(kept)
         reject_table(lines.sparkSession, output).replace(rejected(classified))
         yield accepted(classified)
 

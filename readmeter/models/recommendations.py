@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import floor_div
+from readmeter.functions.integers import floor_div
 from readmeter.operators.skew import join_per_key, with_running
 from readmeter.sources.scratch import checkpoint
 

@@ -5,7 +5,8 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import DAY, floor_div, utc_day
+from readmeter.functions.clock import DAY, utc_day
+from readmeter.functions.integers import floor_div
 
 
 def arrival_days(rows: DataFrame) -> list[date]:

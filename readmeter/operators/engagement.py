@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import SECOND, floor_div, hour_start, micros, utc_day
+from readmeter.functions.clock import SECOND, hour_start, micros, utc_day
+from readmeter.functions.integers import floor_div
 from readmeter.operators.sessions import (
     DEFAULT_RULE,
     SessionRule,

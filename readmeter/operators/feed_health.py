@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readmeter.functions import wire
-from readmeter.functions.clock import MILLISECOND, floor_div, hour_start
+from readmeter.functions.clock import MILLISECOND, hour_start
+from readmeter.functions.integers import floor_div
 from readmeter.functions.messages import own_time
 from readmeter.operators.decode import INVALID_FIELD, REASONS, classify_lines, decode_lines
 from readmeter.operators.skew import exact_percentiles, with_running

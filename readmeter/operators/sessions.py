@@ -17,7 +17,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import HOUR, MILLISECOND, floor_to, micros
+from readmeter.functions.clock import HOUR, MILLISECOND, micros
+from readmeter.functions.integers import floor_to
 from readmeter.functions.messages import is_create, is_update, known_share, own_time, whole_reads
 
 DEFAULT_GAP = timedelta(minutes=59)

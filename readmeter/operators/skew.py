@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from readmeter.sources.scratch import checkpoint
@@ -106,7 +106,7 @@ def exact_percentiles(
     return ranked.groupBy(*keys).agg(*others, *percentiles)
 
 
-def _ordered(keys: Sequence[str], order: Sequence[str], until: int):
+def _ordered(keys: Sequence[str], order: Sequence[str], until: int) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
 
 

@@ -4,10 +4,11 @@ Visits are always aggregated before a window is applied, so a window holds at mo
 however popular the document or busy the reader.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import day_start, floor_to, from_hour_number, hour_number, utc_day
+from readmeter.functions.clock import day_start, from_hour_number, hour_number, utc_day
+from readmeter.functions.integers import floor_to
 from readmeter.operators.summaries import counted_ids, engaged_hours, summarise_visits
 
 HOURS_PER_DAY = 24
@@ -26,7 +27,7 @@ def _hourly(visits: DataFrame) -> DataFrame:
     return summarise_visits(visits).withColumn("hour", hour_number("window_start"))
 
 
-def _document_hours():
+def _document_hours() -> WindowSpec:
     return Window.partitionBy("document_id").orderBy("hour")
 
 

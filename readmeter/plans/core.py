@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readmeter.jobs.whole_log import publish_summaries, reject_table
+from readmeter.jobs.outputs import reject_table
+from readmeter.jobs.whole_log import publish_summaries
 from readmeter.operators.decode import decode_lines, reject_lines
 from readmeter.operators.reports import readable_report
 from readmeter.operators.sessions import build_visits, first_creates, latest_updates, session_bounds

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from readmeter.operators.skew import join_per_key
 from readmeter.sources.scratch import checkpoint, materialise
 
+SEQ_PARTS = ("file", "block", "row")
+LINE_SEQ = "struct<file:string,block:bigint,row:bigint>"
+BLOCK_SEQ = "struct<file:string,block:bigint>"
+
 
 def _file_path() -> Column:
     """The path of a row's file. Spark reports it with percent escapes, which would change how paths sort."""
@@ -26,6 +30,22 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(seq.alias("seq"), F.col("value").alias("line"))
 
 
+def unpack_seq(rows: DataFrame) -> DataFrame:
+    """Turn the ``seq`` of ``read_log`` into plain columns, which a cache can compress. Any other ``seq`` stays."""
+    if dict(rows.dtypes).get("seq") != LINE_SEQ:
+        return rows
+    return rows.withColumns({f"_{part}": F.col("seq")[part] for part in SEQ_PARTS}).drop("seq")
+
+
+def pack_seq(rows: DataFrame) -> DataFrame:
+    """Undo ``unpack_seq``."""
+    parts = {f"_{part}": part for part in SEQ_PARTS}
+    if not parts.keys() <= set(rows.columns):
+        return rows
+    seq = F.struct(*(F.col(column).alias(part) for column, part in parts.items()))
+    return rows.select(seq.alias("seq"), "*").drop(*parts)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the lines of a file scan out to all cores if it has too few splits for them, as decoding is costly.
 
@@ -81,6 +101,6 @@ def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = Non
 
 def with_line_order(batch: DataFrame) -> DataFrame:
     """Give an unshuffled batch of ``stream_log`` the full ``seq`` of ``read_log``. Other batches stay as they are."""
-    if dict(batch.dtypes).get("seq") != "struct<file:string,block:bigint>":
+    if dict(batch.dtypes).get("seq") != BLOCK_SEQ:
         return batch
     return batch.withColumn("seq", F.col("seq").withField("row", F.monotonically_increasing_id()))

@@ -54,6 +54,9 @@ class Table:
     def has(self, label: str) -> bool:
         return label in self.labels()
 
+    def partitions(self) -> list[str]:
+        return list(self._folders_by_partition(self._receipts()))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` would fall."""
         if self._partition is None:
@@ -99,7 +102,7 @@ class Table:
         if label in labels:
             return
         if replaces is None:
-            replaces = self._folders_by_partition(self._receipts())
+            replaces = self.partitions()
         elif labels and rows.schema.simpleString() != (stored := self._stored_schema().simpleString()):
             raise ValueError(f"The table at {self.path} holds {stored}, not {rows.schema.simpleString()}.")
         folder = f"{len(labels):08d}-{uuid4().hex}"

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from readmeter.functions.clock import utc_day
 from readmeter.functions.messages import is_complete, is_create
+from readmeter.jobs.outputs import reject_table, summary_table
 from readmeter.jobs.session_store import SessionStore
-from readmeter.jobs.whole_log import reject_table, summary_table
 from readmeter.operators.changes import is_deletion
 from readmeter.operators.decode import accepted, classify_lines, rejected, without_valid_text
 from readmeter.operators.sessions import DEFAULT_RULE, VISIT_STATE, SessionRule, merge_spans, message_slots, visits_of

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from readmeter.functions.clock import micros, utc_day
 from readmeter.functions.messages import is_complete, is_timely
+from readmeter.jobs.outputs import reject_table, summary_table
 from readmeter.jobs.session_store import revise_summaries
-from readmeter.jobs.whole_log import reject_table, summary_table
 from readmeter.operators.decode import accepted, classify_lines, rejected
 from readmeter.operators.sessions import (
     DEFAULT_RULE,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from readmeter.functions.clock import utc_day
 from readmeter.functions.messages import is_complete, is_create, is_update, own_time
-from readmeter.jobs.whole_log import reject_table
+from readmeter.jobs.outputs import reject_table
 from readmeter.operators.days import count_by_day
 from readmeter.operators.decode import accepted, classify_lines, decode_lines, rejected, without_valid_text
 from readmeter.operators.skew import join_per_key

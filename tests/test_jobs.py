@@ -6,8 +6,9 @@ import pytest
 
 from readmeter import SessionRule, read_log
 from readmeter.jobs.incremental import SummaryLoader, VisitLoader
+from readmeter.jobs.outputs import reject_table, summary_table
 from readmeter.jobs.session_store import SessionStore
-from readmeter.jobs.whole_log import backfill, publish_summaries, reject_table, summary_table
+from readmeter.jobs.whole_log import backfill, publish_summaries
 from readmeter.schemas import FEED, LOG, SUMMARIES, SUMMARY_COLUMNS, VISIT_COLUMNS
 from tests import brute_force
 from tests.compare import assert_rows
@@ -122,6 +123,15 @@ def test_sessions_are_found_again_days_after_they_began(spark, tmp_path):
     assert_rows(store.summary_changes("late"), [(*summary("10:00", 2, 2, 501, 1), "update")])
 
 
+def test_a_load_leaves_the_sessions_of_distant_days_alone(spark, tmp_path):
+    store = SessionStore(spark, str(tmp_path))
+    store.load(frame(spark, numbered([create("2024-05-01 10:00"), create("23:30")]), FEED), "early")
+    assert len(store.read_days(["2024-06-03"]).inputFiles()) == 1
+    store.load(frame(spark, numbered([update("23:59", 5, 0.0), update("2024-06-04 00:58", 7, 0.0)], 2), FEED), "late")
+    withdrawn_and_added = store.table.written_by("late").select("first_create.created_at", "weight")
+    assert_rows(withdrawn_and_added, [(at("23:30"), -1), (at("23:30"), 1)])
+
+
 def test_loads_under_another_rule_agree_with_one_run(spark, tmp_path):
     rule, log = SessionRule(timedelta(minutes=10), "exact"), awkward_log(8)
     loader = SummaryLoader(spark, str(tmp_path), rule)
