@@ -1,9 +1,9 @@
 """Sources of raw lines. Each gives a ``line`` column and, where the source has an order, a sortable ``seq``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmeter.operators.skew import join_per_key
+from readmeter.operators.skew import join_per_key, with_running
 from readmeter.sources.scratch import checkpoint, materialise
 
 SEQ_PARTS = ("file", "block", "row")
@@ -62,10 +62,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
     one row per input split. The lines are stored first, because a second scan might be split differently.
     """
     stored = materialise(lines.select("seq.*", "line"))
-    blocks = stored.groupBy("file", "block").agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-    last_position = F.sum("lines").over(Window.orderBy("file", "block"))
-    shifts = checkpoint(blocks.select("file", "block", (last_position - F.col("last_row")).alias("shift")))
-    shifted = join_per_key(stored, shifts, ["file", "block"], fact_count=shifts.count())
+    blocks = checkpoint(
+        stored.groupBy("file", "block").agg(
+            F.count("*").alias("lines"), F.min("row").alias("first_row"), F.lit(0).alias("whole_log")
+        )
+    )
+    shifts = with_running(blocks, ["whole_log"], ["file", "block"], F.sum, F.col("lines")).select(
+        "file", "block", (F.coalesce("earlier", F.lit(0)) + 1 - F.col("first_row")).alias("shift")
+    )
+    shifted = join_per_key(stored, shifts, ["file", "block"], fact_count=blocks.count())
     return shifted.select((F.col("row") + F.col("shift")).alias("position"), "line")
 
 

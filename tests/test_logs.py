@@ -21,7 +21,7 @@ def test_lines_come_back_unchanged_and_in_order(spark, tmp_path):
         assert_rows(publish_line_table(spark, str(logs), str(tmp_path / "out")), enumerate(expected, 1))
 
 
-def test_order_holds_when_files_are_split_over_tasks(spark, tmp_path):
+def test_order_holds_when_files_are_split_over_tasks(spark, tmp_path, small_pieces):
     lines = [f"line {number} {'x' * (number % 37)}" for number in range(3000)]
     for name, part in (("0", lines[:200]), ("1", lines[200:2900]), ("2", lines[2900:])):
         (tmp_path / name).write_text("".join(f"{line}\r\n" for line in part), newline="")
