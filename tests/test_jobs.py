@@ -8,7 +8,7 @@ from readmeter import SessionRule, read_log
 from readmeter.jobs.incremental import SummaryLoader, VisitLoader
 from readmeter.jobs.outputs import reject_table, summary_table
 from readmeter.jobs.session_store import SessionStore
-from readmeter.jobs.whole_log import backfill, publish_summaries
+from readmeter.jobs.whole_log import backfill, publish_summaries, publish_summary_lines
 from readmeter.schemas import FEED, LOG, SUMMARIES, SUMMARY_COLUMNS, VISIT_COLUMNS
 from tests import brute_force
 from tests.compare import assert_rows
@@ -43,6 +43,22 @@ def test_a_reject_from_a_file_says_where_it_stood(spark, tmp_path):
     assert_rows(rejects.select("seq.file", "raw_line"), [(f"file:{tmp_path}/monday.log", "not json")])
 
 
+def test_clocks_at_the_ends_of_the_calendar_stop_no_job(spark, tmp_path):
+    times = ["0001-01-01 00:00:01", "1582-10-10 12:30", "1899-12-31 23:10", "9999-12-31 23:58"]
+    creates = [create(time, visit=number) for number, time in enumerate(times)]
+    log = log_rows(numbered([*creates, *(update(time, 9, 1, visit=number) for number, time in enumerate(times))]))
+    expected = brute_force.summaries_of_log(log)
+    assert_rows(publish_summaries(frame(spark, log, LOG), str(tmp_path / "whole")), expected)
+
+    loader = SummaryLoader(spark, str(tmp_path / "loaded"))
+    loader.merge_delivery(frame(spark, log[:4], LOG), "creates")
+    loader.merge_delivery(frame(spark, log[4:], LOG), "updates")
+    assert_rows(loader.summaries.read().select(SUMMARY_COLUMNS), expected)
+
+    texts = [(f"{uuid(1)},{start.isoformat()}Z,{end.isoformat()}Z,1,1,0.0025,1",) for _, start, end, *_ in expected]
+    assert_rows(publish_summary_lines(frame(spark, log, LOG), str(tmp_path / "text")), texts)
+
+
 def test_a_backfill_replaces_one_day_and_nothing_else(spark, tmp_path):
     table, sunday = summary_table(spark, str(tmp_path)), summary("2024-06-02 23:00", 9, 9, 9, 9)
     stale = [summary("05:00", 7, 7, 7, 7), summary("2024-06-05 01:00", 1, 1, 1, 1)]
