@@ -32,12 +32,18 @@ class Folder:
         finally:
             stream.close()
 
+    def uri(self, name: str) -> str:
+        return self._system.makeQualified(self._entry(name)).toString()
+
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole or not at all. An existing file is never replaced."""
         draft = self._entry(f".{name}.{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._entry(name)):
