@@ -18,6 +18,11 @@ def is_held_out(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(True))
 
 
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text``, which also tells documents apart whose ids are repeated or null."""
+    return F.xxhash64("doc_id", "text")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

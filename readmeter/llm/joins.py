@@ -14,7 +14,13 @@ MAX_SALTED_KEYS = 100_000
 
 
 def attach(
-    rows: DataFrame, key: Column, facts: DataFrame, name: str, spread_by: Column, extra_bytes: Column | None = None
+    rows: DataFrame,
+    key: Column,
+    facts: DataFrame,
+    name: str,
+    spread_by: Column,
+    extra_bytes: Column | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Add the column ``name``: the fact about each row's ``key``, or null. Null is a key like any other.
 
@@ -24,13 +30,13 @@ def attach(
     """
     facts = materialise(facts.select("key", "fact", "rows"))
     fact_bytes = F.lit(ROW_BYTES) if extra_bytes is None else ROW_BYTES + F.coalesce(extra_bytes, F.lit(0))
-    size, row_count = facts.agg(F.sum(fact_bytes), F.sum("rows")).first()
+    size, row_count = (total or 0 for total in facts.agg(F.sum(fact_bytes), F.sum("rows")).first())
     other_key, fact, hot_key, salts, salt = (
         spare_name(rows, f"_{word}") for word in ("key", "fact", "hot_key", "salts", "salt")
     )
     named = [F.col("key").alias(other_key), F.col("fact").alias(fact)]
     matches = key.eqNullSafe(F.col(other_key))
-    if (size or 0) <= MAX_BROADCAST_BYTES:
+    if may_broadcast and size <= MAX_BROADCAST_BYTES:
         joined = rows.join(F.broadcast(facts.select(*named)), matches, "left")
     else:
         # At most MAX_SALTED_KEYS keys can have more rows than this, which bounds the broadcast below.
@@ -44,13 +50,13 @@ def attach(
     return joined.drop(other_key, hot_key, salts, salt, name).withColumnRenamed(fact, name)
 
 
-def filter_by_ids(rows: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
-    """The rows whose id is (``how="semi"``) or is not (``"anti"``) in the only column of ``ids``."""
-    other = spare_name(rows, "_id")
-    ids = materialise(ids.toDF(other).distinct())
-    if ids.count() * ROW_BYTES <= MAX_BROADCAST_BYTES:
-        ids = F.broadcast(ids)
-    return rows.join(ids, F.col(id_col).eqNullSafe(F.col(other)), how)
+def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """The rows whose ``key`` is (``how="semi"``) or is not (``"anti"``) in the only column of ``keys``, a number."""
+    other = spare_name(rows, "_key")
+    keys = materialise(keys.toDF(other).distinct())
+    if keys.count() * ROW_BYTES <= MAX_BROADCAST_BYTES:
+        keys = F.broadcast(keys)
+    return rows.join(keys, key.eqNullSafe(F.col(other)), how)
 
 
 def with_total_before(rows: DataFrame, order: list[str], value: Column) -> DataFrame:

@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readmeter.llm import pii, tables
-from readmeter.llm.columns import is_held_out
+from readmeter.llm.columns import is_held_out, row_key
+from readmeter.llm.decontamination import find_leaks
 from readmeter.llm.language import identify_language, train_language_model
 from readmeter.llm.mixing import cycled_weights, mix_sources
+from readmeter.llm.near_duplicates import near_duplicate_classes
+from readmeter.llm.token_shards import token_manifest, write_token_shards
+from readmeter.operators.skew import join_per_key
+from readmeter.sources.scratch import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+END_ID = 2
 LANGUAGE_FOLDS = 5
 
 
@@ -21,6 +27,36 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_copies.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of near copies, and whether a document with a smaller id is in that class."""
+    classes = near_duplicate_classes(tables.documents(spark, data_dir))
+    return classes.withColumn("is_duplicate", ~F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the documents as token ids in the shared folder, and list what the store then holds for each."""
+    store = new_folder(spark, "tokens")
+    write_token_shards(tables.documents(spark, data_dir), store, END_ID)
+    return token_manifest(spark, store)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, how many, and the one that it resembles most."""
+    docs = tables.documents(spark, data_dir)
+    leaks = (
+        find_leaks(docs, tables.benchmark(spark, data_dir))
+        .groupBy("doc_id", "row_key")
+        .agg(
+            F.count("*").alias("n_items"),
+            F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),
+            F.max("similarity").alias("similarity"),
+        )
+    )
+    marked = join_per_key(docs.select("doc_id", row_key().alias("row_key")), leaks, ["doc_id", "row_key"], "left")
+    contaminated = F.isnotnull("n_items").alias("contaminated")
+    return marked.select("doc_id", contaminated, F.zeroifnull("n_items").alias("n_items"), "item_id", "similarity")
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the fifth of them marked ``held_out``."""
     docs, held_out = tables.documents(spark, data_dir), is_held_out("doc_id", LANGUAGE_FOLDS)

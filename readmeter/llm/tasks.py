@@ -32,8 +32,13 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for a function that needs this library. The caller must bound the size of the groups."""
+
+    # Spark reads the type hints, which a partial function lacks.
+    def apply(group: pa.Table) -> pa.Table:
+        return work(group)
+
     ship_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(work, schema)
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
 def ship_library(spark: SparkSession) -> None:
