@@ -1,21 +1,30 @@
 """Each corpus operator applied to its whole table in a data folder. All functions take ``(spark, data_dir)``."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readmeter.llm import pii, tables
+from readmeter.llm.boilerplate import drop_boilerplate, host_of, markup_as_lines
 from readmeter.llm.columns import is_held_out, row_key
 from readmeter.llm.decontamination import find_leaks
 from readmeter.llm.language import identify_language, train_language_model
+from readmeter.llm.lm_scoring import attention_scores, encode_texts, train_attention_model
 from readmeter.llm.mixing import cycled_weights, mix_sources
 from readmeter.llm.near_duplicates import near_duplicate_classes
 from readmeter.llm.token_shards import token_manifest, write_token_shards
+from readmeter.llm.top_k import top_k_by_inner_product
+from readmeter.llm.unigram import unigram_scores
 from readmeter.operators.skew import join_per_key
 from readmeter.sources.scratch import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 2
+QUERY_SPACING = 100
+NEIGHBOURS = 10
 LANGUAGE_FOLDS = 5
+SCORING_FOLDS = 10
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +36,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_copies.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of each page without the lines that its site repeats, and how many lines it had and lost."""
+    host, text = host_of(F.col("url")).alias("host"), markup_as_lines(F.col("html")).alias("text")
+    return drop_boilerplate(tables.pages(spark, data_dir).select("page_id", host, text))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class of near copies, and whether a document with a smaller id is in that class."""
     classes = near_duplicate_classes(tables.documents(spark, data_dir))
@@ -57,6 +72,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", contaminated, F.zeroifnull("n_items").alias("n_items"), "item_id", "similarity")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector id, the ten other vectors with the highest quantised inner product."""
+    vectors = tables.embeddings(spark, data_dir)
+    return top_k_by_inner_product(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the fifth of them marked ``held_out``."""
     docs, held_out = tables.documents(spark, data_dir), is_held_out("doc_id", LANGUAGE_FOLDS)
@@ -82,3 +103,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(only(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under an attention model (``score``) and a word unigram (``base_score``).
+
+    Neither model has seen the tenth of the documents marked ``held_out``.
+    """
+    docs, held_out = tables.documents(spark, data_dir), is_held_out("doc_id", SCORING_FOLDS)
+    baseline = unigram_scores(docs, docs.where(~held_out))
+    encoded = encode_texts(docs)
+    model = train_attention_model(replace(encoded, rows=encoded.rows.where(~held_out)))
+    scores = join_per_key(attention_scores(encoded, model), baseline, ["doc_id", "row_key"])
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
+    )
