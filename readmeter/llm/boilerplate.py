@@ -39,8 +39,9 @@ def drop_boilerplate(pages: DataFrame, ratio: float = 0.05, min_pages: int = 3)
     ``n_lines`` and ``n_dropped`` are added or replaced. Lines end at line feeds and are compared without the white
     space around them; a page counts once however often it repeats a line. Blank lines and the order stay.
 
-    Every row is a page, repeated rows too. A null text stays null and has no lines, but counts among its host's pages.
-    A page without a host loses nothing. All rows and other columns stay, and an empty table gives an empty result.
+    Every row is a page, even if its ``page_id`` is null or repeated. A null text stays null and has no lines, but
+    counts among its host's pages. A page without a host loses nothing. All rows and other columns stay, and an empty
+    table gives an empty result.
     """
     if not 0 < ratio <= 1:
         raise ValueError("The ratio must be above 0 and at most 1.")
@@ -55,8 +56,7 @@ def drop_boilerplate(pages: DataFrame, ratio: float = 0.05, min_pages: int = 3)
     lists = common.groupBy(host.alias("key")).agg(F.collect_list(line).alias("fact"), F.max("total").alias("rows"))
 
     banned, cleaned = spare_name(pages, "_banned"), spare_name(pages, "_cleaned")
-    whole_row = F.to_json(F.struct(*(pages[number] for number in range(len(pages.columns)))))
-    marked = attach(pages, host, lists, banned, whole_row, F.octet_length("key") + 8 * F.size("fact"))
+    marked = attach(pages, host, lists, banned, F.col("page_id"), F.octet_length("key") + 8 * F.size("fact"))
     ship_library(pages.sparkSession)
     strip = F.arrow_udf(_strip, "text string, n_lines long, n_dropped long")
     stripped = marked.withColumn(cleaned, strip("text", F.when(F.isnotnull(banned), _line_hashes()), banned))
