@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from readmeter.llm.columns import spare_name
 from readmeter.llm.joins import attach
-from readmeter.llm.tasks import ship_library
+from readmeter.shipping import ship_library
 from readmeter.sources.scratch import materialise
 
 BLANK = 0

@@ -1,7 +1,5 @@
 """Column expressions that several operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +27,3 @@ def spare_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Spark would compute it anew at each mention inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
-def running_totals(numbers: Column) -> Column:
-    """For each element of an integer array, the sum up to and including it. Doubling the reach takes n log n steps."""
-
-    def widen(sums: Column, step: Column) -> Column:
-        reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - reach), F.lit(0)))
-
-    def scan(values: Column) -> Column:
-        steps = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
-        return F.aggregate(steps, values, widen)
-
-    return let(numbers, scan)

@@ -15,8 +15,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readmeter.functions.arrays import let
 from readmeter.llm import simhash
-from readmeter.llm.columns import let, row_key
+from readmeter.llm.columns import row_key
 from readmeter.llm.joins import attach, filter_by_keys
 from readmeter.sources.scratch import materialise
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readmeter.llm.columns import spare_name
-from readmeter.llm.tasks import Batches, map_batches, runs, ship_library, slices
+from readmeter.llm.tasks import Batches, map_batches, runs, slices
+from readmeter.shipping import ship_library
 from readmeter.sources.scratch import materialise
 
 UNDETERMINED = "und"

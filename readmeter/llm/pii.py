@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readmeter.llm.columns import let, running_totals
+from readmeter.functions.arrays import let, running_totals
 
 CONTEXT_CHARS = 40
 SUPPORT = 0.35

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readmeter.llm.columns import running_totals
+from readmeter.functions.arrays import running_totals
 from readmeter.operators.skew import join_per_key
 from readmeter.sources.scratch import materialise
 

@@ -1,28 +1,18 @@
 """Running this package's NumPy code inside Spark tasks, on batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from importlib.resources import files
-from importlib.resources.abc import Traversable
-from io import BytesIO
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from readmeter.sources.files import Folder
-from readmeter.sources.scratch import new_folder
+from readmeter.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
-ARCHIVE = "readmeter-tasks.zip"
 MAX_SLICE_ROWS = 4096
 
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
@@ -41,28 +31,6 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.T
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that it need not be installed there."""
-    if spark.sparkContext in _shipped_to:
-        return
-    packed = BytesIO()
-    with ZipFile(packed, "w") as archive:
-        for name, source in _sources(files("readmeter"), "readmeter"):
-            archive.writestr(name, source)
-    folder = new_folder(spark, "code")
-    Folder(spark, folder).create_file(ARCHIVE, packed.getvalue())
-    spark.sparkContext.addPyFile(Folder(spark, folder).uri(ARCHIVE))
-    _shipped_to.add(spark.sparkContext)
-
-
-def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry.read_bytes()
-
-
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Batches:
     """Cut batches so that ``column`` holds at most ``max_bytes`` in each. A longer value gets a slice to itself."""
     for batch in batches:
