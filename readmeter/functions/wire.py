@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from readmeter.functions.arrays import let
+from readmeter.functions.large_json import MAX_PLAIN_CHARS, NUMBER_SHAPE, flattened
 from readmeter.schemas import CREATE, UPDATE
 
 UUID_LENGTH = 36
 UUID_SHAPE = "-".join(rf"\p{{XDigit}}{{{digits}}}" for digits in (8, 4, 4, 4, 12))
 INSTANT_SHAPE = r"\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?Z"
-NUMBER_SHAPE = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 INTEGER_SHAPE = r"-?(?:0|[1-9]\d*)"
 
 
@@ -76,25 +77,26 @@ def keep_last_repeated_name(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` mentions it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one strict JSON object, else null.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element
     of an array whose second element is the text's own hash, which the parser finds in that place only if the text
-    was one value and no more.
+    was one value and no more. A long text that the parser refuses gets a second try in ``flattened`` form.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    sealing = F.concat(F.lit(',"'), seal, F.lit('"'))
+
+    def attempt(parsed: Column, is_first: Column) -> Column:
+        elements = F.when(is_first, F.concat(text, sealing))
+        elements = elements.when(F.octet_length(text) > MAX_PLAIN_CHARS, flattened(text, sealing))
+        return F.coalesce(parsed, F.try_parse_json(F.concat(F.lit("["), elements, F.lit("]"))))
 
     def unseal(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), _using(sealed, unseal))
+    nothing = F.lit(None).cast("variant")
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.aggregate(F.lit([True, False]), nothing, attempt, unseal))
 
 
 def member(json_object: Column, path: str) -> Column:
@@ -127,8 +129,8 @@ def read_line(line: Column) -> Column:
     """
     is_create = line.startswith(_usual_opening(CREATE))
     cut_out = F.when(is_create, _read_usual(line, CREATE)).otherwise(_read_usual(line, UPDATE))
-    message = _using(_quote_metrics(line), parse_object)
-    return F.when(has_usual_layout(line), cut_out).otherwise(_using(message, _read_parsed))
+    message = let(_quote_metrics(line), parse_object)
+    return F.when(has_usual_layout(line), cut_out).otherwise(let(message, _read_parsed))
 
 
 def _reading(message_type: Column, has_payload: Column, values: dict[Field, Column]) -> Column:
@@ -159,7 +161,11 @@ def _read_usual(line: Column, message_type: str) -> Column:
 
 def _quote_metrics(line: Column) -> Column:
     """Put bare metrics in quotes, which means the same but keeps the parser from squeezing them into doubles."""
-    names = "|".join(field.member for field in FIELDS if not field.kind.quote)
+
+    def any_spelling(name: str) -> str:
+        return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+    names = "|".join(any_spelling(field.member) for field in FIELDS if not field.kind.quote)
     return F.regexp_replace(line, rf'("(?:{names})"\s*:\s*)({NUMBER_SHAPE})', '$1"$2"')
 
 
@@ -179,4 +185,4 @@ def _read_parsed(message: Column) -> Column:
         return _reading(message_type, payload.isNotNull(), values)
 
     as_text = message.try_cast(f"struct<{TYPE_MEMBER}: string, {PAYLOAD_MEMBER}: struct<{members}>>")
-    return F.when(message.isNotNull(), _using(as_text, read))
+    return F.when(message.isNotNull(), let(as_text, read))

@@ -127,6 +127,28 @@ def test_randomly_damaged_lines(spark):
     assert_decodes_like_brute_force(spark, lines)
 
 
+def test_escaped_names_of_metrics_read_like_plain_ones(spark):
+    lines = [seconds("1e-400"), seconds("25.000000000000000001"), completion("1e400"), seconds("2.5e1")]
+    escaped = [line.replace("engaged", r"e\u006Egaged").replace("comp", r"\u0063om\u0070") for line in lines]
+    assert_decodes_like_brute_force(spark, escaped)
+
+
+def test_lines_beyond_the_limits_of_the_parser(spark):
+    draw = random.Random(5)
+    deep = '[1,{"a]":' * 550 + "null" + '},"["]' * 550
+    large = [f'"deep":{deep}', f'"{"n" * 55_000}" : 1', f'"long":-{"7" * 1200}.5']
+    lines = [f"{A_CREATE[:-cut]},{member}{'}' * cut}" for member in large for cut in (1, 2)]
+    lines += [f"{{{large[2]},{line[1:]}" for line in ALL_LINES if line]
+    lines += [seconds(f"25.{'0' * 60_000}"), seconds("[" * 1100 + "]" * 1100), typed("[" * 1100 + "]" * 1099 + "}")]
+    nested = ',"x":{"a":[[],{"b":[1,-2.5e3,{"c":"}"}],"d":true},[[null]]]}'
+    for _ in range(1500):
+        place = draw.randrange(len(nested))
+        damaged = nested[:place] + draw.choice(["", *'{}[]",:\\ -0']) + nested[place + draw.randrange(2) :]
+        lines.append(f"{AN_UPDATE[:-1]},{large[2]}{damaged}}}")
+    assert all(isinstance(brute_force.decode(line), tuple) for line in lines[:6])
+    assert_decodes_like_brute_force(spark, lines)
+
+
 def test_the_detail_names_what_is_wrong(spark):
     lines = [A_CREATE.replace(CREATE, "PageView"), seconds("null").replace(uuid(1), "x")]
     details = dict(rows_of(reject_lines(as_frame(spark, lines)).select("seq", "detail")))
