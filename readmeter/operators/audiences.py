@@ -1,14 +1,17 @@
 """Pairs of articles that have the same readers.
 
 Both operators rest on a prefix-filtered similarity join (Chaudhuri et al., 2006) instead of pairing up everything that
-each reader has read. An audience is ordered from its most selective reader to its most voracious, and split so that
-its *tail* alone is too small to make a pair. Only the *heads* are joined. Crawlers come last in every audience and so
-produce no candidates, yet they are counted: candidates that could still qualify have their tail readers looked up.
+each reader has read. An audience is ordered from its most selective reader to its most voracious, and only its *head*
+is joined. Its *tail* holds as many readers as are too few to make a pair, and in any case all *broad* ones, such as
+crawlers. Candidates that could still qualify have their tail readers looked up, so every reader counts.
+
+Documents that have only broad readers in common are found by class: those with the same audience size and the same
+number of readers from a broad one on. Documents are paired only where their classes could meet the threshold.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,40 +20,55 @@ from readmeter.functions.integers import floor_div
 from readmeter.operators.skew import join_per_key, with_running
 from readmeter.sources.scratch import checkpoint
 
+# A reader of more documents than this is broad.
+MAX_HEAD_BREADTH = 128
 TILE_SIDE = 512
 SIGNATURE_READERS = 128
 SKETCH_SIZE_BITS = 10
-# The part of the target similarity that a pair must show in its signatures, and then in its sketches.
-SIGNATURE_MARGIN = Fraction(1, 2)
+# How many standard deviations a pair may fall short in its signatures, and what part it must show in its sketches.
+SIGNATURE_DEVIATIONS = 2.5
 SKETCH_MARGIN = Fraction(2, 3)
 
 
 @dataclass(frozen=True)
 class _Threshold:
-    """The readers that two documents must share: a number, and a part of their joint or of the larger audience."""
+    """The readers that two documents must share: a number, and a part of their joint audience.
+
+    With a ``sample``, only so many readers of each audience are known, and the demand shrinks to match.
+    """
 
     readers: int
     part: Fraction
-    of_joint_audience: bool
+    sample: int | None = None
 
     def __post_init__(self) -> None:
         if self.readers < 1 or not 0 < self.part <= 1:
             raise ValueError("Documents must share at least one reader, and a part above 0 and at most 1.")
 
     def is_met_by(self, shared: Column) -> Column:
-        one, other = F.col("one.readers"), F.col("other.readers")
-        whole = one + other - shared if self.of_joint_audience else F.greatest(one, other)
-        return (shared >= self.readers) & (shared * self.part.denominator >= whole * self.part.numerator)
-
-    def tail(self, readers: Column) -> Column:
+        smaller, larger = (pick("one.readers", "other.readers") for pick in (F.least, F.greatest))
+        above, below = self.part.as_integer_ratio()
+        is_enough = shared * (above + below) >= (smaller + larger) * above
+        if self.sample:
+            rate = self.sample / larger
+            expected = (smaller + larger) * rate * above / (above + below)
+            least = expected - SIGNATURE_DEVIATIONS * F.sqrt(expected * (1 - rate))
+            is_enough = F.when(rate < 1, shared >= least).otherwise(is_enough)
+        return (shared >= self.readers) & (smaller * below >= larger * above) & is_enough
+
+    def too_few(self, readers: Column) -> Column:
         """The most readers of an audience that are still too few, whatever the other document is."""
-        return F.greatest(floor_div(readers * self.part.numerator - 1, self.part.denominator), F.lit(self.readers - 1))
+        most = floor_div(readers * self.part.numerator - 1, self.part.denominator)
+        if self.sample:
+            expected = self.sample * self.part
+            most = F.least(most, F.lit(ceil(expected - SIGNATURE_DEVIATIONS * sqrt(expected)) - 1))
+        return F.greatest(most, F.lit(self.readers - 1))
 
 
 def overlapping_audiences(visits: DataFrame, min_shared: int = 3, min_jaccard: Fraction = Fraction(1, 20)) -> DataFrame:
     """Exactly the pairs of documents with at least ``min_shared`` common readers and that Jaccard similarity."""
-    threshold = _Threshold(min_shared, min_jaccard, of_joint_audience=True)
-    pairs = _pairs_meeting(visits.select("document_id", "user_id").distinct(), threshold)
+    reads = checkpoint(visits.select("document_id", "user_id").distinct())
+    pairs = _pairs_meeting(reads, reads, _Threshold(min_shared, min_jaccard))
     shared = F.col("shared_readers")
     return pairs.withColumn("jaccard", shared / (F.col("readers_a") + F.col("readers_b") - shared))
 
@@ -58,9 +76,9 @@ def overlapping_audiences(visits: DataFrame, min_shared: int = 3, min_jaccard: F
 def similar_audiences(visits: DataFrame, target: Fraction = Fraction(3, 20), min_readers: int = 10) -> DataFrame:
     """Nearly all pairs of documents with a Jaccard ``similarity`` of ``target`` or more, and some a little below it.
 
-    The work per document is bounded, whatever its audience. Its MinHash signature is its readers with the smallest
-    hashes (Broder, 1997), of which similar audiences are very likely to share many. Pairs whose signatures do are
-    then compared by theta sketches, which are exact up to about a thousand readers.
+    A document enters the search with a MinHash signature of bounded size: its readers with the smallest hashes
+    (Broder, 1997), of which similar audiences are very likely to share many. Pairs whose signatures do are then
+    compared by theta sketches, which are exact up to about a thousand readers.
     """
     reads = checkpoint(visits.select("document_id", F.xxhash64("user_id").alias("user_id")).distinct())
     sketches = checkpoint(
@@ -77,10 +95,8 @@ def similar_audiences(visits: DataFrame, target: Fraction = Fraction(3, 20), min
         .join(sketches, "document_id", "left_semi")
         .drop("place")
     )
-    smallest_audience = min(min_readers, SIGNATURE_READERS * SIGNATURE_MARGIN / 2)
-    fewest_shared = ceil(2 * smallest_audience * target / (1 + target))
-    threshold = _Threshold(fewest_shared, target * SIGNATURE_MARGIN, of_joint_audience=False)
-    candidates = _pairs_meeting(signatures, threshold)
+    fewest_shared = ceil(2 * min(min_readers, SIGNATURE_READERS // 4) * target / (1 + target))
+    candidates = _pairs_meeting(reads, signatures, _Threshold(fewest_shared, target, SIGNATURE_READERS))
 
     compared = join_per_key(candidates, sketches.toDF("document_a", "sketch_a"), ["document_a"])
     compared = join_per_key(compared, sketches.toDF("document_b", "sketch_b"), ["document_b"])
@@ -91,14 +107,18 @@ def similar_audiences(visits: DataFrame, target: Fraction = Fraction(3, 20), min
     return estimated.where(F.col("similarity") >= float(target * SKETCH_MARGIN))
 
 
-def _pairs_meeting(reads: DataFrame, threshold: _Threshold) -> DataFrame:
-    """From distinct pairs of document and reader, exactly the pairs of documents that meet the threshold."""
-    members = _ordered_audiences(reads, threshold)
+def _pairs_meeting(reads: DataFrame, compared: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Exactly the pairs of documents that meet the threshold in ``compared``, some or all of the distinct reads."""
+    members = _ordered_audiences(reads, compared, threshold)
     candidates = _candidates(members, threshold)
-    tails = members.where(F.col("after") < F.col("tail")).select(F.col("document_id").alias("tail_of"), "user_id")
+    # A long tail is dealt into bands, so that no join key multiplies a document's candidates by all of it.
+    tails = members.where(F.col("after") < F.col("tail")).select(
+        F.col("document_id").alias("tail_of"), _own_band("user_id", F.col("tail")).alias("band"), "user_id"
+    )
     in_tails = (
-        candidates.join(tails, F.col("one.document_id") == F.col("tail_of"))
-        .withColumn("document_id", F.col("other.document_id"))
+        candidates.select("one", "other", F.col("one.document_id").alias("tail_of"), "other.document_id")
+        .withColumn("band", _any_band(F.col("one.tail")))
+        .join(tails, ["tail_of", "band"])
         .join(members, ["document_id", "user_id"], "left_semi")
         .select("one", "other", F.lit(1).alias("shared"))
     )
@@ -118,25 +138,38 @@ def _pairs_meeting(reads: DataFrame, threshold: _Threshold) -> DataFrame:
     )
 
 
-def _ordered_audiences(reads: DataFrame, threshold: _Threshold) -> DataFrame:
+def _is_broad() -> Column:
+    return F.col("breadth") > MAX_HEAD_BREADTH
+
+
+def _own_band(member: str, members: Column) -> Column:
+    return F.pmod(F.xxhash64(member), floor_div(members, TILE_SIDE) + 1)
+
+
+def _any_band(members: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), floor_div(members, TILE_SIDE)))
+
+
+def _ordered_audiences(reads: DataFrame, compared: DataFrame, threshold: _Threshold) -> DataFrame:
     """One row per document and reader that could be shared with another document.
 
     ``breadth`` is the reader's number of documents, ``readers`` and ``tail`` the sizes of the audience and its tail,
     and ``after`` the number of readers behind this one.
     """
-    breadths = reads.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    members = checkpoint(join_per_key(reads, breadths, ["user_id"]))
-    readers = F.col("overall")
-    return checkpoint(
-        with_running(members, ["document_id"], ["breadth", "user_id"], F.sum, F.lit(1))
-        .where((readers >= threshold.readers) & (F.col("breadth") > 1))
-        .select(
-            *members.columns,
-            readers.alias("readers"),
-            threshold.tail(readers).alias("tail"),
-            (readers - F.coalesce("earlier", F.lit(0)) - 1).alias("after"),
-        )
+    breadths = reads.groupBy("user_id").agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1)
+    members = checkpoint(join_per_key(compared, breadths, ["user_id"]))
+    readers = F.col("readers")
+    audiences = (
+        reads.groupBy("document_id")
+        .agg(F.count("*").alias("readers"))
+        .where(readers >= threshold.readers)
+        .join(members.where(_is_broad()).groupBy("document_id").count(), "document_id", "left")
+        .select("document_id", readers, F.greatest(threshold.too_few(readers), "count").alias("tail"))
     )
+    placed = with_running(members, ["document_id"], ["breadth", "user_id"], F.sum, F.lit(1)).select(
+        *members.columns, (F.col("overall") - F.zeroifnull("earlier") - 1).alias("after")
+    )
+    return checkpoint(join_per_key(placed, audiences, ["document_id"]))
 
 
 def _candidates(members: DataFrame, threshold: _Threshold) -> DataFrame:
@@ -147,17 +180,16 @@ def _candidates(members: DataFrame, threshold: _Threshold) -> DataFrame:
     """
     shared = F.col("shared")
     in_heads = (
-        _join_heads(members.where(F.col("after") >= F.col("tail")))
-        .where(threshold.is_met_by(F.least("one.readers", "other.readers")))
+        _meetings(members, threshold)
         .groupBy("one", "other")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("shared").alias("shared"))
         .where(threshold.is_met_by(shared + F.greatest("one.tail", "other.tail")))
         .withColumns({"a": F.col("one.document_id"), "b": F.col("other.document_id")})
     )
     head_ends = members.where(F.col("after") == F.col("tail")).select("document_id", F.struct("breadth", "user_id"))
-    placed = join_per_key(in_heads, head_ends.toDF("a", "end_a"), ["a"])
-    placed = join_per_key(placed, head_ends.toDF("b", "end_b"), ["b"])
-    in_order = F.col("end_a") <= F.col("end_b")
+    placed = join_per_key(in_heads, head_ends.toDF("a", "end_a"), ["a"], "left")
+    placed = join_per_key(placed, head_ends.toDF("b", "end_b"), ["b"], "left")
+    in_order = F.isnull("end_a") | (F.col("end_a") <= F.col("end_b"))
     ordered = placed.select(
         F.when(in_order, F.col("one")).otherwise(F.col("other")).alias("one"),
         F.when(in_order, F.col("other")).otherwise(F.col("one")).alias("other"),
@@ -166,15 +198,31 @@ def _candidates(members: DataFrame, threshold: _Threshold) -> DataFrame:
     return checkpoint(ordered.where(threshold.is_met_by(shared + F.col("one.tail"))))
 
 
-def _join_heads(heads: DataFrame) -> DataFrame:
-    """Documents ``one`` and ``other`` that have the same reader in their heads.
-
-    A reader's documents are dealt into bands of about ``TILE_SIDE``, and each pair of bands is a join key of its own.
-    """
-    bands = F.ceil(F.col("breadth") / TILE_SIDE)
-    own_band, any_band = F.pmod(F.xxhash64("document_id"), bands), F.explode(F.sequence(F.lit(0), bands - 1))
-    document = F.struct("document_id", "readers", "tail")
-    left = heads.select("user_id", own_band.alias("row"), any_band.alias("column"), document.alias("one"))
-    right = heads.select("user_id", any_band.alias("row"), own_band.alias("column"), document.alias("other"))
-    paired = left.join(right.hint("merge"), ["user_id", "row", "column"])
-    return paired.where(F.col("one.document_id") < F.col("other.document_id"))
+def _meetings(members: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Documents ``one`` and ``other``, once per reader that suggests them. Only one in both heads is ``shared``."""
+    members = members.withColumn("one", F.struct("document_id", "readers", "tail"))
+    heads = members.where(F.col("after") >= F.col("tail")).select("user_id", "one")
+    by_head = heads.join(heads.toDF("user_id", "other"), "user_id").select("one", "other", F.lit(1).alias("shared"))
+    met = by_head.union(_meetings_by_class(members, threshold).select("one", "other", F.lit(0)))
+    is_possible = threshold.is_met_by(F.least("one.readers", "other.readers"))
+    return met.where((F.col("one.document_id") < F.col("other.document_id")) & is_possible)
+
+
+def _meetings_by_class(members: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The documents that would meet the threshold if they shared a broad reader and all readers behind that one."""
+    may_come_first = _is_broad() & (F.col("after") >= threshold.too_few(F.col("readers")))
+    broad = members.where(may_come_first).select("user_id", "one", F.struct("readers", "after").alias("own"))
+    classes = broad.groupBy("user_id", "own").count()
+    matches = (
+        classes.toDF("user_id", "one", "own_size")
+        .join(classes.toDF("user_id", "other", "their_size"), "user_id")
+        .where(threshold.is_met_by(F.least("one.after", "other.after") + 1))
+        .withColumnsRenamed({"one": "own", "other": "theirs"})
+    )
+    # Each class is dealt into bands, and each pair of bands is a join key of its own.
+    own_band, their_band = _own_band("one.document_id", F.col("own_size")), _any_band(F.col("their_size"))
+    matched = join_per_key(broad, matches, ["user_id", "own"])
+    sides = matched.select("user_id", "one", "own", own_band, "theirs", their_band)
+    tile = ["row_class", "row", "column_class", "column"]
+    mirrored = sides.toDF("user_id", "other", *tile[2:], *tile[:2])
+    return sides.toDF("user_id", "one", *tile).join(mirrored.hint("merge"), ["user_id", *tile])

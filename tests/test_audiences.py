@@ -33,6 +33,7 @@ def assert_similar_enough(found, reads):
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(3, Fraction(1, 20)), (1, Fraction(1, 4)), (5, Fraction(1))])
 def test_overlaps_are_exact_despite_crawlers(spark, small_pieces, monkeypatch, min_shared, min_jaccard):
     monkeypatch.setattr(audiences, "TILE_SIDE", 4)
+    monkeypatch.setattr(audiences, "MAX_HEAD_BREADTH", 12)
     draw = random.Random(4)
     reads = [
         (f"d{document}", f"u{draw.randrange(20 * (document % 3), 400, 1 + document % 7)}")
@@ -50,11 +51,19 @@ def test_overlaps_are_exact_despite_crawlers(spark, small_pieces, monkeypatch, m
     assert_rows(overlapping_audiences(frame(spark, reads, SCHEMA), min_shared, min_jaccard), expected)
 
 
-def test_crawlers_that_read_everything_make_no_candidates(spark):
-    reads = [(f"d{document}", user) for document in range(500) for user in (f"u{document}", "crawler1", "crawler2")]
-    members = audiences._ordered_audiences(frame(spark, reads, SCHEMA), audiences._Threshold(3, Fraction(1, 20), True))
-    assert members.count() == 1000
-    assert members.where("after >= tail").isEmpty()
+@pytest.mark.parametrize("search", [overlapping_audiences, similar_audiences])
+def test_crawlers_that_read_everything_bring_no_documents_together(spark, monkeypatch, search):
+    met, meetings = [], audiences._meetings
+    monkeypatch.setattr(audiences, "_meetings", lambda *arguments: met.append(meetings(*arguments)) or met[-1])
+    reads = []
+    for documents, readers, crawlers in ((5000, 40, 3), (1000, 120, 10), (300, 200, 15)):
+        for number in range(documents):
+            # The first two documents of each site are twins.
+            own = [f"{readers}.{max(number, 1)}.{user}" for user in range(readers - crawlers)]
+            reads += [(f"{readers}.{number}", user) for user in (*own, *(f"{readers}.c{n}" for n in range(crawlers)))]
+    found = search(frame(spark, reads, SCHEMA)).select("document_a", "document_b")
+    assert_rows(found, [(f"{readers}.0", f"{readers}.1") for readers in (40, 120, 200)])
+    assert met[0].count() <= 40 + 120 + 200
 
 
 def test_a_small_audience_is_found_inside_a_large_one(spark):
