@@ -42,7 +42,7 @@ def predict_completion(visits: DataFrame, first_day: date) -> DataFrame:
             *described.columns, _log_odds_of_others(average, prior_cases).alias(f"{key}_odds")
         )
     described = checkpoint(described)
-    regression = LogisticRegression(maxIter=25, regParam=0.001, tol=1e-4)
+    regression = LogisticRegression(regParam=0.001, tol=1e-4)
     log_odds = fit_linear(regression, described.where(is_known), [f"{key}_odds" for key in PRIOR_CASES])
     return described.where(~is_known).select(*CASE, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 

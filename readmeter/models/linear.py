@@ -1,19 +1,30 @@
 """Linear models that are trained by Spark ML and applied as plain column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Further digits depend on the order in which tasks finish, and would make two runs on the same data differ.
 COEFFICIENT_DECIMALS = 6
+MAX_ITERATIONS = 1000
+
+
+def fit_to_convergence(estimator: Estimator, training: DataFrame, iterations: Callable[[Any], int]) -> Model:
+    """Fit until the estimator's tolerance is met, or fail. ``iterations`` reads their number from a model's summary."""
+    model = estimator.fit(training, {estimator.getParam("maxIter"): MAX_ITERATIONS})
+    if iterations(model.summary) >= MAX_ITERATIONS:
+        raise RuntimeError(f"{type(estimator).__name__} has not converged in {MAX_ITERATIONS} iterations.")
+    return model
 
 
 def fit_linear(estimator: Estimator, training: DataFrame, features: Sequence[str]) -> Column:
     """Fit ``estimator`` to the column ``label``, and give the weighted sum of the features that it found."""
-    model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(training))
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
+    model = fit_to_convergence(estimator, examples, lambda summary: summary.totalIterations)
     fitted = [model.intercept, *model.coefficients.toArray()]
     intercept, *weights = (round(float(value), COEFFICIENT_DECIMALS) for value in fitted)
     return intercept + sum(weight * F.col(name) for weight, name in zip(weights, features))

@@ -1,16 +1,17 @@
 """Recommend unread articles from what other readers read just before and after the same ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readmeter.functions.integers import floor_div
 from readmeter.operators.skew import join_per_key, with_running
-from readmeter.sources.scratch import checkpoint
+from readmeter.sources.scratch import checkpoint, materialise
 
 MIN_DOCUMENTS_TO_HOLD_OUT = 3
-RECENT_READS = 3
 # Lists are fetched in pages of this many entries, so that most readers need one row of each.
 PAGE_SIZE = 32
+# So many pages of the most read documents are broadcast. Only a reader who has read most of them needs more.
+BROADCAST_PAGES = 256
 # The name under which the list of the most read documents stands among the documents' own lists.
 EVERYONE = None
 
@@ -33,34 +34,64 @@ def without_latest_read(histories: DataFrame) -> DataFrame:
 def recommend(histories: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` unread documents for each reader, with their ``position``.
 
-    A document's score is its strongest link from one of the reader's three latest reads, and the most read documents
-    follow those with a link. As a score is the best of a few sorted lists, the exact answer lies within the first
-    ``top`` + *documents read* places of each, so no reader is compared with all documents.
+    A document's score is its strongest link from any of the reader's reads, divided by that read's recency. The most
+    read documents follow those with a link.
+
+    Every read fetches the first page of its list, which sets a *bar*: the reader's last top score so far. Further
+    pages are fetched only from lists that have not yet sunk below the bar, and no further than ``top`` + *documents
+    read* places. So the answer is exact, but no reader is compared with all documents.
     """
     histories = checkpoint(histories)
-    recency = F.col("recency")
-    source = F.struct(F.col("document_id").alias("source"), (1 / recency).alias("weight"))
-    everyone = F.struct(F.lit(EVERYONE).cast("string").alias("source"), F.lit(0.0).alias("weight"))
-    sources = F.when(recency == 1, F.array(source, everyone)).otherwise(F.array(source))
-    places = F.col("documents") + top
-    requests = (
-        histories.where(recency <= RECENT_READS)
-        .select("user_id", "documents", F.inline(sources))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(places - 1, PAGE_SIZE))))
+    pages = materialise(_list_pages(histories))
+    source, page, entries = F.col("source"), F.col("page"), pages.count() * PAGE_SIZE
+    seeds = histories.select(
+        "user_id",
+        F.col("document_id").alias("source"),
+        (1 / F.col("recency")).alias("weight"),
+        (F.col("documents") + top).alias("places"),
     )
-    wanted = F.slice("entries", 1, (places - F.col("page") * PAGE_SIZE).cast("int"))
-    offers = join_per_key(requests, _list_pages(histories), ["source", "page"]).select("*", F.inline(wanted))
 
-    score = F.when(F.isnull("source"), F.col("strength") - 1).otherwise(F.col("strength") * F.col("weight"))
+    def fetch(requests: DataFrame) -> DataFrame:
+        return join_per_key(requests, pages.where(source.isNotNull()), ["source", "page"], fact_count=entries)
+
+    def up_to(last_page: Column, first_page: int) -> Column:
+        return F.explode(F.when(last_page >= first_page, F.sequence(F.lit(first_page), last_page)))
+
+    link_score, last_useful = F.col("strength") * F.col("weight"), floor_div(F.col("places") - 1, PAGE_SIZE)
+    opened = fetch(seeds.withColumn("page", F.lit(0)))
+    leaders = materialise(_best_unread(_offers(opened, link_score), histories, top))
+    bars = leaders.where(F.col("position") == top).select("user_id", F.col("score").alias("bar"))
+
+    last_page = F.least("last_page", last_useful).alias("last_page")
+    reach = (F.element_at("entries", -1)["strength"] * F.col("weight")).alias("reach")
+    unfinished = opened.select(*seeds.columns, last_page, reach).where(F.col("last_page") > 0)
+    promising = join_per_key(unfinished, bars, ["user_id"], "left").where(F.col("reach") >= F.zeroifnull("bar"))
+    further = fetch(promising.select(*seeds.columns, up_to(F.col("last_page"), 1).alias("page")))
+
+    readers = seeds.where(F.col("weight") == 1)
+    short = readers.join(bars, "user_id", "left_anti").withColumn("page", up_to(last_useful, 0))
+    most_read, is_early = pages.where(source.isNull()).select("page", "entries"), page < BROADCAST_PAGES
+    filled = short.where(is_early).join(F.broadcast(most_read.where(is_early)), "page")
+    filled = filled.unionByName(short.where(~is_early).join(most_read.where(~is_early), "page"))
+
+    offers = _offers(further, link_score).union(_offers(filled, F.col("strength") - 1))
+    return _best_unread(offers.unionByName(leaders.drop("position")), histories, top).drop("score")
+
+
+def _offers(fetched: DataFrame, score: Column) -> DataFrame:
+    wanted = F.slice("entries", 1, (F.col("places") - F.col("page") * PAGE_SIZE).cast("int"))
+    return fetched.select("user_id", "weight", F.inline(wanted)).select("user_id", "document_id", score.alias("score"))
+
+
+def _best_unread(offers: DataFrame, histories: DataFrame, top: int) -> DataFrame:
     unread = (
-        offers.select("user_id", "document_id", score.alias("score"), F.lit(False).alias("is_read"))
-        .union(histories.select("user_id", "document_id", F.lit(None), F.lit(True)))
+        offers.unionByName(histories.select("user_id", "document_id"), allowMissingColumns=True)
         .groupBy("user_id", "document_id")
-        .agg(F.max("score").alias("score"), F.bool_or("is_read").alias("is_read"))
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_read"))
         .where(~F.col("is_read"))
     )
     position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "document_id"))
-    return unread.select("user_id", position.alias("position"), "document_id").where(F.col("position") <= top)
+    return unread.select("user_id", position.alias("position"), "document_id", "score").where(F.col("position") <= top)
 
 
 def _list_pages(histories: DataFrame) -> DataFrame:
@@ -83,5 +114,8 @@ def _list_pages(histories: DataFrame) -> DataFrame:
     return (
         join_per_key(placed, totals, ["source"])
         .groupBy("source", floor_div(place, PAGE_SIZE).alias("page"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            floor_div(F.max("overall") - 1, PAGE_SIZE).alias("last_page"),
+        )
     )

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readmeter.models.linear import fit_to_convergence
 from readmeter.sources.scratch import checkpoint
 
 HABITS = ("activity", "attention", "finish_rate")
@@ -30,5 +31,6 @@ def segment_readers(visits: DataFrame, segments: int = 5, seed: int = 1) -> Data
     standardised = [(F.col(name) - mean) / (spread or 1.0) for name, mean, spread in zip(HABITS, means, spreads)]
     examples = habits.withColumn("features", array_to_vector(F.array(*standardised)))
     # Unlike the default, the row solver copes with fewer distinct readers than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.005, solver="row", predictionCol="segment").fit(examples)
+    clustering = KMeans(k=segments, seed=seed, tol=0.005, solver="row", predictionCol="segment")
+    model = fit_to_convergence(clustering, examples, lambda summary: summary.numIter)
     return model.transform(examples).drop("features")

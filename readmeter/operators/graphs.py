@@ -4,8 +4,6 @@ No step gathers a node's neighbours, so a hub costs no more than its edges. Line
 storage, and only counts and sums are fetched to decide when to stop.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,8 @@ from readmeter.operators.skew import join_per_key
 from readmeter.sources.scratch import materialise
 
 RANK_STEPS_PER_WRITE = 6
-MOVING_STEPS_PER_LEVEL = 4
-MOVING_PERCENT = 70
-MIN_MODULARITY_GAIN = 0.02
+# Modularity counts as having stopped rising when it gains less than this.
+MODULARITY_TOLERANCE = 1e-6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -96,7 +93,7 @@ def communities(edges: DataFrame) -> DataFrame:
     """A ``community`` for each ``node`` of the undirected edges ``(a, b, weight)``, named after its smallest node.
 
     This is the Louvain method (Blondel et al., 2008): nodes move to the neighbouring community that raises modularity
-    most, then communities shrink to nodes and the same is done to them, until that gains little.
+    most, then communities shrink to nodes and the same is done to them, until modularity stops rising.
     """
     directions = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
@@ -104,19 +101,14 @@ def communities(edges: DataFrame) -> DataFrame:
     )
     graph = _merge_parallel(edges.select(F.inline(directions), "weight"))
     assigned = graph.select("node").distinct().withColumn("member", F.col("node"))
-    node_count, volume, modularity = _measure(graph)
-    for level in count() if node_count else ():
-        moved = _move_nodes(graph, node_count, volume, level)
+    node_count, volume = graph.agg(F.count_distinct("node"), F.sum("weight")).first()
+    while node_count and (moved := _move_nodes(graph, node_count, volume)) is not None:
         by_other = moved.select(F.col("node").alias("other"), F.col("community").alias("other_community"))
         both_ends = join_per_key(graph, moved, ["node"], fact_count=node_count)
         both_ends = join_per_key(both_ends, by_other, ["other"], fact_count=node_count)
         graph = _merge_parallel(both_ends.select("community", "other_community", "weight").toDF(*graph.columns))
-        before = modularity
-        node_count, volume, modularity = _measure(graph)
-        if modularity > before:
-            assigned = join_per_key(assigned, moved, ["node"]).select(F.col("community").alias("node"), "member")
-        if modularity - before < MIN_MODULARITY_GAIN:
-            break
+        assigned = join_per_key(assigned, moved, ["node"]).select(F.col("community").alias("node"), "member")
+        node_count = graph.select("node").distinct().count()
 
     assigned = materialise(assigned)
     names = assigned.groupBy("node").agg(F.min("member").alias("community"))
@@ -127,36 +119,47 @@ def _merge_parallel(edges: DataFrame) -> DataFrame:
     return materialise(edges.groupBy("node", "other").agg(F.sum("weight").cast("double").alias("weight")))
 
 
-def _measure(graph: DataFrame) -> tuple[int, float, float]:
-    """The number of nodes, the sum of their degrees, and the modularity with each node as its own community."""
-    loop = F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0.0)
-    nodes = graph.groupBy("node").agg(F.sum("weight").alias("degree"), F.sum(loop).alias("inside"))
-    size, volume, inside, squares = nodes.agg(
-        F.count("*"), F.sum("degree"), F.sum("inside"), F.sum(F.col("degree") ** 2)
-    ).first()
-    return (size, volume, inside / volume - squares / volume**2) if size else (0, 0.0, 0.0)
-
+def _move_nodes(graph: DataFrame, node_count: int, volume: float) -> DataFrame | None:
+    """Let nodes join their best community for as long as that raises modularity. None if it never does.
 
-def _move_nodes(graph: DataFrame, node_count: int, volume: float, level: int) -> DataFrame:
-    """Let nodes join their best community a few times over. Some sit out each step, or neighbours would just swap."""
+    Neighbours that moved at once would just swap, so moves to smaller and to larger names take turns. Between them
+    the two turns give every node its chance, and a turn that gains nothing is undone.
+    """
     degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
     neighbours = graph.where(F.col("node") != F.col("other"))
     neighbours = materialise(join_per_key(neighbours, degrees, ["node"], fact_count=node_count))
-    members = degrees.withColumn("community", F.col("node"))
-
-    stays, degree = F.col("stays"), F.col("degree")
+    community, wanted, stays, degree = map(F.col, ("community", "wanted", "stays", "degree"))
     gain = F.col("weight") - degree * (F.col("volume") - F.when(stays, degree).otherwise(0.0)) / volume
-    best = F.max(F.struct(gain, stays, "community"))["community"].alias("community")
-    for step in range(MOVING_STEPS_PER_LEVEL):
-        may_move = F.pmod(F.xxhash64("node", F.lit(f"{level}.{step}")), F.lit(100)) < MOVING_PERCENT
+
+    def assess(members: DataFrame) -> tuple[DataFrame, float, list[bool]]:
+        """Each node's ``wanted`` community, the modularity up to a constant, and the turns that any node wants."""
         by_other = members.select(F.col("node").alias("other"), "community")
         options = (
-            join_per_key(neighbours.where(may_move), by_other, ["other"], fact_count=node_count)
+            join_per_key(neighbours, by_other, ["other"], fact_count=node_count)
             .unionByName(members.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
             .groupBy("node", "degree", "community")
             .agg(F.sum("weight").alias("weight"), F.bool_or(F.isnull("other")).alias("stays"))
         )
         volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-        options = join_per_key(options, volumes, ["community"], fact_count=node_count)
-        members = materialise(options.groupBy("node", "degree").agg(best))
-    return members.drop("degree")
+        assessed = materialise(
+            join_per_key(options, volumes, ["community"], fact_count=node_count)
+            .groupBy("node", "degree")
+            .agg(
+                F.max(F.when(stays, community)).alias("community"),
+                F.max(F.when(stays, gain)).alias("gain"),
+                F.max(F.struct(gain, stays, community))["community"].alias("wanted"),
+            )
+        )
+        is_downward = F.when(wanted != community, wanted < community)
+        return assessed, *assessed.agg(F.sum("gain") / volume, F.collect_set(is_downward)).first()
+
+    start, modularity, turns = assess(degrees.withColumn("community", F.col("node")))
+    best, downward = start, False
+    while turns:
+        downward = turns[0] if len(turns) == 1 else not downward
+        turns.remove(downward)
+        moved = F.when((wanted < community) == downward, wanted).otherwise(community)
+        tried = assess(best.select("node", "degree", moved.alias("community")))
+        if tried[1] > modularity + MODULARITY_TOLERANCE:
+            best, modularity, turns = tried
+    return None if best is start else best.select("node", "community")

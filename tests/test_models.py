@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from readmeter import plans
 from readmeter.functions.clock import utc_day
-from readmeter.models import recommendations
+from readmeter.models import linear, recommendations
 from readmeter.models.automation import score_readers
 from readmeter.models.completion import predict_completion
 from readmeter.models.forecast import forecast_next_hour
@@ -107,6 +107,7 @@ def test_recommendations_beat_the_most_read_list(spark, data_dir, archive):
 
 def test_recommendations_are_the_best_of_all_unread_documents(spark, awkward_dir, small_pieces, monkeypatch):
     monkeypatch.setattr(recommendations, "PAGE_SIZE", 4)
+    monkeypatch.setattr(recommendations, "BROADCAST_PAGES", 2)
     training, _ = training_and_held_out(rows_of(visit_archive(spark, awkward_dir)))
     readers = Counter(document for documents in training.values() for document in documents)
     links = {document: Counter() for document in readers}
@@ -115,7 +116,7 @@ def test_recommendations_are_the_best_of_all_unread_documents(spark, awkward_dir
         links[b][a] += 1
 
     def score(document, history):
-        recent = [(links[source], 1 / recency) for recency, source in enumerate(history[:-4:-1], 1)]
+        recent = [(links[source], 1 / recency) for recency, source in enumerate(reversed(history), 1)]
         linked = [nearby[document] / nearby.total() * weight for nearby, weight in recent if document in nearby]
         return max(linked, default=readers[document] / readers.total() - 1)
 
@@ -126,6 +127,27 @@ def test_recommendations_are_the_best_of_all_unread_documents(spark, awkward_dir
     assert_rows(plans.document_recommendations(spark, awkward_dir), expected)
 
 
+def test_an_old_read_can_decide_a_recommendation(spark):
+    histories = {1: [10, 11, 12, 13], 2: [10, 99], 3: [50], 4: [50], 5: [50]}
+    visits = [visit(f"10:0{n}", n, user, read) for user, reads in histories.items() for n, read in enumerate(reads)]
+    best = recommendations.recommend(recommendations.reading_histories(frame(spark, visits, VISITS)), top=2)
+    assert_rows(best.where(best.user_id == uuid(1)), [(uuid(1), 1, uuid(99)), (uuid(1), 2, uuid(50))])
+
+
+def test_the_offers_to_a_crawler_grow_in_step_with_its_reads(spark, monkeypatch):
+    offered, offers = [], recommendations._offers
+    monkeypatch.setattr(recommendations, "_offers", lambda *given: offered.append(offers(*given)) or offered[-1])
+    crawl = [visit(at("00:00") + timedelta(seconds=number), number, 1, number) for number in range(3000)]
+    assert recommendations.recommend(recommendations.reading_histories(frame(spark, crawl, VISITS))).isEmpty()
+    assert sum(rows.count() for rows in offered) <= 3 * len(crawl)
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        segment_readers(visit_archive(spark, awkward_dir))
+
+
 def test_a_slow_crawler_scores_above_all_who_read(spark, archive):
     start = at("2025-02-10 00:00")
     crawl = [visit(start + timedelta(minutes=40 * step, seconds=step % 7), step, 1, step) for step in range(80)]
