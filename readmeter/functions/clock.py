@@ -1,6 +1,6 @@
 """UTC calendar arithmetic on epoch microseconds, so that no result depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Stored tables tell the hours of about sixty years apart, from the start of 2010 on.
+FIRST_PLAUSIBLE_HOUR = (date(2010, 1, 1) - date(1970, 1, 1)).days * 24
+HOUR_PARTITIONS = 2**19
+
 
 def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
@@ -27,6 +31,12 @@ def hour_number(instant: Column | str) -> Column:
     return floor_div(F.unix_micros(instant), HOUR)
 
 
+def hour_partition(epoch_micros: Column) -> Column:
+    """The number under which an hour is stored. Hours that only a wrong clock can name share the first and the last."""
+    number = floor_div(epoch_micros, HOUR) - FIRST_PLAUSIBLE_HOUR + 1
+    return F.least(F.greatest(number, F.lit(0)), F.lit(HOUR_PARTITIONS - 1))
+
+
 def from_hour_number(hours: Column) -> Column:
     return F.timestamp_micros(hours * HOUR)
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import utc_day
+from readmeter.functions.clock import hour_partition
 from readmeter.jobs.outputs import reject_table, summary_table
 from readmeter.jobs.session_store import SessionStore
 from readmeter.operators.changes import is_deletion
@@ -67,7 +67,7 @@ class VisitLoader:
     def __init__(self, spark: SparkSession, output: str, rule: SessionRule = DEFAULT_RULE) -> None:
         self.sessions = SessionStore(spark, f"{output}/sessions", rule)
         self.changes = Table(spark, f"{output}/changes", schema=VISIT_CHANGES)
-        self.visits = Table(spark, f"{output}/visits", utc_day("created_at"), VISIT_CHANGES)
+        self.visits = Table(spark, f"{output}/visits", hour_partition(F.unix_micros("created_at")), VISIT_CHANGES)
 
     def load_day(self, messages: DataFrame, day: date) -> None:
         """Load the messages that were received on ``day``."""

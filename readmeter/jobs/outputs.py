@@ -1,17 +1,55 @@
-"""The tables that many jobs keep in their output folder."""
+"""The summaries and rejects that many jobs keep in their output folder."""
 
-from pyspark.sql import SparkSession
+from datetime import date
 
-from readmeter.functions.clock import utc_day
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from readmeter.functions.clock import hour_partition, utc_day
 from readmeter.schemas import SUMMARIES
+from readmeter.sources.files import Folder
+from readmeter.sources.published import publish
+from readmeter.sources.scratch import cached
 from readmeter.sources.table import Table
 
+# Wrong device clocks name any number of days. Only the busiest get folders of their own, and the others share one.
+MAX_DAY_FOLDERS = 4000
+MIN_ROWS_PER_DAY_FOLDER = 48
+OTHER_DAYS = "other"
+
 
 def summary_table(spark: SparkSession, output: str, schema: str = SUMMARIES) -> Table:
-    """The summaries of an output folder, partitioned by UTC day."""
-    return Table(spark, f"{output}/summaries", utc_day("window_start"), schema)
+    """Summaries that are kept current, partitioned by hour."""
+    return Table(spark, f"{output}/summaries", hour_partition(F.unix_micros("window_start")), schema)
 
 
 def reject_table(spark: SparkSession, output: str) -> Table:
-    """The lines that could not be decoded, with their reasons."""
+    """The lines that a stream or successive loads could not decode, with their reasons."""
     return Table(spark, f"{output}/rejects")
+
+
+def publish_by_day(summaries: DataFrame, output: str) -> DataFrame:
+    """Publish whole ``summaries`` with the partition column ``day``, and read them back without it."""
+    day = utc_day("window_start").cast("string")
+    with cached(summaries):
+        counts = summaries.groupBy(day.alias("day")).count().where(F.col("count") >= MIN_ROWS_PER_DAY_FOLDER)
+        busy = [row["day"] for row in counts.orderBy(F.desc("count"), "day").take(MAX_DAY_FOLDERS)]
+        filed = summaries.withColumn("day", F.when(day.isin(busy), day).otherwise(OTHER_DAYS))
+        return publish(filed.hint("rebalance", "day"), output, "summaries", ["day"]).drop("day")
+
+
+def republish_day(summaries: DataFrame, output: str, day: date) -> DataFrame:
+    """Put one day's ``summaries`` in the place of those that ``publish_by_day`` wrote, and read them back."""
+    spark, shared = summaries.sparkSession, f"summaries/day={OTHER_DAYS}"
+    fresh = publish(summaries, output, f"summaries/day={day}")
+    if Folder(spark, output).has(shared):
+        others = spark.read.schema(SUMMARIES).parquet(f"{output}/{shared}")
+        is_stale = utc_day("window_start") == F.lit(day)
+        if not others.where(is_stale).isEmpty():
+            publish(others.where(~is_stale), output, shared)
+    return fresh
+
+
+def published_summaries(spark: SparkSession, output: str) -> DataFrame:
+    """What ``publish_by_day`` wrote, without the partition column."""
+    return spark.read.schema(f"{SUMMARIES}, day string").parquet(f"{output}/summaries").drop("day")

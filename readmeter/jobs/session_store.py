@@ -6,9 +6,9 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import micros, utc_day
+from readmeter.functions.clock import HOUR_PARTITIONS, hour_partition, micros
 from readmeter.operators.changes import summary_changes, visit_changes
-from readmeter.operators.days import count_by_day
+from readmeter.operators.days import count_by_hour
 from readmeter.operators.sessions import (
     DEFAULT_RULE,
     VISIT_STATE,
@@ -26,16 +26,16 @@ from readmeter.sources.table import Table
 RULE_FILE = "_rule"
 
 
-def revise_summaries(load: DataFrame, read_earlier: Callable[[Collection[str]], DataFrame]) -> DataFrame:
+def revise_summaries(load: DataFrame, read_earlier: Callable[[Collection[int]], DataFrame]) -> DataFrame:
     """The summary changes of a load of signed visits, from the earlier visits of the same documents and hours.
 
-    ``read_earlier`` must fetch at least the signed visits that were created on the given days.
+    ``read_earlier`` must fetch at least the signed visits that were created in the given hours.
     """
     touched = load.select("document_id", creation_hour())
     hour = F.unix_micros("window_start")
-    days = count_by_day(touched, hour, hour)
-    earlier = read_earlier(days).select(*load.columns, creation_hour())
-    affected = with_keys_in(earlier, touched, sum(days.values()))
+    hours = count_by_hour(touched, hour, hour)
+    earlier = read_earlier(hours).select(*load.columns, creation_hour())
+    affected = with_keys_in(earlier, touched, sum(hours.values()))
     return summary_changes(affected.drop("window_start"), load)
 
 
@@ -45,13 +45,13 @@ class SessionStore:
     A load withdraws the stored sessions that its messages may touch (``weight`` -1) and adds what they have become
     (``weight`` 1). Its own rows therefore say what it changed, even when a run is repeated much later.
 
-    Sessions are partitioned by their first and last day, so a load reads only those near its own messages, however
+    Sessions are partitioned by their first and last hour, so a load reads only those near its own messages, however
     long the history or a session is. Nothing is ever too late.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: SessionRule = DEFAULT_RULE) -> None:
-        days = [utc_day(F.timestamp_micros(stamp)).cast("string") for stamp in ("first_stamp", "last_stamp")]
-        self.table = Table(spark, path, F.concat_ws("_", *days))
+        first, last = (hour_partition(F.col(stamp)) for stamp in ("first_stamp", "last_stamp"))
+        self.table = Table(spark, path, first * HOUR_PARTITIONS + last)
         self.rule = rule
         folder = Folder(spark, path)
         if not folder.has(RULE_FILE):
@@ -77,24 +77,25 @@ class SessionStore:
         """The summaries that one load inserted, updated or deleted."""
         return revise_summaries(
             visits_of(self.table.written_by(label), "weight"),
-            lambda days: visits_of(self.read_days(days, before=label), "weight"),
+            lambda hours: visits_of(self.read_hours(hours, before=label), "weight"),
         )
 
-    def read_days(self, days: Collection[str], before: str | None = None) -> DataFrame:
-        """The signed sessions that reach into any of the given days."""
-        in_order = sorted(days)
+    def read_hours(self, hours: Collection[int], before: str | None = None) -> DataFrame:
+        """The signed sessions that reach into any of the given hours."""
+        in_order = sorted(hours)
 
-        def holds_a_day(first: str, last: str) -> bool:
+        def holds_an_hour(partition: int) -> bool:
+            first, last = divmod(partition, HOUR_PARTITIONS)
             return bisect_left(in_order, first) < bisect_right(in_order, last)
 
-        return self.table.read([name for name in self.table.partitions() if holds_a_day(*name.split("_"))], before)
+        return self.table.read(list(filter(holds_an_hour, self.table.partitions())), before)
 
     def _sessions_near(self, fresh: DataFrame) -> DataFrame:
-        """The current sessions of the ids in ``fresh``, from the days within one gap of its spans."""
+        """The current sessions of the ids in ``fresh``, from the hours within one gap of its spans."""
         gap = micros(self.rule.gap)
-        days = count_by_day(fresh, F.col("first_stamp") - gap, F.col("last_stamp") + gap)
+        hours = count_by_hour(fresh, F.col("first_stamp") - gap, F.col("last_stamp") + gap)
         return (
-            with_keys_in(self.read_days(days), fresh.select("visit_id"), sum(days.values()))
+            with_keys_in(self.read_hours(hours), fresh.select("visit_id"), sum(hours.values()))
             .groupBy(*VISIT_STATE)
             .agg(F.sum("weight").alias("weight"))
             .where(F.col("weight") > 0)

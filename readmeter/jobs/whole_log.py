@@ -1,4 +1,4 @@
-"""Jobs that go through a whole log in one run. Each keeps its tables in subfolders of an ``output`` folder."""
+"""Jobs that go through a whole log in one run. Each publishes plain Parquet in subfolders of an ``output`` folder."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,32 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readmeter.functions.clock import utc_day
-from readmeter.jobs.outputs import reject_table, summary_table
-from readmeter.operators.decode import accepted, classify_lines, decode_lines, rejected, without_valid_text
+from readmeter.jobs.outputs import publish_by_day, republish_day
+from readmeter.operators.decode import accepted, classify_lines, rejected, without_valid_text
 from readmeter.operators.reports import summary_lines
 from readmeter.operators.sessions import DEFAULT_RULE, SessionRule, build_visits
 from readmeter.operators.summaries import summarise_built_visits, summarise_messages
 from readmeter.sources.files import Folder
-from readmeter.sources.logs import number_lines, pack_seq, read_log, unpack_seq
+from readmeter.sources.logs import fixed_splits, number_lines, pack_seq, read_log, unpack_seq
+from readmeter.sources.published import publish
 from readmeter.sources.scratch import cached
-from readmeter.sources.table import Table
+from readmeter.sources.table import RECEIPT_FOLDER
 
 
 @contextmanager
-def _checked_messages(lines: DataFrame, output: str) -> Iterator[DataFrame]:
-    """Write the rejects among ``lines`` and hand over the messages, reading and parsing each line only once."""
+def checked_messages(lines: DataFrame, output: str, rejects: str = "rejects") -> Iterator[DataFrame]:
+    """Publish the rejects among ``lines`` and hand over the messages, reading and parsing each line only once."""
     with cached(unpack_seq(without_valid_text(classify_lines(lines)))) as kept:
         classified = pack_seq(kept)
-        reject_table(lines.sparkSession, output).replace(rejected(classified))
+        publish(rejected(classified), output, rejects)
         yield accepted(classified)
 
 
 def publish_summaries(lines: DataFrame, output: str, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Replace the tables ``summaries`` and ``rejects`` with those of ``lines``, and read the summaries back."""
-    table = summary_table(lines.sparkSession, output)
-    with _checked_messages(lines, output) as messages:
-        table.replace(summarise_messages(messages, rule))
-    return table.read()
+    with checked_messages(lines, output) as messages:
+        return publish_by_day(summarise_messages(messages, rule), output)
 
 
 def publish_summary_lines(lines: DataFrame, output: str, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
@@ -41,27 +40,27 @@ def publish_summary_lines(lines: DataFrame, output: str, rule: SessionRule = DEF
     target = f"{output}/lines"
     if Folder(lines.sparkSession, output).has("lines"):
         raise FileExistsError(f"{target} already exists.")
-    with _checked_messages(lines, output) as messages:
+    with checked_messages(lines, output) as messages:
         summary_lines(summarise_messages(messages, rule)).write.text(target)
     return lines.sparkSession.read.text(target).toDF("line")
 
 
 def publish_line_table(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Replace the table ``log`` with the numbered, unparsed lines of the files at ``path``, and read it back."""
-    table = Table(spark, f"{output}/log")
-    table.replace(number_lines(read_log(spark, path)))
-    return table.read()
+    with fixed_splits(spark):
+        return publish(number_lines(read_log(spark, path)), output, "log")
 
 
 def backfill(lines: DataFrame, output: str, day: date, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Recompute one UTC day of a table made by ``publish_summaries``, and read that day back.
 
     Sessions have no maximum length and messages may come days late, so the day is picked only after the visits have
-    been built from all lines. The files of other days are not touched.
+    been built from all lines. The rows of other days stay as they are. Bad lines go to ``backfill-rejects``.
     """
-    table = summary_table(lines.sparkSession, output)
-    if not table.labels():
-        raise FileNotFoundError(f"There is no summary table to backfill at {table.path}.")
-    visits = build_visits(decode_lines(lines), rule).where(utc_day("created_at") == F.lit(day))
-    table.replace(summarise_built_visits(visits, rule), partitions=[day.isoformat()])
-    return table.read([day.isoformat()])
+    if not Folder(lines.sparkSession, output).has("summaries"):
+        raise FileNotFoundError(f"There is no summary table to backfill in {output}.")
+    if Folder(lines.sparkSession, f"{output}/summaries").has(RECEIPT_FOLDER):
+        raise ValueError(f"The summaries in {output} are kept current by loads or a stream; merge the lines instead.")
+    with checked_messages(lines, output, "backfill-rejects") as messages:
+        visits = build_visits(messages, rule).where(utc_day("created_at") == F.lit(day))
+        return republish_day(summarise_built_visits(visits, rule), output, day)

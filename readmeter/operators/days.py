@@ -1,12 +1,11 @@
-"""Find out which UTC days a table touches, so that a job can read just those. At most one row per day is fetched."""
+"""Find out which days or hours a table touches, so that a job can read just those. One row is fetched for each."""
 
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import DAY, utc_day
-from readmeter.functions.integers import floor_div
+from readmeter.functions.clock import hour_partition, utc_day
 
 
 def arrival_days(rows: DataFrame) -> list[date]:
@@ -20,7 +19,7 @@ def received_on(rows: DataFrame, day: date) -> DataFrame:
     return rows.where((F.col("received_at") >= start) & (F.col("received_at") < start + timedelta(days=1)))
 
 
-def count_by_day(rows: DataFrame, first: Column, last: Column) -> dict[str, int]:
-    """For each day, as text, the number of rows whose range of epoch microseconds reaches into it."""
-    days = rows.select(F.explode(F.sequence(floor_div(first, DAY), floor_div(last, DAY))).alias("day"))
-    return dict(days.groupBy(F.date_from_unix_date(F.col("day").cast("int")).cast("string")).count().collect())
+def count_by_hour(rows: DataFrame, first: Column, last: Column) -> dict[int, int]:
+    """For each ``hour_partition``, the number of rows whose range of epoch microseconds reaches into it."""
+    hours = rows.select(F.explode(F.sequence(hour_partition(first), hour_partition(last))).alias("hour"))
+    return dict(hours.groupBy("hour").count().collect())

@@ -10,6 +10,7 @@ from readmeter.functions.messages import own_time
 from readmeter.operators.decode import INVALID_FIELD, REASONS, classify_lines, decode_lines
 from readmeter.operators.skew import exact_percentiles, with_running
 from readmeter.schemas import CREATE, MESSAGE_COLUMNS, UPDATE
+from readmeter.sources.scratch import materialise
 
 
 def _received_hour() -> Column:
@@ -84,14 +85,8 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     """
     keys = ["received_hour", "message_type"]
     sent = F.unix_micros(own_time())
-    timed = messages.select(
-        "visit_id",
-        "seq",
-        _received_hour(),
-        "message_type",
-        sent.alias("sent"),
-        floor_div(F.unix_micros("received_at") - sent, MILLISECOND).alias("delay_ms"),
-    )
+    delay = floor_div(F.unix_micros("received_at") - sent, MILLISECOND).alias("delay_ms")
+    timed = materialise(messages.select("visit_id", "seq", _received_hour(), "message_type", sent.alias("sent"), delay))
     disorder = (
         with_running(timed, ["visit_id"], ["seq"], F.max, F.col("sent"))
         .groupBy(*keys)

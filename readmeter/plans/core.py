@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readmeter.jobs.outputs import reject_table
 from readmeter.jobs.whole_log import publish_summaries
 from readmeter.operators.decode import decode_lines, reject_lines
 from readmeter.operators.reports import readable_report
@@ -11,6 +10,7 @@ from readmeter.operators.summaries import summarise_lines, summarise_visits
 from readmeter.plans.shared_sql import ARCHIVE_HOURS, FEED_SESSIONS, decoded, hourly, sessions
 from readmeter.sources.datasets import complete_messages, queue_payloads, visit_archive, visit_log
 from readmeter.sources.logs import as_lines
+from readmeter.sources.published import publish
 from readmeter.sources.scratch import new_folder
 
 
@@ -43,9 +43,8 @@ DECODE_MESSAGES_SQL = f"WITH {decoded()} SELECT * EXCLUDE (received_at) FROM mes
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's other lines with their reasons, kept in a table so that they can be repaired and replayed."""
-    table = reject_table(spark, new_folder(spark, "quarantine"))
-    table.replace(reject_lines(visit_log(spark, data_dir).select("seq", "line")))
-    return table.read()
+    rejects = reject_lines(visit_log(spark, data_dir).select("seq", "line"))
+    return publish(rejects, new_folder(spark, "quarantine"), "rejects")
 
 
 REJECTED_LINES_SQL = f"""

@@ -19,9 +19,6 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
-
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
@@ -40,11 +37,16 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole or not at all. An existing file is never replaced."""
-        draft = self._entry(f".{name}.{uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f".{name}.{uuid4().hex}"
+        stream = self._system.create(self._entry(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._entry(name)):
-            raise FileExistsError(f"{self._entry(name).toString()} was written by another job.")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder another place within this folder, at which nothing may stand yet."""
+        self._system.mkdirs(self._entry(new_name).getParent())
+        if self.has(new_name) or not self._system.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(f"{self.uri(new_name)} was written by another job.")

@@ -1,14 +1,22 @@
 """Sources of raw lines. Each gives a ``line`` column and, where the source has an order, a sortable ``seq``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readmeter.operators.skew import join_per_key, with_running
-from readmeter.sources.scratch import checkpoint, materialise
+from readmeter.operators.skew import with_running
+from readmeter.session import configured, unset
+from readmeter.shipping import ship_library
+from readmeter.sources.marks import MARK, marked_files, places_in_task
+from readmeter.sources.scratch import checkpoint
 
 SEQ_PARTS = ("file", "block", "row")
 LINE_SEQ = "struct<file:string,block:bigint,row:bigint>"
-BLOCK_SEQ = "struct<file:string,block:bigint>"
+
+# What a block's four numbers take in a broadcast. The limit covers 500 TB of text in splits of the default size.
+BLOCK_BYTES = 64
+MAX_BROADCAST_BYTES = 256 * 2**20
 
 
 def _file_path() -> Column:
@@ -27,7 +35,20 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return spark.read.text(path).select(seq.alias("seq"), F.col("value").alias("line"))
+    text = spark.read.text(path)
+    marked = marked_files(spark, text.inputFiles())
+    if not marked:
+        return text.select(seq.alias("seq"), F.col("value").alias("line"))
+
+    in_marked_block = F.input_file_name().isin(marked) & (F.col("_metadata.file_block_start") == 0)
+    lines = text.select(seq.alias("seq"), "value", in_marked_block.alias("in_marked_block"))
+    is_first = F.col("seq.row") == F.min("seq.row").over(Window.partitionBy("seq.file"))
+    mended = lines.where("in_marked_block").select("seq", _with_mark(is_first))
+    return mended.union(lines.where("NOT in_marked_block").select("seq", "value"))
+
+
+def _with_mark(was_lost: Column) -> Column:
+    return F.when(was_lost, F.concat(F.lit(MARK), "value")).otherwise(F.col("value")).alias("line")
 
 
 def unpack_seq(rows: DataFrame) -> DataFrame:
@@ -55,23 +76,33 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fixed_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block within which files are split alike in every scan, even if executors come and go."""
+    least = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    return configured(spark, unset(spark, least))
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give the lines of ``read_log`` a ``position`` that counts from 1 through all files, without sorting them.
+    """Give the lines of ``read_log`` a ``position`` that counts from 1 through all files, without moving them.
 
-    Lines are numbered consecutively within each block of a file, so it is enough to add up the sizes of the blocks:
-    one row per input split. The lines are stored first, because a second scan might be split differently.
+    Lines are numbered consecutively within each block of a file, so it is enough to count the blocks' lines first and
+    add these up. Make and use the result within ``fixed_splits``; a second scan that does not fit the first fails.
     """
-    stored = materialise(lines.select("seq.*", "line"))
     blocks = checkpoint(
-        stored.groupBy("file", "block").agg(
-            F.count("*").alias("lines"), F.min("row").alias("first_row"), F.lit(0).alias("whole_log")
+        lines.groupBy("seq.file", "seq.block").agg(
+            F.count("*").alias("lines"), F.min("seq.row").alias("first_row"), F.lit(0).alias("whole_log")
         )
     )
-    shifts = with_running(blocks, ["whole_log"], ["file", "block"], F.sum, F.col("lines")).select(
-        "file", "block", (F.coalesce("earlier", F.lit(0)) + 1 - F.col("first_row")).alias("shift")
+    starts = with_running(blocks, ["whole_log"], ["file", "block"], F.sum, F.col("lines")).select(
+        F.xxhash64("file", "block").alias("block_key"), "first_row", "lines", F.zeroifnull("earlier").alias("earlier")
     )
-    shifted = join_per_key(stored, shifts, ["file", "block"], fact_count=blocks.count())
-    return shifted.select((F.col("row") + F.col("shift")).alias("position"), "line")
+    if blocks.count() * BLOCK_BYTES <= MAX_BROADCAST_BYTES:
+        starts = F.broadcast(starts)
+    place = F.col("seq.row") - F.col("first_row") + 1
+    mismatch = F.raise_error("The log's files or their splits changed while its lines were being numbered.")
+    position = F.when(place.between(1, F.col("lines")), F.col("earlier") + place).otherwise(mismatch)
+    placed = lines.withColumn("block_key", F.xxhash64("seq.file", "seq.block")).join(starts, "block_key", "left")
+    return placed.select(position.alias("position"), "line")
 
 
 def as_lines(source: DataFrame, text: Column | str, seq: Column | str | None = None) -> DataFrame:
@@ -89,23 +120,23 @@ def as_lines(source: DataFrame, text: Column | str, seq: Column | str | None = N
 
 
 def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of text files as a stream of lines.
+    """Follow a folder of text files as a stream of lines, with the ``seq`` of ``read_log``.
 
-    ``received_at`` is the time at which the file was written. A stream can't number rows, so ``seq`` orders only files
-    and their blocks until ``with_line_order`` completes it. Before that, ties in a block are decided by values.
+    ``received_at`` is the time at which the file was written. No built-in function numbers the rows of a stream, so
+    a small Arrow function does; the text itself does not pass through it.
     """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path).select(
-        F.struct(_file_path().alias("file"), F.col("_metadata.file_block_start").alias("block")).alias("seq"),
+    ship_library(spark)
+    block = F.col("_metadata.file_block_start")
+    place_of = F.arrow_udf(places_in_task, "row bigint, lost_mark boolean").asNondeterministic()
+    placed = reader.text(path).select(
+        _file_path().alias("file"),
+        block.alias("block"),
+        place_of(F.when(block == 0, F.col("_metadata.file_path")).otherwise("")).alias("place"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("line"),
+        "value",
     )
-
-
-def with_line_order(batch: DataFrame) -> DataFrame:
-    """Give an unshuffled batch of ``stream_log`` the full ``seq`` of ``read_log``. Other batches stay as they are."""
-    if dict(batch.dtypes).get("seq") != BLOCK_SEQ:
-        return batch
-    return batch.withColumn("seq", F.col("seq").withField("row", F.monotonically_increasing_id()))
+    seq = F.struct("file", "block", F.col("place.row").alias("row"))
+    return placed.select(seq.alias("seq"), "received_at", _with_mark(F.col("place.lost_mark")))

@@ -1,36 +1,34 @@
-"""The sink of the jobs: Parquet files whose writes are atomic and safe to repeat.
+"""The tables that loads and streams keep current: Parquet files whose writes are atomic and safe to repeat.
 
 Overwriting Parquet in place loses data if the job dies halfway, and appending to it doubles rows on a retry. So each
 write goes to a new folder, and counts only once a small receipt under ``_writes`` names it. Nothing is ever deleted
-or changed in place. A table may have one writer at a time.
+or changed in place. A table may have one writer at a time. Results that are written whole use ``published`` instead.
 """
 
 import json
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from readmeter.sources.files import Folder
 from readmeter.sources.scratch import cached
 
-PARTITION_PREFIX = "part="
-UNPARTITIONED = "all"
+RECEIPT_FOLDER = "_writes"
+UNPARTITIONED = -1
 
-
-@dataclass(frozen=True)
-class _Receipt:
-    label: str
-    folder: str
-    schema: dict
-    partitions: list[str]
-    replaces: list[str]
+# Every so many receipts, one also sums up all before it. No more than this many are ever needed at once.
+RECEIPTS_PER_SUMMARY = 32
 
 
 class Table:
-    """A table at ``path``, split by the ``partition`` expression if one is given: a date or another plain word.
+    """A table at ``path``, split by the ``partition`` expression if one is given: a number from a bounded range.
+
+    A partition is no folder but a column by which each write is sorted, so a read skips the row groups of the others
+    and a write makes no more files for touching many.
 
     A write may carry a ``label``, such as the day or the batch that it loads. A second write with the same label
     does nothing, which is what makes reruns and restarts safe. With a ``schema``, a table that was never written
@@ -44,44 +42,47 @@ class Table:
         self.path = path.rstrip("/")
         self._partition = partition
         self._schema = schema
-        self._receipt_folder = Folder(spark, f"{self.path}/_writes")
-        self._known_receipts: list[_Receipt] = []
+        self._receipts = Folder(spark, f"{self.path}/{RECEIPT_FOLDER}")
+        self._receipt = lru_cache(2 * RECEIPTS_PER_SUMMARY)(self._read_receipt)
+        self._known_writes = 0
 
     def labels(self) -> list[str]:
         """The labels of all writes, oldest first."""
-        return [receipt.label for receipt in self._receipts()]
+        return self._state(self._writes())[0]
 
     def has(self, label: str) -> bool:
         return label in self.labels()
 
-    def partitions(self) -> list[str]:
-        return list(self._folders_by_partition(self._receipts()))
+    def partitions(self) -> list[int]:
+        return list(self._state(self._writes())[1])
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which ``rows`` would fall."""
         if self._partition is None:
             return [UNPARTITIONED]
-        return [row[0] for row in rows.select(self._partition.cast("string")).distinct().collect()]
+        return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
-    def read(self, partitions: Collection[str] | None = None, before: str | None = None) -> DataFrame:
-        """The current rows, or those before the write labelled ``before``. Other partitions are not even listed."""
-        end = None if before is None else self.labels().index(before)
-        return self._scan(self._receipts()[:end], partitions)
+    def read(self, partitions: Collection[int] | None = None, before: str | None = None) -> DataFrame:
+        """The current rows, or those before the write labelled ``before``. Only writes that have some are listed."""
+        folders = self._state(self._writes() if before is None else self.labels().index(before))[1]
+        wanted = folders.keys() if partitions is None else folders.keys() & partitions
+        return self._scan({part: folders[part] for part in wanted})
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of one write."""
-        return self._scan([self._receipts()[self.labels().index(label)]], None)
+        receipt = self._receipt(self.labels().index(label))
+        return self._scan(dict.fromkeys(receipt["partitions"], [receipt["folder"]]))
 
     def folders(self) -> list[str]:
-        """The Parquet folders that hold the current rows, for readers other than this class."""
-        return [folder for folders in self._folders_by_partition(self._receipts()).values() for folder in folders]
+        """The folders that hold any current row. All others may be expired."""
+        return self._paths(self._state(self._writes())[1])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._write(rows, label, replaces=[])
 
-    def replace(self, rows: DataFrame, label: str | None = None, partitions: Collection[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None, partitions: Collection[int] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions even if no row falls into them."""
-        self._write(rows, label, partitions)
+        self._write(rows, label, self.partitions() if partitions is None else partitions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str, deleted: Column | None = None) -> None:
         """Put ``rows`` in the place of all stored rows with their keys. Those marked ``deleted`` only remove.
@@ -97,49 +98,72 @@ class Table:
                 result = result.unionByName(self.read(partitions).join(rows, list(keys), "left_anti"))
             self.replace(result, label, partitions)
 
-    def _write(self, rows: DataFrame, label: str | None, replaces: Collection[str] | None) -> None:
-        labels = self.labels()
+    def _write(self, rows: DataFrame, label: str | None, replaces: Collection[int]) -> None:
+        labels, folders = self._state(self._writes())
         if label in labels:
             return
-        if replaces is None:
-            replaces = self.partitions()
-        elif labels and rows.schema.simpleString() != (stored := self._stored_schema().simpleString()):
+        if labels and rows.schema.simpleString() != (stored := self._stored_schema().simpleString()):
             raise ValueError(f"The table at {self.path} holds {stored}, not {rows.schema.simpleString()}.")
-        folder = f"{len(labels):08d}-{uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if self._partition is None:
-            rows.write.parquet(f"{target}/{PARTITION_PREFIX}{UNPARTITIONED}")
-        else:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(target)
-        names = Folder(self.spark, target).names()
-        partitions = [name.removeprefix(PARTITION_PREFIX) for name in names if name.startswith(PARTITION_PREFIX)]
-        receipt = _Receipt(label or folder, folder, rows.schema.jsonValue(), partitions, sorted(replaces))
-        self._receipt_folder.create_text(f"{len(labels):08d}.json", json.dumps(asdict(receipt)))
-
-    def _receipts(self) -> list[_Receipt]:
-        receipts = list(self._known_receipts)
-        while self._receipt_folder.has(name := f"{len(receipts):08d}.json"):
-            receipts.append(_Receipt(**json.loads(self._receipt_folder.read_text(name))))
-        self._known_receipts = receipts
-        return receipts
-
-    def _folders_by_partition(self, receipts: list[_Receipt]) -> dict[str, list[str]]:
-        folders: dict[str, list[str]] = {}
+        folder = f"{len(labels):08d}-{uuid4().hex[:12]}"
+        target, placed = f"{self.path}/{folder}", rows
+        if self._partition is not None:
+            # Rebalancing puts small partitions into one file and spreads a large one over many tasks.
+            placed = rows.withColumn("_part", self._partition.cast("bigint")).hint("rebalance", "_part")
+            placed = placed.sortWithinPartitions("_part").withColumn("_version", F.concat(F.lit(folder), "_part"))
+        placed.write.parquet(target)
+        receipt = {
+            "label": label or folder,
+            "folder": folder,
+            "schema": rows.schema.jsonValue(),
+            "partitions": self.partitions_of(self.spark.read.schema(rows.schema).parquet(target)),
+            "replaces": sorted(replaces),
+        }
+        if len(labels) % RECEIPTS_PER_SUMMARY == 0:
+            receipt |= {"earlier_labels": labels, "earlier_folders": folders}
+        self._receipts.create_text(f"{len(labels):08d}.json", json.dumps(receipt))
+
+    def _writes(self) -> int:
+        """The number of receipts, found by doubling steps."""
+        step = 1
+        while step:
+            if self._receipts.has(f"{self._known_writes + step - 1:08d}.json"):
+                self._known_writes, step = self._known_writes + step, 2 * step
+            else:
+                step //= 2
+        return self._known_writes
+
+    def _read_receipt(self, number: int) -> dict:
+        return json.loads(self._receipts.read_text(f"{number:08d}.json"))
+
+    def _state(self, writes: int) -> tuple[list[str], dict[int, list[str]]]:
+        """After so many writes: their labels, and for each partition the folders with its current rows."""
+        if not writes:
+            return [], {}
+        receipts = [self._receipt(number) for number in range(writes - 1 - (writes - 1) % RECEIPTS_PER_SUMMARY, writes)]
+        folders = {int(part): list(names) for part, names in receipts[0]["earlier_folders"].items()}
         for receipt in receipts:
-            for partition in receipt.replaces:
-                folders.pop(partition, None)
-            for partition in receipt.partitions:
-                folders.setdefault(partition, []).append(f"{self.path}/{receipt.folder}/{PARTITION_PREFIX}{partition}")
-        return folders
+            for part in receipt["replaces"]:
+                folders.pop(part, None)
+            for part in receipt["partitions"]:
+                folders.setdefault(part, []).append(receipt["folder"])
+        return [*receipts[0]["earlier_labels"], *(receipt["label"] for receipt in receipts)], folders
 
     def _stored_schema(self) -> StructType:
-        return StructType.fromJson(self._known_receipts[-1].schema)
-
-    def _scan(self, receipts: list[_Receipt], partitions: Collection[str] | None) -> DataFrame:
-        schema = self._stored_schema() if self._known_receipts else self._schema
-        if schema is None:
+        if self._known_writes:
+            return StructType.fromJson(self._receipt(self._known_writes - 1)["schema"])
+        if self._schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        folders = self._folders_by_partition(receipts)
-        chosen = folders.keys() if partitions is None else sorted(folders.keys() & set(partitions))
-        return self.spark.read.schema(schema).parquet(*(path for name in chosen for path in folders[name]))
+        return StructType.fromDDL(self._schema)
+
+    def _paths(self, folders: dict[int, list[str]]) -> list[str]:
+        return sorted({f"{self.path}/{name}" for names in folders.values() for name in names})
+
+    def _scan(self, folders: dict[int, list[str]]) -> DataFrame:
+        schema = self._stored_schema()
+        if folders.keys() <= {UNPARTITIONED}:
+            return self.spark.read.schema(schema).parquet(*self._paths(folders))
+        schema = schema.add("_part", "long").add("_version", "string")
+        rows = self.spark.read.schema(schema).parquet(*self._paths(folders))
+        parts = ", ".join(f"{part}L" for part in folders)
+        versions = ", ".join(f"'{name}{part}'" for part, names in folders.items() for name in names)
+        return rows.where(f"_part IN ({parts}) AND _version IN ({versions})").drop("_part", "_version")

@@ -1,13 +1,17 @@
 """What all streaming jobs share: exactly-once writes, restarts, and telling first arrivals from repeats."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from readmeter.functions.clock import MILLISECOND
 from readmeter.session import configured, unset
+from readmeter.sources.files import Folder
 from readmeter.sources.scratch import cached
 
 STATE_DEFAULTS = {
@@ -19,7 +23,6 @@ STATE_DEFAULTS = {
     # A hot id's messages are merged into sessions in each task, before they meet in the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-WATCH_SECONDS = 30
 
 
 class StreamJob(ABC):
@@ -57,13 +60,20 @@ class StreamJob(ABC):
             )
 
     def run(self, source: DataFrame, every: str | None = None) -> None:
-        """Like ``start``, but waits for the query, and fails rather than let it lose rows."""
-        watch(self.start(source, every))
+        """Like ``start``, but waits for the query."""
+        self.start(source, every).awaitTermination()
 
     def finish(self, source: DataFrame) -> None:
         """Process the rest of an input that has ended, and write whatever had to wait for its end."""
         self.run(source)
 
+    def watermark_before(self, label: str) -> int:
+        """The epoch microsecond up to which windows had been closed when a batch began, as its checkpoint records."""
+        if label == "0":
+            return 0
+        record = Folder(self.spark, f"{self.output}/checkpoint/offsets").read_text(str(int(label) - 1))
+        return json.loads(record.splitlines()[1])["batchWatermarkMs"] * MILLISECOND
+
     def _handle(self, batch: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for stateful streams, but the writes need it to split hot keys.
         with cached(batch), configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
@@ -73,15 +83,15 @@ class StreamJob(ABC):
                 self.store(batch, str(number))
 
 
-def watch(query: StreamingQuery) -> None:
-    """Wait for a query to end. Stop it with an error if it drops rows for being behind its watermark."""
-    while True:
-        has_ended = query.awaitTermination(WATCH_SECONDS)
-        if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-            query.stop()
-            raise RuntimeError("Messages came after their sessions had been closed. Allow the source more disorder.")
-        if has_ended:
-            return
+def in_one_stream(**streams: DataFrame) -> DataFrame:
+    """The rows of several streams, each as a struct under its name, so that one checkpoint covers them all."""
+    packed = [rows.select(F.struct(*rows.columns).alias(name)) for name, rows in streams.items()]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), packed)
+
+
+def rows_named(batch: DataFrame, name: str) -> DataFrame:
+    """The rows that one of the streams of ``in_one_stream`` has in a batch."""
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:

@@ -3,26 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import utc_day
+from readmeter.functions.clock import hour_partition
 from readmeter.functions.messages import is_complete, is_create
-from readmeter.jobs.outputs import reject_table, summary_table
+from readmeter.jobs.outputs import publish_by_day, reject_table, summary_table
 from readmeter.jobs.session_store import SessionStore
 from readmeter.operators.changes import is_deletion
 from readmeter.operators.decode import accepted, classify_lines, rejected, without_valid_text
 from readmeter.operators.sessions import DEFAULT_RULE, VISIT_STATE, SessionRule, merge_spans, message_slots, visits_of
-from readmeter.operators.skew import join_per_key
+from readmeter.operators.skew import with_keys_in
 from readmeter.operators.summaries import as_summaries, counted_ids, creation_hour, summarise_built_visits
 from readmeter.operators.trends import most_visited
-from readmeter.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
-from readmeter.sources.logs import with_line_order
+from readmeter.schemas import SUMMARIES, SUMMARY_COLUMNS, SUMMARY_KEY
 from readmeter.sources.table import Table
 from readmeter.streaming.base import StreamJob, first_arrivals
 
-MINUTES_PER_DAY = 24 * 60
-
 
 class BoundedSummaries(StreamJob):
-    """Reads a stream of lines that ends, and on ``finish`` publishes its ``summaries``.
+    """Reads a stream of lines that ends, and on ``finish`` publishes its ``summaries`` as plain Parquet.
 
     No session may be closed before the end, so the state grows with the log. It is therefore kept in the table
     ``spans`` rather than on the executors: each batch adds its messages, merged per visit id and slot.
@@ -33,21 +30,23 @@ class BoundedSummaries(StreamJob):
         self.rule = rule
         self.rejects = reject_table(spark, output)
         self.spans = Table(spark, f"{output}/spans")
-        self.summaries = summary_table(spark, output)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return without_valid_text(classify_lines(source))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        batch = with_line_order(batch)
         self.rejects.append(rejected(batch), label)
         self.spans.append(message_slots(accepted(batch), self.rule).select(VISIT_STATE), label)
 
     def finish(self, source: DataFrame) -> None:
         self.run(source)
-        if self.spans.labels():
-            visits = visits_of(merge_spans(self.spans.read(), self.rule))
-            self.summaries.replace(summarise_built_visits(visits, self.rule))
+        publish_by_day(self.summaries(), self.output)
+
+    def summaries(self) -> DataFrame:
+        """The summaries of all lines so far. Call this after ``run`` to write them to a sink of your own."""
+        if not self.spans.labels():
+            return self.spark.createDataFrame([], SUMMARIES)
+        return summarise_built_visits(visits_of(merge_spans(self.spans.read(), self.rule)), self.rule)
 
 
 class ProvisionalSummaries(StreamJob):
@@ -98,13 +97,13 @@ class RunningSummaries(StreamJob):
         return counts.unionByName(amounts.withColumnRenamed("completed", "completions"), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        days = self.summaries.partitions_of(batch)
+        hours = self.summaries.partitions_of(batch)
         totals = (
-            batch.unionByName(self.summaries.read(days).select(batch.columns))
+            batch.unionByName(self.summaries.read(hours).select(batch.columns))
             .groupBy(*SUMMARY_KEY)
             .agg(*(F.sum(name).alias(name) for name in batch.columns if name not in SUMMARY_KEY))
         )
-        self.summaries.replace(as_summaries(totals), label, days)
+        self.summaries.replace(as_summaries(totals), label, hours)
 
 
 class SlidingLeaders(StreamJob):
@@ -123,8 +122,8 @@ class SlidingLeaders(StreamJob):
         self.top = top
         self.window_minutes = window_minutes
         self.slide_minutes = slide_minutes
-        self.counts = Table(spark, f"{output}/counts", utc_day("window_start"))
-        self.leaders = Table(spark, f"{output}/leaders", utc_day("window_start"))
+        self.counts = Table(spark, f"{output}/counts", hour_partition(F.unix_micros("window_start")))
+        self.leaders = Table(spark, f"{output}/leaders", hour_partition(F.unix_micros("window_start")))
 
     def transform(self, source: DataFrame) -> DataFrame:
         window = F.window("created_at", f"{self.window_minutes} minutes", f"{self.slide_minutes} minutes")
@@ -138,11 +137,10 @@ class SlidingLeaders(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.counts.append(batch.groupBy(*batch.columns).agg(F.count("*").alias("visits")), label)
-        days = self.counts.partitions_of(batch)
+        hours = self.counts.partitions_of(batch)
         windows = batch.select("window_start").distinct()
-        most_windows = len(days) * (MINUTES_PER_DAY // self.slide_minutes + 1)
         totals = (
-            join_per_key(self.counts.read(days), windows, ["window_start"], "left_semi", fact_count=most_windows)
+            with_keys_in(self.counts.read(hours), windows, windows.count())
             .groupBy(*batch.columns)
             .agg(F.sum("visits").alias("visits"))
         )

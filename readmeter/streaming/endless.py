@@ -2,7 +2,8 @@
 
 That is safe only if messages can't be arbitrarily late. A message whose own time is further than a ``tolerance`` from
 its ``received_at`` is therefore set aside in the table ``untimely``, whatever batch it comes in. The source must
-deliver its rows in the order of ``received_at``, give or take ``disorder``.
+deliver its rows in the order of ``received_at``, give or take ``disorder``. If it does not, a message may come after
+its session was closed. It then can't count for that visit any more, and is kept in ``untimely`` as well.
 """
 
 from datetime import timedelta
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from readmeter.functions.clock import micros, utc_day
+from readmeter.functions.clock import hour_partition, micros
 from readmeter.functions.messages import is_complete, is_timely
 from readmeter.jobs.outputs import reject_table, summary_table
 from readmeter.jobs.session_store import revise_summaries
-from readmeter.operators.decode import accepted, classify_lines, rejected
+from readmeter.operators.decode import accepted, classify_lines, rejected, without_valid_text
 from readmeter.operators.sessions import (
     DEFAULT_RULE,
     VISIT_STATE,
@@ -27,7 +28,7 @@ from readmeter.operators.sessions import (
 from readmeter.schemas import SUMMARY_COLUMNS, SUMMARY_KEY, VISITS
 from readmeter.sources.files import Folder
 from readmeter.sources.table import Table
-from readmeter.streaming.base import StreamJob, watch
+from readmeter.streaming.base import StreamJob, in_one_stream, rows_named
 
 DEFAULT_TOLERANCE = timedelta(hours=2)
 END_OF_INPUT = "end-of-input"
@@ -49,17 +50,17 @@ class ClosedVisits(StreamJob):
         self.rule = rule
         self.tolerance = tolerance
         self.disorder = disorder
-        self.visits = Table(spark, f"{output}/visits", utc_day("created_at"), VISITS)
+        self.visits = Table(spark, f"{output}/visits", hour_partition(F.unix_micros("created_at")), VISITS)
         self.untimely = Table(spark, f"{output}/untimely")
         self._signals = Folder(spark, f"{output}/signals")
 
     def transform(self, source: DataFrame) -> DataFrame:
         messages = source.where(is_complete())
-        return self._with_closed_visits(messages.where(~is_timely(self.tolerance)), messages)
+        return in_one_stream(visits=self._closed_visits(messages), messages=messages)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.untimely.append(_unpack(batch, "aside"), label)
-        self.visits.append(_unpack(batch, "visit"), label)
+        self._set_aside(rows_named(batch, "messages"), label)
+        self.visits.append(rows_named(batch, "visits"), label)
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         if self._signals.has(END_OF_INPUT):
@@ -71,10 +72,13 @@ class ClosedVisits(StreamJob):
         if not self._signals.has(END_OF_INPUT):
             self.run(source)
             self._signals.create_text(END_OF_INPUT, END_OF_TIME)
-        watch(super().start(source))
+        super().start(source).awaitTermination()
 
-    def _with_closed_visits(self, aside: DataFrame, messages: DataFrame) -> DataFrame:
-        """One stream of the rows to set ``aside`` and the closed ``visit`` rows, so that one checkpoint covers both."""
+    def _set_aside(self, messages: DataFrame, label: str) -> None:
+        is_overtaken = self.rule.stamp() <= self.watermark_before(label)
+        self.untimely.append(messages.where(~is_timely(self.tolerance).eqNullSafe(True) | is_overtaken), label)
+
+    def _closed_visits(self, messages: DataFrame) -> DataFrame:
         self._signals.create()
         signals = self.spark.readStream.text(f"{self.output}/signals")
         spans = message_spans(messages.where(is_timely(self.tolerance)), self.rule.stamp()).select(VISIT_STATE)
@@ -90,7 +94,7 @@ class ClosedVisits(StreamJob):
             .groupBy("visit_id", F.session_window("stamp", f"{micros(self.rule.gap)} microseconds"))
             .agg(*merged_measures(spans))
         )
-        return _pack(visits_of(sessions), "visit").unionByName(_pack(aside, "aside"), allowMissingColumns=True)
+        return visits_of(sessions)
 
 
 class LiveSummaries(ClosedVisits):
@@ -114,23 +118,14 @@ class LiveSummaries(ClosedVisits):
 
     def transform(self, source: DataFrame) -> DataFrame:
         classified = classify_lines(source)
-        aside = classified.where(F.isnotnull("reason") | ~is_timely(self.tolerance))
-        return self._with_closed_visits(aside, accepted(classified))
+        return in_one_stream(visits=self._closed_visits(accepted(classified)), lines=without_valid_text(classified))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.rejects.append(rejected(_unpack(batch, "aside")), label)
-        self.untimely.append(accepted(_unpack(batch, "aside")), label)
-        self.visits.append(_unpack(batch, "visit"), label)
+        self.rejects.append(rejected(rows_named(batch, "lines")), label)
+        self._set_aside(accepted(rows_named(batch, "lines")), label)
+        self.visits.append(rows_named(batch, "visits"), label)
         changes = revise_summaries(
             self.visits.written_by(label).withColumn("weight", F.lit(1)),
-            lambda days: self.visits.read(days, before=label).withColumn("weight", F.lit(1)),
+            lambda hours: self.visits.read(hours, before=label).withColumn("weight", F.lit(1)),
         )
         self.summaries.upsert(changes.select(SUMMARY_COLUMNS), SUMMARY_KEY, label)
-
-
-def _pack(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select(F.struct(*rows.columns).alias(name))
-
-
-def _unpack(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.isnotnull(name)).select(f"{name}.*")

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import utc_day
+from readmeter.functions.clock import hour_partition
 from readmeter.functions.messages import is_complete, is_create, is_update, own_time
 from readmeter.jobs.outputs import reject_table
-from readmeter.operators.days import count_by_day
-from readmeter.operators.decode import accepted, classify_lines, decode_lines, rejected, without_valid_text
+from readmeter.operators.days import count_by_hour
+from readmeter.operators.decode import accepted, classify_lines, rejected, without_valid_text
 from readmeter.operators.skew import join_per_key
 from readmeter.schemas import MESSAGE_COLUMNS
-from readmeter.sources.logs import with_line_order
 from readmeter.sources.table import Table
-from readmeter.streaming.base import StreamJob, first_arrivals, in_one_batch, with_batch_time
+from readmeter.streaming.base import StreamJob, first_arrivals, in_one_batch, in_one_stream, rows_named, with_batch_time
 
 UPDATE_VALUES = ["updated_at", "engaged_seconds", "completion"]
 
@@ -29,7 +28,6 @@ class Quarantine(StreamJob):
         return without_valid_text(classify_lines(source))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        batch = with_line_order(batch)
         self.messages.append(accepted(batch), label)
         self.rejects.append(rejected(batch), label)
 
@@ -43,7 +41,7 @@ class Quarantine(StreamJob):
 
 
 class RedeliveryFilter(StreamJob):
-    """Appends the first copy of each message in a stream of lines to ``messages``.
+    """Appends the first copy of each message in a stream of lines to ``messages``, and bad lines to ``rejects``.
 
     Copies are recognised by their decoded values, however they are spelled and however far apart they come, so the
     state keeps one entry per distinct message.
@@ -54,12 +52,16 @@ class RedeliveryFilter(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.messages = Table(spark, f"{output}/messages")
+        self.rejects = reject_table(spark, output)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return first_arrivals(decode_lines(source), MESSAGE_COLUMNS, F.min("seq").alias("seq"))
+        classified = classify_lines(source)
+        first_copies = first_arrivals(accepted(classified), MESSAGE_COLUMNS, F.min("seq").alias("seq"))
+        return in_one_stream(messages=first_copies, rejects=rejected(classified))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.messages.append(batch.select("seq", *MESSAGE_COLUMNS), label)
+        self.rejects.append(rows_named(batch, "rejects"), label)
+        self.messages.append(rows_named(batch, "messages").select("seq", *MESSAGE_COLUMNS), label)
 
 
 class UpdateAttribution(StreamJob):
@@ -67,7 +69,7 @@ class UpdateAttribution(StreamJob):
 
     The state is one create per visit id. Updates that come before their create go to the table ``held`` instead, so
     that an id with any number of them costs no state. The batch that brings the create fetches them, reading only the
-    days on which that id was seen.
+    hours in which that id was seen.
     """
 
     output_mode = "update"
@@ -75,7 +77,7 @@ class UpdateAttribution(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.attributed = Table(spark, f"{output}/attributed")
-        self.held = Table(spark, f"{output}/held", utc_day("received_at"))
+        self.held = Table(spark, f"{output}/held", hour_partition(F.unix_micros("received_at")))
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The batch's updates, and what is ``known`` about each id that the batch mentions."""
@@ -97,8 +99,8 @@ class UpdateAttribution(StreamJob):
         self.held.append(join_per_key(updates, creates, ["visit_id"], "left_anti"), label)
 
         awaited = creates.where(F.col("released_in") == F.col("batch_time"))
-        days = count_by_day(awaited, F.col("first_received"), F.col("last_received"))
-        released = join_per_key(self.held.read(days), awaited, ["visit_id"], fact_count=sum(days.values()))
+        hours = count_by_hour(awaited, F.col("first_received"), F.col("last_received"))
+        released = join_per_key(self.held.read(hours), awaited, ["visit_id"], fact_count=sum(hours.values()))
         attributed = join_per_key(updates, creates, ["visit_id"]).unionByName(released)
         creation = ["create.user_id", "create.document_id", "create.created_at"]
         self.attributed.append(attributed.select("seq", "visit_id", *creation, *UPDATE_VALUES), label)

@@ -5,8 +5,9 @@ from datetime import date, timedelta
 import pytest
 
 from readmeter import SessionRule, read_log
+from readmeter.functions.clock import FIRST_PLAUSIBLE_HOUR
 from readmeter.jobs.incremental import SummaryLoader, VisitLoader
-from readmeter.jobs.outputs import reject_table, summary_table
+from readmeter.jobs.outputs import publish_by_day
 from readmeter.jobs.session_store import SessionStore
 from readmeter.jobs.whole_log import backfill, publish_summaries, publish_summary_lines
 from readmeter.schemas import FEED, LOG, SUMMARIES, SUMMARY_COLUMNS, VISIT_COLUMNS
@@ -29,7 +30,8 @@ def test_publishing_twice_leaves_no_duplicates(spark, tmp_path):
     log = awkward_log(4)
     for _ in range(2):
         assert_rows(publish_summaries(frame(spark, log, LOG), str(tmp_path)), brute_force.summaries_of_log(log))
-    rejects = reject_table(spark, str(tmp_path)).read()
+    assert_rows(spark.read.parquet(f"{tmp_path}/summaries").drop("day"), brute_force.summaries_of_log(log))
+    rejects = spark.read.parquet(f"{tmp_path}/rejects")
     assert_rows(rejects.select("seq", "raw_line", "reason"), brute_force.rejects_of(log))
 
 
@@ -38,7 +40,7 @@ def test_a_reject_from_a_file_says_where_it_stood(spark, tmp_path):
     (tmp_path / "monday.log").write_text(f"{as_line(create('10:00'))}\nnot json\n")
     summaries = publish_summaries(read_log(spark, str(tmp_path / "monday.log")), str(tmp_path / "out"))
     assert_rows(summaries, [summary("10:00", 1, 1, 0, 0)])
-    rejects = reject_table(spark, str(tmp_path / "out")).read()
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects")
     assert rejects.columns == ["seq", "raw_line", "reason", "detail"]
     assert_rows(rejects.select("seq.file", "raw_line"), [(f"file:{tmp_path}/monday.log", "not json")])
 
@@ -60,16 +62,27 @@ def test_clocks_at_the_ends_of_the_calendar_stop_no_job(spark, tmp_path):
 
 
 def test_a_backfill_replaces_one_day_and_nothing_else(spark, tmp_path):
-    table, sunday = summary_table(spark, str(tmp_path)), summary("2024-06-02 23:00", 9, 9, 9, 9)
-    stale = [summary("05:00", 7, 7, 7, 7), summary("2024-06-05 01:00", 1, 1, 1, 1)]
-    table.replace(frame(spark, [sunday, *stale], SUMMARIES))
-    other_files = table.read(["2024-06-02"]).inputFiles()
-    log = log_of(spark, create("23:30"), update("23:50", 5, 0), on(WEDNESDAY, update("2024-06-04 00:40", 60, 1)))
+    sunday = [summary("2024-06-02 23:00", 9, 9, 9, 9, document) for document in range(50)]
+    monday = [summary("05:00", 7, 7, 7, 7, document) for document in range(50)]
+    wednesday, stray = summary("2024-06-05 01:00", 1, 1, 1, 1), summary("1970-01-01 00:00", 1, 1, 1, 1)
+    publish_by_day(frame(spark, [*sunday, *monday, wednesday, stray], SUMMARIES), str(tmp_path))
+    other_files = set(tmp_path.glob("summaries/day=2024-06-02/*"))
+    messages = [create("23:30"), update("23:50", 5, 0), on(WEDNESDAY, update("2024-06-04 00:40", 60, 1))]
+    log = frame(spark, [*log_rows(numbered(messages)), (9, at("23:00"), "made-up junk")], LOG)
     for _ in range(2):
         assert_rows(backfill(log, str(tmp_path), MONDAY), [summary("23:00", 1, 1, 60, 1)])
     assert_rows(backfill(log, str(tmp_path), WEDNESDAY), [])
-    assert_rows(table.read(), [sunday, summary("23:00", 1, 1, 60, 1)])
-    assert table.read(["2024-06-02"]).inputFiles() == other_files
+    stored = spark.read.parquet(f"{tmp_path}/summaries").drop("day")
+    assert_rows(stored, [*sunday, stray, summary("23:00", 1, 1, 60, 1)])
+    assert other_files and set(tmp_path.glob("summaries/day=2024-06-02/*")) == other_files
+    assert_rows(spark.read.parquet(f"{tmp_path}/backfill-rejects").select("seq"), [(9,)])
+
+
+def test_stray_days_share_one_folder(spark, tmp_path):
+    log = log_of(spark, *(create(at("10:00") - timedelta(days=number), number) for number in range(1000)))
+    assert publish_summaries(log, str(tmp_path / "whole")).count() == 1000
+    SummaryLoader(spark, str(tmp_path / "loaded")).merge_delivery(log, "all")
+    assert len(list(tmp_path.rglob("*.parquet"))) < 10
 
 
 def test_a_backfill_needs_a_table(spark, tmp_path):
@@ -139,10 +152,11 @@ def test_sessions_are_found_again_days_after_they_began(spark, tmp_path):
     assert_rows(store.summary_changes("late"), [(*summary("10:00", 2, 2, 501, 1), "update")])
 
 
-def test_a_load_leaves_the_sessions_of_distant_days_alone(spark, tmp_path):
+def test_a_load_leaves_the_sessions_of_other_hours_alone(spark, tmp_path):
     store = SessionStore(spark, str(tmp_path))
     store.load(frame(spark, numbered([create("2024-05-01 10:00"), create("23:30")]), FEED), "early")
-    assert len(store.read_days(["2024-06-03"]).inputFiles()) == 1
+    last_hour = (at("23:00") - at("1970-01-01 00:00")) // timedelta(hours=1) - FIRST_PLAUSIBLE_HOUR + 1
+    assert [store.read_hours([hour]).count() for hour in (last_hour - 1, last_hour)] == [0, 1]
     store.load(frame(spark, numbered([update("23:59", 5, 0.0), update("2024-06-04 00:58", 7, 0.0)], 2), FEED), "late")
     withdrawn_and_added = store.table.written_by("late").select("first_create.created_at", "weight")
     assert_rows(withdrawn_and_added, [(at("23:30"), -1), (at("23:30"), 1)])

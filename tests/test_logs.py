@@ -1,10 +1,14 @@
 import gzip
 
+import pytest
+
 from readmeter import read_log, summarise_lines
 from readmeter.jobs.whole_log import publish_line_table
+from readmeter.operators import skew
 from readmeter.session import configured
+from readmeter.sources import marks
 from readmeter.sources.logs import number_lines, spread
-from tests.compare import assert_rows
+from tests.compare import assert_rows, final_plan
 from tests.made_up import as_line, create, summary, update
 
 
@@ -29,6 +33,27 @@ def test_order_holds_when_files_are_split_over_tasks(spark, tmp_path, small_piec
         assert_rows(number_lines(read_log(spark, str(tmp_path))), enumerate(lines, 1))
 
 
+@pytest.mark.parametrize("without_a_job", [0, 32])
+def test_a_first_line_keeps_its_byte_order_mark(spark, tmp_path, monkeypatch, without_a_job):
+    monkeypatch.setattr(marks, "MAX_FILES_WITHOUT_A_JOB", without_a_job)
+    (tmp_path / "a b+").write_bytes("\ufeffone\n\ufefftwo\nthree".encode())
+    (tmp_path / "b").write_bytes(b"four")
+    (tmp_path / "c.gz").write_bytes(gzip.compress("\ufeff\nfive".encode()))
+    expected = ["\ufeffone", "\ufefftwo", "three", "four", "\ufeff", "five"]
+    assert_rows(number_lines(read_log(spark, str(tmp_path))), enumerate(expected, 1))
+
+
+def test_numbering_moves_no_text_and_notices_other_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    (tmp_path / "log").write_text("line\n" * 1000)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = number_lines(read_log(spark, str(tmp_path)))
+        above_the_scan = final_plan(numbered).partition("FileScan text")[0]
+    assert "BroadcastHashJoin" in above_the_scan and "Exchange" not in above_the_scan
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "999"}), pytest.raises(Exception, match="changed"):
+        numbered.select("position").collect()
+
+
 def test_only_a_log_with_too_few_splits_is_shuffled(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for number in range(2 * cores):

@@ -3,15 +3,17 @@
 import os
 from collections import Counter
 from contextlib import nullcontext
-from datetime import timedelta
+from datetime import UTC, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from readmeter import stream_log
+from readmeter import Table, stream_log
 from readmeter.schemas import CREATE, FEED, LOG, SUMMARY_COLUMNS, UPDATE, VISITS
 from readmeter.session import configured
 from readmeter.sources.datasets import stream_parquet
+from readmeter.sources.published import read_output
 from readmeter.streaming import base
 from readmeter.streaming.complete import BoundedSummaries, ProvisionalSummaries, RunningSummaries, SlidingLeaders
 from readmeter.streaming.endless import ClosedVisits, LiveSummaries
@@ -96,11 +98,13 @@ def test_every_line_goes_to_one_of_two_tables(run_with_crash):
 def test_a_bounded_stream_equals_one_run_whatever_the_batch_order(run_with_crash):
     log = awkward_log(11)
     job = run_with_crash(BoundedSummaries, log[::-1], LOG, "spans")
-    assert_rows(job.summaries.read(), brute_force.summaries_of_log(log))
+    assert_rows(job.summaries(), brute_force.summaries_of_log(log))
+    assert_rows(job.spark.read.parquet(f"{job.output}/summaries").drop("day"), job.summaries())
     assert_rows(job.rejects.read().select("seq", "raw_line", "reason"), brute_force.rejects_of(log))
 
 
-def test_streamed_text_files_keep_their_line_order(spark, tmp_path):
+@pytest.mark.parametrize("job_class", [BoundedSummaries, LiveSummaries])
+def test_streamed_text_files_keep_their_line_order(spark, feed, tmp_path, job_class):
     (tmp_path / "logs").mkdir()
     files = {
         "1.log": [create("10:40", document=2), create("10:30", document=3)],
@@ -108,10 +112,15 @@ def test_streamed_text_files_keep_their_line_order(spark, tmp_path):
     }
     for name, messages in files.items():
         (tmp_path / "logs" / name).write_text("\n\n".join(map(as_line, messages)))
-    job = BoundedSummaries(spark, str(tmp_path / "output"))
-    job.finish(stream_log(spark, str(tmp_path / "logs"), files_per_batch=1))
-    assert job.spans.labels() == ["0", "1"]
-    assert_rows(job.summaries.read(), [summary("10:00", 1, 1, 9, 1, document=2)])
+    (tmp_path / "logs" / "0.log").write_text(f"\ufeff{as_line(create('10:00', document=4))}", encoding="utf-8")
+    for number, path in enumerate(sorted((tmp_path / "logs").iterdir())):
+        written = at("10:50").replace(tzinfo=UTC).timestamp() + number
+        os.utime(path, (written, written))
+    job = job_class(spark, str(tmp_path / "output"))
+    job.finish(stream_log(spark, str(tmp_path / "logs"), files_per_batch=2))
+    assert job.rejects.labels()[:2] == ["0", "1"]
+    summaries = read_output(spark, f"{job.output}/summaries").select(SUMMARY_COLUMNS)
+    assert_rows(summaries, [summary("10:00", 1, 1, 9, 1, document=2)])
 
 
 def test_only_the_first_copy_of_a_message_passes(run_with_crash):
@@ -120,6 +129,7 @@ def test_only_the_first_copy_of_a_message_passes(run_with_crash):
     job = run_with_crash(RedeliveryFilter, log, LOG, "messages")
     copies = brute_force.grouped(brute_force.messages_of(log), lambda message: str(message[2:]))
     assert_rows(job.messages.read(), [(first.seq, *first[2:]) for first, *_ in copies.values()])
+    assert_rows(job.rejects.read().select("seq", "raw_line", "reason"), brute_force.rejects_of(log))
 
 
 def test_updates_get_their_ids_first_create(run_with_crash):
@@ -221,11 +231,43 @@ def test_a_batch_whose_cached_rows_are_lost_is_recomputed_alike(feed, monkeypatc
     assert_rows(fed.job.summaries.read(), brute_force.summaries_of(visits))
 
 
-def test_a_source_that_is_out_of_order_is_reported(feed):
+def test_messages_behind_the_watermark_are_set_aside(feed):
     fed = feed(ClosedVisits, FEED)
-    fed.process(numbered([create("20:00")]))
-    with pytest.raises(RuntimeError, match="disorder"):
-        fed.process(numbered([create("03:00", visit=2)], 1))
+    first, overtaken, in_time = numbered([create("20:00"), create("03:00", visit=2), create("16:00", visit=3)])
+    fed.process([first])
+    fed.deliver([overtaken, in_time])
+    fed.job.finish(fed.source)
+    assert_rows(fed.job.untimely.read(), [overtaken])
+    assert_rows(fed.job.visits.read(), [visit("20:00", 1), visit("16:00", 3)])
+
+
+@pytest.mark.parametrize(
+    ("job_class", "schema", "hours"),
+    [
+        (RunningSummaries, VISITS, 24),
+        (SlidingLeaders, FEED, 6),
+        (ProvisionalSummaries, FEED, 6),
+        (LiveSummaries, LOG, 12),
+    ],
+)
+def test_a_batch_costs_what_it_changes_however_much_of_the_day_is_stored(
+    feed, tmp_path, monkeypatch, job_class, schema, hours
+):
+    fed, scan, rows_listed = feed(job_class, schema), Table._scan, []
+
+    def counting_scan(table, folders):
+        rows = scan(table, folders)
+        rows_listed.append(sum(pq.read_metadata(name).num_rows for name in rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", counting_scan)
+    for hour in range(hours):
+        creates = numbered([create(f"{hour:02}:30", 5 * hour + n, document=n) for n in range(5)], 5 * hour)
+        fed.deliver({FEED: creates, LOG: log_rows(creates), VISITS: brute_force.visits_of(creates)}[schema])
+    fed.job.run(fed.source)
+    rows_written = [pq.read_metadata(name).num_rows for name in tmp_path.glob("output/*/0*/*.parquet")]
+    rows_per_hour = 20 if job_class is SlidingLeaders else 5
+    assert 0 < max(rows_listed + rows_written) <= 2 * rows_per_hour
 
 
 def test_live_summaries_are_those_of_the_timely_lines(run_with_crash):

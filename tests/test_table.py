@@ -4,46 +4,76 @@ import pytest
 from pyspark.sql import functions as F
 
 from readmeter import Table
+from readmeter.sources import table as table_module
 from readmeter.sources.files import Folder
+from readmeter.sources.published import publish
 from readmeter.sources.scratch import materialise, shared_folder
-from tests.compare import assert_rows
+from tests.compare import assert_rows, final_plan
 from tests.made_up import frame
 
-SCHEMA = "shelf string, key int, value int"
+SCHEMA = "shelf int, key int, value int"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
     filled = Table(spark, str(tmp_path / "my table"), F.col("shelf"))
-    filled.append(frame(spark, [("a", 1, 10), ("a", 2, 20), ("b", 3, 30)], SCHEMA), "first")
+    filled.append(frame(spark, [(1, 1, 10), (1, 2, 20), (2, 3, 30)], SCHEMA), "first")
     return filled
 
 
 def test_a_label_is_written_only_once(spark, table):
     for value in (40, 41):
-        Table(spark, table.path, F.col("shelf")).append(frame(spark, [("b", 4, value)], SCHEMA), "second")
+        Table(spark, table.path, F.col("shelf")).append(frame(spark, [(2, 4, value)], SCHEMA), "second")
     assert table.labels() == ["first", "second"]
-    assert_rows(table.read(["b", "nowhere"]), [("b", 3, 30), ("b", 4, 40)])
-    assert_rows(table.read(["b"], before="second"), [("b", 3, 30)])
-    assert_rows(table.written_by("second"), [("b", 4, 40)])
-    assert_rows(spark.read.parquet(*table.folders()), table.read())
+    assert_rows(table.read([2, 99]), [(2, 3, 30), (2, 4, 40)])
+    assert_rows(table.read([2], before="second"), [(2, 3, 30)])
+    assert_rows(table.written_by("second"), [(2, 4, 40)])
+    assert_rows(spark.read.schema(SCHEMA).parquet(*table.folders()), table.read())
 
 
 def test_replacing_can_empty_a_partition_and_deletes_no_file(spark, table, tmp_path):
     files = set(tmp_path.rglob("*"))
-    table.replace(frame(spark, [], SCHEMA), partitions=["a"])
-    assert_rows(table.read(), [("b", 3, 30)])
-    table.replace(frame(spark, [("c", 5, 50)], SCHEMA))
-    assert_rows(table.read(), [("c", 5, 50)])
+    table.replace(frame(spark, [], SCHEMA), partitions=[1])
+    assert_rows(table.read(), [(2, 3, 30)])
+    table.replace(frame(spark, [(3, 5, 50)], SCHEMA))
+    assert_rows(table.read(), [(3, 5, 50)])
     assert files <= set(tmp_path.rglob("*"))
 
 
 def test_an_upsert_rewrites_only_its_partitions(spark, table):
-    untouched = table.read(["b"]).inputFiles()
-    changes = frame(spark, [("a", 1, 11), ("a", 2, None), ("c", 5, 50)], SCHEMA)
+    untouched = table.read([2]).inputFiles()
+    changes = frame(spark, [(1, 1, 11), (1, 2, None), (3, 5, 50)], SCHEMA)
     table.upsert(changes, ["key"], "second", deleted=F.isnull("value"))
-    assert_rows(table.read(), [("a", 1, 11), ("b", 3, 30), ("c", 5, 50)])
-    assert table.read(["b"]).inputFiles() == untouched
+    assert_rows(table.read(), [(1, 1, 11), (2, 3, 30), (3, 5, 50)])
+    assert table.read([2]).inputFiles() == untouched
+
+
+def test_many_partitions_make_few_files_and_are_picked_in_the_scan(spark, table):
+    table.append(frame(spark, [(shelf, 0, 0) for shelf in range(1000)], SCHEMA), "many")
+    assert len(table.written_by("many").inputFiles()) == 1
+    assert "In(_part, [500,501])" in final_plan(table.read([500, 501]))
+
+
+def test_only_the_latest_receipts_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "RECEIPTS_PER_SUMMARY", 3)
+    for number in range(8):
+        rows = frame(spark, [(0, 0, number), (1 + number, 1, number)], SCHEMA)
+        Table(spark, str(tmp_path), F.col("shelf")).replace(rows, str(number), [0])
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    table = Table(spark, str(tmp_path))
+    assert_rows(table.read(), [(0, 0, 7), *((1 + number, 1, number) for number in range(8))])
+    assert table.labels() == list("01234567") and len(opened) == 2
+    assert_rows(table.read([0], before="3"), [(0, 0, 2)])
+
+
+def test_publishing_keeps_the_earlier_version_and_survives_a_failure(spark, tmp_path):
+    for size in (3, 2):
+        publish(spark.range(size), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="simulated crash"):
+        publish(spark.range(1).select(F.raise_error("simulated crash").cast("long")), str(tmp_path), "numbers")
+    assert_rows(spark.read.parquet(f"{tmp_path}/numbers"), [(0,), (1,)])
+    assert spark.read.parquet(f"{tmp_path}/_replaced/*").count() == 3
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
