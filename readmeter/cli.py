@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from readmeter import plans, schemas
 from readmeter.functions.messages import is_complete
 from readmeter.jobs.incremental import SummaryLoader, VisitLoader
-from readmeter.jobs.outputs import reject_table
+from readmeter.jobs.log_upkeep import compact_log, erase, recover
 from readmeter.jobs.whole_log import backfill, publish_line_table, publish_summaries, publish_summary_lines
 from readmeter.operators.reports import readable_report
 from readmeter.operators.sessions import ANCHORS, DEFAULT_RULE, SessionRule
 from readmeter.session import build_session
 from readmeter.sources.datasets import stream_parquet
-from readmeter.sources.logs import as_lines, number_lines, read_log, spread, stream_log
+from readmeter.sources.files import Folder
+from readmeter.sources.logs import as_lines, fixed_splits, number_lines, read_log, spread, stream_log
+from readmeter.sources.published import read_output
 from readmeter.sources.scratch import new_folder
-from readmeter.sources.table import Table
 from readmeter.streaming.complete import BoundedSummaries, ProvisionalSummaries, RunningSummaries, SlidingLeaders
 from readmeter.streaming.endless import DEFAULT_TOLERANCE, ClosedVisits, LiveSummaries
 from readmeter.streaming.intake import Quarantine, RedeliveryFilter, UpdateAttribution
@@ -49,11 +50,10 @@ def _read_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spread(read_log(spark, args.input))
 
 
-def _report_rejects(spark: SparkSession, output: str) -> None:
-    table = reject_table(spark, output)
-    if table.labels():
-        for reason, lines in sorted(table.read().groupBy("reason").count().collect()):
-            print(f"Rejected as {reason}: {lines} (see {table.path})")
+def _report_rejects(spark: SparkSession, output: str, name: str = "rejects") -> None:
+    if Folder(spark, output).has(name):
+        for reason, lines in sorted(read_output(spark, f"{output}/{name}").groupBy("reason").count().collect()):
+            print(f"Rejected as {reason}: {lines} (see {output}/{name})")
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,19 +75,23 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute one day of a summary table made by the table command."""
     backfill(_read_lines(spark, args), args.output, args.day, _rule(args))
+    _report_rejects(spark, args.output, "backfill-rejects")
 
 
 def _load_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the lines that a Parquet log received on one day to a maintained summary table."""
     SummaryLoader(spark, args.output, _rule(args)).load_day(_read_lines(spark, args), args.day)
+    _report_rejects(spark, args.output)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery of lines to a maintained summary table."""
-    lines = _read_lines(spark, args)
-    if args.format == "text":
-        lines = as_lines(number_lines(lines), "line", "position")
-    SummaryLoader(spark, args.output, _rule(args)).merge_delivery(lines, args.name)
+    with fixed_splits(spark):
+        lines = _read_lines(spark, args)
+        if args.format == "text":
+            lines = as_lines(number_lines(lines), "line", "position")
+        SummaryLoader(spark, args.output, _rule(args)).merge_delivery(lines, args.name)
+    _report_rejects(spark, args.output)
 
 
 def _load_visits(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +115,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job.finish(source)
     else:
         job.run(source, args.every)
+    _report_rejects(spark, args.output)
+    if isinstance(job, ClosedVisits) and job.untimely.labels():
+        print(f"Set aside as untimely: {job.untimely.read().count()} (see {job.untimely.path})")
 
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,16 +125,35 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_line_table(spark, args.input, args.output)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Shrink a Parquet log to the lines that still matter for visits."""
+    compact_log(_read_lines(spark, args), args.output, _rule(args))
+    _report_rejects(spark, args.output)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a Parquet log and its summaries without the readers who asked to be forgotten."""
+    record = erase(_read_lines(spark, args), spark.read.parquet(args.requests), args.output, _rule(args))
+    print(f"Erased lines: {record.count()}. Now expire the input, {args.output}/_replaced and the shared folder.")
+    _report_rejects(spark, args.output)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut intact messages out of the rejected lines of a Parquet log."""
+    print(f"Recovered messages: {recover(_read_lines(spark, args), args.output).count()}")
+    _report_rejects(spark, args.output)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the newest hours of one article from a summary table."""
-    summaries = Table(spark, args.input).read()
+    summaries = read_output(spark, args.input)
     report = readable_report(summaries.where(summaries.document_id == args.document))
     report.orderBy("position").drop("document_id", "position").show(args.hours, truncate=False)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the current rows of a table to a new folder of plain files."""
-    Table(spark, args.input).read().write.format(args.format).save(args.output)
+    read_output(spark, args.input).write.format(args.format).save(args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,6 +200,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge", _merge, log, rule).add_argument("--name", required=True, help="a name is merged only once")
     command("load-visits", _load_visits, rule, day, reads="feed file or folder")
     command("scan", _scan)
+    command("compact", _compact, rule).set_defaults(format="parquet")
+    command("recover", _recover).set_defaults(format="parquet")
+    erasure = command("erase", _erase, rule)
+    erasure.set_defaults(format="parquet")
+    erasure.add_argument("--requests", required=True, help="Parquet table with the column user_id")
 
     stream = command("stream", _stream, log, rule, reads="folder in which files arrive")
     stream.add_argument("--job", required=True, choices=STREAMS)

@@ -34,6 +34,7 @@ MEASURES = {
     "updates": F.sum,
     "first_updated_at": F.min,
     "depth": F.max,
+    "least_lag": F.min,
 }
 
 # All that must be kept of a span to build visits from it later.

@@ -44,18 +44,20 @@ def counted_ids(visits: DataFrame, *columns: Column | str) -> DataFrame:
     return visits.select(*columns, F.inline(F.array(row(False, "visit_id"), row(True, "user_id"))))
 
 
-def summarise_visits(visits: DataFrame, ids_repeat: bool = True) -> DataFrame:
+def summarise_visits(visits: DataFrame, ids_repeat: bool = True, **extra: Column) -> DataFrame:
     """One summary per document and creation hour. All of a visit's engagement goes to the hour in which it began.
 
     ``ids_repeat=False`` promises that no visit id occurs twice in an hour, which saves one distinct count.
+    ``extra`` names further aggregates.
     """
     totals = visits.groupBy("document_id", creation_hour()).agg(
         (F.count_distinct("visit_id") if ids_repeat else F.count("*")).alias("visits"),
         F.count_distinct("user_id").alias("uniques"),
         F.sum("engaged_seconds").alias("engaged_seconds"),
         F.sum("completed").alias("completions"),
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
-    return as_summaries(totals)
+    return as_summaries(totals, *extra)
 
 
 def summarise_built_visits(visits: DataFrame, rule: SessionRule) -> DataFrame:

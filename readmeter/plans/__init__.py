@@ -28,6 +28,7 @@ from readmeter.plans.core import (
     visit_sessions,
 )
 from readmeter.plans.engagement import (
+    clock_corrected_summaries,
     engaged_time_percentiles,
     engagement_by_activity_hour,
     exact_anchor_summaries,
@@ -68,6 +69,7 @@ from readmeter.plans.trends import (
     top_documents_by_hour,
     traffic_spikes,
 )
+from readmeter.plans.upkeep import compact_visit_log, erase_readers, recover_rejected_messages
 
 __all__ = [
     "approx_engaged_quantiles",
@@ -77,6 +79,8 @@ __all__ = [
     "arrival_delay_profile",
     "audience_overlap",
     "automated_reader_scores",
+    "clock_corrected_summaries",
+    "compact_visit_log",
     "completion_model",
     "conflicting_creates",
     "cumulative_reach",
@@ -91,6 +95,7 @@ __all__ = [
     "document_report",
     "engaged_time_percentiles",
     "engagement_by_activity_hour",
+    "erase_readers",
     "exact_anchor_summaries",
     "extra_member_census",
     "first_create",
@@ -112,6 +117,7 @@ __all__ = [
     "reader_sittings",
     "readership_rollup",
     "rebuild_visits",
+    "recover_rejected_messages",
     "redelivery_profile",
     "reject_rates_by_hour",
     "rejected_lines",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readmeter.operators.clocks import corrected_summaries
 from readmeter.operators.engagement import (
     depth_funnel,
     engagement_when_reported,
@@ -167,3 +168,34 @@ SELECT * EXCLUDE (seconds), seconds[(records * 50 + 99) // 100] AS p50_seconds,
        seconds[(records * 90 + 99) // 100] AS p90_seconds, seconds[(records * 99 + 99) // 100] AS p99_seconds
 FROM days
 """
+
+
+def clock_corrected_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries in which the visits of devices with wrong clocks count in the hour in which they really began."""
+    return corrected_summaries(complete_messages(spark, data_dir))
+
+
+CLOCK_CORRECTED_SUMMARIES_SQL = f"""
+WITH {FEED_SESSIONS},
+lags AS (
+    SELECT visit_id, session_start,
+           min(epoch_us(received_at) - epoch_us(if(message_type = 'VisitCreate', created_at, updated_at))) AS lag
+    FROM placed GROUP BY ALL
+),
+shifts AS (
+    SELECT visit_id, created_at, round(lag / 3600e6)::BIGINT AS hours,
+           if(lag < 0 OR lag > 30 * 86400e6 OR hours > 0 AND abs(lag - hours * 3600000000) <= 10e6, lag, 0) AS shift
+    FROM lags JOIN first_creates USING (visit_id, session_start)
+),
+corrected AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(created_at) + shift) AS created_at), created_at AS reported_at
+    FROM visits JOIN shifts USING (visit_id, created_at)
+),
+{hourly("corrected")},
+moves AS (
+    SELECT document_id, date_trunc('hour', created_at) AS window_start,
+           count(*) FILTER (date_trunc('hour', created_at) <> date_trunc('hour', reported_at)) AS moved_in
+    FROM corrected GROUP BY 1, 2
+)
+SELECT * FROM summaries JOIN moves USING (document_id, window_start)
+"""

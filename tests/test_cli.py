@@ -4,6 +4,7 @@ from readmeter import Table, plans
 from readmeter.cli import main
 from readmeter.schemas import FEED, LOG, SUMMARY_COLUMNS, VISIT_COLUMNS
 from readmeter.session import DEFAULTS, configured, unset
+from readmeter.sources.published import read_output
 from tests.compare import assert_rows
 from tests.made_up import as_line, at, create, log_rows, numbered, summary, update, uuid, visit, write_rows
 
@@ -28,7 +29,7 @@ def log(tmp_path):
 
 
 def stored_summaries(spark, output):
-    return Table(spark, f"{output}/summaries").read().select(SUMMARY_COLUMNS)
+    return read_output(spark, f"{output}/summaries").select(SUMMARY_COLUMNS)
 
 
 def test_a_path_is_required(run, capsys):
@@ -66,17 +67,18 @@ def test_a_table_is_published_backfilled_shown_and_exported(spark, run, log, tmp
     assert_rows(stored_summaries(spark, output), [summary("10:00", 1, 1, 0, 0), summary("11:00", 1, 1, 60, 0)])
     run("backfill", log, output, "--day", "2024-06-03")
     run("export", output / "summaries", tmp_path / "plain")
-    assert_rows(spark.read.parquet(str(tmp_path / "plain")), SUMMARIES)
+    assert_rows(spark.read.parquet(str(tmp_path / "plain")).drop("day"), SUMMARIES)
     run("report", output / "summaries", "--document", uuid(1))
     shown = capsys.readouterr().out
     assert shown.index("2024-06-03 12:00") < shown.index("2024-06-03 10:00") < shown.index("0.33")
 
 
-def test_days_and_deliveries_are_loaded(spark, run, tmp_path):
+def test_days_and_deliveries_are_loaded(spark, run, tmp_path, capsys):
     write_rows(tmp_path / "log.parquet", log_rows(MESSAGES[:1]), LOG)
-    (tmp_path / "late.log").write_text("\n".join(map(as_line, MESSAGES[1:])))
+    (tmp_path / "late.log").write_text("\n".join([*map(as_line, MESSAGES[1:]), "made-up junk"]))
     run("load-day", tmp_path / "log.parquet", tmp_path / "out", "--day", "2024-06-03")
     run("merge", tmp_path / "late.log", tmp_path / "out", "--name", "late")
+    assert "Rejected as malformed_json: 1" in capsys.readouterr().out
     assert_rows(stored_summaries(spark, tmp_path / "out"), SUMMARIES)
 
 
@@ -84,10 +86,10 @@ def test_a_folder_is_streamed_and_scanned(spark, run, log, tmp_path):
     run("stream", log.parent, tmp_path / "out", "--job", "summaries", "--finish")
     assert_rows(stored_summaries(spark, tmp_path / "out"), SUMMARIES)
     run("scan", log.parent, tmp_path / "out")
-    assert_rows(Table(spark, f"{tmp_path}/out/log").read(), enumerate(log.read_text().splitlines(), 1))
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/log"), enumerate(log.read_text().splitlines(), 1))
 
 
-def test_a_typed_feed_is_loaded_and_streamed(spark, run, tmp_path):
+def test_a_typed_feed_is_loaded_and_streamed(spark, run, tmp_path, capsys):
     delayed = MESSAGES[1]._replace(received_at=at("10:41"))
     write_rows(tmp_path / "feed" / "0.parquet", [MESSAGES[0], delayed], FEED)
     run("load-visits", tmp_path / "feed", tmp_path / "daily", "--day", "2024-06-03")
@@ -95,6 +97,7 @@ def test_a_typed_feed_is_loaded_and_streamed(spark, run, tmp_path):
     assert_rows(stored, [visit("10:20", 1, seconds=1200, completed=1)])
     run("stream", tmp_path / "feed", tmp_path / "live", "--job", "closed-visits", "--tolerance-minutes", 10, "--finish")
     assert_rows(Table(spark, f"{tmp_path}/live/visits").read(), [visit("10:20", 1)])
+    assert "untimely: 1" in capsys.readouterr().out
 
 
 def test_a_query_is_run_by_name(spark, run, awkward_dir, tmp_path):
