@@ -13,7 +13,7 @@ PAGES = "page_id long, host string, text string"
 def brute_force(pages, ratio=0.05, min_pages=3):
     totals = Counter(host for _, host, _ in pages)
     holders = Counter((host, line) for _, host, text in pages for line in set(map(str.strip, (text or "").split("\n"))))
-    banned = {key for key, count in holders.items() if all(key) and count >= min_pages and count / totals[key[0]] > ratio}
+    banned = {key for key, n in holders.items() if all(key) and n >= min_pages and n / totals[key[0]] > ratio}
     for page_id, host, text in pages:
         lines = text.split("\n") if text else []
         kept = [line for line in lines if (host, line.strip()) not in banned]

@@ -40,7 +40,8 @@ def test_a_fingerprint_is_the_majority_of_each_bit(spark):
     arrays = [[signed(draw.getrandbits(64)) for _ in range(length)] for length in range(1, 64, 2)]
     printed = simhash.with_fingerprint(table(spark, zip(arrays), "hashes array<long>"), F.col("hashes"), 63)
     for hashes, fingerprint in rows_of(printed):
-        assert fingerprint == signed(sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64)))
+        votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
+        assert fingerprint == signed(sum((2 * count > len(hashes)) << bit for bit, count in enumerate(votes)))
 
 
 def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):

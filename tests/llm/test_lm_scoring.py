@@ -67,7 +67,8 @@ def test_the_gradient_equals_finite_differences():
     windows = Windows(*draw.integers(0, 9, (2, 4, 6)), draw.random((4, 6)) < 0.8)
     gradient = np.zeros_like(weights)
     here = NETWORK.log_likelihoods(weights, windows, gradient).sum()
-    slopes = [(here - NETWORK.log_likelihoods(weights + step, windows).sum()) / 1e-6 for step in np.eye(len(weights)) / 1e6]
+    steps = np.eye(len(weights)) * 1e-6
+    slopes = [(here - NETWORK.log_likelihoods(weights + step, windows).sum()) / 1e-6 for step in steps]
     assert gradient == pytest.approx(slopes, abs=1e-3)
 
 
@@ -100,7 +101,7 @@ def test_odd_rows_under_a_model_that_has_seen_nothing(spark):
 def test_unigram_scores_are_exact_however_few_words_are_broadcast(spark, monkeypatch, head_bytes, trained_on):
     monkeypatch.setattr(unigram, "MAX_HEAD_BYTES", head_bytes)
     draw = random.Random(4)
-    texts = [None, "", "\tBA\x0bÉ é ba \x1c", *(prose(draw, 40) for _ in range(40)), prose(draw, 50_000)]
+    texts = [None, "", "\tBA\x0bÉ é\u00a0ba \x1c", *(prose(draw, 40) for _ in range(40)), prose(draw, 50_000)]
     docs = list(enumerate(texts))
     training = docs[:trained_on] * 2
     scores = unigram_scores(with_extras(table(spark, docs + docs[:5]), "word", "tail"), table(spark, training))

@@ -14,7 +14,7 @@ WEIGHTS = "source string, weight double"
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark, small_pieces):
-    sources = ["", "B", "a", *(f"s{number:02}" for number in range(30)), "é", "￿", "😀", None]
+    sources = ["", "B", "a", *(f"s{number:02}" for number in range(30)), "é", "\uffff", "😀", None]
     docs = table(spark, [(1, "x", source) for source in sources[::-1] * 2], DOCS)
     assert_rows(cycled_weights(docs, (5, 2, 1)), zip(sources, cycle([5.0, 2.0, 1.0])))
 
@@ -37,7 +37,7 @@ def test_copies_are_the_floor_of_the_rate_and_one_more_by_chance(spark, large_da
 
 
 def test_odd_rows_and_other_columns(spark):
-    rows = [(1, None, None), (None, "a", None), (2, "", None), (3, "b", None), (3, "b", None), (4, "c d e", "unweighted")]
+    rows = [(1, None, None), (None, "a", None), (2, "", None), (3, "b", None), (3, "b", None), (4, "c d e", "other")]
     docs = with_extras(table(spark, rows, DOCS), "rate", "_plan", "_copy", "_key", "key")
     mixed = mix_sources(docs.repartition(3), table(spark, [(None, 1.0)], WEIGHTS))
     assert mixed.columns == docs.columns
@@ -52,12 +52,14 @@ def test_a_very_long_text_and_an_empty_table(spark):
 
 
 def test_the_mix_of_the_stored_documents(spark, data_dir):
-    docs = {doc_id: (len(text.encode().split()), source) for doc_id, text, _, source, _ in stored(data_dir, "documents")}
+    documents = stored(data_dir, "documents")
+    docs = {doc_id: (len(text.encode().split()), source) for doc_id, text, _, source, _ in documents}
     rows = rows_of(queries.source_mix(spark, data_dir))
     assert sorted(row[:2] for row in rows) == sorted((doc_id, size) for doc_id, (size, _) in docs.items())
     targets = {docs[doc_id][1]: target for doc_id, _, _, target, *_ in rows}
     total = sum(size for size, _ in docs.values())
     assert sum(targets.values()) == pytest.approx(total)
     assert sum(row[4] for row in rows) == pytest.approx(total, rel=0.1)
-    assert all(taken == size * copies and abs(copies - target / whole) < 1 for _, size, whole, target, taken, copies in rows)
+    for _, size, source_size, target, taken, copies in rows:
+        assert taken == size * copies and abs(copies - target / source_size) < 1
     assert_rows(queries.source_mix(spark, data_dir), rows)

@@ -12,6 +12,7 @@ from readmeter.llm.near_duplicates import drop_near_duplicates, near_duplicate_c
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import edited, prose, stored, table, with_extras
 
+MEMBERS = "cell long, doc_id long, weight long"
 SETS = "doc_id long, tokens array<long>"
 
 
@@ -34,7 +35,8 @@ def brute_force(docs):
         for shingle in bag:
             holders[shingle].append(doc_id)
     pairs = {pair for ids in holders.values() for pair in combinations(ids, 2)}
-    return classes_of(bags, [(a, b) for a, b in pairs if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total()])
+    similar = [(a, b) for a, b in pairs if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total()]
+    return classes_of(bags, similar)
 
 
 @pytest.mark.parametrize(
@@ -84,14 +86,14 @@ def test_members_unlike_the_typical_one_meet_all_blocks(spark, monkeypatch):
     monkeypatch.setattr(overlap, "BLOCK_MEMBERS", 4)
     draw = random.Random(3)
     sets = {number: set(draw.sample(range(16), draw.randint(9, 10))) for number in range(70)}
-    members = table(spark, [(0, doc_id, len(own)) for doc_id, own in sets.items()], "cell long, doc_id long, weight long")
+    members = table(spark, [(0, doc_id, len(own)) for doc_id, own in sets.items()], MEMBERS)
     links = overlap.verified_links(members, table(spark, [(n, list(own)) for n, own in sets.items()], SETS), 0.8)
     similar = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     assert similar and classes_of(sets, rows_of(links)) == classes_of(sets, similar)
 
 
 def test_texts_that_only_share_a_passage_are_never_compared(spark):
-    sets = [(number, [*range(100), *range(1000 * number, 1000 * number + 15 + number % 40)]) for number in range(1, 600)]
+    sets = [(n, [*range(100), *range(1000 * n, 1000 * n + 15 + n % 40)]) for n in range(1, 600)]
     assert overlap._families(table(spark, sets, SETS), 0.8).isEmpty()
 
 

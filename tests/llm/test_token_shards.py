@@ -20,7 +20,8 @@ from readmeter.session import configured
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import prose, stored, table, with_extras
 
-ODD_TEXTS = [None, "", " \n", "~", "a ~ b~", "It'S 42 °C\x1c!", "e ́ ΟΔΟΣ İ 😀\x00", "x<|endoftext|> y", "z" * 9000]
+ODD_TEXTS = [None, "", " \n", "~", "a ~ b~", "It'S 42\u00a0°C\x1c!", "e \u0301 ΟΔΟΣ İ 😀\x00"]
+ODD_TEXTS += ["x<|endoftext|> y", "z" * 9000]
 
 
 def definition(name=DEFAULT_TOKENIZER):
@@ -59,7 +60,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, by_word):
     encoder, tokenizer, draw = Encoder(definition(name)), Tokenizer.from_str(definition(name)), random.Random(1)
     assert encoder.by_word == by_word
     for _ in range(3):
-        texts = [*ODD_TEXTS, *("".join(draw.choices("ab'sT1.~é́ \x85 \t\n\x0b", k=60)) for _ in range(40))]
+        texts = [*ODD_TEXTS, *("".join(draw.choices("ab'sT1.~é\u0301\u2003\x85 \t\n\x0b", k=60)) for _ in range(40))]
         ids, edges = encoder.encode(pa.array(["cut off", *texts, prose(draw, 900)])[1:], 2)
         for text, start, end in zip(texts, edges, edges[1:]):
             assert ids[start:end].tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
