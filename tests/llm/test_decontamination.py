@@ -83,6 +83,19 @@ def test_edited_and_partial_items_are_judged_by_weighted_shingles(spark):
     assert_rows(find_leaks(table(spark, docs), table(spark, items, ITEMS)).drop("row_key", "start"), expected)
 
 
+def test_nearly_all_edited_copies_above_the_threshold_are_found(spark):
+    draw = random.Random(6)
+    items, docs = [(length, prose(draw, length)) for length in range(13, 97, 2)], []
+    for _, text in items * 20:
+        words = text.split()
+        place = draw.choice([0, 1, len(words) - 1, draw.randrange(len(words))])
+        words[place : place + 1] = draw.choice([[], ["changed"], ["inserted", words[place]]])
+        docs.append((len(docs), f"{prose(draw, draw.randrange(20))} {' '.join(words)} {prose(draw, 5)}"))
+    expected = {row[:2] for row in brute_force(docs, items)}
+    found = set(rows_of(find_leaks(table(spark, docs), table(spark, items, ITEMS)).select("doc_id", "item_id")))
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 500
+
+
 def test_odd_rows_and_other_columns(spark):
     draw = random.Random(5)
     item, essay, long_text = prose(draw, 20), prose(draw, 3000), prose(draw, 100_000)
