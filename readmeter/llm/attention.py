@@ -6,8 +6,11 @@ first its frequency class and then the symbol within the class (Goodman, "Classe
 2001), which needs a few dozen exponentials per token rather than one per symbol.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise, starmap
+from math import log
 
 import numpy as np
 
@@ -15,6 +18,26 @@ from readmeter.llm.tasks import offsets, ranges
 
 MAX_EXPONENT = 30.0
 
+Exponential = Callable[[np.ndarray], np.ndarray]
+
+
+def exact_exp(exponents: np.ndarray) -> np.ndarray:
+    """In place, and limited so that no sum of the results overflows or vanishes."""
+    return np.exp(exponents.clip(-MAX_EXPONENT, MAX_EXPONENT, out=exponents), out=exponents)
+
+
+def rough_exp(exponents: np.ndarray) -> np.ndarray:
+    """The same for 32-bit floats within 3%, which is far below the noise of a gradient, in a fifth of the time.
+
+    The scaled exponent is written into the bits of the result (Schraudolph, "A Fast, Compact Approximation of the
+    Exponential Function", 1999).
+    """
+    exponents.clip(-MAX_EXPONENT, MAX_EXPONENT, out=exponents)
+    exponents *= 2**23 / log(2)
+    exponents += 2**23 * (127 - 0.0436)
+    np.copyto(exponents.reshape(-1).view(np.int32), exponents.reshape(-1), casting="unsafe")
+    return exponents
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -87,75 +110,105 @@ class Network:
         of_class[:, -1], of_symbol[:, -1] = np.log(class_shares), np.log(shares / class_shares[self.class_of])
         return weights.astype(np.float32)
 
-    def log_likelihoods(self, weights: np.ndarray, windows: Windows, gradient: np.ndarray | None = None) -> np.ndarray:
-        """The natural log probability of each window's scored targets. The gradient of minus their sum is added."""
-        embedding, position, to_query, to_value, *outputs = self.matrices(weights)
-        shape = (*windows.inputs.shape, self.width)
-        read = (embedding.take(windows.inputs, axis=0) + position).reshape(-1, self.width)
-        queries, keys, values = (mapped.reshape(shape) for mapped in (read @ to_query, read, read @ to_value))
-        attention = _exponentials(queries @ np.ascontiguousarray(keys.mT))
-        attention *= np.tri(self.context, dtype=weights.dtype)
-        totals = (attention.reshape(-1, self.context) @ np.ones(self.context, weights.dtype))[:, None]
-        attended = (attention @ values).reshape(-1, self.width) / totals
-
-        places = np.flatnonzero(windows.scored)
-        places = places.take(np.argsort(self.class_of.take(windows.targets.take(places)), kind="stable"))
-        hidden = (read + attended).take(places, axis=0)
+    def log_likelihoods(
+        self, weights: np.ndarray, windows: Windows, gradient: np.ndarray | None = None, exp: Exponential = exact_exp
+    ) -> np.ndarray:
+        """The natural log probability of each window's scored targets.
+
+        A ``gradient`` of zeros is filled with that of minus their sum. ``exp`` weighs the attention, and also the odds
+        if only the gradient matters. Otherwise those are an exact softmax.
+        """
+        embedding, position, to_query, to_value, of_class, of_symbol = self.matrices(weights)
+        width, first = self.width, windows.scored.any(axis=0).argmax()
+        read = embedding.take(windows.inputs, axis=0)
+        read += position
+        maps = np.hstack([to_query, to_value])
+        mapped = (read.reshape(-1, width) @ maps).reshape(len(read), self.context, -1)
+        # A value's last component is 1, so the weighted sums of the values bring the sums of their weights along.
+        mapped[..., -1], maps[:, -1] = 1, 0
+        queries, values = mapped[:, first:, :width], mapped[..., width:]
+        attention = exp(queries @ read.mT)
+        attention *= np.tri(self.context, dtype=weights.dtype)[first:]
+        attended = attention @ values
+        scales = np.repeat(1 / attended[..., -1], width).reshape(attended.shape)
+        attended *= scales
+
+        places = np.flatnonzero(windows.scored[:, first:])
+        targets = windows.targets[:, first:].take(places)
+        order = np.argsort(self.class_of.take(targets), kind="stable")
+        places, targets = places.take(order), targets.take(order)
+        classes = self.class_of.take(targets)
+        hidden = (attended + read[:, first:]).reshape(-1, width).take(places, axis=0)
         hidden[:, -1] = 1
-        changes = None if gradient is None else self.matrices(gradient)
-        logs, d_hidden = self._predict(outputs, hidden, windows.targets.take(places), changes and changes[-2:])
-
-        if changes:
-            d_embedding, d_position, d_to_query, d_to_value = changes[:4]
-            d_hidden[:, -1] = 0
-            d_read = np.zeros_like(read)
-            d_read[places] = d_hidden
-            d_summed = d_read / totals
-            d_affinity = d_summed.reshape(shape) @ np.ascontiguousarray(values.mT)
-            d_affinity -= np.einsum("ij,ij->i", d_summed, attended).reshape(*shape[:2], 1)
+        bounds = np.searchsorted(classes, np.arange(len(self.class_edges), dtype=classes.dtype))
+        exp = exact_exp if gradient is None else exp
+        which_class = _Choices(of_class, np.array([0, len(of_class)]), hidden, bounds[[0, -1]], classes, exp)
+        which_symbol = _Choices(of_symbol, self.class_edges, hidden, bounds, targets, exp)
+
+        if gradient is not None:
+            d_embedding, d_position, d_to_query, d_to_value, d_of_class, d_of_symbol = self.matrices(gradient)
+            d_attended = np.zeros_like(attended)
+            d_attended.reshape(-1, width)[places] = which_class.back(d_of_class) + which_symbol.back(d_of_symbol)
+            d_attended[..., -1] = 0
+            d_sums = d_attended * scales
+            d_sums[..., -1] = -np.einsum("...i,...i", d_sums, attended)
+            d_affinity = d_sums @ values.mT
             d_affinity *= attention
-            d_queries = (d_affinity @ keys).reshape(read.shape)
-            d_values = (attention.mT @ d_summed.reshape(shape)).reshape(read.shape)
-            d_to_query += read.T @ d_queries
-            d_to_value += read.T @ d_values
-            d_read += (d_affinity.mT @ queries).reshape(read.shape)
-            d_read += d_queries @ to_query.T
-            d_read += d_values @ to_value.T
-            d_position += d_read.reshape(shape).sum(axis=0)
+            d_mapped = np.zeros_like(mapped)
+            np.matmul(d_affinity, read, out=d_mapped[:, first:, :width])
+            np.matmul(attention.mT, d_sums, out=d_mapped[..., width:])
+            d_mapped = d_mapped.reshape(-1, 2 * width)
+            d_to_query[:], d_to_value[:, :-1], _ = np.hsplit(read.reshape(-1, width).T @ d_mapped, [width, -1])
+            d_read = d_affinity.mT @ queries
+            d_read += (d_mapped @ maps.T).reshape(read.shape)
+            d_read[:, first:] += d_attended
+            d_read.sum(axis=0, out=d_position)
             cells = np.arange(embedding.size).reshape(embedding.shape).take(windows.inputs, axis=0)
             np.add.at(d_embedding.reshape(-1), cells.reshape(-1), d_read.reshape(-1))
-        return np.bincount(places // self.context, logs, len(windows.inputs))
-
-    def _predict(
-        self, layers: list[np.ndarray], hidden: np.ndarray, targets: np.ndarray, changes: list[np.ndarray] | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Log probabilities of ``targets``, which are sorted by class, and the gradient for ``hidden`` if asked."""
-        logs, d_hidden = np.zeros(len(targets), hidden.dtype), np.zeros_like(hidden)
-
-        def choose(layer: int, options: slice, rows: slice, right: np.ndarray) -> None:
-            odds = _exponentials(layers[layer][options] @ hidden[rows].T)
-            cells, totals = right * len(right) + np.arange(len(right)), odds.sum(axis=0)
-            chances = odds.take(cells) / totals
-            logs[rows] += np.log(chances)
-            if changes:
-                errors = np.divide(odds, totals, out=odds)
-                errors.put(cells, chances - 1)
-                changes[layer][options] += errors @ hidden[rows]
-                d_hidden[rows] += errors.T @ layers[layer][options]
-
-        classes = self.class_of.take(targets).astype(np.intp)
-        choose(0, slice(None), slice(None), classes)
-        within = targets - self.class_edges.take(classes)
-        bounds, edges = np.searchsorted(classes, np.arange(len(self.class_edges))).tolist(), self.class_edges.tolist()
-        for first, stop, low, high in zip(bounds, bounds[1:], edges, edges[1:]):
-            if first < stop and high - low > 1:
-                choose(1, slice(low, high), slice(first, stop), within[first:stop])
-        return logs, d_hidden
-
-
-def _exponentials(exponents: np.ndarray) -> np.ndarray:
-    """In place, and limited so that no sum of them overflows or vanishes."""
-    return np.exp(exponents.clip(-MAX_EXPONENT, MAX_EXPONENT, out=exponents), out=exponents)
+        logs = np.log(which_class.chances) + np.log(which_symbol.chances)
+        return np.bincount(places // (self.context - first), logs, len(read))
+
+
+class _Choices:
+    """Softmax choices, and the ``chances`` that they give the ``right`` options.
+
+    The ``hidden`` rows from ``bounds[n]`` to ``bounds[n + 1]`` choose among the rows of ``layer`` from ``edges[n]`` to
+    ``edges[n + 1]``. All these blocks of odds lie in one array.
+    """
+
+    def __init__(
+        self,
+        layer: np.ndarray,
+        edges: np.ndarray,
+        hidden: np.ndarray,
+        bounds: np.ndarray,
+        right: np.ndarray,
+        exp: Exponential,
+    ) -> None:
+        counts = np.diff(bounds)
+        starts = offsets(np.diff(edges) * counts)
+        self._layer, self._hidden = layer, hidden
+        self._odds, self._totals = np.empty(starts[-1], layer.dtype), np.empty(len(hidden), layer.dtype)
+        spans = zip(*(starmap(slice, pairwise(cuts.tolist())) for cuts in (edges, bounds, starts)), counts.tolist())
+        self._blocks = [(options, rows, self._odds[own].reshape(-1, n)) for options, rows, own, n in spans if n]
+        for options, rows, odds in self._blocks:
+            np.matmul(layer[options], hidden[rows].T, out=odds)
+        exp(self._odds)
+        for _, rows, odds in self._blocks:
+            np.add.reduce(odds, out=self._totals[rows])
+        corners = np.repeat(starts[:-1] - edges[:-1] * counts - bounds[:-1], counts)
+        self._cells = corners + right * np.repeat(counts, counts) + np.arange(len(hidden))
+        self.chances = self._odds.take(self._cells) / self._totals
+
+    def back(self, d_layer: np.ndarray) -> np.ndarray:
+        """Fill in the layer's gradient of minus the log chances, and give that of the hidden rows."""
+        self._odds.put(self._cells, (self.chances - 1) * self._totals)
+        d_hidden = np.empty_like(self._hidden)
+        for options, rows, errors in self._blocks:
+            errors /= self._totals[rows]
+            np.matmul(errors, self._hidden[rows], out=d_layer[options])
+            np.matmul(errors.T, self._layer[options], out=d_hidden[rows])
+        return d_hidden
 
 
 class Adam:

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil, log
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +17,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readmeter.llm.attention import Adam, Network, WindowPlan
+from readmeter.llm.attention import Adam, Network, WindowPlan, rough_exp
 from readmeter.llm.columns import row_key
 from readmeter.llm.subwords import encoder_for, share_tokenizer
 from readmeter.llm.tasks import Batches, from_binary, map_batches, slices, to_binary
 from readmeter.sources.scratch import materialise
 
 SLICE_BYTES = 2**22
+SLICE_IDS = 2**20
 SMOOTHING = 0.1
 CLASSES = 32
+MODELS_PER_SUM = 128
 
-# The phases of an epoch, as ranges out of 16 lots. Early ones are short, because tasks drift apart most at first.
-PHASES = ((0, 1), (1, 4), (4, 16))
+# The phases of an epoch, as ranges of lots. Early ones are short, because tasks drift apart most at first.
+LOTS = 16
+PHASES = ((0, 1), (1, 4), (4, LOTS))
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Settings:
 
 @dataclass(frozen=True)
 class Encoded:
-    """``rows`` of ``doc_id``, ``row_key`` and ``ids`` (32-bit words). Each ends in ``end_id``, the highest there is."""
+    """``rows`` of ``doc_id``, ``row_key`` and packed ``ids``. Each text ends in ``end_id``, the highest there is."""
 
     rows: DataFrame
     end_id: int
@@ -76,8 +78,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> Encoded:
 
     def encode(batches: Batches) -> Batches:
         for batch in slices(batches, "text", SLICE_BYTES):
-            ids = to_binary(*encoder_for(tokenizer.value).encode(batch["text"], end_id))
-            yield batch.drop_columns("text").append_column("ids", ids)
+            ids, edges = encoder_for(tokenizer.value).encode(batch["text"], end_id)
+            packed = to_binary(ids.astype(np.min_scalar_type(end_id)), edges)
+            yield batch.drop_columns("text").append_column("ids", packed)
 
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
     return Encoded(materialise(map_batches(texts, encode, "doc_id long, row_key long, ids binary")), end_id)
@@ -85,15 +88,19 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> Encoded:
 
 def train_attention_model(training: Encoded, settings: Settings = Settings()) -> AttentionModel:
     """Learn from all rows, repeated ones each time. Without any, the model gives every id the same probability."""
-    context = training.rows.sparkSession.sparkContext
+    context, splits = training.rows.sparkSession.sparkContext, training.rows.rdd.getNumPartitions()
     model = _untrained(_id_counts(training), settings)
     for number, (first, stop) in enumerate(PHASES * settings.epochs):
-        lot = F.pmod("row_key", F.lit(PHASES[-1][1]))
-        share = training.rows.where(lot.between(first, stop - 1)).select("ids").coalesce(context.defaultParallelism)
-        trained = map_batches(share, partial(_train, context.broadcast(model), number), "sums binary")
-        sums = trained.rdd.map(lambda row: np.frombuffer(row[0])).treeAggregate(np.zeros(1), add, add, depth=3)
-        if sums[0]:
-            model = replace(model, weights=(sums[1:] / sums[0]).astype(np.float32))
+        # Each task learns from about one split's worth of text, however large the corpus is.
+        tasks = max(context.defaultParallelism, ceil(splits * (stop - first) / LOTS))
+        share = training.rows.where(F.pmod("row_key", F.lit(LOTS)).between(first, stop - 1)).select("ids")
+        trained = map_batches(share.coalesce(tasks), partial(_train, context.broadcast(model), number), "sums binary")
+        while tasks > 1:
+            tasks = ceil(tasks / MODELS_PER_SUM)
+            trained = map_batches(trained.repartition(tasks), _add_up, "sums binary")
+        for (packed,) in trained.collect():
+            if (sums := np.frombuffer(packed))[0]:
+                model = replace(model, weights=(sums[1:] / sums[0]).astype(np.float32))
     return model
 
 
@@ -106,13 +113,20 @@ def attention_scores(texts: Encoded, model: AttentionModel) -> DataFrame:
     return map_batches(texts.rows, partial(_score, shared), "doc_id long, row_key long, n_subwords long, score double")
 
 
+def _unpacked(batches: Batches, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of about ``SLICE_IDS`` ids, each with those ids and the edges of its texts."""
+    id_type = np.min_scalar_type(end_id)
+    for batch in slices(batches, "ids", SLICE_IDS * id_type.itemsize):
+        yield batch, *from_binary(batch["ids"], id_type)
+
+
 def _id_counts(texts: Encoded) -> np.ndarray:
     size = texts.end_id + 1
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(size, np.int64)
-        for batch in slices(batches, "ids", SLICE_BYTES):
-            counts += np.bincount(from_binary(batch["ids"], np.uint32)[0], minlength=size)
+        for _, ids, _ in _unpacked(batches, size - 1):
+            counts += np.bincount(ids, minlength=size)
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial_counts = map_batches(texts.rows.select("ids"), count, "id long, count long")
@@ -143,24 +157,29 @@ def _train(shared: Broadcast, phase: int, batches: Batches) -> Batches:
     """A task's number of tokens, followed by its trained weights times that number."""
     model, settings = shared.value, shared.value.settings
     optimiser, chance, tokens = Adam(model.weights), np.random.default_rng([settings.seed, phase]), 0
-    for batch in slices(batches, "ids", SLICE_BYTES):
-        ids, edges = from_binary(batch["ids"], np.uint32)
+    for _, ids, edges in _unpacked(batches, len(model.symbol_of) - 1):
         symbols, plan = model.symbol_of.take(ids), WindowPlan.over(edges, settings.context, settings.context)
         for chosen in _steps(chance.permutation(len(plan.starts)), settings):
             gradient = np.zeros_like(model.weights)
-            model.network.log_likelihoods(optimiser.weights, plan.cut(symbols, chosen), gradient)
+            model.network.log_likelihoods(optimiser.weights, plan.cut(symbols, chosen), gradient, rough_exp)
             optimiser.step(gradient, settings.learning_rate / (1 + optimiser.steps / 100) ** 0.75)
         tokens += len(ids)
     yield pa.record_batch({"sums": [(tokens * np.append(1.0, optimiser.weights)).tobytes()]})
 
 
+def _add_up(batches: Batches) -> Batches:
+    total = sum((np.frombuffer(sums.as_py()) for batch in batches for sums in batch["sums"]), np.zeros(1))
+    yield pa.record_batch({"sums": [total.tobytes()]})
+
+
 def _score(shared: Broadcast, batches: Batches) -> Batches:
     model, settings = shared.value, shared.value.settings
-    for batch in slices(batches, "ids", SLICE_BYTES):
-        ids, edges = from_binary(batch["ids"], np.uint32)
+    for batch, ids, edges in _unpacked(batches, len(model.symbol_of) - 1):
         symbols, plan = model.symbol_of.take(ids), WindowPlan.over(edges, settings.context, settings.stride)
-        steps = _steps(np.arange(len(plan.starts)), settings)
-        logs = np.concatenate([model.network.log_likelihoods(model.weights, plan.cut(symbols, step)) for step in steps])
-        totals = np.bincount(plan.owners, logs) + np.add.reduceat(model.log_shares.take(ids), edges[:-1])
+        # Windows that skip the same places go together, so that nothing is computed for those.
+        order = np.argsort(plan.skipped, kind="stable")
+        steps = (plan.cut(symbols, chosen) for chosen in _steps(order, settings))
+        logs = np.concatenate([model.network.log_likelihoods(model.weights, step, exp=rough_exp) for step in steps])
+        totals = np.bincount(plan.owners[order], logs) + np.add.reduceat(model.log_shares.take(ids), edges[:-1])
         scored = batch.drop_columns("ids").append_column("n_subwords", pa.array(np.diff(edges)))
         yield scored.append_column("score", pa.array(totals / log(10)))

@@ -41,6 +41,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Ba
             length = min(max(fitting, 1), MAX_SLICE_ROWS)
             yield batch.slice(first, length)
             first += length
+        # Arrow would keep what the slices have freed, and NumPy can't use that.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from readmeter.llm import queries, unigram
-from readmeter.llm.attention import Network, WindowPlan, Windows
+from readmeter.llm.attention import Network, WindowPlan, Windows, rough_exp
 from readmeter.llm.lm_scoring import Settings, attention_scores, encode_texts, train_attention_model
 from readmeter.llm.tasks import offsets
 from readmeter.llm.unigram import unigram_scores
@@ -72,6 +72,11 @@ def test_the_gradient_equals_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-3)
 
 
+def test_the_rough_exponential_is_close():
+    exponents = np.linspace(-30, 30, 60_000, dtype=np.float32).reshape(3, -1)
+    assert rough_exp(exponents.copy()) == pytest.approx(np.exp(exponents), rel=0.03)
+
+
 def test_attention_learns_what_the_previous_token_alone_cannot_tell(spark):
     draw, colours = random.Random(3), ["red", "green", "blue", "pink"]
 
