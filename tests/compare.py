@@ -11,8 +11,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("visit_log", "late_log", "queue_payloads", "visit_messages", "visit_archive")
-
 # DuckDB's name for each Spark type.
 SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
@@ -52,9 +50,8 @@ def final_plan(frame: DataFrame) -> str:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
