@@ -78,6 +78,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_by_inner_product(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
 
 
+NEAREST_VECTORS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS components FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT asked.vec_id AS query_id, found.vec_id, list_dot_product(asked.components, found.components)::BIGINT AS score
+    FROM vectors asked JOIN vectors found ON asked.vec_id <> found.vec_id WHERE asked.vec_id % {QUERY_SPACING} = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= {NEIGHBOURS}
+"""
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the fifth of them marked ``held_out``."""
     docs, held_out = tables.documents(spark, data_dir), is_held_out("doc_id", LANGUAGE_FOLDS)
