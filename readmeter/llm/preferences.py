@@ -49,18 +49,14 @@ def format_preferences(
     Other columns are ignored, and empty tables give an empty result.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    part = F.floor(F.col("said.turn") / turns_per_part).alias("part")
+    turns = turns.withColumn("part", F.floor(F.col("said.turn") / turns_per_part))
     sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("said")))).alias(side) for side in SIDES]
-    first_change = F.array_position(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
-    parts = materialise(turns.groupBy("conv_id", part).agg(*sides).withColumn("first_change", first_change))
-
-    forks = parts.where(F.col("first_change") > 0).groupBy("conv_id").agg(F.min("part").alias("fork"))
-    common = (
-        F.when(F.col("part") > F.col("fork"), 0)
-        .when(F.col("part") == F.col("fork"), F.col("first_change") - 1)
-        .otherwise(F.size("chosen"))
-    )
-    split = join_per_key(parts, forks, ["conv_id"], "left").withColumn("prompt_turns", common.cast("int"))
+    forks = materialise(_early_forks(turns))
+    parts = join_per_key(turns.groupBy("conv_id", "part").agg(*sides), forks, ["conv_id"], "left", forks.count())
+
+    agreements = F.array_append(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
+    common = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.array_position(agreements, False) - 1)
+    split = parts.withColumn("prompt_turns", common.cast("int"))
 
     columns = [_render(F.slice("chosen", 1, F.col("prompt_turns")), template).alias("prompt")]
     for side in SIDES:
@@ -79,6 +75,19 @@ def _turns(rows: DataFrame, side: str) -> DataFrame:
     return rows.dropna(subset=["conv_id", "turn"]).select("conv_id", F.lit(side).alias("side"), said.alias("said"))
 
 
+def _early_forks(turns: DataFrame) -> DataFrame:
+    """The first part in which the sides differ, for the few conversations that have more parts after that ``fork``."""
+    is_one_sided = F.min("side") == F.max("side")
+    return (
+        turns.groupBy("conv_id", "part", F.xxhash64("said"))
+        .agg(F.when(is_one_sided, F.col("part")).alias("fork"))
+        .groupBy("conv_id")
+        .agg(F.min("fork").alias("fork"), F.max("part").alias("last_part"))
+        .where(F.col("fork") < F.col("last_part"))
+        .drop("last_part")
+    )
+
+
 def _rendered(turn: Column, template: ChatTemplate) -> Column:
     ending = F.lit(template.closing + template.between)
     return F.concat(F.lit(template.opening), turn["role"], F.lit(template.after_role), turn["text"], ending)
