@@ -120,17 +120,15 @@ def has_usual_layout(line: Column) -> Column:
     return _matches(line, "|".join(layouts))
 
 
-def read_line(line: Column) -> Column:
-    """What a line says, or null if it is not a JSON object.
+def parse_message(line: Column) -> Column:
+    """``parse_object`` for a line, with its metrics kept digit for digit."""
+    return let(_quote_metrics(line), parse_object)
 
-    The struct has ``message_type``, ``has_payload`` and one typed value per field, which is null unless the field
-    belongs to that type and is valid. Most lines have the producers' usual layout and are taken apart with string
-    functions, which is several times cheaper than parsing them. Only the others go through the JSON parser.
-    """
+
+def read_usual(line: Column) -> Column:
+    """``read_parsed`` for a line of the usual layout, by string functions that are several times cheaper."""
     is_create = line.startswith(_usual_opening(CREATE))
-    cut_out = F.when(is_create, _read_usual(line, CREATE)).otherwise(_read_usual(line, UPDATE))
-    message = let(_quote_metrics(line), parse_object)
-    return F.when(has_usual_layout(line), cut_out).otherwise(let(message, _read_parsed))
+    return F.when(is_create, _cut_out(line, CREATE)).otherwise(_cut_out(line, UPDATE))
 
 
 def _reading(message_type: Column, has_payload: Column, values: dict[Field, Column]) -> Column:
@@ -142,7 +140,7 @@ def _usual_opening(message_type: str) -> str:
     return f'{{"{TYPE_MEMBER}":"{message_type}","{PAYLOAD_MEMBER}":{{'
 
 
-def _read_usual(line: Column, message_type: str) -> Column:
+def _cut_out(line: Column, message_type: str) -> Column:
     """Walk a line of the usual layout from value to value. It is ASCII, so bytes can stand for characters."""
     raw = line.cast("binary")
     values = {}
@@ -169,8 +167,12 @@ def _quote_metrics(line: Column) -> Column:
     return F.regexp_replace(line, rf'("(?:{names})"\s*:\s*)({NUMBER_SHAPE})', '$1"$2"')
 
 
-def _read_parsed(message: Column) -> Column:
-    """Read each member through its text. Only a share may be an explicit null, which becomes NaN."""
+def read_parsed(message: Column) -> Column:
+    """What a parsed line says, or null if it was not a JSON object.
+
+    The struct has ``message_type``, ``has_payload`` and one typed value per field, which is null unless the field
+    belongs to that type and is valid. Only a share may be an explicit null, which becomes NaN.
+    """
     members = ", ".join(f"{field.member}: string" for field in FIELDS)
 
     def read(texts: Column) -> Column:

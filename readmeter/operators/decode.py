@@ -25,7 +25,9 @@ REASONS = (MALFORMED_JSON, MISSING_MESSAGE_TYPE, UNKNOWN_MESSAGE_TYPE, MISSING_P
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the message columns to each line, and a ``reason`` and ``detail`` that are null if it is valid."""
     wire.keep_last_repeated_name(lines.sparkSession)
-    read = lines.withColumn("_read", _read_line())
+    read = lines
+    for name, step in _reading_steps().items():
+        read = read.withColumn(name, step)
     # Passing the result through a generator keeps Spark from copying the parse into each filter that follows.
     judged = read.select(*lines.columns, F.inline(F.array(F.struct("_read", _problem().alias("_problem")))))
     return judged.select(*lines.columns, *(f"_read.{name}" for name in MESSAGE_COLUMNS), "_problem.*")
@@ -57,9 +59,18 @@ def reject_lines(lines: DataFrame) -> DataFrame:
 
 
 @cache
-def _read_line() -> Column:
-    """Built once, since a stream would otherwise rebuild this large expression for every batch."""
-    return wire.read_line(F.col("line"))
+def _reading_steps() -> dict[str, Column]:
+    """Most lines have the producers' usual layout, and only the others go through the JSON parser.
+
+    Spark analyses these steps much faster one by one than as a single expression. They are built once, since a stream
+    would otherwise rebuild them for every batch.
+    """
+    line, is_usual = F.col("line"), F.col("_is_usual")
+    return {
+        "_is_usual": wire.has_usual_layout(line),
+        "_parsed": F.when(~is_usual, wire.parse_message(line)),
+        "_read": F.when(is_usual, wire.read_usual(line)).otherwise(wire.read_parsed(F.col("_parsed"))),
+    }
 
 
 @cache
