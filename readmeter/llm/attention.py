@@ -99,7 +99,7 @@ class Network:
 
     def matrices(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of the symbol and position embeddings, the query and value maps, and the two output layers."""
-        return np.split(weights.reshape(-1, self.width), self._rows[1:-1])
+        return [weights.reshape(-1, self.width)[first:stop] for first, stop in pairwise(self._rows.tolist())]
 
     def initial_weights(self, shares: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict each symbol by its share alone. An output layer's last column is its bias."""
@@ -194,8 +194,9 @@ class _Choices:
         for options, rows, odds in self._blocks:
             np.matmul(layer[options], hidden[rows].T, out=odds)
         exp(self._odds)
+        ones = np.ones(len(layer), layer.dtype)
         for _, rows, odds in self._blocks:
-            np.add.reduce(odds, out=self._totals[rows])
+            np.matmul(ones[: len(odds)], odds, out=self._totals[rows])
         corners = np.repeat(starts[:-1] - edges[:-1] * counts - bounds[:-1], counts)
         self._cells = corners + right * np.repeat(counts, counts) + np.arange(len(hidden))
         self.chances = self._odds.take(self._cells) / self._totals
@@ -203,9 +204,9 @@ class _Choices:
     def back(self, d_layer: np.ndarray) -> np.ndarray:
         """Fill in the layer's gradient of minus the log chances, and give that of the hidden rows."""
         self._odds.put(self._cells, (self.chances - 1) * self._totals)
-        d_hidden = np.empty_like(self._hidden)
+        d_hidden, scales = np.empty_like(self._hidden), 1 / self._totals
         for options, rows, errors in self._blocks:
-            errors /= self._totals[rows]
+            errors *= scales[rows]
             np.matmul(errors, self._hidden[rows], out=d_layer[options])
             np.matmul(errors.T, self._layer[options], out=d_hidden[rows])
         return d_hidden

@@ -27,7 +27,7 @@ SLICE_BYTES = 2**22
 SLICE_IDS = 2**20
 SMOOTHING = 0.1
 CLASSES = 32
-MODELS_PER_SUM = 128
+MODELS_PER_SUM = 8
 
 # The phases of an epoch, as ranges of lots. Early ones are short, because tasks drift apart most at first.
 LOTS = 16

@@ -1,8 +1,9 @@
 """Subword ids from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, cycle
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from readmeter.llm.tasks import split_words
 
@@ -19,6 +21,10 @@ MAX_REMEMBERED_BYTES = 2**25
 WORDS_PER_CALL = 200
 SEPARATOR = "~"
 
+# The Latin, Greek and Cyrillic letters, and the punctuation that may follow them in a plain word.
+LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+STOPS = ".,;:!?"
+
 _PROBE = " It's  12.5\tkm,\r\nüber\x0b- -\x0c'll ~ go. "
 
 
@@ -28,6 +34,33 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
+class _PlainWords:
+    """Encodes words that match ``pattern`` with only the model of a tokenizer that marks the ends of words.
+
+    Normalising and splitting take more time than the model itself. For plain words they come down to replacing each
+    character, by a table that is read off the tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalise(text))]
+
+        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.letters = "".join(letter for letter in LETTERS if len(pieces(f"a{letter}a")) == 1)
+        self.pattern = f"^[{self.letters}]+[{STOPS}]?$"
+        self._table = {ord(sign): " " * (sign in STOPS) + "".join(pieces(sign)) for sign in self.letters + STOPS}
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        tokens = np.array([tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size())])
+        suffix = tokenizer.model.end_of_word_suffix
+        self._is_last, self._is_stop = np.strings.endswith(tokens, suffix), np.isin(tokens, [s + suffix for s in STOPS])
+
+    def encode(self, words: Sequence[str]) -> pa.ListArray:
+        ids = np.array(self._model.encode_batch_fast([" ".join(words).translate(self._table)])[0].ids, np.uint32)
+        ends_word = self._is_last[ids] & ~np.append(self._is_stop[ids[1:]], False)
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(ends_word) + 1).astype(np.int32), ids)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
@@ -47,6 +80,7 @@ class Encoder:
         self.by_word = len(self._separator) == 1 and self._ids(_PROBE) == word_by_word
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._plain = self._checked_shortcut()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the edges of each text. Null counts as empty."""
@@ -66,16 +100,32 @@ class Encoder:
         places = np.full(len(words) + 1, -1)
         places[found] = np.arange(len(found))
         new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(found) + np.arange(len(new))
-        new_words = words.take(new)
-        groups = batched(new_words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
-        all_words = pa.concat_arrays([self._known_words, new_words])
-        all_ids = pa.concat_arrays([self._known_ids, *map(self._together, groups)])
+        order, new_ids = self._learn(words.take(new))
+        places[new[order]] = len(found) + np.arange(len(new))
+        all_words = pa.concat_arrays([self._known_words, words.take(new[order])])
+        all_ids = pa.concat_arrays([self._known_ids, *new_ids])
         if all_words.nbytes + all_ids.nbytes <= MAX_REMEMBERED_BYTES:
             self._known_words, self._known_ids = all_words, all_ids
         return all_ids.take(places[:-1])
 
-    def _together(self, words: tuple[str, ...]) -> pa.ListArray:
+    def _learn(self, words: pa.Array) -> tuple[np.ndarray, list[pa.ListArray]]:
+        """An order of the words, plain ones first, and their ids in that order."""
+        texts, is_plain, ids = words.to_numpy(zero_copy_only=False), np.zeros(len(words), bool), []
+        if self._plain:
+            is_plain = pc.match_substring_regex(words, self._plain.pattern).to_numpy(zero_copy_only=False)
+            ids += map(self._plain.encode, batched(texts[is_plain], WORDS_PER_CALL))
+        ids += map(self._together, batched(texts[~is_plain], WORDS_PER_CALL))
+        return np.argsort(~is_plain, kind="stable"), ids
+
+    def _checked_shortcut(self) -> _PlainWords | None:
+        """The quick way for plain words, if it gives this tokenizer's own ids with every letter and every stop."""
+        if not (self._tokenizer.pre_tokenizer and getattr(self._tokenizer.model, "end_of_word_suffix", None)):
+            return None
+        plain = _PlainWords(self._tokenizer)
+        samples = [f"{letter}a{letter}{stop}" for letter, stop in zip(plain.letters, cycle(["", *STOPS]))]
+        return plain if plain.encode(samples) == self._each(samples) else None
+
+    def _together(self, words: Sequence[str]) -> pa.ListArray:
         """Encode many words in one call, with a mark after each. If a word yields the mark itself, go one by one."""
         ids = np.array(self._ids(f" {SEPARATOR} ".join((*words, ""))), np.uint32)
         is_mark = ids == self._separator[0]
@@ -84,7 +134,7 @@ class Encoder:
             return self._each(words)
         return pa.ListArray.from_arrays(np.append(0, marks - np.arange(len(words))).astype(np.int32), ids[~is_mark])
 
-    def _each(self, texts: list[str] | tuple[str, ...]) -> pa.ListArray:
+    def _each(self, texts: Sequence[str]) -> pa.ListArray:
         return pa.array([np.array(self._ids(text), np.uint32) for text in texts], self._known_ids.type)
 
     def _ids(self, text: str) -> list[int]:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from readmeter.llm import queries
 from readmeter.llm.grammar import MIN_USES, compress
-from readmeter.llm.subwords import DEFAULT_TOKENIZER, Encoder
+from readmeter.llm.subwords import DEFAULT_TOKENIZER, LETTERS, STOPS, Encoder
 from readmeter.llm.token_shards import read_token_shards, write_token_shards
 from readmeter.session import configured
 from tests.compare import assert_rows, rows_of
@@ -66,6 +66,14 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, by_word):
             assert ids[start:end].tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def test_plain_words_get_the_same_ids_from_the_model_alone():
+    encoder, draw = Encoder(definition()), random.Random(3)
+    words = ["".join(draw.choices([*LETTERS, *"aeiouST" * 99], k=draw.randint(1, 7))) for _ in range(30_000)]
+    text = " ".join(word + "".join(draw.choices(STOPS, k=draw.randrange(3))) for word in words)
+    assert encoder._plain is not None
+    assert encoder.encode(pa.array([text]), 2)[0].astype("<u4").tobytes() == next(stream_of([(1, text)]))[2]
+
+
 def test_odd_rows_come_back_whole_in_order_and_by_range(spark, tmp_path):
     draw = random.Random(2)
     texts = [*ODD_TEXTS, prose(draw, 60_000), *(prose(draw, 80) for _ in range(60))]
