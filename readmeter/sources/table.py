@@ -105,17 +105,20 @@ class Table:
         if labels and rows.schema.simpleString() != (stored := self._stored_schema().simpleString()):
             raise ValueError(f"The table at {self.path} holds {stored}, not {rows.schema.simpleString()}.")
         folder = f"{len(labels):08d}-{uuid4().hex[:12]}"
-        target, placed = f"{self.path}/{folder}", rows
-        if self._partition is not None:
+        target, partitions = f"{self.path}/{folder}", [UNPARTITIONED]
+        if self._partition is None:
+            rows.write.parquet(target)
+        else:
             # Rebalancing puts small partitions into one file and spreads a large one over many tasks.
             placed = rows.withColumn("_part", self._partition.cast("bigint")).hint("rebalance", "_part")
             placed = placed.sortWithinPartitions("_part").withColumn("_version", F.concat(F.lit(folder), "_part"))
-        placed.write.parquet(target)
+            placed.write.parquet(target)
+            partitions = self.partitions_of(self.spark.read.schema(rows.schema).parquet(target))
         receipt = {
             "label": label or folder,
             "folder": folder,
             "schema": rows.schema.jsonValue(),
-            "partitions": self.partitions_of(self.spark.read.schema(rows.schema).parquet(target)),
+            "partitions": partitions,
             "replaces": sorted(replaces),
         }
         if len(labels) % RECEIPTS_PER_SUMMARY == 0:
