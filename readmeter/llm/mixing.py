@@ -2,18 +2,22 @@
 
 Words are summed per source, the word budget is shared out by weight, and a source's target over its size is its
 repetition rate. Each document then appears ``floor(rate)`` times, and once more if a hash of its id falls below the
-rate's fraction. The corpus is read twice and not shuffled, unless there are too many sources to broadcast.
+rate's fraction. A few long documents can throw such a draw far off, so each source uses the one of several seeds
+that lands nearest its target. The corpus is read twice and not shuffled, unless there are too many sources to
+broadcast.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readmeter.llm.columns import spare_name, word_count
 from readmeter.llm.joins import attach, with_total_before
 from readmeter.sources.scratch import materialise
 
+ATTEMPTS = 32
+
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give each ``source`` of ``docs``, in code point order with null last, the next ``weight`` of a repeating list."""
@@ -31,9 +35,13 @@ def source_targets(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_
     are full, the mix stays smaller than asked. A source without words or without a positive weight gets nothing, and
     repeated weights add up.
     """
+    return _targets(docs.select("source", word_count("text").alias("size")), weights, share, max_repeats)
+
+
+def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: float) -> DataFrame:
     if share < 0 or max_repeats <= 0:
         raise ValueError("The share must not be negative, and max_repeats must be positive.")
-    counted = docs.select("source", F.lit(1).alias("documents"), word_count("text").alias("source_size"))
+    counted = sized.select("source", F.lit(1).alias("documents"), F.col("size").alias("source_size"))
     weighted = weights.select("source", F.col("weight").cast("double"))
     sources = materialise(
         counted.unionByName(weighted, allowMissingColumns=True)
@@ -71,32 +79,60 @@ def mix_sources(
     max_repeats: float = 3.0,
     seed: int = 0,
     details: str | None = None,
+    attempts: int = ATTEMPTS,
 ) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text``, ``source``, ...), each as often as the mix takes it.
 
-    See ``source_targets`` for the weights. A null source is a source of its own, and a null text has no words. The
+    See ``source_targets`` for the weights. A null source is a source of its own, and a null text has no words. A
     draw depends only on the seed and the id (the text, where the id is null), so reruns agree and repeated rows are
     taken equally often. Other columns pass through, and an empty table gives an empty mix.
 
+    Each source is drawn ``attempts`` times, and the draw nearest its target counts; of equally near ones, the first.
+    That shifts the chance of a document that holds much of its source. With one attempt, every chance is exactly the
+    rate's fraction, and the totals scatter more.
+
     With ``details``, a struct of that name is added or replaced: the document's ``size``, its source's
-    ``source_size`` and ``target``, and which ``copy`` of how many ``copies`` the row is. Documents that the mix
-    leaves out are then listed too, as copy 0 of 0.
+    ``source_size``, ``target``, ``rate`` and ``attempt``, and which ``copy`` of how many ``copies`` the row is.
+    Documents that the mix leaves out are then listed too, as copy 0 of 0.
     """
-    plans = source_targets(docs, weights, share, max_repeats).select(
-        F.col("source").alias("key"),
-        F.struct("source_size", "target", "rate").alias("fact"),
-        F.col("documents").alias("rows"),
-    )
+    if attempts < 1:
+        raise ValueError("There must be at least one attempt.")
+    lot = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), "text"))
+    lots = materialise(docs.select("source", word_count("text").alias("size"), lot.alias("lot")))
+    plans = _with_best_attempt(_targets(lots, weights, share, max_repeats), lots, attempts)
     plan, copy = spare_name(docs, "_plan"), spare_name(docs, "_copy")
-    identity = F.coalesce(F.col("doc_id").cast("string"), "text")
-    planned = attach(docs, F.col("source"), plans, plan, spread_by=identity, extra_bytes=F.octet_length("key"))
+    planned = _with_plan(docs, plans, plan, lot)
 
-    rate = F.col(plan)["rate"]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2.0**53
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+    copies = _copies(F.col(plan)["rate"], lot, F.col(plan)["attempt"])
     numbers = F.explode(F.sequence(F.least(copies, F.lit(1)), copies))
     if details is None:
         return planned.withColumn(copy, numbers).where(F.col(copy) > 0).drop(plan, copy)
     sized = planned.withColumn(plan, F.col(plan).withField("size", word_count("text")).withField("copies", copies))
     numbered = sized.withColumn(copy, numbers)
     return numbered.withColumn(details, F.col(plan).withField("copy", F.col(copy))).drop(plan, copy)
+
+
+def _with_plan(rows: DataFrame, plans: DataFrame, name: str, lot: Column) -> DataFrame:
+    """Add the struct ``name`` with what ``plans`` says about each row's source."""
+    fact = F.struct(*plans.drop("source", "documents").columns)
+    facts = plans.select(F.col("source").alias("key"), fact.alias("fact"), F.col("documents").alias("rows"))
+    return attach(rows, F.col("source"), facts, name, spread_by=lot, extra_bytes=F.octet_length("key"))
+
+
+def _copies(rate: Column, lot: Column, attempt: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(lot, attempt), 11) / 2.0**53
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+
+
+def _with_best_attempt(targets: DataFrame, lots: DataFrame, attempts: int) -> DataFrame:
+    """Add the ``attempt`` that takes the number of words nearest each source's target. No text is read for this."""
+    attempt = F.col("attempt")
+    taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("lot"), attempt))
+    return (
+        _with_plan(lots, targets, "plan", F.col("lot"))
+        .select(*lots.columns, "plan.*", F.explode(F.sequence(F.lit(1), F.lit(attempts))).alias("attempt"))
+        .groupBy("source", "source_size", "target", "rate", attempt)
+        .agg(F.count("*").alias("documents"), F.abs(taken - F.col("target")).alias("miss"))
+        .groupBy(*targets.columns)
+        .agg(F.min(F.struct("miss", attempt))["attempt"].alias("attempt"))
+    )

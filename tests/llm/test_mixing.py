@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import cycle
 from math import floor
@@ -36,6 +37,23 @@ def test_copies_are_the_floor_of_the_rate_and_one_more_by_chance(spark, large_da
         assert sum(copies[doc_id] for doc_id in ids) / len(ids) == pytest.approx(rate, abs=0.03)
 
 
+def test_small_sources_of_uneven_documents_land_near_their_targets(spark):
+    draw = random.Random(1)
+    rows = [(number, "w " * round(draw.lognormvariate(4, 1)), f"s{number % 12}") for number in range(720)]
+    docs = table(spark, rows, DOCS)
+
+    def misses(**options):
+        mixed = mix_sources(docs, cycled_weights(docs, (5, 2, 1)), details="mix", **options)
+        shares = Counter()
+        for source, mix in rows_of(mixed.select("source", "mix")):
+            shares[source] += mix["size"] * (mix["copy"] > 0) / mix["target"]
+        return [abs(share - 1) for _, share in sorted(shares.items())]
+
+    best, single = misses(), misses(attempts=1)
+    assert len(best) == 12 and max(best) < 0.05 < 0.2 < max(single)
+    assert all(one <= other + 1e-9 for one, other in zip(best, single))
+
+
 def test_odd_rows_and_other_columns(spark):
     rows = [(1, None, None), (None, "a", None), (2, "", None), (3, "b", None), (3, "b", None), (4, "c d e", "other")]
     docs = with_extras(table(spark, rows, DOCS), "rate", "_plan", "_copy", "_key", "key")
