@@ -7,9 +7,10 @@ storage, and only counts and sums are fetched to decide when to stop.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readmeter.operators.skew import join_per_key
+from readmeter.operators.skew import join_per_key, join_salted, min_piece_rows
 from readmeter.sources.scratch import materialise
 
+MAX_HUBS = 4096
 RANK_STEPS_PER_WRITE = 6
 # Modularity counts as having stopped rising when it gains less than this.
 MODULARITY_TOLERANCE = 1e-6
@@ -19,29 +20,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by a row ``(a, b)``: its ``component``'s smallest node, and its ``size``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014). They never add edges and shorten long chains geometrically.
+    (2014). They never add edges and shorten long chains geometrically. A large component ends as one star, so the
+    joins salt its hubs.
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     pairs = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialise(pairs.where(high != low).distinct())
-    while not _are_stars(edges):
+    # As the edges never grow in number, at most MAX_HUBS nodes can ever have more of them than this.
+    hub_degree = max(min_piece_rows(links.sparkSession), 2 * edges.count() // MAX_HUBS)
+    are_stars, hubs = _shape(edges, hub_degree)
+    while not are_stars:
         least_of_low = edges.groupBy(high.alias("low")).agg(F.min("low").alias("least"))
-        lifted = join_per_key(edges, least_of_low, ["low"], "left").select(high, F.coalesce(least, low).alias("low"))
-        lifted = lifted.distinct()
-        gathered = join_per_key(lifted, lifted.groupBy("high").agg(F.min("low").alias("least")), ["high"])
+        lifted = join_salted(edges, least_of_low, "low", hubs, "high", "left")
+        lifted = lifted.select(high, F.coalesce(least, low).alias("low")).distinct()
+        gathered = join_salted(lifted, lifted.groupBy("high").agg(F.min("low").alias("least")), "high", hubs, "low")
         rewired = gathered.select(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
         edges = materialise(rewired.distinct())
+        are_stars, hubs = _shape(edges, hub_degree)
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    leaves = join_per_key(edges, sizes, ["low"])
+    leaves = join_salted(edges, sizes, "low", hubs, "high")
     return leaves.unionByName(sizes.withColumn("high", low)).select(high.alias("node"), low.alias("component"), "size")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
+def _shape(edges: DataFrame, hub_degree: int) -> tuple[bool, list]:
+    """Whether every node with a smaller neighbour has no other neighbour, and the nodes above ``hub_degree``."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    unsettled = F.count_if((F.col("is_high") == 1) & (F.col("degree") > 1))
+    return degrees.agg(unsettled == 0, F.collect_list(F.when(F.col("degree") > hub_degree, F.col("node")))).first()
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:

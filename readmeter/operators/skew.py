@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from readmeter.sources.scratch import checkpoint
@@ -37,6 +37,24 @@ def join_per_key(
     return rows.join(facts, same_key, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, facts: DataFrame, key: str, hot_values: Sequence, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``join_per_key`` that deals the rows of known ``hot_values`` over all tasks, even without adaptive execution."""
+    if not hot_values:
+        return join_per_key(rows, facts, [key], how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(*hot_values), PIECES_PER_PARTITION * tasks).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_per_key(salted, copies, [key, "_salt"], how).drop("_salt")
+
+
+def min_piece_rows(spark: SparkSession) -> int:
+    """The fewest rows for which a piece of a hot key is worth its own task in this session."""
+    return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
+
+
 def with_keys_in(rows: DataFrame, wanted: DataFrame, wanted_count: int) -> DataFrame:
     """The ``rows`` that match a row of ``wanted`` in all its columns. It has at most ``wanted_count``, with repeats."""
     keys = wanted if wanted_count <= MAX_BROADCAST_ROWS else wanted.distinct()
@@ -126,7 +144,7 @@ def _cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
     settings = rows.sparkSession.conf
     size = like.count()
     pieces = min(
-        size // int(settings.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS))),
+        size // min_piece_rows(rows.sparkSession),
         PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
         MAX_PIECES,
     )

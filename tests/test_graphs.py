@@ -6,7 +6,9 @@ import pytest
 
 from readmeter import plans
 from readmeter.operators.graphs import communities, connected_components, page_rank
+from readmeter.operators.skew import MIN_PIECE_ROWS, MIN_PIECE_ROWS_SETTING
 from readmeter.plans.relations import NEXT_DOCUMENT_FLOWS_SQL
+from readmeter.session import configured
 from tests.brute_force import grouped
 from tests.compare import assert_rows, connect, rows_of
 from tests.made_up import frame
@@ -34,13 +36,15 @@ def assert_ranks(scores, expected):
     assert sum(score for _, score in scores) == pytest.approx(1)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("hub_degree", [8, MIN_PIECE_ROWS])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, hub_degree):
     chain = random.Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (401, 402), (402, 400), (400, 401)]
     links += [(401, 402), (450, 450)]
     expected = [(node, 0, 300) for node in chain] + [(node, 500, 201) for node in [999, *range(500, 700)]]
     expected += [(node, 400, 3) for node in (400, 401, 402)]
-    assert_rows(connected_components(frame(spark, links, "a int, b int")), expected)
+    with configured(spark, {MIN_PIECE_ROWS_SETTING: str(hub_degree)}):
+        assert_rows(connected_components(frame(spark, links, "a int, b int")), expected)
 
 
 def test_ranks_of_a_graph_with_a_trap_a_dead_end_and_a_lone_node(spark):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readmeter.operators import skew
-from readmeter.operators.skew import join_per_key, with_previous, with_running
+from readmeter.operators.skew import join_per_key, join_salted, with_previous, with_running
 from readmeter.session import configured
 from tests.brute_force import grouped
 from tests.compare import assert_rows, final_plan
@@ -69,3 +69,13 @@ def test_only_facts_of_a_known_small_size_are_broadcast(spark, fact_count, is_br
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = join_per_key(spark.range(100), spark.range(10), ["id"], fact_count=fact_count)
         assert ("Broadcast" in final_plan(joined)) == is_broadcast
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
+    keyed = spark.range(6000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    facts = spark.range(3000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("fact"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_salted(keyed, facts, "key", [0], "id", "left")
+        assert_rows(joined, join_per_key(keyed, facts, ["key"], "left"))
+        loads = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert loads.agg(F.max("count")).first()[0] < 1500
