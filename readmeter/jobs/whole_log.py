@@ -7,12 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import utc_day
+from readmeter.functions.clock import micros, utc_day
 from readmeter.jobs.outputs import publish_by_day, republish_day
 from readmeter.operators.decode import accepted, classify_lines, rejected, without_valid_text
 from readmeter.operators.reports import summary_lines
-from readmeter.operators.sessions import DEFAULT_RULE, SessionRule, build_visits
-from readmeter.operators.summaries import summarise_built_visits, summarise_messages
+from readmeter.operators.sessions import (
+    DEFAULT_RULE,
+    VISIT_STATE,
+    SessionRule,
+    merge_sessions,
+    merge_slots,
+    message_spans,
+    visits_of,
+)
+from readmeter.operators.summaries import summarise_built_visits
 from readmeter.sources.files import Folder
 from readmeter.sources.logs import fixed_splits, number_lines, pack_seq, read_log, unpack_seq
 from readmeter.sources.published import publish
@@ -29,10 +37,28 @@ def checked_messages(lines: DataFrame, output: str, rejects: str = "rejects") ->
         yield accepted(classified)
 
 
+@contextmanager
+def checked_visits(lines: DataFrame, output: str, rule: SessionRule, rejects: str = "rejects") -> Iterator[DataFrame]:
+    """Like ``checked_messages``, but hand over the visits, and keep only about one row for each in the meantime.
+
+    Rejects pass through the merging of messages as keys of their own. Equal ones are counted per task and put back.
+    """
+    is_bad = F.isnotnull("reason")
+    record = F.struct(*lines.columns, "reason", "detail")
+    own_keys = {"_reject": F.when(is_bad, record), "_task": F.when(is_bad, F.spark_partition_id())}
+    keys = ["visit_id", *own_keys]
+    spans = message_spans(classify_lines(lines).withColumns(own_keys), rule.stamp(), keys)
+    merged = merge_slots(spans.select(*VISIT_STATE, *own_keys), rule.gap, keys, F.count("*").cast("int").alias("lines"))
+    with cached(merged.select(*VISIT_STATE, "_reject", "lines")) as kept:
+        bad = kept.where(F.isnotnull("_reject")).select("_reject", F.explode(F.array_repeat(F.lit(True), "lines")))
+        publish(rejected(bad.select("_reject.*")), output, rejects)
+        yield visits_of(merge_sessions(kept.where(F.isnull("_reject")), micros(rule.gap)))
+
+
 def publish_summaries(lines: DataFrame, output: str, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Replace the tables ``summaries`` and ``rejects`` with those of ``lines``, and read the summaries back."""
-    with checked_messages(lines, output) as messages:
-        return publish_by_day(summarise_messages(messages, rule), output)
+    with checked_visits(lines, output, rule) as visits:
+        return publish_by_day(summarise_built_visits(visits, rule), output)
 
 
 def publish_summary_lines(lines: DataFrame, output: str, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
@@ -40,8 +66,8 @@ def publish_summary_lines(lines: DataFrame, output: str, rule: SessionRule = DEF
     target = f"{output}/lines"
     if Folder(lines.sparkSession, output).has("lines"):
         raise FileExistsError(f"{target} already exists.")
-    with checked_messages(lines, output) as messages:
-        summary_lines(summarise_messages(messages, rule)).write.text(target)
+    with checked_visits(lines, output, rule) as visits:
+        summary_lines(summarise_built_visits(visits, rule)).write.text(target)
     return lines.sparkSession.read.text(target).toDF("line")
 
 
@@ -61,6 +87,6 @@ def backfill(lines: DataFrame, output: str, day: date, rule: SessionRule = DEFAU
         raise FileNotFoundError(f"There is no summary table to backfill in {output}.")
     if Folder(lines.sparkSession, f"{output}/summaries").has(RECEIPT_FOLDER):
         raise ValueError(f"The summaries in {output} are kept current by loads or a stream; merge the lines instead.")
-    with checked_messages(lines, output, "backfill-rejects") as messages:
-        visits = build_visits(messages, rule).where(utc_day("created_at") == F.lit(day))
-        return republish_day(summarise_built_visits(visits, rule), output, day)
+    with checked_visits(lines, output, rule, "backfill-rejects") as visits:
+        of_day = visits.where(utc_day("created_at") == F.lit(day))
+        return republish_day(summarise_built_visits(of_day, rule), output, day)

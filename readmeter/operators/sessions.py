@@ -104,9 +104,9 @@ def merged_measures(spans: DataFrame) -> list[Column]:
     return [merge(name).alias(name) for name, merge in MEASURES.items() if name in spans.columns]
 
 
-def merge_slots(spans: DataFrame, gap: timedelta, keys: Sequence[str] = ("visit_id",)) -> DataFrame:
-    """One span per key and ``slot`` in which spans start."""
-    return spans.groupBy(*keys, slot_of(F.col("first_stamp"), gap).alias("slot")).agg(*merged_measures(spans))
+def merge_slots(spans: DataFrame, gap: timedelta, keys: Sequence[str] = ("visit_id",), *extra: Column) -> DataFrame:
+    """One span per key and ``slot`` in which spans start, with any ``extra`` aggregates."""
+    return spans.groupBy(*keys, slot_of(F.col("first_stamp"), gap).alias("slot")).agg(*merged_measures(spans), *extra)
 
 
 def with_session(slots: DataFrame, gap_micros: Column | int, keys: Sequence[str] = ("visit_id",)) -> DataFrame:

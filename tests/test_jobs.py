@@ -35,6 +35,15 @@ def test_publishing_twice_leaves_no_duplicates(spark, tmp_path):
     assert_rows(rejects.select("seq", "raw_line", "reason"), brute_force.rejects_of(log))
 
 
+def test_equal_rejects_are_all_published(spark, tmp_path):
+    # All lines but the first are made-up junk. The last kind names the same visit as the first.
+    good = as_line(create("10:00"))
+    bad = [None] * 40 + ["not json"] * 3 + [good.replace("userId", "user")] * 2
+    lines = frame(spark, [(line,) for line in [good, *bad]], "line string").repartition(3)
+    assert_rows(publish_summaries(lines, str(tmp_path)), [summary("10:00", 1, 1, 0, 0)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejects").select("raw_line"), [(line,) for line in bad])
+
+
 def test_a_reject_from_a_file_says_where_it_stood(spark, tmp_path):
     # The second line is made-up junk.
     (tmp_path / "monday.log").write_text(f"{as_line(create('10:00'))}\nnot json\n")
