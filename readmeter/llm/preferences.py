@@ -34,7 +34,18 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """One row per ``conv_id`` of two tables of turns (``conv_id``, ``turn``, ``role``, ``text``).
+    """``format_sided_turns`` for sides that are stored apart, each as ``conv_id``, ``turn``, ``role`` and ``text``."""
+    one, other = (
+        rows.select("conv_id", F.lit(side).alias("side"), "turn", "role", "text")
+        for side, rows in zip(SIDES, (chosen, rejected))
+    )
+    return format_sided_turns(one.union(other), template, turns_per_part)
+
+
+def format_sided_turns(
+    rows: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """One row per ``conv_id`` of a table of turns (``conv_id``, ``side``, ``turn``, ``role``, ``text``).
 
     The columns are ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, then ``chosen`` and ``rejected``, each with a
     ``_mask`` of ``(start, end)`` spans in code points, and ``is_usable``: whether both masks mark something. The
@@ -44,15 +55,13 @@ def format_preferences(
     texts of a conversation's parts, joined in order, are its whole texts; a mask counts within its own part.
 
     Turns are common if number, role and text agree. A null text counts as empty and a null role as ``unknown``; a row
-    without id or number belongs nowhere and is left out. Repeated rows count once, and rival turns of one number are
-    ordered by role and text. Equal conversations are all prompt, and one that is missing on a side has no prompt.
-    Other columns are ignored, and empty tables give an empty result.
+    without id, number or one of the ``SIDES`` belongs nowhere and is left out. Repeated rows count once, and rival
+    turns of one number are ordered by role and text. Equal conversations are all prompt, and one that is missing on a
+    side has no prompt. Other columns are ignored, and an empty table gives an empty result.
     """
-    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    turns = turns.withColumn("part", F.floor(F.col("said.turn") / turns_per_part))
-    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("said")))).alias(side) for side in SIDES]
+    turns = _turns(rows).withColumn("part", F.floor(F.col("said.turn") / turns_per_part))
     forks = materialise(_early_forks(turns))
-    parts = join_per_key(turns.groupBy("conv_id", "part").agg(*sides), forks, ["conv_id"], "left", forks.count())
+    parts = join_per_key(_both_sides(turns), forks, ["conv_id"], "left", forks.count())
 
     agreements = F.array_append(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
     common = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.array_position(agreements, False) - 1)
@@ -66,13 +75,28 @@ def format_preferences(
     return split.select("conv_id", "part", "prompt_turns", *columns).withColumn("is_usable", is_usable)
 
 
-def _turns(rows: DataFrame, side: str) -> DataFrame:
+def _turns(rows: DataFrame) -> DataFrame:
     said = F.struct(
         F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return rows.dropna(subset=["conv_id", "turn"]).select("conv_id", F.lit(side).alias("side"), said.alias("said"))
+    placed = rows.dropna(subset=["conv_id", "turn"]).where(F.col("side").isin(*SIDES))
+    return placed.select("conv_id", "side", said.alias("said"))
+
+
+def _both_sides(turns: DataFrame) -> DataFrame:
+    """The sorted turns of either side of each part.
+
+    The sides name their turns by hash, so a turn that a task finds on both is shuffled only once.
+    """
+    names = [F.collect_set(F.when(F.col("side") == side, F.xxhash64("said"))).alias(side) for side in SIDES]
+    parts = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("turns"), *names)
+
+    def turns_of(side: str) -> Column:
+        return F.filter("turns", lambda turn: F.array_contains(side, F.xxhash64(turn))).alias(side)
+
+    return parts.select("conv_id", "part", *map(turns_of, SIDES))
 
 
 def _early_forks(turns: DataFrame) -> DataFrame:

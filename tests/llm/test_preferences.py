@@ -3,7 +3,7 @@
 import random
 from os.path import commonprefix
 
-from readmeter.llm.preferences import ChatTemplate, format_preferences
+from readmeter.llm.preferences import ChatTemplate, format_preferences, format_sided_turns
 from tests.brute_force import grouped
 from tests.compare import rows_of
 from tests.llm.corpus import table, with_extras
@@ -46,6 +46,15 @@ def test_odd_rows(spark):
     assert formatted(spark, [], []) == []
 
 
+def test_both_sides_in_one_table(spark):
+    rows = [(1, 0, "user", "Hi", side) for side in ("chosen", "rejected")]
+    rows += [(1, 1, "assistant", "Hello", "chosen"), (1, 1, "assistant", "No", "rejected")]
+    rows += [(1, 2, "user", "lost", None), (2, 0, "user", "lost", "draft")]
+    turns = with_extras(table(spark, rows, f"{TURNS}, side string"), "turns", "said", "part").coalesce(1)
+    pairs = format_sided_turns(turns, SHORT).select("conv_id", "prompt", "chosen", "rejected", "is_usable")
+    assert rows_of(pairs) == [(1, "<user:Hi>|", "<assistant:Hello>|", "<assistant:No>|", True)]
+
+
 def test_the_parts_of_long_conversations_join_up_to_the_whole(spark):
     draw = random.Random(1)
     chosen = [(n, turn, ("user", "assistant")[turn % 2], f"t{turn}") for n in range(40) for turn in range(n + 1)]
