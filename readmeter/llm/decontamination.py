@@ -4,7 +4,8 @@ Items are sorted into size classes. For each class in use, windows a little shor
 whole document, and each window gets a SimHash of its words. An item's own windows are filed at every offset, and
 the documents' windows advance by no more than that slack, so a verbatim copy always holds a filed window exactly. A
 lightly edited copy most likely holds one within the Hamming radius. Each hit says where the item would begin, and the
-passage of the item's length from there is compared with it exactly.
+passage of the item's length from there is compared with it exactly. A document's first and last windows are always
+taken, so a copy that either end of the document cuts short is found too, as long as a window's width of it is left.
 
 The documents are scanned without a shuffle. Only the passages behind the hits are moved.
 """
@@ -91,9 +92,13 @@ def _pieces(items: DataFrame) -> DataFrame:
 
 
 def _windows(rows: DataFrame, step: Column, widest: int) -> DataFrame:
-    """A row with its place ``at`` and its ``fingerprint`` for every ``step``-th window of ``width`` hashes."""
+    """A row with its place ``at`` and its ``fingerprint`` for every ``step``-th window of ``width`` hashes.
+
+    The window that ends at the last word is always among them, wherever the steps fall.
+    """
     last = F.size("hashes") - F.col("width")
-    placed = rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, step))))
+    places = F.array_union(F.sequence(F.lit(0), last, step), F.array(last))
+    placed = rows.withColumn("at", F.explode(F.when(last >= 0, places)))
     return simhash.with_fingerprint(placed, F.slice("hashes", F.col("at") + 1, F.col("width")), widest)
 
 

@@ -1,6 +1,8 @@
 import random
 import re
 from collections import Counter
+from itertools import product
+from math import ceil
 
 from pyspark.sql import functions as F
 
@@ -64,6 +66,19 @@ def test_a_verbatim_item_of_any_length_is_found_at_any_place(spark, large_data_p
     assert_rows(leaks, [(100 * length + start, length, 1.0, start) for length, _, start in places])
 
 
+def test_an_item_cut_short_by_either_end_of_a_document_is_found_at_any_place(spark):
+    draw = random.Random(7)
+    items, docs = [(length, prose(draw, length)) for length in (9, 14, 19, 29, 39, 59, 79, 96)], []
+    for length, text in items:
+        words, fewest = text.split(), 4 + ceil(4 * (length - 4) / 5)
+        for kept, others in product((fewest - 1, fewest, fewest + 2), range(17)):
+            docs.append((len(docs), " ".join([prose(draw, others), *words[:kept]])))
+            docs.append((len(docs), " ".join([*words[-kept:], prose(draw, others)])))
+    expected = list(brute_force(docs, items))
+    assert len(expected) == 2 * len(docs) // 3
+    assert_rows(find_leaks(table(spark, docs), table(spark, items, ITEMS)).drop("row_key", "start"), expected)
+
+
 def test_edited_and_partial_items_are_judged_by_weighted_shingles(spark):
     draw = random.Random(4)
     words, refrain = prose(draw, 70).split(), "la di da " * 6
