@@ -5,15 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from readmeter.operators import sketches
 from readmeter.operators.audiences import similar_audiences
 from readmeter.sources.datasets import message_feed, visit_archive
-from readmeter.sources.scratch import new_folder
-from readmeter.sources.table import Table
+from readmeter.sources.scratch import materialise
 
 
 def approx_uniques_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readers per article and hour, day and week, answered from a stored table of hourly sketches alone."""
-    stored = Table(spark, new_folder(spark, "reader-sketches"))
-    stored.replace(sketches.reader_sketches(visit_archive(spark, data_dir)))
-    return sketches.uniques_from_sketches(stored.read())
+    stored = materialise(sketches.reader_sketches(visit_archive(spark, data_dir)))
+    return sketches.uniques_from_sketches(stored)
 
 
 def approx_engaged_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from readmeter import plans
+from readmeter.operators.sketches import uniques_from_sketches
+from readmeter.sources import scratch
 from readmeter.sources.datasets import message_feed, visit_archive
 from tests.brute_force import grouped, hour_of
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +48,14 @@ def test_uniques_from_stored_sketches(spark, folder):
     assert all(abs(row[3] - exact[row[:3]]) <= max(1, 0.05 * exact[row[:3]]) for row in estimates)
 
 
+def test_the_stored_sketches_are_a_plain_parquet_folder(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    uniques = plans.approx_uniques_rollup(spark, awkward_dir)
+    (stored,) = tmp_path.iterdir()
+    assert not [entry.name for entry in stored.iterdir() if entry.is_dir()]
+    assert_rows(uniques_from_sketches(spark.read.parquet(str(stored))), uniques)
+
+
 def test_quantiles_are_within_one_percent_in_rank(spark, folder):
     rows = rows_of(visit_archive(spark, folder).select("document_id", "engaged_seconds"))
     values = {document: sorted(row[1] for row in own) for document, own in grouped(rows, lambda row: row[0]).items()}
