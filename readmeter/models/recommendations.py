@@ -4,14 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readmeter.functions.integers import floor_div
+from readmeter.operators.numbering import Numbering
 from readmeter.operators.skew import join_per_key, with_running
-from readmeter.sources.scratch import checkpoint, materialise
+from readmeter.sources.scratch import materialise
 
 MIN_DOCUMENTS_TO_HOLD_OUT = 3
 # Lists are fetched in pages of this many entries, so that most readers need one row of each.
 PAGE_SIZE = 32
 # So many pages of the most read documents are broadcast. Only a reader who has read most of them needs more.
 BROADCAST_PAGES = 256
+# Tasks that rank offers are sized by reads, as offers take far more memory than their shuffled bytes suggest.
+READS_PER_TASK = 100_000
+# The offers to a reader of many documents are dealt into one band for every so many, and each is ranked on its own.
+READS_PER_BAND = 10_000
 # The name under which the list of the most read documents stands among the documents' own lists.
 EVERYONE = None
 
@@ -37,13 +42,22 @@ def recommend(histories: DataFrame, top: int = 10) -> DataFrame:
     A document's score is its strongest link from any of the reader's reads, divided by that read's recency. The most
     read documents follow those with a link.
 
-    Every read fetches the first page of its list, which sets a *bar*: the reader's last top score so far. Further
-    pages are fetched only from lists that have not yet sunk below the bar, and no further than ``top`` + *documents
-    read* places. So the answer is exact, but no reader is compared with all documents.
+    A *bar* is a score that ``top`` unread documents are known to reach, so that nothing below it need be shuffled.
+    The list of a reader's latest read sets the first, with its entry at ``top`` + *documents read* places. Every read
+    then offers what meets that bar on the first page of its list, and the last top score so far is the second.
+    Further pages are fetched only from lists that have not yet sunk below it, and no further than those places. So
+    the answer is exact, but no reader is compared with all documents.
     """
-    histories = checkpoint(histories)
+    histories = materialise(histories)
+    readers, documents = (Numbering.of(histories.select(name)) for name in ("user_id", "document_id"))
+    numbered = materialise(readers.encode(documents.encode(histories, "document_id"), "user_id"))
+    return documents.decode(readers.decode(_recommend(numbered, top), "user_id"), "document_id")
+
+
+def _recommend(histories: DataFrame, top: int) -> DataFrame:
     pages = materialise(_list_pages(histories))
     source, page, entries = F.col("source"), F.col("page"), pages.count() * PAGE_SIZE
+    tasks = max(histories.sparkSession.sparkContext.defaultParallelism, histories.count() // READS_PER_TASK)
     seeds = histories.select(
         "user_id",
         F.col("document_id").alias("source"),
@@ -58,40 +72,59 @@ def recommend(histories: DataFrame, top: int = 10) -> DataFrame:
         return F.explode(F.when(last_page >= first_page, F.sequence(F.lit(first_page), last_page)))
 
     link_score, last_useful = F.col("strength") * F.col("weight"), floor_div(F.col("places") - 1, PAGE_SIZE)
-    opened = fetch(seeds.withColumn("page", F.lit(0)))
-    leaders = materialise(_best_unread(_offers(opened, link_score), histories, top))
-    bars = leaders.where(F.col("position") == top).select("user_id", F.col("score").alias("bar"))
+    latest, bar = seeds.where(F.col("weight") == 1), F.zeroifnull("bar")
+    last_entry = F.get("entries", F.pmod(F.col("places") - 1, F.lit(PAGE_SIZE)).cast("int"))
+    first_bars = fetch(latest.withColumn("page", last_useful)).select("user_id", last_entry["strength"].alias("bar"))
+    opened = fetch(join_per_key(seeds, first_bars, ["user_id"], "left").withColumn("page", F.lit(0)))
+    leaders = materialise(_best_unread(_offers(opened, link_score, bar), seeds, top, tasks))
+    bars = leaders.where(F.col("position") == top).groupBy("user_id").agg(F.max("score").alias("bar"))
 
     last_page = F.least("last_page", last_useful).alias("last_page")
     reach = (F.element_at("entries", -1)["strength"] * F.col("weight")).alias("reach")
-    unfinished = opened.select(*seeds.columns, last_page, reach).where(F.col("last_page") > 0)
-    promising = join_per_key(unfinished, bars, ["user_id"], "left").where(F.col("reach") >= F.zeroifnull("bar"))
-    further = fetch(promising.select(*seeds.columns, up_to(F.col("last_page"), 1).alias("page")))
+    unfinished = fetch(seeds.where(last_useful > 0).withColumn("page", F.lit(0)))
+    unfinished = unfinished.select(*seeds.columns, last_page, reach).where(F.col("last_page") > 0)
+    promising = join_per_key(unfinished, bars, ["user_id"], "left").where(F.col("reach") >= bar)
+    further = fetch(promising.select(*seeds.columns, "bar", up_to(F.col("last_page"), 1).alias("page")))
 
-    readers = seeds.where(F.col("weight") == 1)
-    short = readers.join(bars, "user_id", "left_anti").withColumn("page", up_to(last_useful, 0))
+    short = latest.join(bars, "user_id", "left_anti").withColumn("page", up_to(last_useful, 0))
     most_read, is_early = pages.where(source.isNull()).select("page", "entries"), page < BROADCAST_PAGES
     filled = short.where(is_early).join(F.broadcast(most_read.where(is_early)), "page")
     filled = filled.unionByName(short.where(~is_early).join(most_read.where(~is_early), "page"))
 
-    offers = _offers(further, link_score).union(_offers(filled, F.col("strength") - 1))
-    return _best_unread(offers.unionByName(leaders.drop("position")), histories, top).drop("score")
+    offers = _offers(further, link_score, bar).union(_offers(filled, F.col("strength") - 1))
+    # A band has at most twice ``top`` finalists, so one shuffle by reader can serve both merging and ranking them.
+    finalists = leaders.unionByName(_best_unread(offers, seeds, top, tasks)).repartition(tasks, "user_id")
+    merged = finalists.groupBy("user_id", "document_id").agg(F.max("score").alias("score"))
+    return _best(merged, ["user_id"], top).drop("score")
+
 
+def _band(document: str) -> Column:
+    return F.pmod(F.xxhash64(document), floor_div(F.col("places"), READS_PER_BAND) + 1).alias("band")
 
-def _offers(fetched: DataFrame, score: Column) -> DataFrame:
+
+def _offers(fetched: DataFrame, score: Column, bar: Column | None = None) -> DataFrame:
     wanted = F.slice("entries", 1, (F.col("places") - F.col("page") * PAGE_SIZE).cast("int"))
-    return fetched.select("user_id", "weight", F.inline(wanted)).select("user_id", "document_id", score.alias("score"))
+    listed = fetched.select("*", F.inline(wanted))
+    kept = listed if bar is None else listed.where(score >= bar)
+    return kept.select("user_id", _band("document_id"), "document_id", score.alias("score"))
 
 
-def _best_unread(offers: DataFrame, histories: DataFrame, top: int) -> DataFrame:
+def _best_unread(offers: DataFrame, seeds: DataFrame, top: int, tasks: int) -> DataFrame:
+    """The ``top`` unread documents of each reader's bands."""
+    read = seeds.select("user_id", _band("source"), F.col("source").alias("document_id"))
     unread = (
-        offers.unionByName(histories.select("user_id", "document_id"), allowMissingColumns=True)
-        .groupBy("user_id", "document_id")
+        offers.unionByName(read, allowMissingColumns=True)
+        .repartition(tasks, "user_id", "band")
+        .groupBy("user_id", "band", "document_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_read"))
         .where(~F.col("is_read"))
     )
-    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "document_id"))
-    return unread.select("user_id", position.alias("position"), "document_id", "score").where(F.col("position") <= top)
+    return _best(unread, ["user_id", "band"], top)
+
+
+def _best(scored: DataFrame, keys: list[str], top: int) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "document_id"))
+    return scored.select("user_id", position.alias("position"), "document_id", "score").where(F.col("position") <= top)
 
 
 def _list_pages(histories: DataFrame) -> DataFrame:
@@ -102,7 +135,7 @@ def _list_pages(histories: DataFrame) -> DataFrame:
         F.struct(F.col("document_id").alias("source"), F.col("other").alias("document_id")),
     )
     neighbours = histories.join(previous, ["user_id", "recency"]).select(F.inline(directions))
-    links = checkpoint(
+    links = materialise(
         neighbours.union(histories.select(F.lit(EVERYONE), "document_id"))
         .groupBy("source", "document_id")
         .agg(F.count("*").alias("readers"), (-F.count("*")).alias("most_first"))

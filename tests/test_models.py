@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, time, timedelta
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import numpy as np
 import pytest
@@ -142,6 +142,25 @@ def test_the_offers_to_a_crawler_grow_in_step_with_its_reads(spark, monkeypatch)
     assert sum(rows.count() for rows in offered) <= 3 * len(crawl)
 
 
+def test_offers_below_the_bar_are_not_shuffled_and_the_others_carry_no_ids(spark, monkeypatch):
+    offered, offers = [], recommendations._offers
+    monkeypatch.setattr(recommendations, "_offers", lambda *given: offered.append(offers(*given)) or offered[-1])
+    # All links are equally strong, so none of a reader's older read can match those of the latest.
+    histories = dict(enumerate(permutations(range(8), 2)))
+    visits = [visit(f"10:0{n}", n, user, read) for user, reads in histories.items() for n, read in enumerate(reads)]
+    best = recommendations.recommend(recommendations.reading_histories(frame(spark, visits, VISITS)), top=1)
+    assert_rows(best, [(uuid(user), 1, uuid(min({0, 1, 2} - {*reads}))) for user, reads in histories.items()])
+    assert sum(rows.count() for rows in offered) == 3 * len(histories)
+    assert all(kind != "string" for rows in offered for _, kind in rows.dtypes)
+
+
+def test_ranking_in_bands_changes_no_recommendation(spark, awkward_dir, monkeypatch):
+    expected = rows_of(plans.document_recommendations(spark, awkward_dir))
+    monkeypatch.setattr(recommendations, "PAGE_SIZE", 16)
+    monkeypatch.setattr(recommendations, "READS_PER_BAND", 12)
+    assert_rows(plans.document_recommendations(spark, awkward_dir), expected)
+
+
 def test_a_fit_that_has_not_converged_is_refused(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(linear, "MAX_ITERATIONS", 1)
     with pytest.raises(RuntimeError, match="not converged"):
