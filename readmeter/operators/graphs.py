@@ -1,14 +1,15 @@
 """Graph algorithms as repeated joins and aggregations.
 
-No step gathers a node's neighbours, so a hub costs no more than its edges. Lineage is cut by writing to shared
-storage, and only counts and sums are fetched to decide when to stop.
+No step gathers a node's neighbours in one row, so a hub costs no more than its edges. Lineage is cut by writing to
+shared storage, and only counts and sums are fetched to decide when to stop.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readmeter.operators.skew import join_per_key, join_salted, min_piece_rows
-from readmeter.sources.scratch import materialise
+from readmeter.operators.numbering import Numbering
+from readmeter.operators.skew import MAX_BROADCAST_ROWS, join_per_key, join_salted, min_piece_rows
+from readmeter.sources.scratch import cached, materialise
 
 MAX_HUBS = 4096
 RANK_STEPS_PER_WRITE = 6
@@ -106,9 +107,11 @@ def communities(edges: DataFrame) -> DataFrame:
         F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
     )
-    graph = _merge_parallel(edges.select(F.inline(directions), "weight"))
+    edges = materialise(edges.select("a", "b", "weight"))
+    nodes = Numbering.of(edges.select(F.explode(F.array("a", "b"))))
+    graph = _merge_parallel(nodes.encode(edges, "a", "b").select(F.inline(directions), "weight"))
     assigned = graph.select("node").distinct().withColumn("member", F.col("node"))
-    node_count, volume = graph.agg(F.count_distinct("node"), F.sum("weight")).first()
+    node_count, volume = nodes.size, graph.agg(F.sum("weight")).first()[0]
     while node_count and (moved := _move_nodes(graph, node_count, volume)) is not None:
         by_other = moved.select(F.col("node").alias("other"), F.col("community").alias("other_community"))
         both_ends = join_per_key(graph, moved, ["node"], fact_count=node_count)
@@ -119,7 +122,8 @@ def communities(edges: DataFrame) -> DataFrame:
 
     assigned = materialise(assigned)
     names = assigned.groupBy("node").agg(F.min("member").alias("community"))
-    return join_per_key(assigned, names, ["node"]).select(F.col("member").alias("node"), "community")
+    named = join_per_key(assigned, names, ["node"]).select(F.col("member").alias("node"), "community")
+    return nodes.decode(named, "node", "community")
 
 
 def _merge_parallel(edges: DataFrame) -> DataFrame:
@@ -129,12 +133,27 @@ def _merge_parallel(edges: DataFrame) -> DataFrame:
 def _move_nodes(graph: DataFrame, node_count: int, volume: float) -> DataFrame | None:
     """Let nodes join their best community for as long as that raises modularity. None if it never does.
 
+    The edges are dealt out by node once and kept, so that a turn sends the nodes to them and shuffles none of them.
+    With too many nodes to broadcast, a hub could fill a task, and every turn joins the edges by shuffling instead.
+    """
+    degrees = materialise(graph.groupBy("node").agg(F.sum("weight").alias("degree")))
+    neighbours = join_per_key(graph.where(F.col("node") != F.col("other")), degrees, ["node"], fact_count=node_count)
+    # A weightless link from each node to itself makes its own community one of its options.
+    links = neighbours.unionByName(degrees.withColumns({"other": F.col("node"), "weight": F.lit(0.0)}))
+    if node_count > MAX_BROADCAST_ROWS:
+        return _take_turns(materialise(links), degrees, node_count, volume)
+    with cached(links.repartition("node")) as by_node:
+        # Spark plans with the partitioning of a cache only once it is filled.
+        by_node.count()
+        return _take_turns(by_node, degrees, node_count, volume)
+
+
+def _take_turns(links: DataFrame, degrees: DataFrame, node_count: int, volume: float) -> DataFrame | None:
+    """Each node's community after the last turn that raises modularity. None if no turn does.
+
     Neighbours that moved at once would just swap, so moves to smaller and to larger names take turns. Between them
     the two turns give every node its chance, and a turn that gains nothing is undone.
     """
-    degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
-    neighbours = graph.where(F.col("node") != F.col("other"))
-    neighbours = materialise(join_per_key(neighbours, degrees, ["node"], fact_count=node_count))
     community, wanted, stays, degree = map(F.col, ("community", "wanted", "stays", "degree"))
     gain = F.col("weight") - degree * (F.col("volume") - F.when(stays, degree).otherwise(0.0)) / volume
 
@@ -142,10 +161,9 @@ def _move_nodes(graph: DataFrame, node_count: int, volume: float) -> DataFrame |
         """Each node's ``wanted`` community, the modularity up to a constant, and the turns that any node wants."""
         by_other = members.select(F.col("node").alias("other"), "community")
         options = (
-            join_per_key(neighbours, by_other, ["other"], fact_count=node_count)
-            .unionByName(members.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
+            join_per_key(links, by_other, ["other"], fact_count=node_count)
             .groupBy("node", "degree", "community")
-            .agg(F.sum("weight").alias("weight"), F.bool_or(F.isnull("other")).alias("stays"))
+            .agg(F.sum("weight").alias("weight"), F.bool_or(F.equal_null("node", "other")).alias("stays"))
         )
         volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
         assessed = materialise(

@@ -1,17 +1,19 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from readmeter import plans
+from readmeter.operators import graphs, skew
 from readmeter.operators.graphs import communities, connected_components, page_rank
 from readmeter.operators.skew import MIN_PIECE_ROWS, MIN_PIECE_ROWS_SETTING
 from readmeter.plans.relations import NEXT_DOCUMENT_FLOWS_SQL
 from readmeter.session import configured
 from tests.brute_force import grouped
-from tests.compare import assert_rows, connect, rows_of
-from tests.made_up import frame
+from tests.compare import assert_rows, connect, final_plan, rows_of
+from tests.made_up import frame, uuid
 
 
 def documents_and_moves(data_dir):
@@ -64,6 +66,31 @@ def test_loosely_joined_cliques_become_communities(spark):
     assert_rows(communities(frame(spark, edges, "a int, b int, weight int")), expected)
 
 
+def assert_two_triangles_are_found(spark):
+    edges = [(uuid(a), uuid(b), 1) for a, b in [(0, 1), (1, 2), (2, 0), (2, 3), (3, 4), (4, 5), (5, 3), (5, 5)]]
+    expected = [(uuid(node), uuid(node // 3 * 3)) for node in range(6)]
+    assert_rows(communities(frame(spark, edges, "a string, b string, weight int")), expected)
+
+
+def test_turns_shuffle_no_edges(spark, monkeypatch):
+    turns, materialise = [], graphs.materialise
+
+    def watched(rows):
+        if "wanted" in rows.columns:
+            turns.append(final_plan(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(graphs, "materialise", watched)
+    assert_two_triangles_are_found(spark)
+    assert turns and not any(re.search(r"Exchange hashpartitioning\((node|other).*ENSURE_REQ", plan) for plan in turns)
+
+
+def test_communities_of_too_many_nodes_to_broadcast(spark, monkeypatch):
+    for module in (graphs, skew):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 0)
+    assert_two_triangles_are_found(spark)
+
+
 def test_document_communities_hold_most_moves(spark, data_dir):
     documents, moves = documents_and_moves(data_dir)
     rows = rows_of(plans.document_communities(spark, data_dir))
