@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readmeter.functions.clock import MINUTE, micros
-from readmeter.functions.messages import is_timely, whole_reads
+from readmeter.functions.clock import HOUR, MINUTE, micros
+from readmeter.functions.integers import floor_to
+from readmeter.functions.messages import is_create, is_timely, whole_reads
 from readmeter.operators.sessions import (
     ANCHORS,
     DEFAULT_RULE,
@@ -28,6 +29,14 @@ def _sum_where(condition: Column, amount: str) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0))
 
 
+def _with_room_for(copies: int, slots: DataFrame, messages: DataFrame) -> DataFrame:
+    """Deal slots out by visit id, so thinly that with all ``copies`` a task holds about one split of ``messages``.
+
+    Left to itself, Spark sizes tasks by the bytes shuffled, which say nothing of rows that are copied afterwards.
+    """
+    return slots.repartition(copies * max(messages.rdd.getNumPartitions(), 1), "visit_id")
+
+
 def engagement_lost_to_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Per document and hour, the visits under ``rule`` against *plain* visits, which never split an id's messages.
 
@@ -56,18 +65,23 @@ def engagement_lost_to_sessions(messages: DataFrame, rule: SessionRule = DEFAULT
 def compare_rules(messages: DataFrame, gap_minutes: Sequence[int] = GAP_MINUTES) -> DataFrame:
     """Totals of the whole feed for each gap with each anchor.
 
-    The feed is read once. Slots that are short enough for the smallest gap serve all gaps, so rows are copied per gap
-    only after the last large shuffle.
+    The feed is read once. Slots that are short enough for the smallest gap serve all gaps. They serve both anchors
+    too, as creates have slots of their own, each within one hour. So rows are copied only after the last large shuffle.
     """
-    shortest = timedelta(minutes=min(gap_minutes))
-    keys = ["visit_id", "anchor"]
-    stamp = F.coalesce(*(F.when(F.col("anchor") == name, SessionRule(shortest, name).stamp()) for name in ANCHORS))
-    spans = message_spans(messages.withColumn("anchor", F.explode(F.lit(list(ANCHORS)))), stamp, keys)
-    slots = merge_slots(spans, shortest, keys).repartition(*keys)
-    per_gap = slots.withColumn("gap_minutes", F.explode(F.lit(sorted(set(gap_minutes)))))
+    gaps = sorted(set(gap_minutes))
+    finest = SessionRule(timedelta(minutes=min(gaps)), "exact")
+    keys = ["visit_id", "is_create"]
+    spans = message_spans(messages.withColumn("is_create", is_create()), finest.stamp(), keys)
+    slots = _with_room_for(len(gaps) * len(ANCHORS), merge_slots(spans, finest.gap, keys), messages)
+    hour_start = F.when(F.col("is_create") & (F.col("anchor") == "hour"), floor_to(F.col("first_stamp"), HOUR))
+    per_rule = (
+        slots.withColumn("anchor", F.explode(F.lit(list(ANCHORS))))
+        .withColumns({name: F.coalesce(hour_start, name) for name in ("first_stamp", "last_stamp")})
+        .withColumn("gap_minutes", F.explode(F.lit(gaps)))
+    )
     is_visit = F.col("creates") > 0
     return (
-        merge_sessions(per_gap, F.col("gap_minutes").cast("bigint") * MINUTE, [*keys, "gap_minutes"])
+        merge_sessions(per_rule, F.col("gap_minutes").cast("bigint") * MINUTE, ["visit_id", "anchor", "gap_minutes"])
         .groupBy("gap_minutes", "anchor")
         .agg(
             F.count_if(is_visit).alias("visits"),
@@ -98,7 +112,8 @@ def compare_tolerances(
     keys = ["visit_id", "missed"]
     slots = merge_slots(message_spans(messages.withColumn("missed", missed), rule.stamp(), keys), rule.gap, keys)
     admitting = F.slice(F.lit([*tolerances, None]), F.col("missed") + 1, len(tolerances) + 1)
-    per_tolerance = slots.repartition("visit_id").withColumn("tolerance_minutes", F.explode(admitting))
+    slots = _with_room_for(len(tolerances) + 1, slots, messages)
+    per_tolerance = slots.withColumn("tolerance_minutes", F.explode(admitting))
     is_visit = F.col("creates") > 0
     return (
         merge_sessions(per_tolerance, micros(rule.gap), ["visit_id", "tolerance_minutes"])
