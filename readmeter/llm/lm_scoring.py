@@ -28,6 +28,7 @@ SLICE_IDS = 2**20
 SMOOTHING = 0.1
 CLASSES = 32
 MODELS_PER_SUM = 8
+KEPT_BYTES = 48 * 2**20
 
 # The phases of an epoch, as ranges of lots. Early ones are short, because tasks drift apart most at first.
 LOTS = 16
@@ -153,8 +154,17 @@ def _steps(windows: np.ndarray, settings: Settings) -> Iterator[np.ndarray]:
     return iter(np.array_split(windows, min(count, len(windows))))
 
 
+def _keep_freed_memory() -> None:
+    """Let each step reuse the memory of the one before, instead of faulting in all its pages again.
+
+    The GNU allocator returns free memory to the system once that exceeds twice the largest block freed so far.
+    """
+    np.empty(KEPT_BYTES // 2, np.uint8)
+
+
 def _train(shared: Broadcast, phase: int, batches: Batches) -> Batches:
     """A task's number of tokens, followed by its trained weights times that number."""
+    _keep_freed_memory()
     model, settings = shared.value, shared.value.settings
     optimiser, chance, tokens = Adam(model.weights), np.random.default_rng([settings.seed, phase]), 0
     for _, ids, edges in _unpacked(batches, len(model.symbol_of) - 1):
@@ -173,6 +183,7 @@ def _add_up(batches: Batches) -> Batches:
 
 
 def _score(shared: Broadcast, batches: Batches) -> Batches:
+    _keep_freed_memory()
     model, settings = shared.value, shared.value.settings
     for batch, ids, edges in _unpacked(batches, len(model.symbol_of) - 1):
         symbols, plan = model.symbol_of.take(ids), WindowPlan.over(edges, settings.context, settings.stride)

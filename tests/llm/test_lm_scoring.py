@@ -1,16 +1,20 @@
+import multiprocessing
 import random
+import resource
 import zlib
 from collections import Counter
 from dataclasses import replace
 from math import log10
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from readmeter.llm import queries, unigram
+from readmeter.llm import lm_scoring, queries, unigram
 from readmeter.llm.attention import Network, WindowPlan, Windows, rough_exp
 from readmeter.llm.lm_scoring import Settings, attention_scores, encode_texts, train_attention_model
-from readmeter.llm.tasks import offsets
+from readmeter.llm.tasks import offsets, to_binary
 from readmeter.llm.unigram import unigram_scores
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import prose, stored, table, with_extras
@@ -77,6 +81,21 @@ def test_the_rough_exponential_is_close():
     assert rough_exp(exponents.copy()) == pytest.approx(np.exp(exponents), rel=0.03)
 
 
+def page_faults_per_training_step(steps):
+    settings = Settings()
+    ids = np.random.default_rng(5).integers(0, 2000, steps * settings.step_tokens, np.uint16)
+    batch = pa.record_batch({"ids": to_binary(ids, offsets([settings.step_tokens] * steps))})
+    shared = SimpleNamespace(value=lm_scoring._untrained(np.ones(2000), settings))
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    list(lm_scoring._train(shared, 0, [batch]))
+    return (resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before) / steps
+
+
+def test_training_steps_reuse_their_memory():
+    with multiprocessing.get_context("spawn").Pool(1) as fresh:
+        assert fresh.apply(page_faults_per_training_step, [40]) < 1000
+
+
 def test_attention_learns_what_the_previous_token_alone_cannot_tell(spark):
     draw, colours = random.Random(3), ["red", "green", "blue", "pink"]
 
