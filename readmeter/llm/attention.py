@@ -8,7 +8,7 @@ first its frequency class and then the symbol within the class (Goodman, "Classe
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise, starmap
 from math import log
 
@@ -17,6 +17,8 @@ import numpy as np
 from readmeter.llm.tasks import offsets, ranges
 
 MAX_EXPONENT = 30.0
+# A multiple of the rows that BLAS kernels take at once, so that blocks round as one whole product would.
+BLOCK_WINDOWS = 180
 
 Exponential = Callable[[np.ndarray], np.ndarray]
 
@@ -118,55 +120,125 @@ class Network:
         A ``gradient`` of zeros is filled with that of minus their sum. ``exp`` weighs the attention, and also the odds
         if only the gradient matters. Otherwise those are an exact softmax.
         """
-        embedding, position, to_query, to_value, of_class, of_symbol = self.matrices(weights)
-        width, first = self.width, windows.scored.any(axis=0).argmax()
-        read = embedding.take(windows.inputs, axis=0)
-        read += position
-        maps = np.hstack([to_query, to_value])
-        mapped = (read.reshape(-1, width) @ maps).reshape(len(read), self.context, -1)
-        # A value's last component is 1, so the weighted sums of the values bring the sums of their weights along.
-        mapped[..., -1], maps[:, -1] = 1, 0
-        queries, values = mapped[:, first:, :width], mapped[..., width:]
-        attention = exp(queries @ read.mT)
-        attention *= np.tri(self.context, dtype=weights.dtype)[first:]
-        attended = attention @ values
-        scales = np.repeat(1 / attended[..., -1], width).reshape(attended.shape)
-        attended *= scales
-
+        first = windows.scored.any(axis=0).argmax()
+        places, of_class, of_symbol = self._chances(weights, windows, first, gradient, exp)
+        return np.bincount(places // (self.context - first), np.log(of_class) + np.log(of_symbol), len(windows.inputs))
+
+    def gradient(self, weights: np.ndarray, windows: Windows, exp: Exponential = exact_exp) -> np.ndarray:
+        """The gradient that ``log_likelihoods`` fills in, without working out the likelihoods."""
+        gradient = np.zeros_like(weights)
+        self._chances(weights, windows, 0, gradient, exp)
+        return gradient
+
+    def _chances(
+        self, weights: np.ndarray, windows: Windows, first: int, gradient: np.ndarray | None, exp: Exponential
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The scored places from column ``first`` on, the chance of each one's class, and of its symbol in that."""
+        *lower, of_class, of_symbol = self.matrices(weights)
+        layer = _Attention(*lower, windows.inputs, first, exp, learns=gradient is not None)
         places = np.flatnonzero(windows.scored[:, first:])
         targets = windows.targets[:, first:].take(places)
-        order = np.argsort(self.class_of.take(targets), kind="stable")
-        places, targets = places.take(order), targets.take(order)
         classes = self.class_of.take(targets)
-        hidden = (attended + read[:, first:]).reshape(-1, width).take(places, axis=0)
-        hidden[:, -1] = 1
+        order = np.argsort(classes, kind="stable")
+        places, targets, classes = places.take(order), targets.take(order), classes.take(order)
         bounds = np.searchsorted(classes, np.arange(len(self.class_edges), dtype=classes.dtype))
-        exp = exact_exp if gradient is None else exp
-        which_class = _Choices(of_class, np.array([0, len(of_class)]), hidden, bounds[[0, -1]], classes, exp)
-        which_symbol = _Choices(of_symbol, self.class_edges, hidden, bounds, targets, exp)
-
-        if gradient is not None:
-            d_embedding, d_position, d_to_query, d_to_value, d_of_class, d_of_symbol = self.matrices(gradient)
-            d_attended = np.zeros_like(attended)
-            d_attended.reshape(-1, width)[places] = which_class.back(d_of_class) + which_symbol.back(d_of_symbol)
-            d_attended[..., -1] = 0
-            d_sums = d_attended * scales
+        hidden = layer.forward().reshape(-1, self.width).take(places, axis=0)
+        hidden[:, -1] = 1
+        which_class = partial(_Choices, of_class, np.array([0, len(of_class)]), hidden, bounds[[0, -1]], classes)
+        which_symbol = partial(_Choices, of_symbol, self.class_edges, hidden, bounds, targets)
+        if gradient is None:
+            return places, which_class(exact_exp).chances, which_symbol(exact_exp).chances
+
+        *d_lower, d_of_class, d_of_symbol = self.matrices(gradient)
+        # The extra row stands for every place that is not scored.
+        d_hidden = np.empty((len(places) + 1, self.width), weights.dtype)
+        class_chances = which_class(exp).back(d_of_class, d_hidden)
+        symbol_chances = which_symbol(exp).back(d_of_symbol, hidden)
+        d_hidden[:-1] += hidden
+        d_hidden[-1], d_hidden[:, -1] = 0, 0
+        row_at = np.full(windows.inputs[:, first:].shape, len(places))
+        row_at.reshape(-1)[places] = np.arange(len(places))
+        layer.back(d_hidden, row_at, *d_lower)
+        return places, class_chances, symbol_chances
+
+
+class _Attention:
+    """The attention layer over windows of ``inputs``, for their places from ``first`` on.
+
+    It takes a block of windows through all its operations before the next, so that their arrays stay in the processor's
+    cache. Only a layer that ``learns`` keeps them for the way back.
+    """
+
+    def __init__(
+        self,
+        embedding: np.ndarray,
+        position: np.ndarray,
+        to_query: np.ndarray,
+        to_value: np.ndarray,
+        inputs: np.ndarray,
+        first: int,
+        exp: Exponential,
+        learns: bool,
+    ) -> None:
+        self._embedding, self._position, self._inputs, self._first, self._exp = embedding, position, inputs, first, exp
+        self._maps = np.hstack([to_query, to_value])
+        self._maps[:, -1] = 0
+        self._blocks = list(starmap(slice, pairwise([*range(0, len(inputs), BLOCK_WINDOWS), len(inputs)])))
+        self._read = np.empty((len(inputs if learns else inputs[:BLOCK_WINDOWS]), *position.shape), position.dtype)
+        self._mapped = np.empty((*self._read.shape[:2], self._maps.shape[1]), position.dtype)
+        self._learns, self._kept = learns, []
+
+    def forward(self) -> np.ndarray:
+        """What each place attends to, added to its own embedding."""
+        (context, width), first = self._position.shape, self._first
+        outputs = np.empty((len(self._inputs), context - first, width), self._read.dtype)
+        is_earlier = np.tri(context, dtype=outputs.dtype)[first:]
+        for block in self._blocks:
+            room = block if self._learns else slice(block.stop - block.start)
+            read, mapped = self._read[room], self._mapped[room]
+            np.add(self._embedding.take(self._inputs[block], axis=0), self._position, out=read)
+            np.matmul(read.reshape(-1, width), self._maps, out=mapped.reshape(-1, 2 * width))
+            # A value's last component is 1, so the weighted sums of the values bring the sums of their weights along.
+            mapped[..., -1] = 1
+            attention = self._exp(mapped[:, first:, :width] @ read.mT)
+            attention *= is_earlier
+            attended = attention @ mapped[..., width:]
+            scales = 1 / attended[..., -1]
+            attended *= scales.repeat(width).reshape(attended.shape)
+            np.add(attended, read[:, first:], out=outputs[block])
+            if self._learns:
+                self._kept.append((attention, attended, scales))
+        return outputs
+
+    def back(self, d_outputs: np.ndarray, row_at: np.ndarray, *gradients: np.ndarray) -> None:
+        """Fill in the ``gradients`` of the four matrices. ``row_at`` gives each place its row of ``d_outputs``."""
+        d_embedding, d_position, d_to_query, d_to_value = gradients
+        width, first = self._position.shape[1], self._first
+        # Adding at scattered places costs by the number, so two neighbours go as one complex number where they can.
+        unit = d_embedding.dtype if width % 2 else np.result_type(d_embedding, np.complex64)
+        sums = d_embedding.view(unit)
+        cells = np.arange(sums.size).reshape(sums.shape)
+        for block, (attention, attended, scales) in zip(self._blocks, self._kept):
+            read, mapped = self._read[block], self._mapped[block]
+            queries, values = mapped[:, first:, :width], mapped[..., width:]
+            d_attended = d_outputs.take(row_at[block], axis=0)
+            d_sums = scales.repeat(width).reshape(attended.shape)
+            d_sums *= d_attended
             d_sums[..., -1] = -np.einsum("...i,...i", d_sums, attended)
             d_affinity = d_sums @ values.mT
             d_affinity *= attention
-            d_mapped = np.zeros_like(mapped)
-            np.matmul(d_affinity, read, out=d_mapped[:, first:, :width])
-            np.matmul(attention.mT, d_sums, out=d_mapped[..., width:])
-            d_mapped = d_mapped.reshape(-1, 2 * width)
-            d_to_query[:], d_to_value[:, :-1], _ = np.hsplit(read.reshape(-1, width).T @ d_mapped, [width, -1])
             d_read = d_affinity.mT @ queries
-            d_read += (d_mapped @ maps.T).reshape(read.shape)
+            # The queries and values have now served, and their gradients take their place.
+            mapped[:, :first, :width] = 0
+            np.matmul(d_affinity, read, out=queries)
+            np.matmul(attention.mT, d_sums, out=values)
+            d_read += (mapped.reshape(-1, 2 * width) @ self._maps.T).reshape(read.shape)
             d_read[:, first:] += d_attended
+            np.add.at(sums.reshape(-1), cells.take(self._inputs[block], axis=0).ravel(), d_read.view(unit).ravel())
+            d_read[0] += d_position
             d_read.sum(axis=0, out=d_position)
-            cells = np.arange(embedding.size).reshape(embedding.shape).take(windows.inputs, axis=0)
-            np.add.at(d_embedding.reshape(-1), cells.reshape(-1), d_read.reshape(-1))
-        logs = np.log(which_class.chances) + np.log(which_symbol.chances)
-        return np.bincount(places // (self.context - first), logs, len(read))
+        d_maps = self._read.reshape(-1, width).T @ self._mapped.reshape(-1, 2 * width)
+        d_to_query[:], d_to_value[:, :-1] = d_maps[:, :width], d_maps[:, width:-1]
 
 
 class _Choices:
@@ -201,15 +273,15 @@ class _Choices:
         self._cells = corners + right * np.repeat(counts, counts) + np.arange(len(hidden))
         self.chances = self._odds.take(self._cells) / self._totals
 
-    def back(self, d_layer: np.ndarray) -> np.ndarray:
-        """Fill in the layer's gradient of minus the log chances, and give that of the hidden rows."""
-        self._odds.put(self._cells, (self.chances - 1) * self._totals)
-        d_hidden, scales = np.empty_like(self._hidden), 1 / self._totals
+    def back(self, d_layer: np.ndarray, d_hidden: np.ndarray) -> np.ndarray:
+        """Fill in the gradients of minus the log chances, and give the chances. ``d_hidden`` may be ``hidden``."""
+        self._odds[self._cells] = (self.chances - 1) * self._totals
+        scales = 1 / self._totals
         for options, rows, errors in self._blocks:
             errors *= scales[rows]
             np.matmul(errors, self._hidden[rows], out=d_layer[options])
             np.matmul(errors.T, self._layer[options], out=d_hidden[rows])
-        return d_hidden
+        return self.chances
 
 
 class Adam:
@@ -224,7 +296,15 @@ class Adam:
         self.steps += 1
         # The tiny term keeps the averages of unused symbols from decaying into denormal numbers, which are very slow.
         gradient = gradient + 1e-9
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        corrected = rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        self.weights -= corrected * self._mean / (np.sqrt(self._square) + 0.1)
+        change = gradient - self._mean
+        change *= 0.1
+        self._mean += change
+        gradient *= gradient
+        gradient -= self._square
+        gradient *= 0.01
+        self._square += gradient
+        spread = np.sqrt(self._square, out=gradient)
+        spread += 0.1
+        np.multiply(self._mean, rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps), out=change)
+        change /= spread
+        self.weights -= change

@@ -170,8 +170,7 @@ def _train(shared: Broadcast, phase: int, batches: Batches) -> Batches:
     for _, ids, edges in _unpacked(batches, len(model.symbol_of) - 1):
         symbols, plan = model.symbol_of.take(ids), WindowPlan.over(edges, settings.context, settings.context)
         for chosen in _steps(chance.permutation(len(plan.starts)), settings):
-            gradient = np.zeros_like(model.weights)
-            model.network.log_likelihoods(optimiser.weights, plan.cut(symbols, chosen), gradient, rough_exp)
+            gradient = model.network.gradient(optimiser.weights, plan.cut(symbols, chosen), rough_exp)
             optimiser.step(gradient, settings.learning_rate / (1 + optimiser.steps / 100) ** 0.75)
         tokens += len(ids)
     yield pa.record_batch({"sums": [(tokens * np.append(1.0, optimiser.weights)).tobytes()]})

@@ -1,6 +1,7 @@
 """Subword ids from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import string
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched, chain, cycle
@@ -14,7 +15,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from readmeter.llm.tasks import split_words
+from readmeter.llm.tasks import from_binary, to_binary
+from readmeter.llm.vocabulary import Vocabulary, Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_REMEMBERED_BYTES = 2**25
@@ -24,6 +26,7 @@ SEPARATOR = "~"
 # The Latin, Greek and Cyrillic letters, and the punctuation that may follow them in a plain word.
 LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 STOPS = ".,;:!?"
+OTHER_SIGNS = "".join(sign for sign in string.punctuation if sign not in STOPS)
 
 _PROBE = " It's  12.5\tkm,\r\nüber\x0b- -\x0c'll ~ go. "
 
@@ -35,37 +38,48 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 class _PlainWords:
-    """Encodes words that match ``pattern`` with only the model of a tokenizer that marks the ends of words.
+    """Encodes words of ``letters`` with only the model of a tokenizer that marks the ends of words.
 
     Normalising and splitting take more time than the model itself. For plain words they come down to replacing each
     character, by a table that is read off the tokenizer.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype) -> None:
         def pieces(text: str) -> list[str]:
             return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalise(text))]
 
         normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.letters = "".join(letter for letter in LETTERS if len(pieces(f"a{letter}a")) == 1)
-        self.pattern = f"^[{self.letters}]+[{STOPS}]?$"
-        self._table = {ord(sign): " " * (sign in STOPS) + "".join(pieces(sign)) for sign in self.letters + STOPS}
-        self._model = Tokenizer(tokenizer.model)
+        self.signs = "".join(sign for sign in STOPS + OTHER_SIGNS if pieces(f"a{sign}") == pieces(f"a {sign}"))
+        self._ignores_case = pieces(string.ascii_uppercase) == pieces(string.ascii_lowercase)
+        self._table = list(map(chr, range(ord(LETTERS[-1]) + 1)))
+        for letter in self.letters:
+            self._table[ord(letter)] = "".join(pieces(letter))
+        self._model, self._id_type = Tokenizer(tokenizer.model), id_type
         self._model.pre_tokenizer = WhitespaceSplit()
-        tokens = np.array([tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size())])
+        tokens = (tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size()))
         suffix = tokenizer.model.end_of_word_suffix
-        self._is_last, self._is_stop = np.strings.endswith(tokens, suffix), np.isin(tokens, [s + suffix for s in STOPS])
+        self._is_last = np.array([token.endswith(suffix) for token in tokens])
 
-    def encode(self, words: Sequence[str]) -> pa.ListArray:
-        ids = np.array(self._model.encode_batch_fast([" ".join(words).translate(self._table)])[0].ids, np.uint32)
-        ends_word = self._is_last[ids] & ~np.append(self._is_stop[ids[1:]], False)
-        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(ends_word) + 1).astype(np.int32), ids)
+    def accepts(self, words: pa.Array) -> np.ndarray:
+        return pc.binary_length(pc.utf8_ltrim(words, self.letters)).to_numpy() == 0
+
+    def respell(self, words: pa.Array) -> pa.Array:
+        """Texts with the same ids as the words, in which all forms of a word meet: "Word," becomes "word ,"."""
+        stems, endings = pc.ascii_rtrim(words, self.signs), pc.utf8_ltrim(words, self.letters)
+        parted = pc.binary_join_element_wise(pc.ascii_lower(stems) if self._ignores_case else stems, endings, " ")
+        return pc.if_else(pc.equal(pc.ascii_ltrim(endings, self.signs), ""), parted, words)
+
+    def encode(self, words: Sequence[str]) -> pa.Array:
+        ids = np.array(self._model.encode_batch_fast([" ".join(words).translate(self._table)])[0].ids, self._id_type)
+        return to_binary(ids, np.append(0, np.flatnonzero(self._is_last[ids]) + 1))
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
     A tokenizer that drops white space treats each word alone. It is then called only for words that this process has
-    not met yet, which is over ten times faster on prose.
+    not met yet, which is over ten times faster on prose. The ids of each word are kept as one binary value.
     """
 
     def __init__(self, definition: str) -> None:
@@ -75,72 +89,90 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values(), default=0))
         self._separator = self._ids(SEPARATOR)
         word_by_word = list(chain.from_iterable(map(self._ids, _PROBE.split())))
         self.by_word = len(self._separator) == 1 and self._ids(_PROBE) == word_by_word
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known_words, self._known_ids = Vocabulary(), pa.array([], pa.binary())
         self._plain = self._checked_shortcut()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the edges of each text. Null counts as empty."""
-        if self.by_word:
-            words, word_edges = split_words(texts)
-            coded = words.dictionary_encode()
-            lists = self._recall(coded.dictionary).take(coded.indices)
-            edges = lists.offsets.to_numpy()[word_edges]
-        else:
-            lists = self._each(texts.fill_null("").to_pylist())
-            edges = lists.offsets.to_numpy()
-        return np.insert(lists.flatten().to_numpy(), edges[1:], end_id), edges + np.arange(len(edges))
-
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. When memory is full, the words met first stay, as most frequent ones are."""
-        found = pc.index_in(self._known_words, words).fill_null(len(words)).to_numpy()
-        places = np.full(len(words) + 1, -1)
-        places[found] = np.arange(len(found))
-        new = np.flatnonzero(places[:-1] < 0)
-        order, new_ids = self._learn(words.take(new))
-        places[new[order]] = len(found) + np.arange(len(new))
-        all_words = pa.concat_arrays([self._known_words, words.take(new[order])])
-        all_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        if all_words.nbytes + all_ids.nbytes <= MAX_REMEMBERED_BYTES:
-            self._known_words, self._known_ids = all_words, all_ids
-        return all_ids.take(places[:-1])
-
-    def _learn(self, words: pa.Array) -> tuple[np.ndarray, list[pa.ListArray]]:
+        packed = self._recall(Words(texts)) if self.by_word else self._each(texts.fill_null("").to_pylist())
+        ids, edges = from_binary(packed, self._id_type)
+        return np.insert(ids.astype(np.uint32), edges[1:], end_id), edges + np.arange(len(edges))
+
+    def _recall(self, words: Words) -> pa.Array:
+        """The ids of each text. When memory is full, the words met first stay, as most frequent ones are."""
+        numbers, new = self._known_words.add(words)
+        if len(new):
+            self._known_ids = pa.concat_arrays([self._known_ids, self._compose(new)])
+        ids = _joined(self._known_ids.take(numbers), words.edges)
+        while self._known_words.nbytes + self._known_ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._known_words.keep_first(len(self._known_words) * 3 // 4)
+            self._known_ids = self._known_ids[: len(self._known_words)]
+        return ids
+
+    def _compose(self, new: pa.Array) -> pa.Array:
+        """The ids of the words just numbered, followed by those of their parts that are words not met before."""
+        known = len(self._known_ids)
+        respelt = Words(self._plain.respell(new) if self._plain else new)
+        parts, more = self._known_words.add(respelt)
+        is_new = parts >= known
+        asked = np.flatnonzero(np.bincount(parts[is_new] - known))
+        order, learnt = self._learn(pa.concat_arrays([new, more]).take(asked))
+        places = np.empty(len(new) + len(more), np.int32)
+        places[asked[order]] = known + np.arange(len(asked))
+        parts[is_new] = places[parts[is_new] - known]
+        all_ids = pa.concat_arrays([self._known_ids, *learnt])
+        return pa.concat_arrays([_joined(all_ids.take(parts), respelt.edges), all_ids.take(places[len(new) :])])
+
+    def _learn(self, words: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
         """An order of the words, plain ones first, and their ids in that order."""
         texts, is_plain, ids = words.to_numpy(zero_copy_only=False), np.zeros(len(words), bool), []
         if self._plain:
-            is_plain = pc.match_substring_regex(words, self._plain.pattern).to_numpy(zero_copy_only=False)
+            is_plain = self._plain.accepts(words)
             ids += map(self._plain.encode, batched(texts[is_plain], WORDS_PER_CALL))
         ids += map(self._together, batched(texts[~is_plain], WORDS_PER_CALL))
         return np.argsort(~is_plain, kind="stable"), ids
 
     def _checked_shortcut(self) -> _PlainWords | None:
-        """The quick way for plain words, if it gives this tokenizer's own ids with every letter and every stop."""
+        """The quick way for plain words, if it gives this tokenizer's own ids with every letter and every sign."""
         if not (self._tokenizer.pre_tokenizer and getattr(self._tokenizer.model, "end_of_word_suffix", None)):
             return None
-        plain = _PlainWords(self._tokenizer)
-        samples = [f"{letter}a{letter}{stop}" for letter, stop in zip(plain.letters, cycle(["", *STOPS]))]
-        return plain if plain.encode(samples) == self._each(samples) else None
+        plain = _PlainWords(self._tokenizer, self._id_type)
+        # An added token is matched before anything else, so none may fit inside a plain word.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if not all(token.content.lstrip(plain.letters).lstrip(plain.signs) for token in added):
+            return None
+        stems = [f"{letter}a{letter}" for letter in plain.letters]
+        samples = [stem + ending for stem, ending in zip(stems, cycle(["", *plain.signs, plain.signs]))]
+        respelt = plain.respell(pa.array(samples, pa.string())).to_pylist()
+        agrees = plain.encode(stems) == self._each(stems) and self._each(respelt) == self._each(samples)
+        return plain if agrees else None
 
-    def _together(self, words: Sequence[str]) -> pa.ListArray:
+    def _together(self, words: Sequence[str]) -> pa.Array:
         """Encode many words in one call, with a mark after each. If a word yields the mark itself, go one by one."""
-        ids = np.array(self._ids(f" {SEPARATOR} ".join((*words, ""))), np.uint32)
+        ids = np.array(self._ids(f" {SEPARATOR} ".join((*words, ""))), self._id_type)
         is_mark = ids == self._separator[0]
         marks = np.flatnonzero(is_mark)
         if len(marks) != len(words):
             return self._each(words)
-        return pa.ListArray.from_arrays(np.append(0, marks - np.arange(len(words))).astype(np.int32), ids[~is_mark])
+        return to_binary(ids[~is_mark], np.append(0, marks - np.arange(len(words))))
 
-    def _each(self, texts: Sequence[str]) -> pa.ListArray:
-        return pa.array([np.array(self._ids(text), np.uint32) for text in texts], self._known_ids.type)
+    def _each(self, texts: Sequence[str]) -> pa.Array:
+        return pa.array([np.array(self._ids(text), self._id_type).tobytes() for text in texts], pa.binary())
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _joined(values: pa.Array, edges: np.ndarray) -> pa.Array:
+    """One binary value for each run of ``values``, which must begin where their buffer does."""
+    _, starts, content = values.buffers()
+    return to_binary(np.frombuffer(content, np.uint8), np.frombuffer(starts, np.int32, len(values) + 1)[edges])
+
+
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """This process's encoder, which keeps its words from one task to the next."""

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readmeter.llm.columns import row_key
-from readmeter.llm.tasks import Batches, map_batches, slices, split_words
+from readmeter.llm.tasks import Batches, map_batches, slices
+from readmeter.llm.vocabulary import UNKNOWN, Vocabulary, Words
 from readmeter.sources.scratch import materialise
 
 SMOOTHING = 0.1
 SLICE_BYTES = 2**23
 MAX_HEAD_BYTES = 2**24
+MAX_COUNTED_BYTES = 2**25
 ENTRY_BYTES = 12
 
 # No word is empty, so this can stand for the end of a text.
@@ -35,7 +37,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     either table may be empty.
     """
     counted = map_batches(training.select("text"), _count, "word string, count long")
-    counts = materialise(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    # A task has summed its words already, so summing them once more before the shuffle would gain nothing.
+    counts = materialise(counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
     count, octave = F.col("count"), F.floor(F.log2("count"))
     measures = [F.sum(count), F.count("*"), F.sum(F.octet_length("word") + ENTRY_BYTES)]
     tokens, words, size, last_tail_octave = 0, 0, 0, -1
@@ -66,34 +69,53 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A batch's distinct tokens, the number of each token among them, and the edges of each text."""
-    words, edges = split_words(pc.ascii_lower(texts))
-    coded = words.dictionary_encode()
-    numbers = np.insert(coded.indices.to_numpy(), edges[1:], len(coded.dictionary))
-    return pa.concat_arrays([coded.dictionary, pa.array([END])]), numbers, edges + np.arange(len(edges))
-
-
 def _count(batches: Batches) -> Batches:
-    for batch in slices(batches, "text", SLICE_BYTES):
-        distinct, numbers, _ = _tokens(batch["text"])
-        yield pa.record_batch({"word": distinct, "count": np.bincount(numbers)})
+    """A task's tokens with their counts. A token comes again only after the task has run out of room for words."""
+    remaining = slices(batches, "text", SLICE_BYTES)
+    while True:
+        vocabulary, distinct, counts, ends = Vocabulary(), [], np.zeros(0, np.int64), 0
+        for batch in remaining:
+            numbers, new = vocabulary.add(Words(pc.ascii_lower(batch["text"])))
+            distinct.append(new)
+            counts = np.pad(counts, (0, len(new))) + np.bincount(numbers, minlength=len(vocabulary))
+            ends += batch.num_rows
+            if vocabulary.nbytes + counts.nbytes + sum(words.nbytes for words in distinct) > MAX_COUNTED_BYTES:
+                break
+        if not ends:
+            return
+        tokens = pa.chunked_array([*distinct, pa.array([END])])
+        yield from pa.table({"word": tokens, "count": np.append(counts, ends)}).to_batches()
 
 
 def _look_up(head: Broadcast, batches: Batches) -> Batches:
     """Each text's ``gain`` over a text of unknown words that its frequent words bring, and its other words."""
+    vocabulary, is_end = Vocabulary(), pc.equal(head.value["word"], END).to_numpy()
+    numbers, _ = vocabulary.add(Words(head.value["word"].combine_chunks()))
+    # After the words come the end, and last a count of zero for ``UNKNOWN``.
+    end, counts, head_counts = len(vocabulary), np.zeros(len(vocabulary) + 2, np.int64), head.value["count"].to_numpy()
+    counts[numbers], counts[end] = head_counts[~is_end], head_counts[is_end].sum()
+    gains = np.log10(1 + counts / SMOOTHING)
     for batch in slices(batches, "text", SLICE_BYTES):
-        distinct, numbers, edges = _tokens(batch["text"])
-        counts = head.value["count"].take(pc.index_in(distinct, head.value["word"])).fill_null(0).to_numpy()
-        missing = np.flatnonzero((counts == 0).take(numbers))
-        tail_edges = np.searchsorted(missing, edges)
+        words = Words(pc.ascii_lower(batch["text"]))
+        numbers = vocabulary.find(words)
+        missing = np.flatnonzero(numbers == UNKNOWN)
+        tail, tail_edges = words.take(missing), np.searchsorted(missing, words.edges)
+        if not counts[end]:
+            places, tail_edges = _ended(np.arange(len(tail)), tail_edges, len(tail))
+            tail = pa.concat_arrays([tail, pa.array([END])]).take(places)
+        numbers, edges = _ended(numbers, words.edges, end)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "row_key": batch["row_key"],
                 "n_tokens": np.diff(edges),
                 "n_known": np.diff(edges - tail_edges),
-                "gain": np.add.reduceat(np.log10(1 + counts / SMOOTHING).take(numbers), edges[:-1]),
-                "tail": pa.ListArray.from_arrays(tail_edges.astype(np.int32), distinct.take(numbers[missing])),
+                "gain": np.add.reduceat(gains.take(numbers), edges[:-1]),
+                "tail": pa.ListArray.from_arrays(tail_edges.astype(np.int32), tail),
             }
         )
+
+
+def _ended(numbers: np.ndarray, edges: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and edges of texts after ``end`` is appended to each."""
+    return np.insert(numbers, edges[1:], end), edges + np.arange(len(edges))

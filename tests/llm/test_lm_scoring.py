@@ -1,6 +1,7 @@
 import multiprocessing
 import random
 import resource
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from readmeter.llm import lm_scoring, queries, unigram
+from readmeter.llm import attention, lm_scoring, queries, unigram
 from readmeter.llm.attention import Network, WindowPlan, Windows, rough_exp
 from readmeter.llm.lm_scoring import Settings, attention_scores, encode_texts, train_attention_model
 from readmeter.llm.tasks import offsets, to_binary
@@ -76,6 +77,43 @@ def test_the_gradient_equals_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-3)
 
 
+@pytest.mark.parametrize("width", [4, 5])
+def test_blocks_of_windows_give_the_results_of_all_at_once(monkeypatch, width):
+    draw, network = np.random.default_rng(6), replace(NETWORK, width=width)
+    weights = draw.normal(0, 0.5, len(network.initial_weights(np.full(9, 1 / 9), 0)))
+    windows = Windows(*draw.integers(0, 9, (2, 7, 6)), (draw.random((7, 6)) < 0.8) & (np.arange(6) > 1))
+    whole = network.log_likelihoods(weights, windows)
+    steps = np.eye(len(weights)) * 1e-6
+    slopes = [(whole - network.log_likelihoods(weights + step, windows)).sum() / 1e-6 for step in steps]
+    monkeypatch.setattr(attention, "BLOCK_WINDOWS", 3)
+    gradient = np.zeros_like(weights)
+    assert network.log_likelihoods(weights, windows) == pytest.approx(whole)
+    assert network.log_likelihoods(weights, windows, gradient) == pytest.approx(whole)
+    assert gradient == pytest.approx(slopes, abs=1e-3)
+    assert network.gradient(weights, windows) == pytest.approx(gradient)
+
+
+def test_a_training_step_works_in_little_memory():
+    model, shape = lm_scoring._untrained(np.ones(1000), Settings()), (512, 32)
+    windows = Windows(*np.random.default_rng(7).integers(0, 1000, (2, *shape)), np.ones(shape, bool))
+    tracemalloc.start()
+    try:
+        model.network.log_likelihoods(model.weights, windows, np.zeros_like(model.weights), rough_exp)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * 2**20
+
+
+@pytest.mark.parametrize(("room", "rows"), [(2**20, 4), (0, 6)])
+def test_a_task_counts_each_word_in_one_row_while_it_has_room(monkeypatch, room, rows):
+    monkeypatch.setattr(unigram, "MAX_COUNTED_BYTES", room)
+    batches = [pa.record_batch({"text": pa.array([text], pa.string())}) for text in ("a b A", None, "b c")]
+    counted = pa.Table.from_batches(unigram._count(iter(batches))).to_pydict()
+    assert len(counted["word"]) == rows
+    assert Counter(np.repeat(counted["word"], counted["count"])) == {"a": 2, "b": 2, "c": 1, unigram.END: 3}
+
+
 def test_the_rough_exponential_is_close():
     exponents = np.linspace(-30, 30, 60_000, dtype=np.float32).reshape(3, -1)
     assert rough_exp(exponents.copy()) == pytest.approx(np.exp(exponents), rel=0.03)
