@@ -13,6 +13,8 @@ from readmeter.llm.tasks import offsets, runs, scramble
 
 # A rule takes three numbers to store, so it pays from its fourth use.
 MIN_USES = 4
+# Most passes touch few places, and below this share of the sequence other array operations are the faster ones.
+FEW_PLACES = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,9 @@ def compress(ids: np.ndarray, terminals: int) -> Grammar:
     # A pair that is rare now stays rare, so a place is looked at again only if a new symbol turns up beside it.
     is_open = np.ones(len(sequence), bool)
     while True:
-        places, passed_over = _countable(sequence, np.flatnonzero(is_open[:-1]))
-        places, counts = _frequent_pairs(sequence, places, len(sizes))
+        passed_over = _overlapping(sequence, is_open)
+        is_open[passed_over] = False
+        places, counts = _frequent_pairs(*_sorted_pairs(sequence, is_open, len(sizes)))
         if not len(counts):
             return Grammar(terminals, np.concatenate(rules), sizes[terminals:], sequence)
         replaced, uses = _winners(len(sequence), places, counts)
@@ -67,32 +70,43 @@ def compress(ids: np.ndarray, terminals: int) -> Grammar:
         is_open, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
         is_open[places] = is_open[passed_over] = is_open[replaced - 1] = True
         stays[replaced + 1] = False
-        staying = np.flatnonzero(stays)
-        sequence, is_open = sequence.take(staying), is_open.take(staying)
+        staying = stays if len(replaced) < FEW_PLACES * len(sequence) else np.flatnonzero(stays)
+        sequence, is_open = sequence[staying], is_open[staying]
 
 
-def _countable(sequence: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split off every second place within a run of one symbol, where the pairs overlap."""
-    doubles = np.flatnonzero(sequence.take(places) == sequence[1:].take(places))
-    starts, lengths = runs(places[doubles] - np.arange(len(doubles)))
-    odd = doubles[(np.arange(len(doubles)) - np.repeat(starts, lengths)) % 2 == 1]
-    return np.delete(places, odd), places[odd]
+def _overlapping(sequence: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    """Every second open place within a run of one symbol, where the pairs overlap."""
+    doubles = np.flatnonzero((sequence[:-1] == sequence[1:]) & is_open[:-1])
+    steps = np.arange(len(doubles))
+    starts, lengths = runs(doubles - steps)
+    return doubles[(steps - np.repeat(starts, lengths)) % 2 == 1]
 
 
-def _frequent_pairs(sequence: np.ndarray, places: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the frequent pairs, pair by pair, and how many each pair has."""
-    pairs = sequence.take(places).astype(np.int64) * symbols + sequence[1:].take(places)
+def _sorted_pairs(sequence: np.ndarray, is_open: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs at the open places in ascending order, and their places."""
+    places = np.flatnonzero(is_open[:-1])
+    pairs = np.multiply(sequence.take(places), symbols, dtype=np.int64)
+    pairs += sequence[1:].take(places)
     place_bits = len(sequence).bit_length()
-    if (symbols * symbols).bit_length() + place_bits < 64:
-        # Sorting pairs and places as one number is several times faster than an indirect sort.
-        packed = np.sort((pairs << place_bits) | places)
-        pairs, places = packed >> place_bits, packed & ((1 << place_bits) - 1)
-    else:
+    if (symbols * symbols).bit_length() + place_bits >= 64:
         order = np.argsort(pairs)
-        pairs, places = pairs[order], places[order]
-    _, counts = runs(pairs)
-    is_frequent = counts >= MIN_USES
-    return places[np.repeat(is_frequent, counts)], counts[is_frequent]
+        return pairs[order], places[order]
+    # Sorting pairs and places as one number is several times faster than an indirect sort.
+    pairs <<= place_bits
+    pairs |= places
+    pairs.sort()
+    np.bitwise_and(pairs, (1 << place_bits) - 1, out=places)
+    pairs >>= place_bits
+    return pairs, places
+
+
+def _frequent_pairs(pairs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the frequent ones among sorted ``pairs``, and how many each has."""
+    reach = MIN_USES - 1
+    begins_enough, is_frequent = pairs[reach:] == pairs[:-reach], np.zeros(len(pairs), bool)
+    for step in range(MIN_USES):
+        is_frequent[step : step + len(begins_enough)] |= begins_enough
+    return places[is_frequent], runs(pairs[is_frequent])[1]
 
 
 def _winners(length: int, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +118,11 @@ def _winners(length: int, places: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     lots = (scramble(np.arange(len(counts), dtype=np.uint64)) >> 40).astype(np.int64)
     ranks[np.argsort((counts << 24) | lots)] = np.arange(1, len(counts) + 1)
     rank_at = np.zeros(length + 1, np.int32)
-    rank_at[1:][places] = np.repeat(ranks, counts)
-    wins = ((rank_at[1:-1] > rank_at[:-2]) & (rank_at[1:-1] > rank_at[2:])).take(places)
+    rank_at[1:][places] = own = np.repeat(ranks, counts)
+    if len(places) < FEW_PLACES * length:
+        wins = (own > rank_at.take(places)) & (own > rank_at[2:].take(places))
+    else:
+        wins = ((rank_at[1:-1] > rank_at[:-2]) & (rank_at[1:-1] > rank_at[2:])).take(places)
     uses = np.add.reduceat(wins, offsets(counts)[:-1], dtype=np.int32)
     pays = uses >= MIN_USES
     return places.compress(wins & np.repeat(pays, counts)), uses[pays]

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -55,6 +56,19 @@ def test_repeats_become_rules_of_rules():
         assert np.array_equal(grammar.expand(0, len(ids)), ids)
 
 
+def test_compressing_makes_few_copies_of_a_shard():
+    ids = (np.random.default_rng(1).zipf(1.3, 300_000) % 50_000).astype(np.uint32)
+    tracemalloc.start()
+    try:
+        grammar = compress(ids, 50_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+    assert all(count < MIN_USES for (a, b), count in Counter(pairwise(grammar.sequence)).items() if a != b)
+    assert peak / len(ids) < 42
+
+
 @pytest.mark.parametrize(("name", "by_word"), [(DEFAULT_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_remembered_words_give_the_ids_of_whole_texts(name, by_word):
     encoder, tokenizer, draw = Encoder(definition(name)), Tokenizer.from_str(definition(name)), random.Random(1)
