@@ -6,11 +6,12 @@ first its frequency class and then the symbol within the class (Goodman, "Classe
 2001), which needs a few dozen exponentials per token rather than one per symbol.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import pairwise, starmap
-from math import log
+from math import ceil, log
 
 import numpy as np
 
@@ -19,6 +20,8 @@ from readmeter.llm.tasks import offsets, ranges
 MAX_EXPONENT = 30.0
 # A multiple of the rows that BLAS kernels take at once, so that blocks round as one whole product would.
 BLOCK_WINDOWS = 180
+BLOCK_ODDS = 2**16
+BUFFER_NUMBERS = 512
 
 Exponential = Callable[[np.ndarray], np.ndarray]
 
@@ -34,13 +37,27 @@ def rough_exp(exponents: np.ndarray) -> np.ndarray:
     The scaled exponent is written into the bits of the result (Schraudolph, "A Fast, Compact Approximation of the
     Exponential Function", 1999).
     """
-    exponents.clip(-MAX_EXPONENT, MAX_EXPONENT, out=exponents)
-    exponents *= 2**23 / log(2)
-    exponents += 2**23 * (127 - 0.0436)
-    np.copyto(exponents.reshape(-1).view(np.int32), exponents.reshape(-1), casting="unsafe")
+    for block in _blocks(0, exponents.size, BLOCK_ODDS):
+        part = exponents.reshape(-1)[block]
+        part.clip(-MAX_EXPONENT, MAX_EXPONENT, out=part)
+        part *= 2**23 / log(2)
+        part += 2**23 * (127 - 0.0436)
+        np.copyto(part.view(np.int32), part, casting="unsafe")
     return exponents
 
 
+def _blocks(first: int, stop: int, size: int) -> Iterator[slice]:
+    return starmap(slice, pairwise([*range(first, stop, size), stop]))
+
+
+@contextmanager
+def _short_buffers() -> Iterator[None]:
+    """Spare NumPy the copies that it makes of an operand that is broadcast along rows shorter than its buffer."""
+    with np.errstate():
+        np.setbufsize(BUFFER_NUMBERS)
+        yield
+
+
 @dataclass(frozen=True)
 class Windows:
     """Rows of ``inputs``, the ``targets`` that follow them, and which places are ``scored`` in this window."""
@@ -73,10 +90,10 @@ class WindowPlan:
 
     def cut(self, symbols: np.ndarray, chosen: np.ndarray) -> Windows:
         """Every text ends in the same end symbol, so the symbol before a text's first is the one to start from."""
-        steps = np.arange(self.context)
-        places = self.starts[chosen, None] + steps
-        scored = (steps >= self.skipped[chosen, None]) & (places < self.ends[chosen, None])
-        return Windows(symbols.take(places - 1, mode="wrap"), symbols.take(places, mode="wrap"), scored)
+        starts, is_below = self.starts[chosen], np.tri(self.context + 1, self.context, -1, bool)
+        rows = symbols.take(starts[:, None] + np.arange(-1, self.context), mode="wrap")
+        in_text = is_below.take(self.ends[chosen] - starts, axis=0, mode="clip")
+        return Windows(rows[:, :-1], rows[:, 1:], in_text & ~is_below.take(self.skipped[chosen], axis=0))
 
 
 @dataclass(frozen=True)
@@ -130,6 +147,7 @@ class Network:
         self._chances(weights, windows, 0, gradient, exp)
         return gradient
 
+    @_short_buffers()
     def _chances(
         self, weights: np.ndarray, windows: Windows, first: int, gradient: np.ndarray | None, exp: Exponential
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,25 +160,49 @@ class Network:
         order = np.argsort(classes, kind="stable")
         places, targets, classes = places.take(order), targets.take(order), classes.take(order)
         bounds = np.searchsorted(classes, np.arange(len(self.class_edges), dtype=classes.dtype))
-        hidden = layer.forward().reshape(-1, self.width).take(places, axis=0)
-        hidden[:, -1] = 1
-        which_class = partial(_Choices, of_class, np.array([0, len(of_class)]), hidden, bounds[[0, -1]], classes)
-        which_symbol = partial(_Choices, of_symbol, self.class_edges, hidden, bounds, targets)
+        outputs = layer.forward().reshape(-1, self.width)
         if gradient is None:
-            return places, which_class(exact_exp).chances, which_symbol(exact_exp).chances
+            return places, *self._exact_chances(of_class, of_symbol, outputs, places, bounds, targets)
 
+        hidden = outputs.take(places, axis=0)
+        del outputs
         *d_lower, d_of_class, d_of_symbol = self.matrices(gradient)
         # The extra row stands for every place that is not scored.
         d_hidden = np.empty((len(places) + 1, self.width), weights.dtype)
-        class_chances = which_class(exp).back(d_of_class, d_hidden)
-        symbol_chances = which_symbol(exp).back(d_of_symbol, hidden)
+        all_classes, all_rows = np.array([0, len(of_class)]), bounds[[0, -1]]
+        class_chances = _Choices(of_class, all_classes, hidden, all_rows, classes, exp).back(d_of_class, d_hidden)
+        symbol_chances = _Choices(of_symbol, self.class_edges, hidden, bounds, targets, exp).back(d_of_symbol, hidden)
         d_hidden[:-1] += hidden
-        d_hidden[-1], d_hidden[:, -1] = 0, 0
+        d_hidden[-1] = 0
         row_at = np.full(windows.inputs[:, first:].shape, len(places))
         row_at.reshape(-1)[places] = np.arange(len(places))
         layer.back(d_hidden, row_at, *d_lower)
         return places, class_chances, symbol_chances
 
+    def _exact_chances(
+        self,
+        of_class: np.ndarray,
+        of_symbol: np.ndarray,
+        outputs: np.ndarray,
+        places: np.ndarray,
+        bounds: np.ndarray,
+        targets: np.ndarray,
+    ) -> np.ndarray:
+        """The chances of both choices, without keeping their odds. Class ``n`` has the places from ``bounds[n]`` on.
+
+        Those have the same options, so one product serves both choices, for a block that fits the processor's cache.
+        """
+        chances, count = np.empty((2, len(places)), outputs.dtype), len(of_class)
+        for number, (low, high) in enumerate(pairwise(self.class_edges.tolist())):
+            options = np.concatenate([of_class, of_symbol[low:high]])
+            ones = np.ones(len(options), options.dtype)
+            for rows in _blocks(bounds[number], bounds[number + 1], ceil(BLOCK_ODDS / len(options))):
+                odds = exact_exp(options @ outputs.take(places[rows], axis=0).T)
+                cells = (targets[rows] + (count - low)) * odds.shape[1] + np.arange(odds.shape[1])
+                np.divide(odds[number], ones[:count] @ odds[:count], out=chances[0, rows])
+                np.divide(odds.take(cells), ones[count:] @ odds[count:], out=chances[1, rows])
+        return chances
+
 
 class _Attention:
     """The attention layer over windows of ``inputs``, for their places from ``first`` on.
@@ -183,13 +225,13 @@ class _Attention:
         self._embedding, self._position, self._inputs, self._first, self._exp = embedding, position, inputs, first, exp
         self._maps = np.hstack([to_query, to_value])
         self._maps[:, -1] = 0
-        self._blocks = list(starmap(slice, pairwise([*range(0, len(inputs), BLOCK_WINDOWS), len(inputs)])))
+        self._blocks = list(_blocks(0, len(inputs), BLOCK_WINDOWS))
         self._read = np.empty((len(inputs if learns else inputs[:BLOCK_WINDOWS]), *position.shape), position.dtype)
         self._mapped = np.empty((*self._read.shape[:2], self._maps.shape[1]), position.dtype)
         self._learns, self._kept = learns, []
 
     def forward(self) -> np.ndarray:
-        """What each place attends to, added to its own embedding."""
+        """What each place attends to, added to its own embedding. The last component is 1, for the biases."""
         (context, width), first = self._position.shape, self._first
         outputs = np.empty((len(self._inputs), context - first, width), self._read.dtype)
         is_earlier = np.tri(context, dtype=outputs.dtype)[first:]
@@ -206,6 +248,7 @@ class _Attention:
             scales = 1 / attended[..., -1]
             attended *= scales.repeat(width).reshape(attended.shape)
             np.add(attended, read[:, first:], out=outputs[block])
+            outputs[block, :, -1] = 1
             if self._learns:
                 self._kept.append((attention, attended, scales))
         return outputs
@@ -222,6 +265,7 @@ class _Attention:
             read, mapped = self._read[block], self._mapped[block]
             queries, values = mapped[:, first:, :width], mapped[..., width:]
             d_attended = d_outputs.take(row_at[block], axis=0)
+            d_attended[..., -1] = 0
             d_sums = scales.repeat(width).reshape(attended.shape)
             d_sums *= d_attended
             d_sums[..., -1] = -np.einsum("...i,...i", d_sums, attended)

@@ -25,6 +25,7 @@ from readmeter.sources.scratch import materialise
 
 SLICE_BYTES = 2**22
 SLICE_IDS = 2**20
+SCORING_STEP_TOKENS = 2**16
 SMOOTHING = 0.1
 CLASSES = 32
 MODELS_PER_SUM = 8
@@ -149,8 +150,8 @@ def _untrained(counts: np.ndarray, settings: Settings) -> AttentionModel:
     return AttentionModel(settings, symbol_of, np.log(shares / symbol_shares[symbol_of]), network, weights)
 
 
-def _steps(windows: np.ndarray, settings: Settings) -> Iterator[np.ndarray]:
-    count = ceil(len(windows) * settings.context / settings.step_tokens)
+def _steps(windows: np.ndarray, context: int, step_tokens: int) -> Iterator[np.ndarray]:
+    count = ceil(len(windows) * context / step_tokens)
     return iter(np.array_split(windows, min(count, len(windows))))
 
 
@@ -169,7 +170,7 @@ def _train(shared: Broadcast, phase: int, batches: Batches) -> Batches:
     optimiser, chance, tokens = Adam(model.weights), np.random.default_rng([settings.seed, phase]), 0
     for _, ids, edges in _unpacked(batches, len(model.symbol_of) - 1):
         symbols, plan = model.symbol_of.take(ids), WindowPlan.over(edges, settings.context, settings.context)
-        for chosen in _steps(chance.permutation(len(plan.starts)), settings):
+        for chosen in _steps(chance.permutation(len(plan.starts)), settings.context, settings.step_tokens):
             gradient = model.network.gradient(optimiser.weights, plan.cut(symbols, chosen), rough_exp)
             optimiser.step(gradient, settings.learning_rate / (1 + optimiser.steps / 100) ** 0.75)
         tokens += len(ids)
@@ -188,7 +189,7 @@ def _score(shared: Broadcast, batches: Batches) -> Batches:
         symbols, plan = model.symbol_of.take(ids), WindowPlan.over(edges, settings.context, settings.stride)
         # Windows that skip the same places go together, so that nothing is computed for those.
         order = np.argsort(plan.skipped, kind="stable")
-        steps = (plan.cut(symbols, chosen) for chosen in _steps(order, settings))
+        steps = (plan.cut(symbols, chosen) for chosen in _steps(order, settings.context, SCORING_STEP_TOKENS))
         logs = np.concatenate([model.network.log_likelihoods(model.weights, step, exp=rough_exp) for step in steps])
         totals = np.bincount(plan.owners[order], logs) + np.add.reduceat(model.log_shares.take(ids), edges[:-1])
         scored = batch.drop_columns("ids").append_column("n_subwords", pa.array(np.diff(edges)))

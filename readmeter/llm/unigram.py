@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readmeter.llm.columns import row_key
@@ -46,13 +46,13 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
         tokens, words, size = tokens + own[0], words + own[1], size + own[2]
         if size > MAX_HEAD_BYTES:
             last_tail_octave = max(last_tail_octave, number)
-    head = docs.sparkSession.sparkContext.broadcast(counts.where(octave > last_tail_octave).toArrow())
+    head = docs.sparkSession.sparkContext.broadcast(_numbered(counts.where(octave > last_tail_octave).toArrow()))
 
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
     schema = "doc_id long, row_key long, n_tokens long, n_known long, gain double, tail array<string>"
     partly = materialise(map_batches(texts, partial(_look_up, head), schema).dropDuplicates(["doc_id", "row_key"]))
-    rare = partly.select("doc_id", "row_key", F.explode("tail").alias("word"))
-    rare = rare.join(counts.where(octave <= last_tail_octave), "word").select(
+    rare = partly.select("doc_id", "row_key", F.explode("tail").alias("token"))
+    rare = rare.join(counts.where(octave <= last_tail_octave), _same_word("token", "word")).select(
         "doc_id", "row_key", F.lit(0).alias("n_tokens"), F.lit(1).alias("n_known"), F.log10(1 + count / SMOOTHING)
     )
     unknown = float(np.log10(SMOOTHING / (tokens + SMOOTHING * (words + 1))))
@@ -69,6 +69,14 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def _same_word(left: str, right: str) -> Column:
+    """Equality as a join condition whose only key is a hash, which Spark sorts by radix instead of comparing texts.
+
+    The words themselves are still compared whole. That is written as a range, since ``==`` would make them keys too.
+    """
+    return (F.xxhash64(left) == F.xxhash64(right)) & F.col(left).between(F.col(right), F.col(right))
+
+
 def _count(batches: Batches) -> Batches:
     """A task's tokens with their counts. A token comes again only after the task has run out of room for words."""
     remaining = slices(batches, "text", SLICE_BYTES)
@@ -87,14 +95,21 @@ def _count(batches: Batches) -> Batches:
         yield from pa.table({"word": tokens, "count": np.append(counts, ends)}).to_batches()
 
 
+def _numbered(head: pa.Table) -> tuple[Vocabulary, np.ndarray]:
+    """The frequent words and their counts. After the words come the end, and last a count of zero for ``UNKNOWN``."""
+    # The words that are added first are the quickest to find.
+    head = head.sort_by([("count", "descending")])
+    vocabulary, is_end = Vocabulary(), pc.equal(head["word"], END).to_numpy()
+    numbers, _ = vocabulary.add(Words(head["word"].combine_chunks()))
+    counts, head_counts = np.zeros(len(vocabulary) + 2, np.int64), head["count"].to_numpy()
+    counts[numbers], counts[len(vocabulary)] = head_counts[~is_end], head_counts[is_end].sum()
+    return vocabulary, counts
+
+
 def _look_up(head: Broadcast, batches: Batches) -> Batches:
     """Each text's ``gain`` over a text of unknown words that its frequent words bring, and its other words."""
-    vocabulary, is_end = Vocabulary(), pc.equal(head.value["word"], END).to_numpy()
-    numbers, _ = vocabulary.add(Words(head.value["word"].combine_chunks()))
-    # After the words come the end, and last a count of zero for ``UNKNOWN``.
-    end, counts, head_counts = len(vocabulary), np.zeros(len(vocabulary) + 2, np.int64), head.value["count"].to_numpy()
-    counts[numbers], counts[end] = head_counts[~is_end], head_counts[is_end].sum()
-    gains = np.log10(1 + counts / SMOOTHING)
+    vocabulary, counts = head.value
+    end, gains = len(vocabulary), np.log10(1 + counts / SMOOTHING)
     for batch in slices(batches, "text", SLICE_BYTES):
         words = Words(pc.ascii_lower(batch["text"]))
         numbers = vocabulary.find(words)

@@ -1,5 +1,6 @@
 import multiprocessing
 import random
+import re
 import resource
 import tracemalloc
 import zlib
@@ -11,6 +12,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from readmeter.llm import attention, lm_scoring, queries, unigram
 from readmeter.llm.attention import Network, WindowPlan, Windows, rough_exp
@@ -105,6 +107,46 @@ def test_a_training_step_works_in_little_memory():
     assert peak < 16 * 2**20
 
 
+def test_scoring_never_holds_the_odds_of_all_places():
+    model, shape = lm_scoring._untrained(np.ones(8000), Settings()), (512, 32)
+    windows = Windows(*np.random.default_rng(8).integers(0, 8000, (2, *shape)), np.ones(shape, bool))
+    tracemalloc.start()
+    try:
+        model.network.log_likelihoods(model.weights, windows, exp=rough_exp)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * 2**20
+
+
+@pytest.mark.parametrize("block_odds", [1, 40])
+def test_blocks_of_odds_give_the_results_of_all_at_once(monkeypatch, block_odds):
+    draw, weights = np.random.default_rng(9), random_weights().astype(np.float32)
+    windows = Windows(*draw.integers(1, 9, (2, 7, 6)), draw.random((7, 6)) < 0.8)
+    logs = NETWORK.log_likelihoods(weights, windows, np.zeros_like(weights))
+    gradient = NETWORK.gradient(weights, windows, rough_exp)
+    monkeypatch.setattr(attention, "BLOCK_ODDS", block_odds)
+    assert NETWORK.log_likelihoods(weights, windows) == pytest.approx(logs)
+    assert np.array_equal(NETWORK.gradient(weights, windows, rough_exp), gradient)
+
+
+def test_rare_words_are_joined_without_sorting_their_texts(spark, monkeypatch, large_data_plans):
+    monkeypatch.setattr(unigram, "MAX_HEAD_BYTES", 0)
+    docs = [(1, "red green red"), (2, "blue red"), (3, None)]
+    scores = unigram_scores(table(spark, docs), table(spark, docs[:1]))
+    sort_keys = re.findall(r"Sort \[(.*?)\]", scores._jdf.queryExecution().executedPlan().toString())
+    assert len(sort_keys) == 2
+    assert all(re.fullmatch(r"xxhash64\([^)]*\) ASC NULLS FIRST", keys) for keys in sort_keys)
+    assert sorted(rows_of(scores.drop("row_key"))) == list(plain_unigram(docs, docs[:1]))
+
+
+def test_words_with_the_same_hash_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    words = spark.createDataFrame([("ab",), ("ba",), ("",)], "word string")
+    pairs = words.toDF("token").join(words, unigram._same_word("token", "word"))
+    assert_rows(pairs, [("", ""), ("ab", "ab"), ("ba", "ba")])
+
+
 @pytest.mark.parametrize(("room", "rows"), [(2**20, 4), (0, 6)])
 def test_a_task_counts_each_word_in_one_row_while_it_has_room(monkeypatch, room, rows):
     monkeypatch.setattr(unigram, "MAX_COUNTED_BYTES", room)
