@@ -15,11 +15,13 @@ from math import ceil, log
 
 import numpy as np
 
-from readmeter.llm.tasks import offsets, ranges
+from readmeter.llm.tasks import offsets, ranges, runs
 
 MAX_EXPONENT = 30.0
-# A multiple of the rows that BLAS kernels take at once, so that blocks round as one whole product would.
+# Multiples of the rows that BLAS kernels take at once, so that blocks round as one whole product would.
 BLOCK_WINDOWS = 180
+BLOCK_PLACES = 2016
+
 BLOCK_ODDS = 2**16
 BUFFER_NUMBERS = 512
 
@@ -169,10 +171,11 @@ class Network:
         *d_lower, d_of_class, d_of_symbol = self.matrices(gradient)
         # The extra row stands for every place that is not scored.
         d_hidden = np.empty((len(places) + 1, self.width), weights.dtype)
-        all_classes, all_rows = np.array([0, len(of_class)]), bounds[[0, -1]]
-        class_chances = _Choices(of_class, all_classes, hidden, all_rows, classes, exp).back(d_of_class, d_hidden)
-        symbol_chances = _Choices(of_symbol, self.class_edges, hidden, bounds, targets, exp).back(d_of_symbol, hidden)
-        d_hidden[:-1] += hidden
+        class_chances = _learn_classes(of_class, hidden, bounds, exp, d_of_class, d_hidden)
+        symbol_chances = np.empty_like(class_chances)
+        for rows, chances in _learn_symbols(of_symbol, self.class_edges, hidden, bounds, targets, exp, d_of_symbol):
+            symbol_chances[rows] = chances
+            d_hidden[rows] += hidden[rows]
         d_hidden[-1] = 0
         row_at = np.full(windows.inputs[:, first:].shape, len(places))
         row_at.reshape(-1)[places] = np.arange(len(places))
@@ -192,16 +195,18 @@ class Network:
 
         Those have the same options, so one product serves both choices, for a block that fits the processor's cache.
         """
-        chances, count = np.empty((2, len(places)), outputs.dtype), len(of_class)
-        for number, (low, high) in enumerate(pairwise(self.class_edges.tolist())):
+        (rights, totals), count = np.empty((2, 2, len(places)), outputs.dtype), len(of_class)
+        lines = targets + (count - self.class_edges[:-1]).repeat(np.diff(bounds))
+        ones, columns = np.ones(len(of_symbol), outputs.dtype), np.arange(ceil(BLOCK_ODDS / count))
+        spans = zip(pairwise(self.class_edges.tolist()), pairwise(bounds.tolist()))
+        for number, ((low, high), (first, stop)) in enumerate(spans):
             options = np.concatenate([of_class, of_symbol[low:high]])
-            ones = np.ones(len(options), options.dtype)
-            for rows in _blocks(bounds[number], bounds[number + 1], ceil(BLOCK_ODDS / len(options))):
-                odds = exact_exp(options @ outputs.take(places[rows], axis=0).T)
-                cells = (targets[rows] + (count - low)) * odds.shape[1] + np.arange(odds.shape[1])
-                np.divide(odds[number], ones[:count] @ odds[:count], out=chances[0, rows])
-                np.divide(odds.take(cells), ones[count:] @ odds[count:], out=chances[1, rows])
-        return chances
+            for rows in _blocks(first, stop, ceil(BLOCK_ODDS / len(options))):
+                odds, size = exact_exp(options @ outputs.take(places[rows], axis=0).T), rows.stop - rows.start
+                rights[0, rows], rights[1, rows] = odds[number], odds.take(lines[rows] * size + columns[:size])
+                np.matmul(ones[:count], odds[:count], out=totals[0, rows])
+                np.matmul(ones[low:high], odds[count:], out=totals[1, rows])
+        return rights / totals
 
 
 class _Attention:
@@ -285,47 +290,76 @@ class _Attention:
         d_to_query[:], d_to_value[:, :-1] = d_maps[:, :width], d_maps[:, width:-1]
 
 
-class _Choices:
-    """Softmax choices, and the ``chances`` that they give the ``right`` options.
+def _learn_classes(
+    layer: np.ndarray,
+    hidden: np.ndarray,
+    bounds: np.ndarray,
+    exp: Exponential,
+    d_layer: np.ndarray,
+    d_hidden: np.ndarray,
+) -> np.ndarray:
+    """The chance that each row of ``hidden`` gives its class, which is ``n`` from ``bounds[n]`` on.
 
-    The ``hidden`` rows from ``bounds[n]`` to ``bounds[n + 1]`` choose among the rows of ``layer`` from ``edges[n]`` to
-    ``edges[n + 1]``. All these blocks of odds lie in one array.
+    The gradients of minus their logs are filled in. A block of rows is done before the next, to stay in the cache.
     """
-
-    def __init__(
-        self,
-        layer: np.ndarray,
-        edges: np.ndarray,
-        hidden: np.ndarray,
-        bounds: np.ndarray,
-        right: np.ndarray,
-        exp: Exponential,
-    ) -> None:
-        counts = np.diff(bounds)
-        starts = offsets(np.diff(edges) * counts)
-        self._layer, self._hidden = layer, hidden
-        self._odds, self._totals = np.empty(starts[-1], layer.dtype), np.empty(len(hidden), layer.dtype)
-        spans = zip(*(starmap(slice, pairwise(cuts.tolist())) for cuts in (edges, bounds, starts)), counts.tolist())
-        self._blocks = [(options, rows, self._odds[own].reshape(-1, n)) for options, rows, own, n in spans if n]
-        for options, rows, odds in self._blocks:
+    errors, chances = np.empty((len(layer), len(hidden)), layer.dtype), np.empty(len(hidden), layer.dtype)
+    ones, right = np.ones(len(layer), layer.dtype), np.arange(len(layer)).repeat(np.diff(bounds))
+    columns = np.arange(BLOCK_PLACES + 1)
+    # A last row on its own would be multiplied as a vector, which rounds differently, so it joins the block before.
+    for rows in starmap(slice, pairwise([0, *range(BLOCK_PLACES, len(hidden) - 1, BLOCK_PLACES), len(hidden)])):
+        odds = exp(layer @ hidden[rows].T)
+        totals = ones @ odds
+        chances[rows] = _subtract_right(odds.reshape(-1), right[rows] * len(totals) + columns[: len(totals)], totals)
+        odds *= 1 / totals
+        np.matmul(odds.T, layer, out=d_hidden[rows])
+        errors[:, rows] = odds
+    np.matmul(errors, hidden, out=d_layer)
+    return chances
+
+
+def _learn_symbols(
+    layer: np.ndarray,
+    edges: np.ndarray,
+    hidden: np.ndarray,
+    bounds: np.ndarray,
+    right: np.ndarray,
+    exp: Exponential,
+    d_layer: np.ndarray,
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The rows of a few classes at a time, and the chances that they give their ``right`` symbols within the class.
+
+    The rows from ``bounds[n]`` on choose among the symbols from ``edges[n]`` on. The gradients of minus the log chances
+    go into ``d_layer``, and take the place of those rows in ``hidden``.
+    """
+    counts = np.diff(bounds)
+    starts = offsets(np.diff(edges) * counts)
+    corners = (starts[:-1] - edges[:-1] * counts - bounds[:-1]).repeat(counts)
+    cells = corners + right * counts.repeat(counts) + np.arange(len(hidden))
+    ones, (totals, scales) = np.ones(len(layer), layer.dtype), np.empty((2, len(hidden)), layer.dtype)
+    spans = list(zip(*(starmap(slice, pairwise(cuts.tolist())) for cuts in (edges, bounds)), counts.tolist()))
+    for first, stop in pairwise([*runs(starts[:-1] // BLOCK_ODDS)[0].tolist(), len(counts)]):
+        cuts, all_rows = (starts[first : stop + 1] - starts[first]).tolist(), slice(bounds[first], bounds[stop])
+        all_odds, classes = np.empty(cuts[-1], layer.dtype), zip(spans[first:stop], starmap(slice, pairwise(cuts)))
+        blocks = [(options, rows, all_odds[own].reshape(-1, n)) for (options, rows, n), own in classes if n]
+        for options, rows, odds in blocks:
             np.matmul(layer[options], hidden[rows].T, out=odds)
-        exp(self._odds)
-        ones = np.ones(len(layer), layer.dtype)
-        for _, rows, odds in self._blocks:
-            np.matmul(ones[: len(odds)], odds, out=self._totals[rows])
-        corners = np.repeat(starts[:-1] - edges[:-1] * counts - bounds[:-1], counts)
-        self._cells = corners + right * np.repeat(counts, counts) + np.arange(len(hidden))
-        self.chances = self._odds.take(self._cells) / self._totals
-
-    def back(self, d_layer: np.ndarray, d_hidden: np.ndarray) -> np.ndarray:
-        """Fill in the gradients of minus the log chances, and give the chances. ``d_hidden`` may be ``hidden``."""
-        self._odds[self._cells] = (self.chances - 1) * self._totals
-        scales = 1 / self._totals
-        for options, rows, errors in self._blocks:
+        exp(all_odds)
+        for options, rows, odds in blocks:
+            np.matmul(ones[options], odds, out=totals[rows])
+        chances = _subtract_right(all_odds, cells[all_rows] - starts[first], totals[all_rows])
+        np.divide(1, totals[all_rows], out=scales[all_rows])
+        for options, rows, errors in blocks:
             errors *= scales[rows]
-            np.matmul(errors, self._hidden[rows], out=d_layer[options])
-            np.matmul(errors.T, self._layer[options], out=d_hidden[rows])
-        return self.chances
+            np.matmul(errors, hidden[rows], out=d_layer[options])
+            np.matmul(errors.T, layer[options], out=hidden[rows])
+        yield all_rows, chances
+
+
+def _subtract_right(odds: np.ndarray, cells: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The chances at the right ``cells``. Afterwards the flat ``odds`` hold the errors, times their ``totals``."""
+    chances = odds.take(cells) / totals
+    odds[cells] = (chances - 1) * totals
+    return chances
 
 
 class Adam:

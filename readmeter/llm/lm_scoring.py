@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from readmeter.llm.attention import Adam, Network, WindowPlan, rough_exp
 from readmeter.llm.columns import row_key
 from readmeter.llm.subwords import encoder_for, share_tokenizer
-from readmeter.llm.tasks import Batches, from_binary, map_batches, slices, to_binary
+from readmeter.llm.tasks import Batches, map_batches, slices, small_batches, to_binary, view_binary
 from readmeter.sources.scratch import materialise
 
 SLICE_BYTES = 2**22
@@ -85,7 +85,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> Encoded:
             yield batch.drop_columns("text").append_column("ids", packed)
 
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
-    return Encoded(materialise(map_batches(texts, encode, "doc_id long, row_key long, ids binary")), end_id)
+    with small_batches(docs.sparkSession, SLICE_BYTES):
+        return Encoded(materialise(map_batches(texts, encode, "doc_id long, row_key long, ids binary")), end_id)
 
 
 def train_attention_model(training: Encoded, settings: Settings = Settings()) -> AttentionModel:
@@ -119,7 +120,7 @@ def _unpacked(batches: Batches, end_id: int) -> Iterator[tuple[pa.RecordBatch, n
     """Slices of about ``SLICE_IDS`` ids, each with those ids and the edges of its texts."""
     id_type = np.min_scalar_type(end_id)
     for batch in slices(batches, "ids", SLICE_IDS * id_type.itemsize):
-        yield batch, *from_binary(batch["ids"], id_type)
+        yield batch, *view_binary(batch["ids"], id_type)
 
 
 def _id_counts(texts: Encoded) -> np.ndarray:
@@ -132,7 +133,8 @@ def _id_counts(texts: Encoded) -> np.ndarray:
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial_counts = map_batches(texts.rows.select("ids"), count, "id long, count long")
-    totals = partial_counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    with small_batches(texts.rows.sparkSession, SLICE_BYTES):
+        totals = partial_counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(totals["id"].to_numpy(), totals["count"].to_numpy(), size)
 
 

@@ -13,9 +13,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from readmeter.llm.tasks import from_binary, to_binary
+from readmeter.llm.tasks import to_binary, view_binary
 from readmeter.llm.vocabulary import Vocabulary, Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -55,8 +54,8 @@ class _PlainWords:
         self._table = list(map(chr, range(ord(LETTERS[-1]) + 1)))
         for letter in self.letters:
             self._table[ord(letter)] = "".join(pieces(letter))
-        self._model, self._id_type = Tokenizer(tokenizer.model), id_type
-        self._model.pre_tokenizer = WhitespaceSplit()
+        self._unchanged = "".join(letter for letter in self.letters if self._table[ord(letter)] == letter)
+        self._model, self._id_type = tokenizer.model, id_type
         tokens = (tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size()))
         suffix = tokenizer.model.end_of_word_suffix
         self._is_last = np.array([token.endswith(suffix) for token in tokens])
@@ -71,7 +70,8 @@ class _PlainWords:
         return pc.if_else(pc.equal(pc.ascii_ltrim(endings, self.signs), ""), parted, words)
 
     def encode(self, words: Sequence[str]) -> pa.Array:
-        ids = np.array(self._model.encode_batch_fast([" ".join(words).translate(self._table)])[0].ids, self._id_type)
+        pieces = (word.translate(self._table) if word.lstrip(self._unchanged) else word for word in words)
+        ids = np.array([token.id for tokens in map(self._model.tokenize, pieces) for token in tokens], self._id_type)
         return to_binary(ids, np.append(0, np.flatnonzero(self._is_last[ids]) + 1))
 
 
@@ -99,7 +99,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the edges of each text. Null counts as empty."""
         packed = self._recall(Words(texts)) if self.by_word else self._each(texts.fill_null("").to_pylist())
-        ids, edges = from_binary(packed, self._id_type)
+        ids, edges = view_binary(packed, self._id_type)
         return np.insert(ids.astype(np.uint32), edges[1:], end_id), edges + np.arange(len(edges))
 
     def _recall(self, words: Words) -> pa.Array:
@@ -132,7 +132,7 @@ class Encoder:
         texts, is_plain, ids = words.to_numpy(zero_copy_only=False), np.zeros(len(words), bool), []
         if self._plain:
             is_plain = self._plain.accepts(words)
-            ids += map(self._plain.encode, batched(texts[is_plain], WORDS_PER_CALL))
+            ids.append(self._plain.encode(texts[is_plain].tolist()))
         ids += map(self._together, batched(texts[~is_plain], WORDS_PER_CALL))
         return np.argsort(~is_plain, kind="stable"), ids
 

@@ -1,12 +1,17 @@
 """Running this package's NumPy code inside Spark tasks, on batches of bounded size."""
 
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
+from functools import cache, wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from readmeter.session import configured
 from readmeter.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
@@ -16,8 +21,21 @@ MAX_SLICE_ROWS = 4096
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
+
+    @wraps(work)
+    def run(batches: Batches) -> Batches:
+        _freeze_imports(len(sys.modules))
+        return work(batches)
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(run, schema)
+
+
+@cache
+def _freeze_imports(modules: int) -> None:
+    """Exempt a worker's ``modules`` from the full garbage collection after each task. Runs again if there are more."""
+    gc.collect()
+    gc.freeze()
 
 
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -31,6 +49,14 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.T
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def small_batches(spark: SparkSession, slice_bytes: int) -> AbstractContextManager:
+    """Within this block, tasks get batches that fit one slice, with some room for the row that fills them.
+
+    Otherwise Spark's buffers grow by doubling until they hold thousands of texts, and do so anew in every task.
+    """
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(slice_bytes - slice_bytes // 16)})
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Batches:
     """Cut batches so that ``column`` holds at most ``max_bytes`` in each. A longer value gets a slice to itself."""
     for batch in batches:
@@ -87,6 +113,14 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike)
     return values, offsets(pc.binary_length(column).to_numpy()) // values.itemsize
 
 
+def view_binary(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """``from_binary`` without a copy, for one array without nulls."""
+    column = column.cast(pa.large_binary())
+    _, starts, content = column.buffers()
+    edges = np.frombuffer(starts, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(content[edges[0] : edges[-1]], dtype), (edges - edges[0]) // dtype.itemsize
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space of all texts, and the edges of each text among them. Null has no words."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readmeter.llm.columns import row_key
-from readmeter.llm.tasks import Batches, map_batches, slices
+from readmeter.llm.tasks import Batches, from_binary, map_batches, offsets, runs, slices, small_batches, to_binary
 from readmeter.llm.vocabulary import UNKNOWN, Vocabulary, Words
+from readmeter.session import configured
 from readmeter.sources.scratch import materialise
 
 SMOOTHING = 0.1
@@ -23,6 +24,8 @@ SLICE_BYTES = 2**23
 MAX_HEAD_BYTES = 2**24
 MAX_COUNTED_BYTES = 2**25
 ENTRY_BYTES = 12
+LEVELS_PER_DOUBLING = 4
+BUCKETS_PER_PARTITION = 4
 
 # No word is empty, so this can stand for the end of a text.
 END = ""
@@ -36,39 +39,61 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     one. A null text counts as empty, and repeated training rows count each time. Other columns are ignored, and
     either table may be empty.
     """
-    counted = map_batches(training.select("text"), _count, "word string, count long")
-    # A task has summed its words already, so summing them once more before the shuffle would gain nothing.
-    counts = materialise(counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
-    count, octave = F.col("count"), F.floor(F.log2("count"))
+    with small_batches(training.sparkSession, SLICE_BYTES):
+        counts = materialise(_word_counts(training))
+    count, level = F.col("count"), F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
     measures = [F.sum(count), F.count("*"), F.sum(F.octet_length("word") + ENTRY_BYTES)]
-    tokens, words, size, last_tail_octave = 0, 0, 0, -1
-    for number, *own in sorted(counts.groupBy(octave).agg(*measures).collect(), reverse=True):
+    tokens, words, size, last_tail_level = 0, 0, 0, -1
+    for number, *own in sorted(counts.groupBy(level).agg(*measures).collect(), reverse=True):
         tokens, words, size = tokens + own[0], words + own[1], size + own[2]
         if size > MAX_HEAD_BYTES:
-            last_tail_octave = max(last_tail_octave, number)
-    head = docs.sparkSession.sparkContext.broadcast(_numbered(counts.where(octave > last_tail_octave).toArrow()))
+            last_tail_level = max(last_tail_level, number)
+    head = docs.sparkSession.sparkContext.broadcast(_numbered(counts.where(level > last_tail_level).toArrow()))
 
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
     schema = "doc_id long, row_key long, n_tokens long, n_known long, gain double, tail array<string>"
-    partly = materialise(map_batches(texts, partial(_look_up, head), schema).dropDuplicates(["doc_id", "row_key"]))
+    with small_batches(docs.sparkSession, SLICE_BYTES):
+        partly = materialise(map_batches(texts, partial(_look_up, head), schema))
     rare = partly.select("doc_id", "row_key", F.explode("tail").alias("token"))
-    rare = rare.join(counts.where(octave <= last_tail_octave), _same_word("token", "word")).select(
-        "doc_id", "row_key", F.lit(0).alias("n_tokens"), F.lit(1).alias("n_known"), F.log10(1 + count / SMOOTHING)
+    rare = rare.join(counts.where(level <= last_tail_level), _same_word("token", "word")).select(
+        "doc_id", "row_key", F.lit(1).alias("n_known"), F.log10(1 + count / SMOOTHING).alias("gain")
     )
     unknown = float(np.log10(SMOOTHING / (tokens + SMOOTHING * (words + 1))))
+    # Each copy of a row adds the same to its sums. Dividing by their number spares the shuffle that would drop them.
+    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "gain")]
+    n_tokens, n_known = (F.expr(f"{name} div copies").alias(name) for name in ("n_tokens", "n_known"))
     return (
         partly.drop("tail")
-        .union(rare)
+        .unionByName(rare, allowMissingColumns=True)
         .groupBy("doc_id", "row_key")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum("n_known").alias("n_known"),
+        .agg(*sums, F.count("n_tokens").alias("copies"))
+        .select(
+            "doc_id",
+            "row_key",
+            n_tokens,
+            n_known,
             F.lit(tokens).cast("long").alias("train_tokens"),
-            (F.sum("n_tokens") * unknown + F.sum("gain")).alias("base_score"),
+            (n_tokens * unknown + F.col("gain") / F.col("copies")).alias("base_score"),
         )
     )
 
 
+def _word_counts(training: DataFrame) -> DataFrame:
+    """Each distinct token as ``word``, with its ``count``.
+
+    A shuffle costs by the row, so a task sends its counts in one bundle for each bucket of words. There are at least
+    as many buckets as tasks, so a bucket gets no more than about one task sends.
+    """
+    spark = training.sparkSession
+    # An adaptive plan would run its shuffles just to tell the number of its tasks.
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = training.select("text").rdd.getNumPartitions()
+    buckets = max(tasks, BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    schema = "bucket long, content binary, lengths binary, counts binary"
+    bundles = map_batches(training.select("text"), lambda batches: _bundled(_count(batches), buckets), schema)
+    return bundles.groupBy("bucket").applyInArrow(_add_up, "word string, count long")
+
+
 def _same_word(left: str, right: str) -> Column:
     """Equality as a join condition whose only key is a hash, which Spark sorts by radix instead of comparing texts.
 
@@ -91,8 +116,41 @@ def _count(batches: Batches) -> Batches:
                 break
         if not ends:
             return
-        tokens = pa.chunked_array([*distinct, pa.array([END])])
-        yield from pa.table({"word": tokens, "count": np.append(counts, ends)}).to_batches()
+        tokens = pa.concat_arrays([*distinct, pa.array([END])])
+        yield pa.record_batch({"word": tokens, "count": np.append(counts, ends)})
+
+
+def _bundled(counted: Batches, buckets: int) -> Batches:
+    """One row for the tokens whose hashes fall into a bucket: their bytes end to end, their lengths and counts."""
+    for batch in counted:
+        words, bucket = Words(batch["word"]), np.zeros(batch.num_rows, np.min_scalar_type(buckets))
+        bucket[np.diff(words.edges) > 0] = words.hashes() % buckets
+        order = np.argsort(bucket, kind="stable")
+        tokens, (firsts, sizes) = batch["word"].take(order), runs(bucket.take(order))
+        lengths, edges = pc.binary_length(tokens).to_numpy(), offsets(sizes)
+        yield pa.record_batch(
+            {
+                "bucket": bucket[order[firsts]].astype(np.int64),
+                "content": to_binary(np.frombuffer(tokens.buffers()[2], np.uint8), offsets(lengths)[edges]),
+                "lengths": to_binary(lengths, edges),
+                "counts": to_binary(batch["count"].to_numpy().take(order), edges),
+            }
+        )
+
+
+def _add_up(bundles: Batches) -> Batches:
+    """The distinct tokens in the bundles of a bucket, with their summed counts."""
+    distinct, sums = pa.array([], pa.binary()), np.zeros(0, np.int64)
+    for batch in bundles:
+        content, _ = from_binary(batch["content"], np.uint8)
+        lengths, _ = from_binary(batch["lengths"], np.int32)
+        counts, _ = from_binary(batch["counts"], np.int64)
+        # Tokens are numbered as they first appear, so those met before keep their numbers.
+        coded = pa.concat_arrays([distinct, to_binary(content, offsets(lengths))]).dictionary_encode()
+        numbers, distinct = coded.indices.to_numpy()[len(distinct) :], coded.dictionary
+        sums = np.pad(sums, (0, len(distinct) - len(sums)))
+        np.add.at(sums, numbers, counts)
+    yield pa.record_batch({"word": distinct.view(pa.string()), "count": sums})
 
 
 def _numbered(head: pa.Table) -> tuple[Vocabulary, np.ndarray]:

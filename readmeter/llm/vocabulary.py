@@ -4,12 +4,16 @@ Arrow's ``dictionary_encode`` and ``index_in`` start afresh at each call, so eve
 known so far. Here a batch pays only for its own.
 """
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from readmeter.llm.tasks import scramble
+
 KEY_BYTES = 16
-BLOCK_WORDS = 2**16
+BLOCK_WORDS = 2**17
 LONG_WORD_OVERHEAD = 120
 UNKNOWN = -1
 
@@ -53,6 +57,12 @@ class Words:
         keys &= _MASKS.take(lengths, axis=0, mode="clip")
         return keys, np.flatnonzero(lengths > KEY_BYTES)
 
+    def hashes(self) -> np.ndarray:
+        """A 32-bit hash of each whole word, which is the same in every process."""
+        keys, long = self.beginnings(slice(None))
+        keys[long, 1] = list(map(zlib.crc32, self.take(long).cast(pa.binary()).to_numpy(zero_copy_only=False)))
+        return scramble(keys @ _FACTORS).astype(np.uint32)
+
 
 class Vocabulary:
     """Numbers distinct words from 0. Words are compared whole, so two never share a number."""
@@ -128,7 +138,7 @@ class Vocabulary:
             numbers[waiting] = found
             differs = (self._keys.take(found, axis=0) != keys).view(np.uint16).ravel() != 0
             on = np.flatnonzero(differs & (found != UNKNOWN))
-            keys, waiting, slots = keys.take(on, axis=0), waiting[on], (slots[on] + 1) % len(self._slots)
+            keys, waiting, slots = keys.take(on, axis=0), waiting[on], (slots[on] + 1) & (len(self._slots) - 1)
         return numbers
 
     def _homes(self, keys: np.ndarray) -> np.ndarray:

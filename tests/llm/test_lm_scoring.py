@@ -1,3 +1,4 @@
+import gc
 import multiprocessing
 import random
 import re
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from readmeter.llm import attention, lm_scoring, queries, unigram
 from readmeter.llm.attention import Network, WindowPlan, Windows, rough_exp
 from readmeter.llm.lm_scoring import Settings, attention_scores, encode_texts, train_attention_model
-from readmeter.llm.tasks import offsets, to_binary
+from readmeter.llm.tasks import map_batches, offsets, to_binary
 from readmeter.llm.unigram import unigram_scores
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import prose, stored, table, with_extras
@@ -130,6 +131,82 @@ def test_blocks_of_odds_give_the_results_of_all_at_once(monkeypatch, block_odds)
     assert np.array_equal(NETWORK.gradient(weights, windows, rough_exp), gradient)
 
 
+@pytest.mark.parametrize(("block_places", "block_odds"), [(1, 1), (5, 40)])
+def test_learning_in_blocks_gives_the_gradient_of_all_at_once(monkeypatch, block_places, block_odds):
+    draw, weights = np.random.default_rng(10), random_weights()
+    windows = Windows(*draw.integers(0, 9, (2, 7, 6)), draw.random((7, 6)) < 0.8)
+    whole, gradient = NETWORK.gradient(weights, windows), np.zeros_like(weights)
+    monkeypatch.setattr(attention, "BLOCK_PLACES", block_places)
+    monkeypatch.setattr(attention, "BLOCK_ODDS", block_odds)
+    logs = NETWORK.log_likelihoods(weights, windows, gradient)
+    assert logs == pytest.approx(NETWORK.log_likelihoods(weights, windows))
+    assert gradient == pytest.approx(whole)
+
+
+def test_one_place_more_than_a_block_rounds_as_all_at_once(monkeypatch):
+    draw, weights, count = np.random.default_rng(11), random_weights().astype(np.float32), attention.BLOCK_PLACES + 1
+    scored = np.arange(6 * count).reshape(-1, 6) < count
+    steps = [Windows(*draw.integers(0, 9, (2, *scored.shape)), scored) for _ in range(5)]
+    blocked = [NETWORK.gradient(weights, windows) for windows in steps]
+    monkeypatch.setattr(attention, "BLOCK_PLACES", count)
+    assert np.array_equal([NETWORK.gradient(weights, windows) for windows in steps], blocked)
+
+
+def rows_shuffled_by(spark, action):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup("measured") for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_words_are_counted_without_shuffling_a_row_for_each(spark):
+    docs = table(spark, [(doc_id, " ".join(f"w{doc_id}x{n}" for n in range(2000))) for doc_id in range(10)])
+    assert 0 < rows_shuffled_by(spark, lambda: unigram_scores(docs, docs).collect()) < 2000
+
+
+def test_counts_from_many_tasks_meet_in_even_buckets():
+    words = [f"{start}{number}" for start in ("é", "words-with-one-long-beginning-") for number in range(400)]
+    texts = [" ".join(words[first::step] * step) for first, step in ((0, 1), (1, 2), (300, 3))] + [None]
+    tasks = [iter([pa.record_batch({"text": pa.array([text], pa.string())})]) for text in texts]
+    bundles = pa.Table.from_batches(batch for task in tasks for batch in unigram._bundled(unigram._count(task), 4))
+    buckets = [bundles.filter(bundles["bucket"].to_numpy() == number).to_batches() for number in range(4)]
+    sums = [batch for bucket in buckets for batch in unigram._add_up(reversed(bucket))]
+    assert all(150 < batch.num_rows < 250 for batch in sums)
+    counted = [(row["word"], row["count"]) for batch in sums for row in batch.to_pylist()]
+    assert sorted(counted) == sorted(Counter(" ".join(texts[:3]).split() + [unigram.END] * 4).items())
+
+
+def test_a_row_scores_the_same_however_often_it_is_repeated(spark, monkeypatch):
+    monkeypatch.setattr(unigram, "MAX_HEAD_BYTES", 30)
+    docs = [(1, "red red red green blue"), (2, "red pink green"), (3, None)]
+    scores = unigram_scores(table(spark, docs * 3 + docs[:1] * 4), table(spark, docs[:1]))
+    assert sorted(rows_of(scores.drop("row_key"))) == list(plain_unigram(docs, docs[:1]))
+
+
+def test_a_worker_does_not_search_its_imports_for_garbage_after_every_task(spark):
+    def look(batches):
+        for _ in batches:
+            yield pa.record_batch({"searched": [any(own is np for own in gc.get_objects())]})
+
+    assert_rows(map_batches(spark.range(1), look, "searched boolean"), [(False,)])
+
+
+@pytest.mark.parametrize("binary", [pa.binary(), pa.large_binary()])
+def test_stored_ids_are_read_in_place(monkeypatch, binary):
+    monkeypatch.setattr(lm_scoring, "SLICE_IDS", 5)
+    ids = np.arange(10, dtype=np.uint16)
+    batch = pa.record_batch({"ids": to_binary(ids, offsets([1, 4, 2, 3])).cast(binary)})
+    parts = list(lm_scoring._unpacked([batch[1:]], 300))
+    assert [own.tolist() for _, own, _ in parts] == [[1, 2, 3, 4], [5, 6, 7, 8, 9]]
+    assert [edges.tolist() for _, _, edges in parts] == [[0, 4], [0, 2, 5]]
+    assert all(np.shares_memory(own, ids) for _, own, _ in parts)
+
+
 def test_rare_words_are_joined_without_sorting_their_texts(spark, monkeypatch, large_data_plans):
     monkeypatch.setattr(unigram, "MAX_HEAD_BYTES", 0)
     docs = [(1, "red green red"), (2, "blue red"), (3, None)]
